@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive loops keep the match
 # linear and off the stack, however long the line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -20,9 +20,11 @@ _PRICE = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
 
 def split_fields(line: Column) -> Column:
     """A line's comma-separated fields with their quoting undone; null if it is badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    # A line holds no line break, so one can stand in for just those commas that separate fields.
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        _is_wholly(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted_fields, _unquote)
+        _is_wholly(line, f"{_FIELD}(?:,{_FIELD})*+"), F.split(unquoted, "\n")
     )
 
 
@@ -46,8 +48,3 @@ def parse_price(text: Column) -> Column:
 
 def _is_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,4 +1,4 @@
-"""Ratios, exact rounding, searching and seeded random draws."""
+"""Ratios, exact rounding, constant arrays and seeded random draws."""
 
 from collections.abc import Iterable
 
@@ -29,17 +29,6 @@ def double_array(values: Iterable[float]) -> Column:
     return (F.split(F.lit(text), ",") if text else F.array()).cast("array<double>")
 
 
-def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array of up to ``max_size`` are at most ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def random_draw(key: str, purpose: str, seed: int) -> Column:
     """A uniform 64-bit number fixed by the row's key, so it survives repartitioning and task retries.
 

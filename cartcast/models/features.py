@@ -1,22 +1,21 @@
 """Turning carts into the vectors that learners fit and score.
 
 Trees and gradient methods pass over their input dozens of times, and a stack fits eighteen of them. So the
-carts are passed over only to build the encoding and to count look-alikes. Numbers are binned, rare levels
-are pooled, and all carts that then agree become one weighted *cell*. The number of cells levels off as the
-data grow, and every fit runs on those.
+carts are passed over only twice: to find the common levels, and to count look-alikes. Numbers are binned,
+rare levels are pooled, and all carts that then agree become one weighted *cell*. The number of cells levels
+off as the data grow, and every fit runs on those.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.events import CATEGORY_LEVELS
-from cartcast.functions.levels import token_sql
 from cartcast.schemas import LABEL
 from cartcast.storage import checkpoint
 
@@ -24,15 +23,17 @@ TREE_FEATURES = "tree_features"
 LINEAR_FEATURES = "linear_features"
 WEIGHT = "weight"
 
-# A level is told apart if it has both this many carts and this share of them, so a column has at most 500
+# A level is told apart if it has both this share of the carts and this many, so a column has at most 500
 # such levels. Rarer and unseen ones share a code: trees would only memorise them. Null always has its own.
-_MIN_LEVEL_ROWS = 10
 _MIN_LEVEL_SHARE = 1 / 500
+_MIN_LEVEL_ROWS = 10
 
-# Numbers are binned on a log scale, each bin 12% wider than the last. That is finer than the 32 quantile
+# Numbers are binned on a log scale, each bin 19% wider than the last. That is about as fine as the quantile
 # bins of MLlib's trees, needs no pass over the data, and tames long tails for the linear model.
-_BINS_PER_DOUBLING = 6
+_BINS_PER_DOUBLING = 4
 
+# What ``xxhash64`` gives for null: its seed.
+_NULL_HASH = 42
 _PRIOR_WEIGHT = 1e-6
 _MAX_ROWS_PER_TASK = 4_000_000
 
@@ -46,7 +47,7 @@ class Predictors:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """All of them, in the order of the tree models' feature vector."""
+        """The numeric columns, then the categorical ones."""
         return self.numeric + self.categorical
 
     def without(self, *columns: str) -> "Predictors":
@@ -65,107 +66,163 @@ WEEKDAY_AS_NUMBER = Predictors(
 )
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """The numeric columns, and for each categorical column the hashes of the levels that it tells apart."""
+
+    numeric: Sequence[str]
+    levels: Mapping[str, Sequence[int]]
+
+    @property
+    def columns(self) -> list[str]:
+        """The predictors, in the order of the trees' vector."""
+        return [*self.numeric, *self.levels]
+
+    def codes(self) -> list[Column]:
+        """A ``<column>_code`` for each predictor: a number's bin or a level's code."""
+        bins = [F.expr(f"{_log_bin_sql(name)} AS {name}_code") for name in self.numeric]
+        return bins + [level_code(name, hashes) for name, hashes in self.levels.items()]
+
+    def with_vectors(self, coded: DataFrame, linear: bool) -> DataFrame:
+        """Replace the codes by the trees' vector and, if ``linear``, by a one-hot vector as well."""
+        codes = [f"{name}_code" for name in self.columns]
+        slots = {
+            "numeric": [{"idx": index, "name": name} for index, name in enumerate(self.numeric)],
+            "nominal": [
+                {"idx": self.columns.index(name), "name": name, "num_vals": len(hashes) + 1}
+                for name, hashes in self.levels.items()
+            ],
+        }
+        used = {kind: entries for kind, entries in slots.items() if entries}
+        layout = {"ml_attr": {"attrs": used, "num_attrs": len(codes)}}
+        vector = array_to_vector(F.array(*codes).cast("array<double>"))
+        vectors = coded.select("*", vector.alias(TREE_FEATURES, metadata=layout))
+        if linear:
+            bins = len(self.numeric)
+            vectors = with_one_hot_vector(vectors, codes[:bins], codes[bins:], pooled_indicator=True)
+        return vectors.drop(*codes)
+
+    def transform(self, carts: DataFrame, linear: bool) -> DataFrame:
+        """Add the vectors to carts. Also works on a stream."""
+        return self.with_vectors(carts.select("*", *self.codes()), linear)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled carts as weighted cells, with the ``encoder`` that gives other carts the same vectors."""
 
-    predictors: Predictors
-    encoder: PipelineModel
+    encoder: Encoder
     cells: DataFrame
     carts: int
-    max_levels: int
+
+    def only_fold(self, fold: int) -> "TrainingSet":
+        """The carts of one fold."""
+        return self._reweighted(f"fold_weights[{fold}]")
 
     def without_fold(self, fold: int) -> "TrainingSet":
-        """The cells of all other folds."""
-        return replace(self, cells=self.cells.where(f"fold IS DISTINCT FROM {fold}"))
+        """The carts of all other folds."""
+        return self._reweighted(f"{WEIGHT} - fold_weights[{fold}]")
+
+    def _reweighted(self, weight: str) -> "TrainingSet":
+        return replace(self, cells=self.cells.withColumn(WEIGHT, F.expr(weight)).where(f"{WEIGHT} > 0"))
 
 
-def build_training_set(carts: DataFrame, predictors: Predictors, *, linear: bool = True) -> TrainingSet:
-    """Encode labelled carts and count them into cells, keeping folds apart if there is a ``fold`` column.
+def build_training_set(carts: DataFrame, predictors: Predictors, *, linear: bool, folds: int = 0) -> TrainingSet:
+    """Encode labelled carts and count them into cells. The encoding never looks at labels.
 
-    The encoding never looks at labels. ``linear=False`` leaves out the one-hot vector, which trees don't use.
+    With ``folds``, the carts need a ``fold`` column, and each cell also keeps its weight in every fold.
     """
-    count = carts.count()
-    carried = [LABEL, "fold"] if "fold" in carts.columns else [LABEL]
-    weighted = with_prior(carts.select(*predictors.columns, *carried, F.lit(1.0).alias(WEIGHT)))
-    bins = [f"{name}_bin" for name in predictors.numeric]
-    codes = [f"{name}_code" for name in predictors.categorical]
-    indicators = [f"{name}_indicators" for name in predictors.categorical]
-
-    coder = fit_level_coder(
-        weighted,
-        predictors.categorical,
-        min_rows=max(_MIN_LEVEL_ROWS, count * _MIN_LEVEL_SHARE),
-        derived=[f"{_log_bin_sql(name)} AS {name}_bin" for name in predictors.numeric],
-    )
+    count, levels = common_levels(carts, predictors.categorical, _MIN_LEVEL_SHARE, _MIN_LEVEL_ROWS)
+    encoder = Encoder(predictors.numeric, levels)
+    weights = [F.sum(WEIGHT).alias(WEIGHT)]
+    if folds:
+        per_fold = ", ".join(f"double(count_if(fold = {fold}))" for fold in range(folds))
+        weights.append(F.expr(f"array({per_fold}) AS fold_weights"))
+
     # Hashing and sorting fix the order of the cells, and with it MLlib's random draws, for any input order.
-    grain = [*codes, *bins, *carried]
+    grain = [*[f"{name}_code" for name in encoder.columns], LABEL]
     cells = (
-        coder.transform(weighted)
+        with_prior(carts.withColumn(WEIGHT, F.lit(1.0)))
+        .select("*", *encoder.codes())
         .groupBy(*grain)
-        .agg(F.sum(WEIGHT).alias(WEIGHT))
-        .repartition(fitting_tasks(count), *grain)
-        .sortWithinPartitions(*grain)
+        .agg(*weights)
+        .repartition(fitting_tasks(count, concurrent_fits=folds + 1), *grain)
+        .sortWithinPartitions(F.xxhash64(*grain))
+        .withMetadata(LABEL, _nominal(2))
     )
+    return TrainingSet(encoder, checkpoint(encoder.with_vectors(cells, linear)), count)
 
-    steps = [VectorAssembler(inputCols=bins + codes, outputCol=TREE_FEATURES)]
-    if linear:
-        steps.append(OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=False))
-        steps.append(VectorAssembler(inputCols=bins + indicators, outputCol=LINEAR_FEATURES))
-    assembler = Pipeline(stages=steps).fit(cells)
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    vectors = assembler.transform(cells).drop(*bins, *codes, *indicators).withMetadata(LABEL, two_classes)
-    return TrainingSet(
-        predictors=predictors,
-        encoder=PipelineModel([*coder.stages, *assembler.stages]),
-        cells=checkpoint(vectors),
-        carts=count,
-        max_levels=max(len(coded_tokens(cells, name)) + 1 for name in predictors.categorical),
-    )
 
+def common_levels(
+    rows: DataFrame, columns: Sequence[str], min_share: float, min_rows: int = 1
+) -> tuple[int, dict[str, list[int]]]:
+    """The number of rows, and per column the hashes of null and of its common levels, commonest first.
 
-def fit_level_coder(
-    rows: DataFrame, columns: Sequence[str], min_rows: float, derived: Sequence[str] = ()
-) -> PipelineModel:
-    """A model that adds ``<column>_code`` for each column, and the SQL expressions in ``derived``.
-
-    Null and each level with at least ``min_rows`` rows get a code; all others share the last one. Only the
-    coded levels ever leave the executors.
+    A column has at most ``1 / min_share`` common levels, which bounds what leaves the executors.
     """
-    tokens = [f"{name}_token" for name in columns]
-    additions = [f"{token_sql(name)} AS {token}" for name, token in zip(columns, tokens)]
-    tokeniser = SQLTransformer(statement=f"SELECT *, {', '.join([*additions, *derived])} FROM __THIS__")
-    coded = (
-        tokeniser.transform(rows)
-        .groupingSets([[token] for token in tokens], *tokens)
+    entries = ["-1, 0L", *[f"{index}, {level_hash_sql(name)}" for index, name in enumerate(columns)]]
+    commonest = (
+        rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (place, level)")
+        .groupBy("place", "level")
         .count()
-        .where(f"count >= {min_rows} OR 'null' IN ({', '.join(tokens)})")
-    )
-    indexer = StringIndexer(
-        inputCols=tokens,
-        outputCols=[f"{name}_code" for name in columns],
-        stringOrderType="alphabetAsc",
-        handleInvalid="keep",
+        .orderBy(F.desc("count"), "place", "level")
+        .take(1 + len(columns) * math.ceil(1 / min_share))
     )
-    return PipelineModel([tokeniser, indexer.fit(coded)])
+    total = commonest[0]["count"] if commonest else 0
+    levels = {name: [_NULL_HASH] for name in columns}
+    for place, level, count in commonest[1:]:
+        if count >= max(min_rows, min_share * total) and level != _NULL_HASH:
+            levels[columns[place]].append(level)
+    return total, levels
+
+
+def level_hash_sql(column: str) -> str:
+    """SQL for the 64-bit hash that a model knows a level by, however long its text is."""
+    return f"xxhash64(string(`{column}`))"
+
+
+def level_code(column: str, hashes: Sequence[int]) -> Column:
+    """``<column>_code``: the level's place among ``hashes``, from 0. All other levels share the next code."""
+    codes = len(hashes) + 1
+    known = f"CAST(split('{','.join(map(str, hashes))}', ',') AS ARRAY<BIGINT>)"
+    code = F.expr(f"int(pmod(array_position({known}, {level_hash_sql(column)}) - 1, {codes}))")
+    return code.alias(f"{column}_code", metadata=_nominal(codes))
 
 
-def coded_tokens(coded: DataFrame, column: str) -> list[str]:
-    """The tokens of a column that have a code of their own, in order of code."""
-    return coded.schema[f"{column}_code"].metadata["ml_attr"]["vals"][:-1]
+def with_one_hot_vector(
+    rows: DataFrame, numbers: Sequence[str], codes: Sequence[str], *, pooled_indicator: bool
+) -> DataFrame:
+    """Add the linear model's vector: the numbers, then an indicator for each value of each ``level_code``.
+
+    ``pooled_indicator`` says whether the code that uncommon levels share has one too.
+    """
+    blocks = [f"{code}_indicators" for code in codes]
+    if codes:
+        one_hot = OneHotEncoder(inputCols=list(codes), outputCols=blocks, dropLast=not pooled_indicator)
+        rows = one_hot.fit(rows).transform(rows)
+    return VectorAssembler(inputCols=[*numbers, *blocks], outputCol=LINEAR_FEATURES).transform(rows).drop(*blocks)
 
 
 def with_prior(weighted: DataFrame) -> DataFrame:
-    """Add a nearly weightless row of each class, all else null, so that a fit exists even if a class is absent."""
-    prior = weighted.sparkSession.range(0, 2, 1, 1).selectExpr(f"int(id) AS {LABEL}", f"{_PRIOR_WEIGHT} AS {WEIGHT}")
+    """Add a nearly weightless row of each class, all else null, so that a fit exists even without a class."""
+    classes = weighted.sparkSession.range(0, 2, 1, 1)
+    prior = classes.selectExpr(f"int(id) AS {LABEL}", f"{_PRIOR_WEIGHT} AS {WEIGHT}")
     return weighted.unionByName(prior, allowMissingColumns=True)
 
 
-def fitting_tasks(rows: int) -> int:
-    """Tasks per pass of a fit. Every pass pays for every task, so their number and size grow together."""
-    return max(2, math.ceil(math.sqrt(rows) / 100), math.ceil(rows / _MAX_ROWS_PER_TASK))
+def fitting_tasks(rows: int, concurrent_fits: int = 1) -> int:
+    """Tasks per pass of a fit. Every pass pays for every task, so their number and size grow together.
+
+    The cluster's size is left out on purpose, so that the same carts give the same model anywhere.
+    """
+    wanted = max(2, math.sqrt(rows / concurrent_fits) / 80, rows / _MAX_ROWS_PER_TASK)
+    return 2 ** math.ceil(math.log2(wanted))
+
+
+def _nominal(values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
 def _log_bin_sql(column: str) -> str:
     number = f"nanvl(coalesce(double(`{column}`), 0), 0)"
-    return f"signum({number}) * floor({_BINS_PER_DOUBLING} * log2(1 + least(abs({number}), 1e300)))"
+    return f"int(signum({number}) * floor({_BINS_PER_DOUBLING} * log2(1 + least(abs({number}), 1e300))))"

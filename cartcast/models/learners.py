@@ -1,14 +1,16 @@
 """The three kinds of purchase classifier, and fitting one of them on its own.
 
-A learner is a plain MLlib estimator, so any of its parameters can be set. The default sizes are small
-because carts have only seven predictors, and larger models did no better on held-out carts.
+A learner is a plain MLlib estimator, so any of its parameters can be set. The default sizes are small: with
+seven predictors, larger models cost several times as much and gain about 0.01 of held-out AUC at most.
 """
 
-from collections.abc import Sequence
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,32 +18,33 @@ from cartcast.models.features import (
     LINEAR_FEATURES,
     TREE_FEATURES,
     WEIGHT,
+    Encoder,
     Predictors,
     TrainingSet,
     build_training_set,
 )
 from cartcast.operators.roc import predicted_class
 from cartcast.schemas import LABEL
-from cartcast.storage import scratch_folder
+from cartcast.storage import read_note, scratch_folder, write_note
 
 BASE_MODELS = ("gbm", "random_forest", "logistic")
 
 _MIN_LEAF_CARTS = 10
 
 
-def boosted_trees(trees: int = 12, depth: int = 3, learning_rate: float = 0.1) -> GBTClassifier:
+def boosted_trees(trees: int = 10, depth: int = 3, learning_rate: float = 0.1) -> GBTClassifier:
     """Gradient-boosted trees."""
     return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate)
 
 
-def random_forest(trees: int = 16, depth: int = 6) -> RandomForestClassifier:
+def random_forest(trees: int = 12, depth: int = 6) -> RandomForestClassifier:
     """A random forest that weighs half of the predictors at each split."""
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5")
 
 
 def logistic_regression(penalty: float = 0.005) -> LogisticRegression:
     """A logistic regression whose penalty is half lasso and half ridge."""
-    return LogisticRegression(family="binomial", regParam=penalty, elasticNetParam=0.5, tol=1e-4)
+    return LogisticRegression(family="binomial", regParam=penalty, elasticNetParam=0.5, maxIter=15)
 
 
 def base_learners() -> dict[str, Estimator]:
@@ -50,59 +53,81 @@ def base_learners() -> dict[str, Estimator]:
     return dict(zip(BASE_MODELS, learners))
 
 
+@dataclass(frozen=True)
+class PurchaseModel:
+    """A fitted classifier together with the encoding of its predictors."""
+
+    encoder: Encoder
+    classifier: Model
+
+    def transform(self, carts: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Add the purchase probability ``score``, and ``predict`` at a threshold. Also works on a stream."""
+        scored = with_score(self.encoder.transform(carts, is_linear(self.classifier)), self.classifier, "score")
+        return scored.select(*carts.columns, "score", predicted_class("score", threshold).alias("predict"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, replacing one stored there before."""
+        self.classifier.write().overwrite().save(f"{path}/classifier")
+        write_note(spark, f"{path}/encoder.json", json.dumps(asdict(self.encoder)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
+        """Read a model stored by ``save``."""
+        encoder = Encoder(**json.loads(read_note(spark, f"{path}/encoder.json")))
+        return cls(encoder, DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark))
+
+
+def fit_purchase_model(carts: DataFrame, predictors: Predictors, learner: Estimator, seed: int = 5) -> PurchaseModel:
+    """Fit one classifier on labelled carts."""
+    training = build_training_set(carts, predictors, linear=is_linear(learner))
+    return PurchaseModel(training.encoder, fit_classifier(learner, training, seed))
+
+
 def fit_classifier(learner: Estimator, training: TrainingSet, seed: int) -> Model:
-    """Fit a copy of ``learner`` on the cells. Trees split categories natively; others get indicators."""
-    settings = {"labelCol": LABEL, "weightCol": WEIGHT, "featuresCol": LINEAR_FEATURES}
-    if _grows_trees(learner):
-        settings |= {
-            "featuresCol": TREE_FEATURES,
-            "seed": seed,
-            "maxBins": max(learner.getOrDefault("maxBins"), training.max_levels),
-        }
+    """Fit a copy of ``learner`` on the cells of a training set."""
+    settings = {"labelCol": LABEL, "weightCol": WEIGHT, "rawPredictionCol": "", "predictionCol": ""}
+    if is_linear(learner):
+        settings["featuresCol"] = LINEAR_FEATURES
+    else:
+        codes = [len(hashes) + 1 for hashes in training.encoder.levels.values()]
+        settings |= {"featuresCol": TREE_FEATURES, "seed": seed, "maxBins": max([learner.getMaxBins(), *codes])}
         if not learner.isSet("minWeightFractionPerNode"):
             settings["minWeightFractionPerNode"] = min(0.1, _MIN_LEAF_CARTS / max(training.carts, 1))
     return learner.fit(training.cells, {learner.getParam(name): value for name, value in settings.items()})
 
 
-def fit_purchase_model(carts: DataFrame, predictors: Predictors, learner: Estimator, seed: int = 5) -> PipelineModel:
-    """Fit one classifier on labelled carts. The model includes its encoding, and saves and loads as usual."""
-    training = build_training_set(carts.drop("fold"), predictors, linear=not _grows_trees(learner))
-    return PipelineModel([*training.encoder.stages, fit_classifier(learner, training, seed)])
-
+def is_linear(learner: Estimator | Model) -> bool:
+    """Whether a learner needs categories as indicators. Trees split them natively."""
+    return not learner.hasParam("maxBins")
 
-def with_score(rows: DataFrame, model: Model, name: str = "score") -> DataFrame:
-    """Add the model's purchase probability, and none of its working columns. Also works on a stream."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
+def with_score(encoded: DataFrame, classifier: Model, name: str) -> DataFrame:
+    """Add a classifier's purchase probability to rows that have its vector."""
+    scored = classifier.transform(encoded)
+    return scored.withColumn(name, vector_to_array(scored["probability"])[1]).drop("probability")
 
-def with_prediction(rows: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, and ``predict``: 1 if the score reaches the threshold. Also works on a stream."""
-    return with_score(rows, model).withColumn("predict", predicted_class("score", threshold))
 
-
-def feature_importance(spark: SparkSession, model: PipelineModel, features: Sequence[str]) -> DataFrame:
-    """Rank a boosted model's ``features``, given in vector order, by the mean gain of their splits.
+def feature_importance(spark: SparkSession, model: PurchaseModel) -> DataFrame:
+    """Rank a boosted model's predictors by the mean gain of their splits.
 
     A split's gain is the fall in squared error over all carts that it divides. MLlib reports only
     normalised totals, so the splits are read from the saved trees. Everything here is of the model's size.
     """
     saved = f"{scratch_folder(spark, 'trees')}/model"
-    model.stages[-1].save(saved)
+    model.classifier.save(saved)
+    # Trees are fitted to the gradient of the loss, but the first to labels of -1 and 1, which are half of it.
+    # Its squared errors have to be scaled up to count like the others'.
     splits = (
         spark.read.parquet(f"{saved}/data")
-        .select("nodeData.*")
+        .select("treeID", "nodeData.*")
         .where("leftChild >= 0")
-        .selectExpr("split.featureIndex AS slot", "gain * impurityStats[0] AS gain")
+        .selectExpr("split.featureIndex AS slot", "if(treeID = 0, 4, 1) * gain * impurityStats[0] AS gain")
     )
-    # A gainless row per feature lists those that no tree used.
-    every_feature = spark.range(0, len(features), 1, 1).selectExpr("int(id) AS slot")
+    # A gainless row per predictor lists those that no tree used.
+    every_slot = spark.range(0, len(model.encoder.columns), 1, 1).selectExpr("int(id) AS slot")
     return (
-        splits.unionByName(every_feature, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(list(features)), "slot").alias("feature"))
+        splits.unionByName(every_slot, allowMissingColumns=True)
+        .groupBy(F.get(F.lit(model.encoder.columns), "slot").alias("feature"))
         .agg(F.expr("count(gain) AS splits"), F.expr("coalesce(avg(gain), 0) AS mean_gain"))
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_gain"), "feature")))
     )
-
-
-def _grows_trees(learner: Estimator) -> bool:
-    return learner.hasParam("maxBins")

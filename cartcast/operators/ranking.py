@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.numbers import count_at_most, double_array
+from cartcast.functions.numbers import double_array
 from cartcast.session import shuffle_partitions
 from cartcast.storage import checkpoint
 
@@ -47,9 +47,10 @@ def with_running_totals(
         )
     )
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    # The window leaves the rows partitioned and sorted by the join keys, so a merge join doesn't move them.
     return (
         rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(offsets, keys)
+        .join(offsets.hint("merge"), keys)
         .withColumns({name: F.expr(f"{name} + coalesce({name}_before, 0)") for name in amounts})
         .drop(*[f"{name}_before" for name in amounts])
     )
@@ -60,16 +61,30 @@ def with_range_slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataF
     return checkpoint(rows.repartitionByRange(*order_by).withColumn("slice", F.spark_partition_id()))
 
 
-def value_slice(rows: DataFrame, column: str) -> Column:
-    """A slice number that rises with a numeric column. It needs neither a shuffle nor a checkpoint.
+def with_value_slice(rows: DataFrame, column: str, source: DataFrame) -> DataFrame:
+    """Add a ``slice`` that rises with a numeric column. This needs neither a shuffle nor a checkpoint.
 
-    The boundaries are quantiles of a sample. They decide how evenly work is spread, never a result.
+    The boundaries are quantiles of a sample of ``source``, the table that ``rows`` derive from. They decide
+    how evenly work is spread, never a result.
     """
     count = _slice_count(rows.sparkSession)
-    sample = rows.select(column).sample(_BOUNDARY_SAMPLE, seed=0)
+    sample = source.select(column).sample(_BOUNDARY_SAMPLE, seed=0)
     quantiles = sample.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
     boundaries = sorted(set(quantiles))
-    return count_at_most(double_array(boundaries), F.col(column), len(boundaries))
+    bounded = rows.withColumn("boundaries", double_array(boundaries))
+    return with_count_at_most(bounded, "slice", "boundaries", column, len(boundaries)).drop("boundaries")
+
+
+def with_count_at_most(rows: DataFrame, name: str, ascending: str, value: str, max_size: int) -> DataFrame:
+    """Add how many elements of a sorted array, of up to ``max_size``, are at most a value.
+
+    The binary search is unrolled into projections: a higher-order function would not be compiled.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(max_size.bit_length())):
+        further = f"{name} + {1 << bit}"
+        rows = rows.withColumn(name, F.expr(f"if(get({ascending}, {further} - 1) <= {value}, {further}, {name})"))
+    return rows
 
 
 def draw_slice(spark: SparkSession, draw: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.ranking import value_slice, with_running_totals
+from cartcast.operators.ranking import with_running_totals, with_value_slice
 from cartcast.schemas import LABEL
 
 _SMALLEST_PROBABILITY = 1e-15
@@ -35,8 +35,9 @@ def threshold_counts(scored: DataFrame, group_by: Sequence[str], weight: str | N
     ``tp_total`` and ``fp_total`` are the sizes of the group's two classes.
     """
     valid = scored.where(has_valid_score())
+    sliced = with_value_slice(score_counts(valid, group_by, weight), "score", source=valid)
     return with_running_totals(
-        score_counts(valid, group_by, weight).withColumn("slice", -value_slice(valid, "score")),
+        sliced.withColumn("slice", -F.col("slice")),
         {"point": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")},
         slice_by=["slice"],
         order_by=[F.desc("score")],

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.numbers import count_at_most, double_array
+from cartcast.functions.numbers import double_array
 from cartcast.operators.joins import lookup_join
+from cartcast.operators.ranking import with_count_at_most
 from cartcast.operators.roc import area_under_curve, has_valid_score, score_counts
 from cartcast.schemas import LABEL
 from cartcast.storage import checkpoint
@@ -48,10 +49,11 @@ def approx_roc_curve(scored: DataFrame, group_by: Sequence[str], max_points: int
     valid = scored.where(has_valid_score()).select(*group_by, "score", LABEL)
     thresholds = checkpoint(_spaced_thresholds(_sketched_curve(valid, group_by), group_by, max_points))
 
-    reached = count_at_most(F.col("thresholds"), F.col("score"), max_points)
-    rounded_down = lookup_join(
+    matched = lookup_join(
         valid.withColumn("task", F.spark_partition_id()), thresholds, group_by, "inner", spread_by="task"
-    ).withColumn("score", F.element_at("thresholds", reached))
+    )
+    placed = with_count_at_most(matched, "reached", "thresholds", "score", max_points)
+    rounded_down = placed.withColumn("score", F.expr("thresholds[reached - 1]"))
 
     with_origin = _accumulate(score_counts(rounded_down, group_by), group_by).selectExpr(
         "*", "explode(if(point = 1, array(true, false), array(false))) AS origin"

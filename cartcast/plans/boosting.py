@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.models.features import WITHOUT_RFM
-from cartcast.models.learners import boosted_trees, feature_importance, fit_purchase_model, with_prediction
+from cartcast.models.learners import boosted_trees, feature_importance, fit_purchase_model
 from cartcast.operators.carts import cart_features
 from cartcast.operators.cleaning import complete_events
 from cartcast.operators.confusion import classification_metrics, confusion_counts, confusion_shares
@@ -45,7 +45,7 @@ def boosted_purchase_model(
 
     model = fit_purchase_model(train, WITHOUT_RFM, learner or boosted_trees(), split_seed)
     predictions = write_table(
-        with_prediction(test, model).select("event_seq", LABEL, "split", "score", "predict"),
+        model.transform(test).select("event_seq", LABEL, "split", "score", "predict"),
         f"{output_dir}/test_predictions",
     )
     counts = confusion_counts(predictions, [])
@@ -53,7 +53,7 @@ def boosted_purchase_model(
         "class_balance": class_balance(sample),
         "test_metrics": classification_metrics(counts),
         "test_confusion": confusion_shares(counts),
-        "feature_importance": feature_importance(spark, model, WITHOUT_RFM.columns),
+        "feature_importance": feature_importance(spark, model),
     }
     in_parallel(spark, [partial(write_table, report, f"{output_dir}/{name}") for name, report in reports.items()])
 
@@ -72,7 +72,7 @@ def predict_purchases(
         [partial(fit_purchase_model, training, WITHOUT_RFM, learner or boosted_trees()), partial(_model_input, events)],
     )
     require_schema(carts, training.schema, "current carts")
-    predictions = with_prediction(carts, model).select("event_seq", LABEL, "score", "predict")
+    predictions = model.transform(carts).select("event_seq", LABEL, "score", "predict")
     return write_csv(predictions, f"{output_dir}/predictions")
 
 

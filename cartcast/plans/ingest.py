@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.events import event_date
-from cartcast.operators.ranking import value_slice, with_running_totals
+from cartcast.operators.ranking import with_running_totals, with_value_slice
 from cartcast.schemas import CSV_LINES, DATED_EVENTS, require_schema
 from cartcast.session import in_parallel
 from cartcast.sources.event_csv import ACCEPTED, REASONS, parse_lines, read_lines
@@ -41,7 +41,7 @@ def quarantine_archived_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``quarantine`` of an archive of raw lines, without laying it out as files."""
     lines = require_schema(lines, CSV_LINES, "raw lines")
     numbered = with_running_totals(
-        _parse_keeping_rejected_text(lines).withColumn("slice", value_slice(lines, "line_id")),
+        with_value_slice(_parse_keeping_rejected_text(lines), "line_id", source=lines),
         {"line_no": F.lit(1)},
         slice_by=["slice"],
         order_by=["line_id"],

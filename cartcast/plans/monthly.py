@@ -1,6 +1,7 @@
 """The monthly run: from a folder of raw event CSV files to the ensemble's confusion report."""
 
 import json
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,68 +14,93 @@ from cartcast.operators.carts import training_table
 from cartcast.operators.confusion import CELLS, confusion_counts, confusion_table
 from cartcast.plans.ensemble import PREDICTIONS, stacked_purchase_model
 from cartcast.plans.ingest import ingest_events
-from cartcast.schemas import DATED_EVENTS, EVENTS, TRAINING_TABLE, require_schema
+from cartcast.schemas import EVENTS, TRAINING_TABLE, require_schema
 from cartcast.sources.csv_export import read_csv
-from cartcast.sources.tables import read_table, write_table
+from cartcast.sources.tables import empty_table, write_table
+
+
+@dataclass(frozen=True)
+class Run:
+    """The settings of a monthly run, and the tables that its stages hand to each other."""
+
+    spark: SparkSession
+    input_dir: str
+    output_dir: str
+    as_of: datetime
+    seed: int
+
+    def events(self) -> DataFrame:
+        """The stored event table, checked."""
+        path = f"{self.output_dir}/events"
+        # A partitioned table without rows has no file to take a schema from.
+        if not storage.any_match(self.spark, path, "event_date=*"):
+            return empty_table(self.spark, EVENTS)
+        return require_schema(self.spark.read.parquet(path), EVENTS, path)
+
+    def carts(self) -> DataFrame:
+        """The stored training table, checked."""
+        path = f"{self.output_dir}/training_table"
+        return require_schema(self.spark.read.parquet(path), TRAINING_TABLE, path)
 
 
 def monthly_run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, seed: int = 5) -> DataFrame:
-    """Ingest, build the training table, train the ensemble and report, each from the stored output before.
+    """Ingest, build the training table, train the ensemble, and return the stored ``confusion_report``.
+
+    Each stage works on the stored output of the one before. Call it again after a stop, and it resumes.
+    """
+    run_unfinished_stages(Run(spark, input_dir, output_dir, as_of, seed))
+    return spark.read.parquet(f"{output_dir}/confusion_report")
+
 
-    Call it again after a stop, and it resumes. A stage is finished only once its note in ``_stages`` is
-    written, after all of its output. The note records the input's size and the settings so far, so new files
-    or another seed redo the stages that they affect. Returns the stored ``confusion_report``.
+def run_unfinished_stages(run: Run) -> None:
+    """Run every stage from the first one that is not finished.
+
+    A stage is finished only once its note in ``_stages`` is written, after all of its output. The note
+    records the state of the input and the settings so far, so new files or another seed redo just the
+    stages that they affect.
     """
-    stages = [
-        ("ingest", {"input_dir": input_dir, **storage.folder_size(spark, input_dir)}, lambda: ingest_events(spark, input_dir, output_dir)),
-        ("features", {"as_of": as_of.isoformat()}, lambda: _build_training_table(spark, output_dir, as_of)),
-        ("ensemble", {"seed": seed}, lambda: _train(spark, output_dir, seed)),
-        ("report", {}, lambda: _report(spark, output_dir)),
-    ]
-    notes = [f"{output_dir}/_stages/{name}.json" for name, _, _ in stages]
+    spark = run.spark
+    stages = {
+        "ingest": (_ingest, {"input_dir": run.input_dir, **storage.folder_size(spark, run.input_dir)}),
+        "features": (_build_features, {"as_of": run.as_of.isoformat()}),
+        "ensemble": (_train, {"seed": run.seed}),
+        "report": (_report, {}),
+    }
+    notes = [f"{run.output_dir}/_stages/{name}.json" for name in stages]
     settings = {}
-    for index, (_, own_settings, run) in enumerate(stages):
+    for index, (work, own_settings) in enumerate(stages.values()):
         settings |= own_settings
-        finished = json.dumps(settings, sort_keys=True)
+        finished = json.dumps(settings)
         if storage.exists(spark, notes[index]) and storage.read_note(spark, notes[index]) == finished:
             continue
         # What this stage and the later ones left behind stops counting before any of it is overwritten.
         for note in reversed(notes[index:]):
             if storage.exists(spark, note):
                 storage.write_note(spark, note, "")
-        run()
+        work(run)
         storage.write_note(spark, notes[index], finished)
-    return spark.read.parquet(f"{output_dir}/confusion_report")
-
-
-def _stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/events"
-    # A partitioned table without rows has no file to take a schema from.
-    has_rows = storage.any_match(spark, f"{path}/event_date=*")
-    return require_schema(spark.read.parquet(path) if has_rows else read_table(spark, path, DATED_EVENTS), EVENTS, path)
 
 
-def _stored_carts(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/training_table"
-    return require_schema(spark.read.parquet(path), TRAINING_TABLE, path)
+def _ingest(run: Run) -> None:
+    ingest_events(run.spark, run.input_dir, run.output_dir)
 
 
-def _build_training_table(spark: SparkSession, output_dir: str, as_of: datetime) -> None:
-    write_table(training_table(_stored_events(spark, output_dir), as_of), f"{output_dir}/training_table")
+def _build_features(run: Run) -> None:
+    write_table(training_table(run.events(), run.as_of), f"{run.output_dir}/training_table")
 
 
-def _train(spark: SparkSession, output_dir: str, seed: int) -> None:
-    carts = _stored_carts(spark, output_dir).withColumnRenamed("event_seq", "cart_id")
-    stacked_purchase_model(carts, output_dir, seed=seed)
+def _train(run: Run) -> None:
+    stacked_purchase_model(run.carts().withColumnRenamed("event_seq", "cart_id"), run.output_dir, seed=run.seed)
 
 
-def _report(spark: SparkSession, output_dir: str) -> None:
-    predictions = read_csv(spark, f"{output_dir}/predictions", PREDICTIONS, ["model"])
-    models = spark.range(0, 1, 1, 1).select(F.explode(F.lit([*BASE_MODELS, STACKED])).alias("model"))
+def _report(run: Run) -> None:
+    predictions = read_csv(run.spark, f"{run.output_dir}/predictions", PREDICTIONS, ["model"])
+    # Listing the models gives each its four cells even in a month without test carts.
+    models = run.spark.range(0, 1, 1, 1).select(F.explode(F.lit([*BASE_MODELS, STACKED])).alias("model"))
+    counts = models.join(confusion_counts(predictions, ["model"]), "model", "left").fillna(0)
     sizes = {
-        "events": F.lit(_stored_events(spark, output_dir).count()).cast("bigint"),
-        "carts": F.lit(_stored_carts(spark, output_dir).count()).cast("bigint"),
+        "events": F.lit(run.events().count()).cast("bigint"),
+        "carts": F.lit(run.carts().count()).cast("bigint"),
         "test_rows": F.expr(" + ".join(CELLS)),
     }
-    counts = models.join(confusion_counts(predictions, ["model"]), "model", "left").fillna(0).withColumns(sizes)
-    write_table(confusion_table(counts), f"{output_dir}/confusion_report")
+    write_table(confusion_table(counts.withColumns(sizes)), f"{run.output_dir}/confusion_report")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.functions.numbers import count_at_most, double_array
 from cartcast.operators import cleaning
 from cartcast.plans import ingest, refresh, reports
 from cartcast.sources.event_csv import restore_files
@@ -52,7 +51,7 @@ def merge_event_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the event log and upsert the feed into it, in three batches of consecutive deliveries."""
     feed = load_table(spark, data_dir, "event_feed")
     cuts = feed.approxQuantile("delivery_id", [step / _FEED_BATCHES for step in range(1, _FEED_BATCHES)], 0.01)
-    batch_number = count_at_most(double_array(cuts), F.col("delivery_id"), len(cuts))
+    batch_number = sum(((F.col("delivery_id") > cut).cast("int") for cut in cuts), F.lit(0))
     batches = [feed.where(batch_number == number) for number in range(_FEED_BATCHES)]
     events = load_table(spark, data_dir, "shop_events")
     return refresh.merge_event_feed(events, batches, output_dir or new_folder(spark, "merged"))

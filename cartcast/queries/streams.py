@@ -82,7 +82,7 @@ def stream_score_carts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def fit_and_save(folder: str) -> None:
         model = fit_purchase_model(load_table(spark, data_dir, "past_carts"), CART_EVENT_ONLY, boosted_trees())
-        model.write().overwrite().save(folder)
+        model.save(spark, folder)
 
     model_dir = storage.write_once(spark, f"{output_dir}/model", fit_and_save)
     scoring.start_scoring(events, model_dir, output_dir).awaitTermination()

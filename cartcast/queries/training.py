@@ -44,7 +44,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on all past carts, and rank the predictors by mean split gain."""
     carts = load_table(spark, data_dir, "past_carts")
     model = learners.fit_purchase_model(carts, WITHOUT_RFM, learners.boosted_trees())
-    return learners.feature_importance(spark, model, WITHOUT_RFM.columns)
+    return learners.feature_importance(spark, model)
 
 
 def boosted_purchase_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,4 +88,4 @@ def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def _score_both_splits(carts: DataFrame, learner: Estimator) -> DataFrame:
     split = train_test_split(carts, "cart_id")
     model = learners.fit_purchase_model(split.where(F.col("split") == TRAIN), WITH_RFM, learner)
-    return learners.with_score(split, model).select("cart_id", LABEL, "split", "score")
+    return model.transform(split).select("cart_id", LABEL, "split", "score")

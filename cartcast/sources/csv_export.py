@@ -6,7 +6,7 @@ The dialect is RFC 4180 with a header. Null is an empty field, and empty text is
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from cartcast.schemas import CART_FEATURES, TEXT, InvalidInput, require_binary_label
@@ -14,6 +14,7 @@ from cartcast.schemas import CART_FEATURES, TEXT, InvalidInput, require_binary_l
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,6 +22,10 @@ _DIALECT = {
 # Values may hold line breaks, so a file cannot be split for reading. Short files keep reads parallel.
 _ROWS_PER_FILE = 500_000
 
+# By default Spark reads ``""`` as null too. It tells the two apart once null has a spelling of its own, which
+# it then gives to empty fields. No file holds this one.
+_NULL_SPELLING = uuid.uuid4().hex
+
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Export rows, replacing an earlier export, and return them as read from the files.
@@ -43,16 +48,10 @@ def read_csv(
 
     With ``line_end=None`` the line ending is detected, for files that another tool wrote.
     """
-    # By default Spark reads ``""`` as null too. It tells them apart once null has a spelling of its own.
-    null_spelling = uuid.uuid4().hex
-    rows = (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, nullValue=null_spelling, enforceSchema=False, mode="FAILFAST")
-        .csv(path, lineSep=line_end)
-        .select(*schema.names)
-    )
+    reader = _reader(spark, line_end).schema(schema).options(enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path)
     # Empty text goes to the same folder as null would.
-    return rows.fillna("", list(folders)) if folders else rows
+    return rows.fillna("", list(folders)).select(*schema.names) if folders else rows
 
 
 def read_feature_csv(
@@ -63,9 +62,15 @@ def read_feature_csv(
     Other columns, such as a row index, are dropped. Raises ``InvalidInput`` if a column is missing or a
     label is not 0 or 1.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    first_line = _reader(spark, line_end).csv(path, header=False).first() or ()
+    header = [_NULL_SPELLING if name is None else name for name in first_line]
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise InvalidInput(f"{path}: the header lacks {', '.join(missing)}")
     in_file = StructType([schema[name] if name in schema.names else StructField(name, TEXT) for name in header])
     return require_binary_label(read_csv(spark, path, in_file, line_end=line_end).select(*schema.names), path)
+
+
+def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_SPELLING)
+    return reader if line_end is None else reader.option("lineSep", line_end)

@@ -100,7 +100,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _is_in_parts(spark: SparkSession, folder: str) -> bool:
-    return storage.any_match(spark, f"{folder}/file_name=*")
+    return storage.any_match(spark, folder, "file_name=*")
 
 
 def _open(reader: DataFrameReader | DataStreamReader, folder: str, in_parts: bool) -> DataFrame:

@@ -78,13 +78,13 @@ class KeyedTable:
 
     def live_folders(self) -> list[str]:
         """The last snapshot, if any, and the merges since. A retention job may remove all other folders."""
-        markers = storage.glob(self.spark, f"{self.path}/[0-9]*/{_MARKER}")
+        markers = storage.matches(self.spark, self.path, f"[0-9]*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
         return folders[max(snapshots, default=0) :]
 
     def _next_folder(self, kind: str) -> tuple[int, str]:
-        names = [folder.rpartition("/")[2] for folder in storage.glob(self.spark, f"{self.path}/[0-9]*")]
+        names = [folder.rpartition("/")[2] for folder in storage.matches(self.spark, self.path, "[0-9]*")]
         version = max((int(name.partition("-")[0]) for name in names), default=0) + 1
         return version, f"{self.path}/{version:010d}-{kind}"
 

@@ -70,16 +70,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a Hadoop glob pattern, sorted."""
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return bool(file_system.globStatus(path))
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path in a folder matches a Hadoop glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -109,6 +107,11 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects. PySpark has no public API for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,12 +1,11 @@
 """Scoring cart events as they arrive."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.functions.events import CART, has_type
-from cartcast.models.learners import with_prediction
+from cartcast.models.learners import PurchaseModel
 from cartcast.operators.carts import with_cart_attributes
 from cartcast.operators.cleaning import complete_events
 from cartcast.schemas import BIGINT, DOUBLE, INT, TEXT, declare
@@ -31,6 +30,7 @@ def start_scoring(events: DataFrame, model_dir: str, output_dir: str, every: str
     shuffles nothing, and the file sink commits each batch exactly once.
     """
     carts = with_cart_attributes(complete_events(events).where(has_type(CART)))
-    scored = with_prediction(carts.withColumn("price", F.col("price").cast("double")), PipelineModel.load(model_dir))
+    model = PurchaseModel.load(events.sparkSession, model_dir)
+    scored = model.transform(carts.withColumn("price", F.col("price").cast("double")))
     writer = scored.select(*CART_SCORES.names).writeStream.format("parquet").option("path", f"{output_dir}/cart_scores")
     return start_stream(writer, f"{output_dir}/_checkpoint", every)

@@ -8,10 +8,14 @@ from pyspark.sql.types import StructType
 from cartcast.schemas import require_schema
 from cartcast.storage import write_once
 
+# Row groups this small let all executors share a batch that has only a few files.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, work_dir: str, batches: int) -> DataFrame:
@@ -23,8 +27,8 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, work_dir: s
     rows = require_schema(spark.read.parquet(path), schema, path)
 
     def cut_into_files(folder: str) -> None:
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+        layout = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": _ROW_GROUP_BYTES}
+        rows.write.options(**layout).parquet(folder, mode="overwrite")
 
     files = len(rows.inputFiles())
     if files < max(batches, 2):

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartcast.models import learners
 from cartcast.schemas import EVENTS
 from cartcast.sources.tables import CATALOG
 
@@ -45,6 +47,32 @@ def event_log(spark, *events):
     return frame(spark, events, EVENTS)
 
 
+def planted_carts(spark, start, stop):
+    """Carts that are bought if their session is short or their brand is one in four, with 5% of labels flipped."""
+    return (
+        spark.range(start, stop, 1, 2)
+        .selectExpr(
+            "id AS cart_id",
+            "pmod(hash('brand', id), 40) AS brand_number",
+            "concat('brand ', brand_number) AS brand",
+            "pmod(hash('price', id), 20000) / 100 AS price",
+            "pmod(hash('day', id), 7) AS event_weekday",
+            "array('toys', 'tools', '')[pmod(hash('first', id), 3)] AS category_code_level1",
+            "array('large', 'small', NULL)[pmod(hash('second', id), 3)] AS category_code_level2",
+            "bigint(pmod(hash('activity', id), 12)) AS activity_count",
+            "array('Lost', 'Champions', NULL)[pmod(hash('segment', id), 3)] AS rfm_label",
+            "int((activity_count < 3 OR brand_number % 4 = 0) != (pmod(hash('flip', id), 20) = 0)) AS is_purchased",
+        )
+        .drop("brand_number")
+    )
+
+
+def quick_learners():
+    """Base learners just large enough for ``planted_carts``."""
+    small = [learners.boosted_trees(trees=2, depth=2), learners.random_forest(6, 3), learners.logistic_regression()]
+    return dict(zip(learners.BASE_MODELS, small))
+
+
 def by_key(rows, *key):
     """A DataFrame's rows by their key, which must be unique."""
     collected = rows.collect()
@@ -97,6 +125,24 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner, name, number, after=False):
+    """Make one call of a function raise ``Stopped``, before doing its work or ``after`` it."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != number:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, interrupted)
+
+
 def _sorted_rows(table):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
