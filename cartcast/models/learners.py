@@ -25,7 +25,7 @@ from cartcast.models.features import (
 )
 from cartcast.operators.roc import predicted_class
 from cartcast.schemas import LABEL
-from cartcast.storage import read_note, scratch_folder, write_note
+from cartcast.storage import claim, read_note, scratch_folder, write_note
 
 BASE_MODELS = ("gbm", "random_forest", "logistic")
 
@@ -67,7 +67,7 @@ class PurchaseModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing one stored there before."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        self.classifier.write().overwrite().save(claim(spark, f"{path}/classifier"))
         write_note(spark, f"{path}/encoder.json", json.dumps(asdict(self.encoder)))
 
     @classmethod

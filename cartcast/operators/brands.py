@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.events import PURCHASE, has_type
 from cartcast.functions.numbers import percent
-from cartcast.operators.cleaning import distinct_events
+from cartcast.operators.cleaning import distinct_purchases
 from cartcast.operators.ranking import top_ranked, with_range_slice, with_rank, with_running_totals
 from cartcast.operators.traffic import visitor_sketch
 from cartcast.schemas import EVENT_FIELDS
@@ -37,9 +36,8 @@ def brand_share(events: DataFrame) -> DataFrame:
 
 
 def brand_purchase_counts(events: DataFrame) -> DataFrame:
-    """The ``purchases`` of each brand, counting one that was logged several times once."""
-    once = distinct_events(events.where(has_type(PURCHASE)))
-    return brand_events(once).withColumnRenamed("events", "purchases")
+    """The number of distinct ``purchases`` of each brand."""
+    return brand_events(distinct_purchases(events)).withColumnRenamed("events", "purchases")
 
 
 def brand_purchases(events: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """From events to labelled carts: one row per product carted in a session, and whether it was bought."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.events import CART, PURCHASE, category_levels, event_weekday, has_type, is_complete
 from cartcast.functions.numbers import percent
 from cartcast.functions.times import utc_time
 from cartcast.operators.cleaning import complete_events
-from cartcast.operators.joins import lookup_join, salted_join
+from cartcast.operators.joins import fits_broadcast, lookup_join, salted_join
 from cartcast.operators.rfm import rfm_segments, segments_before, with_segment
 from cartcast.schemas import LABEL, TRAINING_TABLE
 from cartcast.session import in_parallel
@@ -61,14 +61,8 @@ def engaged_user_events(events: DataFrame) -> DataFrame:
 
 def session_activity(events: DataFrame) -> DataFrame:
     """Per session with an engaged user, ``activity_count``: those users' events that have a type."""
-    visits = (
-        events.where("user_session IS NOT NULL")
-        .groupBy("user_session", "user_id")
-        .agg(F.count("event_type").alias("events"))
-    )
-    users = checkpoint(engaged_users(events))
-    engaged = lookup_join(visits, users, ["user_id"], "left_semi", spread_by="user_session", key_source=events)
-    return engaged.groupBy("user_session").agg(F.sum("events").alias("activity_count"))
+    visits = _visits_of(engaged_users(events), events, {"typed": F.isnotnull("event_type")})
+    return visits.groupBy("user_session").agg(F.sum("typed").alias("activity_count"))
 
 
 def with_cart_attributes(carts: DataFrame) -> DataFrame:
@@ -83,14 +77,7 @@ def cart_features(events: DataFrame) -> DataFrame:
     ``complete_events(events)``.
     """
     carts = with_cart_attributes(complete_events(cart_labels(events)))
-    return salted_join(
-        carts,
-        session_activity(events),
-        ["user_session"],
-        "left",
-        spread_by="event_seq",
-        key_source=events.where(has_type(CART)),
-    ).fillna({"activity_count": 0})
+    return _join_sessions(carts, session_activity(events), events).fillna({"activity_count": 0})
 
 
 def training_table(
@@ -120,18 +107,37 @@ def carts_with_prior_segment(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def null_policy_differences(events: DataFrame) -> DataFrame:
-    """The carts whose row differs between dropping incomplete events ``late`` and ``early``."""
-    compared = {"event_seq": "event_seq", "label": LABEL, "activity": "activity_count"}
+    """The carts whose ``cart_features`` differ between dropping incomplete events ``late`` and ``early``.
 
-    def under(policy: str, visible: DataFrame) -> DataFrame:
-        renamed = [f"{column} AS {policy}_{name}" for name, column in compared.items()]
-        return cart_features(visible).selectExpr(*CART_KEY, *renamed)
-
-    late, early = in_parallel(
-        events.sparkSession, [partial(under, "late", events), partial(under, "early", complete_events(events))]
+    Both policies are worked out side by side in the same aggregations, at less than the cost of either.
+    """
+    complete, acted = is_complete(), has_type(CART, PURCHASE)
+    # Whatever the late policy keeps, user or cart, the early one keeps too.
+    users = (
+        events.where(acted)
+        .groupBy("user_id")
+        .agg(F.min_by(complete, "event_seq").alias("engaged_late"), F.max(complete).alias("engaged_early"))
+        .where("engaged_early")
+    )
+    activity = (
+        _visits_of(users, events, {"typed": F.isnotnull("event_type"), "complete": complete})
+        .groupBy("user_session")
+        .agg(F.expr("sum(if(engaged_late, typed, 0)) AS late_activity"), F.expr("sum(complete) AS early_activity"))
+    )
+    outcomes = []
+    for policy, visible in (("late", F.lit(True)), ("early", complete)):
+        outcomes.append(F.min(F.when(visible & has_type(CART), F.col("event_seq"))).alias(f"{policy}_event_seq"))
+        outcomes.append(F.max(visible & has_type(PURCHASE)).cast("int").alias(f"{policy}_label"))
+    carts = events.where(acted).groupBy(*CART_KEY).agg(*outcomes).where("early_event_seq IS NOT NULL")
+
+    # The late policy keeps a cart only if the first cart event is also the first complete one.
+    compared = ("event_seq", "label", "activity")
+    late = [f"if(late_event_seq = early_event_seq, late_{name}, NULL) AS late_{name}" for name in compared]
+    return (
+        _join_sessions(carts, activity, events)
+        .where(" OR ".join(f"late_{name} != early_{name}" for name in compared))
+        .selectExpr(*CART_KEY, *late, *[f"early_{name}" for name in compared])
     )
-    differs = " OR ".join(f"late_{name} IS DISTINCT FROM early_{name}" for name in compared)
-    return late.join(early, list(CART_KEY), "full").where(differs)
 
 
 def brand_abandonment(events: DataFrame) -> DataFrame:
@@ -153,3 +159,21 @@ def brand_abandonment(events: DataFrame) -> DataFrame:
             "abandoned_value",
         )
     )
+
+
+def _visits_of(users: DataFrame, events: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
+    """The sessions of ``users``, with their columns. Summing a tally counts the events that meet its test."""
+    users = checkpoint(users)
+    small = fits_broadcast(users)
+    visits = events.where("user_session IS NOT NULL").select(
+        "user_session", "user_id", *[test.cast("bigint").alias(name) for name, test in tallies.items()]
+    )
+    if not small:
+        # The join will shuffle, so shrink the events first.
+        visits = visits.groupBy("user_session", "user_id").agg(*[F.sum(name).alias(name) for name in tallies])
+    return lookup_join(visits, users, ["user_id"], "inner", spread_by="user_session", key_source=events, small=small)
+
+
+def _join_sessions(carts: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    cart_events = events.where(has_type(CART))
+    return salted_join(carts, sessions, ["user_session"], "left", spread_by="product_id", key_source=cart_events)

@@ -27,6 +27,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     )
 
 
+def distinct_purchases(events: DataFrame) -> DataFrame:
+    """The purchase events, taking one that was logged several times once."""
+    return distinct_events(events.where(has_type(PURCHASE)))
+
+
 def first_carts_and_purchases(events: DataFrame) -> DataFrame:
     """The first cart and the first purchase event of each product, price, user and session."""
     keys = ["user_session", "user_id", "product_id", "price", "event_type"]

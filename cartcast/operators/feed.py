@@ -24,8 +24,10 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 
 def current_events(events: DataFrame, feed: DataFrame) -> DataFrame:
     """The log as the feed leaves it: delivered events replace logged ones whole, nulls included."""
-    untouched = events.select(*EVENTS.names).join(feed.select("event_seq"), "event_seq", "left_anti")
-    return untouched.unionByName(latest_deliveries(feed).select(*EVENTS.names))
+    current = _current_deliveries(feed)
+    untouched = events.join(current, "event_seq", "left_anti").select(*EVENTS.names)
+    # Unlike ``latest_deliveries``, a semi join lets a later filter or projection reach the feed's scan.
+    return untouched.unionByName(feed.join(current, "delivery_id", "left_semi").select(*EVENTS.names))
 
 
 def touched_versions(events: DataFrame, feed: DataFrame) -> DataFrame:
@@ -33,5 +35,9 @@ def touched_versions(events: DataFrame, feed: DataFrame) -> DataFrame:
 
     A correction may move an event to another user or session, so the results of both have to be renewed.
     """
-    replaced = events.select(*EVENTS.names).join(feed.select("event_seq"), "event_seq", "left_semi")
+    replaced = events.join(_current_deliveries(feed), "event_seq", "left_semi").select(*EVENTS.names)
     return replaced.unionByName(feed.select(*EVENTS.names))
+
+
+def _current_deliveries(feed: DataFrame) -> DataFrame:
+    return feed.groupBy("event_seq").agg(F.max("delivery_id").alias("delivery_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.events import PURCHASE, has_type
 from cartcast.functions.numbers import divide_half_even
+from cartcast.functions.segments import recency_score, segment_name, volume_score
 from cartcast.functions.times import MICROS_PER_DAY, days_between, next_midnight, utc_time
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.quartiles import QUARTILES, exact_quartiles
@@ -22,18 +23,6 @@ from cartcast.session import in_parallel
 from cartcast.storage import checkpoint
 
 MEASURES = ("recency", "frequency", "monetary")
-
-# Segment names by the total of the three scores; low is best. Every higher total is "Lost".
-SEGMENT_NAMES = {
-    3: "Champions",
-    4: "Loyal Customers",
-    5: "Potential Loyalist",
-    6: "Promising",
-    7: "About To Sleep",
-    8: "Can’t Lose Them",
-    9: "Hibernating",
-}
-LOST = "Lost"
 NEW = "New"
 
 QuartileMethod = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -94,26 +83,19 @@ def order_metrics(orders: DataFrame, as_of: datetime | None = None) -> DataFrame
 def segment_buyers(metrics: DataFrame, quartiles: QuartileMethod = exact_quartiles) -> DataFrame:
     """Score each measure from 1 (best) to 4 by its quartiles, and name the segment of the scores' total.
 
-    A value on a quartile belongs below it, so equal values always score equally. An unknown recency is
-    scored worst. Pass ``approx_quartiles`` to save a pass over the buyers.
+    Pass ``approx_quartiles`` to save a pass over the buyers.
     """
     metrics = checkpoint(metrics)
     cuts = {row.measure: [row[name] for name in QUARTILES] for row in quartiles(metrics, MEASURES).collect()}
-
-    def exceeded(measure: str) -> Column:
-        value = F.col(measure)
-        return sum((value > cut).cast("int") for cut in cuts[measure])
-
     scores = {
-        "r_quartile": F.coalesce(1 + exceeded("recency"), F.lit(4)),
-        "f_quartile": 4 - exceeded("frequency"),
-        "m_quartile": 4 - exceeded("monetary"),
+        "r_quartile": recency_score("recency", cuts["recency"]),
+        "f_quartile": volume_score("frequency", cuts["frequency"]),
+        "m_quartile": volume_score("monetary", cuts["monetary"]),
     }
-    names = F.create_map(*[F.lit(part) for entry in SEGMENT_NAMES.items() for part in entry])
     return (
         metrics.withColumns(scores)
         .withColumns({"rfm_segmentation": F.concat(*scores), "rfm_score": F.expr(" + ".join(scores))})
-        .withColumn("rfm_label", F.coalesce(F.try_element_at(names, "rfm_score"), F.lit(LOST)))
+        .withColumn("rfm_label", segment_name("rfm_score"))
     )
 
 

@@ -52,9 +52,12 @@ def area_under_curve() -> Column:
 
 def roc_curve(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """The origin as point 0, then one point per distinct score, descending."""
-    with_origin = threshold_counts(scored, group_by).selectExpr(
-        "*", "explode(if(point = 1, array(true, false), array(false))) AS origin"
-    )
+    return curve_points(threshold_counts(scored, group_by), group_by)
+
+
+def curve_points(counts: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The ROC curve that ``threshold_counts`` trace."""
+    with_origin = counts.selectExpr("*", "explode(if(point = 1, array(true, false), array(false))) AS origin")
     return with_origin.selectExpr(
         *group_by,
         "if(origin, 0, point) AS point",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.numbers import double_array
 from cartcast.operators.joins import lookup_join
 from cartcast.operators.ranking import with_count_at_most
-from cartcast.operators.roc import area_under_curve, has_valid_score, score_counts
+from cartcast.operators.roc import area_under_curve, curve_points, has_valid_score, score_counts
 from cartcast.schemas import LABEL
 from cartcast.storage import checkpoint
 
@@ -54,17 +54,7 @@ def approx_roc_curve(scored: DataFrame, group_by: Sequence[str], max_points: int
     )
     placed = with_count_at_most(matched, "reached", "thresholds", "score", max_points)
     rounded_down = placed.withColumn("score", F.expr("thresholds[reached - 1]"))
-
-    with_origin = _accumulate(score_counts(rounded_down, group_by), group_by).selectExpr(
-        "*", "explode(if(point = 1, array(true, false), array(false))) AS origin"
-    )
-    return with_origin.selectExpr(
-        *group_by,
-        "if(origin, 0, point) AS point",
-        "if(origin, NULL, score) AS threshold",
-        "if(origin, 0, tp) / tp_total AS tpr",
-        "if(origin, 0, fp) / fp_total AS fpr",
-    )
+    return curve_points(_accumulate(score_counts(rounded_down, group_by), group_by), group_by).drop("tp", "fp")
 
 
 def _sketched_curve(valid: DataFrame, group_by: Sequence[str]) -> DataFrame:

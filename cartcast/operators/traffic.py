@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.events import CART, CATEGORY_LEVELS, PURCHASE, VIEW, category_levels, event_date, has_type
 from cartcast.functions.numbers import percent
-from cartcast.operators.ranking import with_range_slice, with_running_totals
+from cartcast.operators.ranking import top_ranked, with_range_slice, with_running_totals
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB per group.
 _SKETCH_BITS = 14
@@ -76,6 +76,12 @@ def daily_funnel(events: DataFrame) -> DataFrame:
     return conversion_funnel(events.withColumn("event_date", event_date()), ["event_date"])
 
 
+def top_values(events: DataFrame, column: str, limit: int) -> DataFrame:
+    """A column's most frequent non-null values, with their ``events`` and ``rank``. Ties go to the first."""
+    counts = events.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("events"))
+    return top_ranked(counts, limit, [F.desc("events"), column])
+
+
 def value_counts(events: DataFrame, sections: Mapping[str, str]) -> DataFrame:
     """Count the non-null values of several text columns in one scan, as (``section``, ``name``, ``events``).
 

@@ -16,7 +16,7 @@ from cartcast.operators.sampling import TEST, TRAIN, balanced_sample, class_bala
 from cartcast.schemas import CART_FEATURES, EVENTS, LABEL, require_binary_label, require_schema
 from cartcast.session import in_parallel
 from cartcast.sources.csv_export import write_csv
-from cartcast.sources.tables import write_table
+from cartcast.sources.tables import write_table, write_tables
 
 UNUSED = "unused"
 
@@ -37,7 +37,6 @@ def boosted_purchase_model(
     ``feature_importance``. Returns every cart's ``split``, with the score and class of the test carts.
     """
     events = require_schema(events, EVENTS, "events")
-    spark = events.sparkSession
     carts = write_table(_model_input(complete_events(events)), f"{output_dir}/labelled_carts")
     sample = balanced_sample(carts, "event_seq", max_per_class, sample_seed)
     split = train_test_split(sample.where("drawn"), "event_seq", seed=split_seed)
@@ -53,9 +52,9 @@ def boosted_purchase_model(
         "class_balance": class_balance(sample),
         "test_metrics": classification_metrics(counts),
         "test_confusion": confusion_shares(counts),
-        "feature_importance": feature_importance(spark, model),
+        "feature_importance": feature_importance(events.sparkSession, model),
     }
-    in_parallel(spark, [partial(write_table, report, f"{output_dir}/{name}") for name, report in reports.items()])
+    write_tables(reports, output_dir)
 
     unscored = train.unionByName(sample.where("NOT drawn").withColumn("split", F.lit(UNUSED)))
     return predictions.unionByName(unscored.select("event_seq", LABEL, "split"), allowMissingColumns=True)

@@ -1,7 +1,6 @@
 """Building, sampling and handing over the tables that models are trained on."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +11,8 @@ from cartcast.operators.carts import cart_features, training_table
 from cartcast.operators.cleaning import complete_events
 from cartcast.operators.encoding import apply_dictionaries, label_dictionaries
 from cartcast.schemas import DATED_EVENTS, EVENTS, require_schema
-from cartcast.session import in_parallel
 from cartcast.sources.csv_export import write_csv
-from cartcast.sources.tables import write_table
+from cartcast.sources.tables import write_table, write_tables
 from cartcast.storage import stage
 
 
@@ -45,11 +43,8 @@ def export_complete_carts(events: DataFrame, output_dir: str) -> DataFrame:
 def write_split(carts: DataFrame, key: str, output_dir: str, train_share: float = 0.75, seed: int = 5) -> DataFrame:
     """Write the tables ``train`` and ``test``, and return all carts with their ``split``."""
     split = sampling.train_test_split(carts, key, train_share, seed)
-    writes = [
-        partial(write_table, split.where(split["split"] == name).drop("split"), f"{output_dir}/{name}")
-        for name in (sampling.TRAIN, sampling.TEST)
-    ]
-    in_parallel(carts.sparkSession, writes)
+    parts = {name: split.where(split["split"] == name).drop("split") for name in (sampling.TRAIN, sampling.TEST)}
+    write_tables(parts, output_dir)
     return split
 
 
@@ -58,9 +53,6 @@ def write_balanced_sample(
 ) -> DataFrame:
     """Write the ``balanced_sample`` and the ``class_balance``, and return all carts with ``drawn``."""
     sample = sampling.balanced_sample(carts, key, max_per_class, seed)
-    writes = [
-        partial(write_table, sample.where("drawn").drop("drawn"), f"{output_dir}/balanced_sample"),
-        partial(write_table, sampling.class_balance(sample), f"{output_dir}/class_balance"),
-    ]
-    in_parallel(carts.sparkSession, writes)
+    drawn = sample.where("drawn").drop("drawn")
+    write_tables({"balanced_sample": drawn, "class_balance": sampling.class_balance(sample)}, output_dir)
     return sample

@@ -61,7 +61,7 @@ def run_unfinished_stages(run: Run) -> None:
     """
     spark = run.spark
     stages = {
-        "ingest": (_ingest, {"input_dir": run.input_dir, **storage.folder_size(spark, run.input_dir)}),
+        "ingest": (_ingest, {"input": storage.fingerprint(spark, run.input_dir)}),
         "features": (_build_features, {"as_of": run.as_of.isoformat()}),
         "ensemble": (_train, {"seed": run.seed}),
         "report": (_report, {}),

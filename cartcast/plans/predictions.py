@@ -1,15 +1,13 @@
 """Reporting on exported predictions."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.confusion import confusion_counts, confusion_table, has_valid_classes
 from cartcast.schemas import INT, TEXT, declare, require_schema
-from cartcast.session import in_parallel
-from cartcast.sources.tables import write_table
+from cartcast.sources.tables import write_tables
 
 
 def confusion_report(predictions: DataFrame, group_by: Sequence[str], output_dir: str) -> DataFrame:
@@ -19,11 +17,5 @@ def confusion_report(predictions: DataFrame, group_by: Sequence[str], output_dir
     invalid = predictions.groupBy(*group_by).agg(
         F.count("*").alias("total_rows"), (F.count("*") - F.count_if(has_valid_classes())).alias("invalid_rows")
     )
-    report, _ = in_parallel(
-        predictions.sparkSession,
-        [
-            partial(write_table, confusion_table(confusion_counts(predictions, group_by)), f"{output_dir}/confusion_report"),
-            partial(write_table, invalid, f"{output_dir}/invalid_rows"),
-        ],
-    )
-    return report
+    report = confusion_table(confusion_counts(predictions, group_by))
+    return write_tables({"confusion_report": report, "invalid_rows": invalid}, output_dir)["confusion_report"]

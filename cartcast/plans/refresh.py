@@ -26,14 +26,14 @@ STORED_EVENTS = declare(DATED_EVENTS, last_delivery_id=BIGINT)
 def merge_event_feed(
     events: DataFrame, batches: Iterable[DataFrame], output_dir: str, compact: bool = True
 ) -> DataFrame:
-    """Upsert batches of deliveries into the date-partitioned table ``events``, and return that table.
+    """Upsert batches of deliveries into the date-partitioned table ``event_log``, and return that table.
 
     A delivery replaces an event only if its id is greater than the stored one, so batches may be cut,
     ordered and repeated in any way. Readers see a moved event only under its new date. ``compact`` also
     rewrites the files that way at the end; frequent small runs can leave that to the table.
     """
     events = require_schema(events, EVENTS, "events")
-    table = KeyedTable(events.sparkSession, f"{output_dir}/events", STORED_EVENTS, ["event_seq"], "event_date")
+    table = KeyedTable(events.sparkSession, f"{output_dir}/event_log", STORED_EVENTS, ["event_seq"], "event_date")
     if not table.exists():
         table.replace(events.withColumns({"event_date": event_date(), "last_delivery_id": F.lit(None).cast(BIGINT)}))
 

@@ -37,8 +37,11 @@ def _features(events: str) -> str:
     LEFT JOIN ({_activity(events)}) USING (user_session)"""
 
 
-def _code(column: str) -> str:
-    return f"(dense_rank() OVER (ORDER BY {column} NULLS LAST) - 1)::INT AS {column}"
+def with_codes(table: str) -> str:
+    """A feature table with its categories replaced by their codes."""
+    categories = ("brand", "event_weekday", "category_code_level1", "category_code_level2", "rfm_label")
+    codes = ", ".join(f"(dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INT AS {name}" for name in categories)
+    return f"SELECT * REPLACE ({codes}) FROM {table}"
 
 
 CART_LABELS = _labels("shop_events")
@@ -81,11 +84,7 @@ SELECT event_seq, brand, price::DOUBLE AS price, event_weekday, category_code_le
 FROM ({CART_FEATURES}) LEFT JOIN ({RFM_SEGMENTS}) USING (user_id)
 """
 
-ENCODED_TRAINING_TABLE = f"""
-SELECT event_seq, {_code("brand")}, price, {_code("event_weekday")}, {_code("category_code_level1")},
-    {_code("category_code_level2")}, activity_count, {_code("rfm_label")}, is_purchased
-FROM ({TRAINING_TABLE})
-"""
+ENCODED_TRAINING_TABLE = with_codes(f"({TRAINING_TABLE})")
 
 COMPLETE_CARTS = f"""
 SELECT event_seq, event_time, event_type, product_id, category_code, brand, price, user_id, user_session,

@@ -26,6 +26,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.classification_metrics(_confusion_counts(spark, data_dir))
 
 
+def confusion_matrix_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's confusion matrix as shares of all its predictions."""
+    return confusion.confusion_shares(_confusion_counts(spark, data_dir))
+
+
 def confusion_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's kappa, sensitivity, specificity, predictive values and detection rates."""
     return confusion.confusion_statistics(_confusion_counts(spark, data_dir))

@@ -9,7 +9,7 @@ from cartcast.plans import exports
 from cartcast.schemas import LABEL
 from cartcast.sources.csv_export import read_feature_csv, write_csv
 from cartcast.sources.tables import load_table
-from cartcast.storage import new_folder
+from cartcast.storage import checkpoint, new_folder
 
 _BALANCED_CLASS_SIZE = 270_000
 
@@ -32,6 +32,13 @@ def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.label_dictionaries(carts, [*WITH_RFM.categorical, LABEL])
 
 
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace every categorical feature of the past carts by its integer code."""
+    carts = load_table(spark, data_dir, "past_carts")
+    dictionaries = checkpoint(encoding.label_dictionaries(carts, WITH_RFM.categorical))
+    return encoding.apply_dictionaries(carts, dictionaries, WITH_RFM.categorical, "cart_id")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse predictor matrix of a linear model."""
     carts = load_table(spark, data_dir, "past_carts")

@@ -1,5 +1,7 @@
 """What the feature-table queries return, stated in DuckDB SQL over views named after the tables."""
 
+from cartcast.queries.carts_sql import with_codes
+
 _TEXTS = ("brand", "category_code_level1", "category_code_level2", "rfm_label")
 _NUMBERS = ("price", "event_weekday", "activity_count")
 _KINDS = {"categorical": _TEXTS, "numeric": _NUMBERS, "target": ("is_purchased",)}
@@ -27,6 +29,8 @@ LABEL_DICTIONARIES = " UNION ALL ".join(
     for name in (*_TEXTS, "event_weekday", "is_purchased")
 )
 
+ENCODED_CARTS = with_codes("past_carts")
+
 _NUMBER_ENTRIES = " UNION ALL ".join(
     f"SELECT cart_id, '{name}' AS feature, {slot} AS slot, {name}::DOUBLE AS value FROM past_carts"
     for slot, name in enumerate(_NUMBERS)

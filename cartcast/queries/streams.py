@@ -1,11 +1,10 @@
 """Backfills: each replays a stored table through a streaming job and returns the table that the job keeps."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cartcast import storage
 from cartcast.models.features import CART_EVENT_ONLY
 from cartcast.models.learners import boosted_trees, fit_purchase_model
 from cartcast.operators import confusion, rfm
@@ -14,10 +13,10 @@ from cartcast.operators.cleaning import complete_events
 from cartcast.operators.feed import latest_deliveries
 from cartcast.operators.traffic import daily_funnel
 from cartcast.queries import MONTH_END
-from cartcast.sources.event_csv import restore_files
+from cartcast.sources.event_csv import read_lines, restore_files
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import CATALOG, load_table, read_table, table_path
-from cartcast.storage import new_folder
+from cartcast.storage import new_folder, write_once
 from cartcast.streaming import aggregates, ingest, scoring
 from cartcast.streaming.sinks import keep_current
 from cartcast.streaming.sources import replay_table
@@ -29,40 +28,45 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Ingest the archived CSV files as a stream, and report what became of each file's lines."""
     output_dir = output_dir or new_folder(spark, "stream-ingest")
     landing = restore_files(load_table(spark, data_dir, "event_csv_lines"), f"{output_dir}/landing")
-    files_per_batch = math.ceil(storage.folder_size(spark, landing)["files"] / _BATCHES)
+    files_per_batch = len(read_lines(spark, landing).inputFiles()) // _BATCHES + 1
     ingest.start_ingest(spark, landing, output_dir, files_per_batch).awaitTermination()
     return ingest.file_summary(spark, output_dir)
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of current events from a feed that repeats and corrects its deliveries."""
-    feed, output_dir = _replay(spark, data_dir, "event_feed", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "event_feed", output_dir)
     return _backfill(latest_deliveries(feed), ["event_seq"], f"{output_dir}/current_events")
 
 
 def stream_daily_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep exact daily visitor counts current."""
-    events, output_dir = _replay(spark, data_dir, "shop_events", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    events = _replay(spark, data_dir, "shop_events", output_dir)
     visitors = aggregates.daily_visitors(complete_events(events))
     return _backfill(visitors, ["event_date"], f"{output_dir}/daily_visitors")
 
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's conversion funnel current."""
-    events, output_dir = _replay(spark, data_dir, "shop_events", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    events = _replay(spark, data_dir, "shop_events", output_dir)
     return _backfill(daily_funnel(complete_events(events)), ["event_date"], f"{output_dir}/daily_funnel")
 
 
 def stream_cart_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label carts as they arrive, and change a label when the purchase comes in."""
-    events, output_dir = _replay(spark, data_dir, "shop_events", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    events = _replay(spark, data_dir, "shop_events", output_dir, unused=["event_time", "category_code", "brand"])
     labels = cart_labels(events, [*CART_KEY, "event_seq", "user_id", "price"])
     return _backfill(labels, CART_KEY, f"{output_dir}/live_cart_labels")
 
 
 def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each buyer's recency, frequency and spend current."""
-    events, output_dir = _replay(spark, data_dir, "shop_events", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    events = _replay(spark, data_dir, "shop_events", output_dir, unused=["product_id", "category_code", "brand"])
     profiles = rfm.with_recency(aggregates.buyer_profiles(events), MONTH_END)
     metrics = profiles.select("user_id", "last_purchase", *rfm.MEASURES)
     return _backfill(metrics, ["user_id"], f"{output_dir}/rfm_metrics")
@@ -70,7 +74,8 @@ def stream_rfm_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's confusion matrix current, as shares of all its predictions."""
-    predictions, output_dir = _replay(spark, data_dir, "model_scores", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    predictions = _replay(spark, data_dir, "model_scores", output_dir, unused=["cart_id", "score"])
     model = ["feature_set", "model"]
     matrices = confusion.confusion_shares(confusion.confusion_counts(predictions, model))
     return _backfill(matrices, [*model, "actual", "predicted"], f"{output_dir}/confusion_matrices")
@@ -78,22 +83,22 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_score_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each cart event as it arrives, with a model fitted once on the past carts."""
-    events, output_dir = _replay(spark, data_dir, "shop_events", output_dir)
+    output_dir = output_dir or new_folder(spark, "stream")
+    events = _replay(spark, data_dir, "shop_events", output_dir)
 
     def fit_and_save(folder: str) -> None:
         model = fit_purchase_model(load_table(spark, data_dir, "past_carts"), CART_EVENT_ONLY, boosted_trees())
         model.save(spark, folder)
 
-    model_dir = storage.write_once(spark, f"{output_dir}/model", fit_and_save)
+    model_dir = write_once(spark, f"{output_dir}/model", fit_and_save)
     scoring.start_scoring(events, model_dir, output_dir).awaitTermination()
     return read_table(spark, f"{output_dir}/cart_scores", scoring.CART_SCORES)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> tuple[DataFrame, str]:
-    """A table of the catalog as a stream, and the output folder to use."""
-    output_dir = output_dir or new_folder(spark, "stream")
-    path = table_path(data_dir, table)
-    return replay_table(spark, path, CATALOG[table], f"{output_dir}/replayed_{table}", _BATCHES), output_dir
+def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str, unused: Sequence[str] = ()) -> DataFrame:
+    """Every row of a table of the catalog as a stream, less the ``unused`` columns."""
+    schema = StructType([field for field in CATALOG[table] if field.name not in unused])
+    return replay_table(spark, table_path(data_dir, table), schema, f"{output_dir}/replayed", _BATCHES)
 
 
 def _backfill(results: DataFrame, key: Sequence[str], path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import brands, traffic
-from cartcast.operators.cleaning import complete_events
+from cartcast.operators.cleaning import complete_events, distinct_purchases
 from cartcast.plans import reports
 from cartcast.sources.tables import load_table
 from cartcast.storage import new_folder
@@ -21,6 +21,28 @@ def complete_rows_report(spark: SparkSession, data_dir: str, output_dir: str | N
     return reports.complete_rows_report(events, output_dir or new_folder(spark, "complete-rows"))
 
 
+def event_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each event type's percentage of all events that have one, complete or not."""
+    counts = traffic.value_counts(load_table(spark, data_dir, "shop_events"), {"mix": "event_type"})
+    return traffic.league_table(counts, {}).selectExpr("name AS event_type", "events", "percent", "rank")
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten categories with the most events, complete or not."""
+    return traffic.top_values(load_table(spark, data_dir, "shop_events"), "category_code", 10)
+
+
+def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten brands with the most events, complete or not."""
+    return traffic.top_values(load_table(spark, data_dir, "shop_events"), "brand", 10)
+
+
+def top_purchased_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the seventy brands with the most distinct purchases."""
+    purchases = distinct_purchases(_complete_events(spark, data_dir))
+    return traffic.top_values(purchases, "brand", 70).withColumnRenamed("events", "purchases")
+
+
 def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's distinct visitors."""
     return traffic.daily_visitors(_complete_events(spark, data_dir))

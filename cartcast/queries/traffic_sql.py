@@ -31,6 +31,18 @@ COMPLETE_ROWS_REPORT = " UNION ALL ".join(
     ]
 )
 
+EVENT_TYPE_SHARE = f"""
+SELECT name AS event_type, events, percent, rank FROM ({EVENT_OVERVIEW}) WHERE section = 'event_type'
+"""
+
+TOP_CATEGORIES = f"SELECT name AS category_code, events, rank FROM ({EVENT_OVERVIEW}) WHERE section = 'category'"
+
+TOP_BRANDS = f"SELECT name AS brand, events, rank FROM ({EVENT_OVERVIEW}) WHERE section = 'brand'"
+
+TOP_PURCHASED_BRANDS = f"""
+SELECT name AS brand, events AS purchases, rank FROM ({COMPLETE_ROWS_REPORT}) WHERE section = 'purchased_brand'
+"""
+
 DAILY_VISITORS = f"""
 SELECT event_time::DATE AS event_date, count(DISTINCT user_id) AS visitors FROM {COMPLETE_EVENTS} GROUP BY 1
 """

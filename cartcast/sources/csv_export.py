@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from cartcast.schemas import CART_FEATURES, TEXT, InvalidInput, require_binary_label
+from cartcast.storage import claim
 
 _DIALECT = {
     "header": True,
@@ -33,10 +34,10 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFr
     ``folders`` names text columns without nulls, such as ``model``, whose values each get a folder.
     """
     (
-        rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+        rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .partitionBy(*folders)
-        .csv(path, mode="overwrite")
+        .csv(claim(rows.sparkSession, path), mode="overwrite")
     )
     return read_csv(rows.sparkSession, path, rows.schema, folders)
 

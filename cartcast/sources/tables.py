@@ -1,9 +1,13 @@
 """Reading and writing Parquet tables."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast import schemas, storage
+from cartcast.session import in_parallel
 
 # The tables of a data folder, each stored as ``<name>.parquet``, and the columns that jobs need of them.
 CATALOG = {
@@ -29,9 +33,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table, replacing an earlier one, and return it as read from there."""
+    spark = rows.sparkSession
     writer = rows.write if partition_by is None else clustered(rows, partition_by).write.partitionBy(partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return read_table(rows.sparkSession, path, rows.schema)
+    writer.option("partitionOverwriteMode", "static").parquet(storage.claim(spark, path), mode="overwrite")
+    return read_table(spark, path, rows.schema)
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``write_table`` for several tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, in_parallel(spark, writes)))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

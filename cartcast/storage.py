@@ -52,14 +52,29 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Reserve a folder for output that a rerun may replace, and return it.
+
+    A marker beside the folder records the claim. A folder that has files but no marker is someone else's,
+    so a mistyped output path raises ``FileExistsError`` instead of overwriting it.
+    """
+    _, path = _locate(spark, folder)
+    marker = f"{path.getParent().toString() or '.'}/_{path.getName()}.cartcast"
+    if not exists(spark, marker):
+        if any_match(spark, folder, "*"):
+            raise FileExistsError(f"{folder} holds files that cartcast did not write; choose another output folder")
+        write_note(spark, marker, "")
+    return folder
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Call ``write(folder)`` unless an earlier run did so to the end, and return the folder.
+    """Claim a folder and call ``write(folder)``, unless an earlier run did so to the end. Returns the folder.
 
     This pins what a resumed job must find unchanged, such as its input files or its model.
     """
     marker = f"{folder}/_WRITTEN"
     if not exists(spark, marker):
-        write(folder)
+        write(claim(spark, folder))
         write_note(spark, marker, "")
     return folder
 
@@ -80,11 +95,10 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
-    """How many files and bytes lie below a folder."""
-    file_system, path = _locate(spark, folder)
-    summary = file_system.getContentSummary(path)
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+def fingerprint(spark: SparkSession, folder: str) -> int | None:
+    """A hash of the names, sizes and modification times of a folder's data files. It reads no contents."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:

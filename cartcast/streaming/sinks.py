@@ -12,6 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartcast.sources.keyed_table import KeyedTable
 
+# State is never evicted, so it has to be able to outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_stream(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream."""
@@ -26,16 +35,9 @@ def keep_current(results: DataFrame, table: KeyedTable, every: str | None = None
     """
     spark = results.sparkSession
     writer = results.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
-    state_settings = {
-        # State is never evicted, so it has to be able to outgrow the executors' heaps.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Every partition is a store to commit in every batch, and Spark cannot coalesce them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    with _defaults(spark, state_settings):
+    # Every partition is a store to commit in every batch, and Spark cannot coalesce them.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_ON_DISK | one_per_core):
         return start_stream(writer, f"{table.path}/_checkpoint", every)
 
 

@@ -45,7 +45,9 @@ def test_rerun_stores_no_line_twice(spark, awkward_dir, tmp_path):
 
 
 def test_one_long_file_is_restored_by_many_tasks(spark, tmp_path):
-    lines = spark.range(4000).selectExpr("-id AS line_id", "'big.csv' AS file_name", "concat(',,', id, ',,,,,') line_text")
+    lines = spark.range(4000).selectExpr(
+        "-id AS line_id", "'big.csv' AS file_name", "concat(',,', id, ',,,,,') AS line_text"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         landing = restore_files(lines, str(tmp_path / "landing"))
     assert len(list(tmp_path.glob("landing/file_name=big.csv/part-*"))) == 8

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from cartcast.functions.segments import SEGMENT_NAMES
 from cartcast.operators import rfm, roc, roc_sketch
 from cartcast.operators.traffic import approx_period_visitors
 from cartcast.queries import customers, evaluation, traffic, traffic_sql
@@ -91,7 +92,7 @@ def test_estimated_segments_follow_the_estimated_quartiles(spark, request, data)
             assert bisect_right(ascending, cut) >= (share - 0.001) * len(ascending) - 1
     for row in buyers:
         r, f, m = (sum(row[name] is None or row[name] > cut for cut in quartiles[name][2:]) for name in rfm.MEASURES)
-        assert row[4:] == (1 + r, 4 - f, 4 - m, rfm.SEGMENT_NAMES.get(9 + r - f - m, "Lost"))
+        assert row[4:] == (1 + r, 4 - f, 4 - m, SEGMENT_NAMES.get(9 + r - f - m, "Lost"))
 
 
 @pytest.mark.parametrize("data", DATA)

@@ -59,6 +59,7 @@ def test_broadcast_is_decided_by_measured_bytes(spark):
     [
         (carts.engaged_user_events, carts_sql.ENGAGED_USER_EVENTS),
         (carts.export_encoded_training_table, carts_sql.ENCODED_TRAINING_TABLE),
+        (carts.null_policy_comparison, carts_sql.NULL_POLICY_DIFFERENCES),
         (carts.cart_labels_prior_rfm, carts_sql.CARTS_WITH_PRIOR_SEGMENT),
         (carts.refresh_cart_labels, carts_sql.REFRESHED_CART_LABELS),
         (customers.refresh_rfm_segments, customers_sql.REFRESHED_SEGMENTS),

@@ -29,6 +29,10 @@ STATED = {
     events.merge_event_feed: events_sql.MERGED_EVENTS,
     traffic.event_overview_report: traffic_sql.EVENT_OVERVIEW,
     traffic.complete_rows_report: traffic_sql.COMPLETE_ROWS_REPORT,
+    traffic.event_type_share: traffic_sql.EVENT_TYPE_SHARE,
+    traffic.top_categories: traffic_sql.TOP_CATEGORIES,
+    traffic.top_brands: traffic_sql.TOP_BRANDS,
+    traffic.top_purchased_brands: traffic_sql.TOP_PURCHASED_BRANDS,
     traffic.daily_visitors: traffic_sql.DAILY_VISITORS,
     traffic.conversion_funnel: traffic_sql.CONVERSION_FUNNEL,
     traffic.category_funnel: traffic_sql.CATEGORY_FUNNEL,
@@ -59,9 +63,11 @@ STATED = {
     features.load_feature_table: features_sql.FEATURE_PROFILE,
     features.cart_conversion_by_feature: features_sql.CONVERSION_BY_LEVEL,
     features.label_dictionaries: features_sql.LABEL_DICTIONARIES,
+    features.label_encode: features_sql.ENCODED_CARTS,
     features.assemble_features: features_sql.DESIGN_MATRIX,
     evaluation.confusion_report: evaluation_sql.CONFUSION_TABLE,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
+    evaluation.confusion_matrix_normalized: evaluation_sql.CONFUSION_SHARES,
     evaluation.confusion_statistics: evaluation_sql.CONFUSION_STATISTICS,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,

@@ -6,7 +6,9 @@ import pytest
 
 from cartcast import cli, storage
 from cartcast.session import in_parallel
+from cartcast.sources.csv_export import write_csv
 from cartcast.sources.event_csv import HEADER
+from cartcast.sources.tables import write_table
 
 
 def cluster_session(settings):
@@ -27,6 +29,15 @@ def test_cluster_never_falls_back_to_a_local_folder():
         storage.shared_folder(cluster_session({}))
 
 
+def test_someone_elses_folder_is_never_overwritten(spark, tmp_path):
+    theirs = str(tmp_path / "theirs")
+    spark.range(3).write.parquet(theirs)
+    for write in (write_table, write_csv):
+        with pytest.raises(FileExistsError, match="did not write"):
+            write(spark.range(1), theirs)
+    assert spark.read.parquet(theirs).count() == 3
+
+
 def test_parallel_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "growth")
