@@ -160,19 +160,15 @@ def common_levels(
 
     A column has at most ``1 / min_share`` common levels, which bounds what leaves the executors.
     """
-    entries = ["-1, 0L", *[f"{index}, {level_hash_sql(name)}" for index, name in enumerate(columns)]]
-    commonest = (
-        rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (place, level)")
-        .groupBy("place", "level")
-        .count()
-        .orderBy(F.desc("count"), "place", "level")
-        .take(1 + len(columns) * math.ceil(1 / min_share))
-    )
-    total = commonest[0]["count"] if commonest else 0
+    total = rows.count()
+    if not columns:
+        return total, {}
+    entries = ", ".join(f"{place}, {level_hash_sql(name)}" for place, name in enumerate(columns))
+    counts = rows.selectExpr(f"stack({len(columns)}, {entries}) AS (place, level)").groupBy("place", "level").count()
+    common = counts.where(f"count >= {max(min_rows, min_share * total)} AND level != {_NULL_HASH}").collect()
     levels = {name: [_NULL_HASH] for name in columns}
-    for place, level, count in commonest[1:]:
-        if count >= max(min_rows, min_share * total) and level != _NULL_HASH:
-            levels[columns[place]].append(level)
+    for place, level, _ in sorted(common, key=lambda row: (-row["count"], row.level)):
+        levels[columns[place]].append(level)
     return total, levels
 
 

@@ -13,7 +13,9 @@ from cartcast.storage import stage
 
 def scores_by_model(wide: DataFrame, models: Sequence[str]) -> DataFrame:
     """Turn one score column per model into rows with ``model`` and ``score``."""
-    return wide.unpivot([name for name in wide.columns if name not in models], list(models), "model", "score")
+    # Below ``unpivot``, Spark would not notice that two branches of a plan can share one shuffle.
+    entries = ", ".join(f"'{name}', `{name}`" for name in models)
+    return wide.selectExpr("*", f"stack({len(models)}, {entries}) AS (model, score)").drop(*models)
 
 
 def leaderboard(aucs: DataFrame, ensemble: str, group_by: Sequence[str] = ()) -> DataFrame:

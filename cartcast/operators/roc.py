@@ -7,7 +7,7 @@ anything is sorted, and one model's scores are sorted by many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.ranking import with_running_totals, with_value_slice
@@ -15,6 +15,10 @@ from cartcast.schemas import LABEL
 
 _SMALLEST_PROBABILITY = 1e-15
 
+# Of all pairs of a positive and a negative, those where the positive scores higher, ties counting half.
+_PAIRS = "double(sum(positives)) * sum(negatives)"
+_PAIRS_WON = "sum(negatives * (tp - positives / 2))"
+
 
 def has_valid_score() -> Column:
     """Whether the class is 0 or 1 and the score a probability; null counts as false in a filter."""
@@ -34,10 +38,8 @@ def threshold_counts(scored: DataFrame, group_by: Sequence[str], weight: str | N
 
     ``tp_total`` and ``fp_total`` are the sizes of the group's two classes.
     """
-    valid = scored.where(has_valid_score())
-    sliced = with_value_slice(score_counts(valid, group_by, weight), "score", source=valid)
     return with_running_totals(
-        sliced.withColumn("slice", -F.col("slice")),
+        _sliced_counts(scored, group_by, weight),
         {"point": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")},
         slice_by=["slice"],
         order_by=[F.desc("score")],
@@ -47,7 +49,7 @@ def threshold_counts(scored: DataFrame, group_by: Sequence[str], weight: str | N
 
 def area_under_curve() -> Column:
     """An aggregate over ``threshold_counts``: the chance that a positive outscores a negative, ties half."""
-    return F.expr("try_divide(sum(negatives * (tp - positives / 2)), double(sum(positives)) * sum(negatives))")
+    return F.expr(f"try_divide({_PAIRS_WON}, {_PAIRS})")
 
 
 def roc_curve(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
@@ -75,22 +77,33 @@ def roc_auc(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 
 def model_performance(scored: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Each group's AUC, Gini coefficient, squared error and log loss."""
-
-    def mean(if_positive: str, if_negative: str) -> Column:
-        return F.expr(f"sum(positives * {if_positive} + negatives * {if_negative}) / sum(positives + negatives)")
-
-    def surprise(probability: str) -> str:
-        return f"-ln(greatest({probability}, {_SMALLEST_PROBABILITY}))"
+    """Each group's AUC, Gini coefficient, squared error and log loss.
 
+    No score needs its overall rank for these. Each slice is summed up by itself, and its negatives then also
+    lose to all positives of the slices above.
+    """
+    within = Window.partitionBy("slice", *group_by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    slices = (
+        _sliced_counts(scored, group_by)
+        .withColumn("tp", F.sum("positives").over(within))
+        .groupBy("slice", *group_by)
+        .agg(
+            F.expr("sum(positives) AS positives"),
+            F.expr("sum(negatives) AS negatives"),
+            F.expr(f"{_PAIRS_WON} AS pairs_won"),
+            F.expr("sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)) AS squared_error"),
+            F.expr(f"sum(positives * {_surprise('score')} + negatives * {_surprise('1 - score')}) AS surprise"),
+        )
+    )
+    above = F.sum("positives").over(Window.partitionBy(*group_by).orderBy("slice")) - F.col("positives")
     return (
-        threshold_counts(scored, group_by)
+        slices.withColumn("positives_above", above.cast("double"))
         .groupBy(*group_by)
         .agg(
             F.expr("sum(positives + negatives) AS n"),
-            area_under_curve().alias("auc"),
-            mean("pow(1 - score, 2)", "pow(score, 2)").alias("mse"),
-            mean(surprise("score"), surprise("1 - score")).alias("log_loss"),
+            F.expr(f"try_divide(sum(pairs_won + negatives * positives_above), {_PAIRS}) AS auc"),
+            F.expr("sum(squared_error) / sum(positives + negatives) AS mse"),
+            F.expr("sum(surprise) / sum(positives + negatives) AS log_loss"),
         )
         .selectExpr(*group_by, "n", "auc", "2 * auc - 1 AS gini", "mse", "sqrt(mse) AS rmse", "log_loss")
     )
@@ -111,3 +124,14 @@ def predicted_class(score: str, threshold: float | Column | None) -> Column:
     """1 if the score reaches the threshold, else 0; null without a threshold or a score from 0 to 1."""
     value = F.col(score)
     return F.when(value.between(0, 1), (value >= threshold).cast("int"))
+
+
+def _sliced_counts(scored: DataFrame, group_by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``score_counts`` with a ``slice`` that rises as the score falls."""
+    valid = scored.where(has_valid_score())
+    sliced = with_value_slice(score_counts(valid, group_by, weight), "score", source=valid)
+    return sliced.withColumn("slice", -F.col("slice"))
+
+
+def _surprise(probability: str) -> str:
+    return f"-ln(greatest({probability}, {_SMALLEST_PROBABILITY}))"

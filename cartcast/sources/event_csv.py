@@ -21,6 +21,7 @@ ACCEPTED = "accepted"
 SKIPPED = "skipped"
 REASONS = ("shape", "time", "number")
 
+_PART_NUMBER = "int(substring_index(substring(_metadata.file_name, length('part-') + 1, 10), '-', 1))"
 _PARSERS = {TIME: parse_time, BIGINT: parse_integer, PRICE: parse_price}
 
 # Readers drop a byte order mark at the start of a file, and any line may come to start a part. So in parts,
@@ -56,7 +57,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     in_parts = _is_in_parts(spark, folder)
     return _open(spark.read, folder, in_parts).selectExpr(
         *_name_and_text(in_parts),
-        "int(split_part(_metadata.file_name, '-', 2)) AS part" if in_parts else "0 AS part",
+        f"{_PART_NUMBER if in_parts else 0} AS part",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS arrival",
     )

@@ -85,8 +85,9 @@ def test_one_models_crowded_scores_are_sorted_by_many_tasks(spark, nothing_is_sm
     assert largest_task_share(roc.roc_curve(scored, ["model"])) < 0.3
 
 
-def test_curve_scans_and_counts_the_scores_once(spark, sample_dir, capsys):
-    plan = final_plan(evaluation.roc_curve(spark, sample_dir), capsys)
+@pytest.mark.parametrize("query", [evaluation.roc_curve, evaluation.model_performance, evaluation.max_f1_threshold])
+def test_scores_are_scanned_and_counted_once(spark, sample_dir, capsys, query):
+    plan = final_plan(query(spark, sample_dir), capsys)
     assert plan.count("FileScan") == 1
     assert "SinglePartition" not in plan
 
