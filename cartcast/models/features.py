@@ -114,6 +114,7 @@ class TrainingSet:
     encoder: Encoder
     cells: DataFrame
     carts: int
+    max_cells: int
 
     def only_fold(self, fold: int) -> "TrainingSet":
         """The carts of one fold."""
@@ -139,18 +140,17 @@ def build_training_set(carts: DataFrame, predictors: Predictors, *, linear: bool
         per_fold = ", ".join(f"double(count_if(fold = {fold}))" for fold in range(folds))
         weights.append(F.expr(f"array({per_fold}) AS fold_weights"))
 
-    # Hashing and sorting fix the order of the cells, and with it MLlib's random draws, for any input order.
     grain = [*[f"{name}_code" for name in encoder.columns], LABEL]
-    cells = (
-        with_prior(carts.withColumn(WEIGHT, F.lit(1.0)))
-        .select("*", *encoder.codes())
-        .groupBy(*grain)
-        .agg(*weights)
-        .repartition(fitting_tasks(count, concurrent_fits=folds + 1), *grain)
-        .sortWithinPartitions(F.xxhash64(*grain))
-        .withMetadata(LABEL, _nominal(2))
-    )
-    return TrainingSet(encoder, checkpoint(encoder.with_vectors(cells, linear)), count)
+    coded = with_prior(carts.withColumn(WEIGHT, F.lit(1.0))).select("*", *encoder.codes())
+    cells, size = coded.groupBy(*grain).agg(*weights).withMetadata(LABEL, _nominal(2)), count
+    if count > _MAX_ROWS_PER_TASK:
+        # So many carts may make far fewer cells, which then need far fewer tasks.
+        cells = checkpoint(cells)
+        size = cells.count()
+
+    # Hashing and sorting fix the order of the cells, and with it MLlib's random draws, for any input order.
+    ordered = cells.repartition(fitting_tasks(size, folds + 1), *grain).sortWithinPartitions(F.xxhash64(*grain))
+    return TrainingSet(encoder, checkpoint(encoder.with_vectors(ordered, linear)), count, size)
 
 
 def common_levels(

@@ -17,6 +17,7 @@ from cartcast.storage import checkpoint
 # Slices are hashed onto tasks, so several per task even out the load.
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 1 << 15
+_ROWS_PER_SLICE = 1 << 13
 _BOUNDARY_SAMPLE = 0.02
 
 
@@ -57,8 +58,9 @@ def with_running_totals(
 
 
 def with_range_slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice`` for any sort order. The checkpoint pins the boundaries that Spark sampled."""
-    return checkpoint(rows.repartitionByRange(*order_by).withColumn("slice", F.spark_partition_id()))
+    """Add ``slice`` for any sort order, by sorting. The checkpoint pins the ranges that Spark sampled."""
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return checkpoint(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_SLICE}")))
 
 
 def with_value_slice(rows: DataFrame, column: str, source: DataFrame) -> DataFrame:

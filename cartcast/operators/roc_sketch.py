@@ -49,9 +49,8 @@ def approx_roc_curve(scored: DataFrame, group_by: Sequence[str], max_points: int
     valid = scored.where(has_valid_score()).select(*group_by, "score", LABEL)
     thresholds = checkpoint(_spaced_thresholds(_sketched_curve(valid, group_by), group_by, max_points))
 
-    matched = lookup_join(
-        valid.withColumn("task", F.spark_partition_id()), thresholds, group_by, "inner", spread_by="task"
-    )
+    spreadable = valid.withColumn("origin", F.hash("score", F.spark_partition_id()))
+    matched = lookup_join(spreadable, thresholds, group_by, "inner", spread_by="origin")
     placed = with_count_at_most(matched, "reached", "thresholds", "score", max_points)
     rounded_down = placed.withColumn("score", F.expr("thresholds[reached - 1]"))
     return curve_points(_accumulate(score_counts(rounded_down, group_by), group_by), group_by).drop("tp", "fp")

@@ -4,6 +4,7 @@ Every streaming job takes ``every``: how often to look for new input, such as ``
 job handles what has arrived and stops. Either way it resumes from its checkpoint when started again.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start from several threads take turns, as each changes the session's settings for a moment.
+_STARTING = threading.Lock()
+
 
 def start_stream(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream."""
@@ -37,7 +41,7 @@ def keep_current(results: DataFrame, table: KeyedTable, every: str | None = None
     writer = results.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     # Every partition is a store to commit in every batch, and Spark cannot coalesce them.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_ON_DISK | one_per_core):
+    with _STARTING, _defaults(spark, _STATE_ON_DISK | one_per_core):
         return start_stream(writer, f"{table.path}/_checkpoint", every)
 
 

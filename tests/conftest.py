@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Sydney")
         .config("spark.ui.enabled", "false")

@@ -1,5 +1,6 @@
 """Every query with a fixed result, compared with its statement in SQL."""
 
+import pyarrow as pa
 import pytest
 
 from cartcast.queries import (
@@ -17,6 +18,7 @@ from cartcast.queries import (
     traffic,
     traffic_sql,
 )
+from cartcast.session import in_parallel
 from tests.support import assert_same_table, run_sql
 
 STATED = {
@@ -87,8 +89,24 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_table(query(spark, data_dir), run_sql(STATED[query], data_dir))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, subtests, query):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    results = in_parallel(spark, [lambda folder=folder: query(spark, folder).toArrow() for folder in folders.values()])
+    for (name, folder), result in zip(folders.items(), results):
+        with subtests.test(tables=name):
+            assert_same_table(result, run_sql(STATED[query], folder))
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"name": ["a", ""], "share": [0.5, 0.25]},
+        {"name": ["a", None], "share": [0.5, 0.2500001]},
+        {"name": ["a", None, None], "share": [0.5, 0.25, 0.25]},
+        {"name": ["a", None], "share": pa.array([0.5, 0.25], pa.float32())},
+    ],
+)
+def test_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"name": ["a", None], "share": [0.5, 0.25]}), pa.table(other))
