@@ -11,6 +11,7 @@ from cartcast.plans.ingest import ingest_events
 from cartcast.plans.monthly import monthly_run
 from cartcast.queries import carts, customers, evaluation, events, features, streams, traffic, training
 from cartcast.session import start_session
+from cartcast.sources.event_csv import HEADER
 from cartcast.sources.tables import write_table
 from cartcast.streaming.ingest import file_summary, start_ingest
 
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_csv:
             sub.add_argument("--input", required=True, help="folder of raw event CSV files")
             sub.add_argument("--output", required=True, help="folder for everything that the job writes")
+            sub.add_argument("--header", default=HEADER, help="the files' header line (default: %(default)s)")
         return sub
 
     command("list", _list)
@@ -81,16 +83,17 @@ def _query(options: argparse.Namespace) -> DataFrame:
 
 def _ingest(options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into an event table, replacing the earlier load."""
-    return ingest_events(start_session("ingest"), options.input, options.output)
+    return ingest_events(start_session("ingest"), options.input, options.output, options.header)
 
 
 def _watch(options: argparse.Namespace) -> DataFrame:
     """Load the CSV files that have landed since the last run."""
     spark = start_session("watch")
-    start_ingest(spark, options.input, options.output, every=options.every).awaitTermination()
+    start_ingest(spark, options.input, options.output, every=options.every, header=options.header).awaitTermination()
     return file_summary(spark, options.output)
 
 
 def _monthly(options: argparse.Namespace) -> DataFrame:
     """Go from CSV files to the ensemble's confusion report, resuming after a stop."""
-    return monthly_run(start_session("monthly"), options.input, options.output, options.as_of, options.seed)
+    spark = start_session("monthly")
+    return monthly_run(spark, options.input, options.output, options.as_of, options.seed, options.header)

@@ -1,7 +1,7 @@
 """The three kinds of purchase classifier, and fitting one of them on its own.
 
 A learner is a plain MLlib estimator, so any of its parameters can be set. The default sizes are small: with
-seven predictors, larger models cost several times as much and gain about 0.01 of held-out AUC at most.
+seven predictors, models of ten times the cost gained only 0.01 to 0.02 of held-out AUC.
 """
 
 import json

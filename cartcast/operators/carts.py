@@ -80,19 +80,18 @@ def cart_features(events: DataFrame) -> DataFrame:
     return _join_sessions(carts, session_activity(events), events).fillna({"activity_count": 0})
 
 
-def training_table(
-    events: DataFrame, as_of: datetime | None = None, segments: DataFrame | None = None
-) -> DataFrame:
+def training_table(events: DataFrame, as_of: datetime | None = None, segments: DataFrame | None = None) -> DataFrame:
     """The table that models learn from: each cart's predictors, its user's segment and its label.
 
     By default the segments come from the same events, and so leak the label: a user without a segment
-    bought nothing. The activity count includes the purchase too. For an honest estimate, pass
-    ``segments`` from an earlier period.
+    bought nothing. Pass ``segments`` from an earlier period to avoid that. The activity count includes the
+    purchase either way.
     """
-    carts, segments = in_parallel(
-        events.sparkSession,
-        [partial(cart_features, events), lambda: rfm_segments(events, as_of) if segments is None else segments],
-    )
+    if segments is None:
+        work = [partial(cart_features, events), partial(rfm_segments, events, as_of)]
+        carts, segments = in_parallel(events.sparkSession, work)
+    else:
+        carts = cart_features(events)
     labelled = with_segment(carts, segments, spread_by="event_seq", key_source=events.where(has_type(CART)))
     return labelled.withColumn("price", F.col("price").cast("double")).select(*TRAINING_TABLE.names)
 
@@ -109,7 +108,7 @@ def carts_with_prior_segment(events: DataFrame, cutoff: datetime) -> DataFrame:
 def null_policy_differences(events: DataFrame) -> DataFrame:
     """The carts whose ``cart_features`` differ between dropping incomplete events ``late`` and ``early``.
 
-    Both policies are worked out side by side in the same aggregations, at less than the cost of either.
+    Both policies are worked out side by side in the same aggregations, for about the cost of one.
     """
     complete, acted = is_complete(), has_type(CART, PURCHASE)
     # Whatever the late policy keeps, user or cart, the early one keeps too.

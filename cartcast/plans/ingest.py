@@ -9,20 +9,20 @@ from cartcast.functions.events import event_date
 from cartcast.operators.ranking import with_running_totals, with_value_slice
 from cartcast.schemas import CSV_LINES, DATED_EVENTS, require_schema
 from cartcast.session import in_parallel
-from cartcast.sources.event_csv import ACCEPTED, REASONS, parse_lines, read_lines
+from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, parse_lines, read_lines
 from cartcast.sources.tables import write_table
 from cartcast.storage import stage
 
 _BLOCK = ["file_name", "part", "block"]
 
 
-def ingest_events(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def ingest_events(spark: SparkSession, input_dir: str, output_dir: str, header: str = HEADER) -> DataFrame:
     """Write the table ``events``, partitioned by date, and the ``quarantine``, and return the events.
 
     ``event_seq`` numbers the accepted lines from 1, by file name and then by place in the file. A rerun
     replaces both outputs, so no line is stored twice.
     """
-    lines = stage(_parse_keeping_rejected_text(read_lines(spark, input_dir)), "parsed-lines")
+    lines = stage(_parse_keeping_rejected_text(read_lines(spark, input_dir), header), "parsed-lines")
     numbered = with_running_totals(
         lines.where(F.col("status") == ACCEPTED), {"event_seq": F.lit(1)}, slice_by=_BLOCK, order_by=["arrival"]
     )
@@ -41,7 +41,7 @@ def quarantine_archived_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``quarantine`` of an archive of raw lines, without laying it out as files."""
     lines = require_schema(lines, CSV_LINES, "raw lines")
     numbered = with_running_totals(
-        with_value_slice(_parse_keeping_rejected_text(lines), "line_id", source=lines),
+        with_value_slice(_parse_keeping_rejected_text(lines, HEADER), "line_id", source=lines),
         {"line_no": F.lit(1)},
         slice_by=["slice"],
         order_by=["line_id"],
@@ -50,8 +50,9 @@ def quarantine_archived_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     return _write_quarantine(numbered, output_dir)
 
 
-def _parse_keeping_rejected_text(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).withColumn("line_text", F.when(F.col("status").isin(*REASONS), F.col("line_text")))
+def _parse_keeping_rejected_text(lines: DataFrame, header: str) -> DataFrame:
+    rejected_text = F.when(F.col("status").isin(*REASONS), F.col("line_text"))
+    return parse_lines(lines, header).withColumn("line_text", rejected_text)
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from cartcast.plans.ensemble import PREDICTIONS, stacked_purchase_model
 from cartcast.plans.ingest import ingest_events
 from cartcast.schemas import EVENTS, TRAINING_TABLE, require_schema
 from cartcast.sources.csv_export import read_csv
+from cartcast.sources.event_csv import HEADER
 from cartcast.sources.tables import empty_table, write_table
 
 
@@ -28,6 +29,7 @@ class Run:
     output_dir: str
     as_of: datetime
     seed: int
+    header: str = HEADER
 
     def events(self) -> DataFrame:
         """The stored event table, checked."""
@@ -43,12 +45,14 @@ class Run:
         return require_schema(self.spark.read.parquet(path), TRAINING_TABLE, path)
 
 
-def monthly_run(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, seed: int = 5) -> DataFrame:
+def monthly_run(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, seed: int = 5, header: str = HEADER
+) -> DataFrame:
     """Ingest, build the training table, train the ensemble, and return the stored ``confusion_report``.
 
     Each stage works on the stored output of the one before. Call it again after a stop, and it resumes.
     """
-    run_unfinished_stages(Run(spark, input_dir, output_dir, as_of, seed))
+    run_unfinished_stages(Run(spark, input_dir, output_dir, as_of, seed, header))
     return spark.read.parquet(f"{output_dir}/confusion_report")
 
 
@@ -61,7 +65,7 @@ def run_unfinished_stages(run: Run) -> None:
     """
     spark = run.spark
     stages = {
-        "ingest": (_ingest, {"input": storage.fingerprint(spark, run.input_dir)}),
+        "ingest": (_ingest, {"input": storage.fingerprint(spark, run.input_dir), "header": run.header}),
         "features": (_build_features, {"as_of": run.as_of.isoformat()}),
         "ensemble": (_train, {"seed": run.seed}),
         "report": (_report, {}),
@@ -82,7 +86,7 @@ def run_unfinished_stages(run: Run) -> None:
 
 
 def _ingest(run: Run) -> None:
-    ingest_events(run.spark, run.input_dir, run.output_dir)
+    ingest_events(run.spark, run.input_dir, run.output_dir, run.header)
 
 
 def _build_features(run: Run) -> None:

@@ -14,7 +14,12 @@ MAX_CONCURRENT_JOBS = 18
 
 def start_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

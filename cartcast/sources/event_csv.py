@@ -7,13 +7,13 @@ A landing folder has one of two layouts:
   writes them. This lets many tasks write one very long file.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartcast import storage
 from cartcast.functions.csv_fields import parse_integer, parse_price, parse_time, split_fields
-from cartcast.schemas import BIGINT, EVENT_FIELDS, EVENT_RECORD, PRICE, TIME
+from cartcast.schemas import EVENT_FIELDS, InvalidInput
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -22,7 +22,7 @@ SKIPPED = "skipped"
 REASONS = ("shape", "time", "number")
 
 _PART_NUMBER = "int(substring_index(substring(_metadata.file_name, length('part-') + 1, 10), '-', 1))"
-_PARSERS = {TIME: parse_time, BIGINT: parse_integer, PRICE: parse_price}
+_PARSERS = {"event_time": parse_time, "product_id": parse_integer, "price": parse_price, "user_id": parse_integer}
 
 # Readers drop a byte order mark at the start of a file, and any line may come to start a part. So in parts,
 # a line that begins with that mark, or with this guard, is written behind the guard.
@@ -70,32 +70,35 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _open(reader, folder, in_parts).selectExpr(*_name_and_text(in_parts))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Add the typed event fields and a ``status``: accepted, skipped, or the first rule that the line breaks.
 
     Empty lines and headers are skipped. The rules are ``shape`` (exactly the header's fields, properly
     quoted), ``time`` and ``number``. An empty field is null and breaks no rule. Nothing is trimmed.
+
+    ``header`` may name the event fields in any order, and other columns, which are not loaded.
     """
-    texts = {field.name: F.expr(f"nullif(get(fields, {index}), '')") for index, field in enumerate(EVENT_RECORD)}
-    typed = {
-        field.name: _PARSERS[field.dataType](texts[field.name])
-        for field in EVENT_RECORD
-        if field.dataType in _PARSERS
-    }
-
-    def unreadable(*names: str) -> str:
-        return " OR ".join(f"({name} IS NULL AND fields[{EVENT_FIELDS.index(name)}] != '')" for name in names)
-
-    status = f"""
-        CASE WHEN line_text IN ('', '{HEADER}') THEN '{SKIPPED}'
-             WHEN fields IS NULL OR size(fields) != {len(EVENT_FIELDS)} THEN 'shape'
-             WHEN {unreadable("event_time")} THEN 'time'
-             WHEN {unreadable("product_id", "price", "user_id")} THEN 'number'
-             ELSE '{ACCEPTED}' END"""
+    columns = header.split(",")
+    if any(columns.count(name) != 1 for name in EVENT_FIELDS):
+        raise InvalidInput(f"the header must name each of these once: {HEADER}")
+    texts = {name: f"nullif(get(fields, {columns.index(name)}), '')" for name in EVENT_FIELDS}
+    values = {name: F.expr(text) for name, text in texts.items()}
+    values |= {name: parse(values[name]) for name, parse in _PARSERS.items()}
+
+    def unreadable(*names: str) -> Column:
+        return F.expr(" OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in names))
+
+    status = (
+        F.when(F.col("line_text").isin("", header), SKIPPED)
+        .when(F.expr(f"array_size(fields) IS DISTINCT FROM {len(columns)}"), "shape")
+        .when(unreadable("event_time"), "time")
+        .when(unreadable("product_id", "price", "user_id"), "number")
+        .otherwise(ACCEPTED)
+    )
     return (
         lines.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(texts | typed)
-        .withColumn("status", F.expr(status))
+        .withColumns(values)
+        .withColumn("status", status)
         .drop("fields")
     )
 

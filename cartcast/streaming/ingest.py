@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.functions.events import event_date
 from cartcast.schemas import BIGINT, EVENT_FIELDS, TEXT, TIME, declare
 from cartcast.session import in_parallel
-from cartcast.sources.event_csv import ACCEPTED, REASONS, SKIPPED, parse_lines, stream_lines
+from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, SKIPPED, parse_lines, stream_lines
 from cartcast.sources.tables import clustered, read_table_if_written
 from cartcast.streaming.sinks import start_stream
 
@@ -19,10 +19,15 @@ _LEDGER = declare(
 
 
 def start_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int = 1000, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
+    header: str = HEADER,
 ) -> StreamingQuery:
     """Append each landed line to ``events``, by date, or to ``quarantine``, by reason, and count it in ``ledger``."""
-    lines = parse_lines(stream_lines(spark, input_dir, files_per_batch))
+    lines = parse_lines(stream_lines(spark, input_dir, files_per_batch), header)
     writer = lines.writeStream.foreachBatch(partial(_store_batch, output_dir))
     return start_stream(writer, f"{output_dir}/_checkpoint", every)
 

@@ -12,7 +12,7 @@ from cartcast.queries import events, events_sql
 from cartcast.schemas import CART_FEATURES, InvalidInput
 from cartcast.sources.csv_export import read_feature_csv, write_csv
 from cartcast.sources.event_csv import HEADER, restore_files
-from tests.support import assert_same_table, frame, run_sql, settings
+from tests.support import assert_same_table, event, event_log, frame, run_sql, settings
 
 FEATURE_HEADER = ",".join(CART_FEATURES.names)
 
@@ -36,6 +36,19 @@ def test_plain_files_keep_their_order_across_input_splits(spark, tmp_path):
     assert days == ["event_date=2019-10-01", "event_date=2019-10-02"]
 
 
+def test_files_may_order_their_columns_differently_and_have_more(spark, tmp_path):
+    header = "user_session,user_id,price,brand,category_code,shelf,product_id,event_type,event_time"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = [header, "s1,1,10,acme,garden.tools,top,1,cart,2019-10-01 12:00:00 UTC", view_of(1)]
+    (landing / "day.csv").write_text("\n".join(lines))
+
+    loaded = ingest_events(spark, str(landing), str(tmp_path), header)
+    assert_same_table(loaded.drop("event_date"), event_log(spark, event(1, "cart")))
+    with pytest.raises(InvalidInput, match="header must name"):
+        ingest_events(spark, str(landing), str(tmp_path), header.replace("brand", "maker"))
+
+
 def test_rerun_stores_no_line_twice(spark, awkward_dir, tmp_path):
     events.ingest_event_csv(spark, awkward_dir, str(tmp_path))
     loaded = events.ingest_event_csv(spark, awkward_dir, str(tmp_path))

@@ -77,10 +77,9 @@ def test_look_alike_carts_are_fitted_as_one_weighted_cell(spark):
     carts = spark.range(5_000_000).selectExpr("id", "id % 3 AS price", "int(id % 2) AS is_purchased")
     carts = assign_folds(carts, "id")
     training = build_training_set(carts, Predictors(("price",), ()), linear=False, folds=5)
-    in_fold = carts.where("fold = 2").count()
     assert (training.cells.count(), training.cells.rdd.getNumPartitions()) == (6, 2)
-    for cells, weight in ((training.only_fold(2).cells, in_fold), (training.without_fold(2).cells, 90_000 - in_fold)):
-        assert cells.agg(F.sum("weight")).first()[0] == pytest.approx(weight, abs=1e-3)
+    for subset, condition in ((training.only_fold(2), "fold = 2"), (training.without_fold(2), "fold != 2")):
+        assert subset.cells.agg(F.sum("weight")).first()[0] == pytest.approx(carts.where(condition).count(), abs=1e-3)
 
 
 def test_forest_is_the_same_for_any_layout_of_its_carts(train, unseen):
