@@ -23,9 +23,7 @@ TREE_FEATURES = "tree_features"
 LINEAR_FEATURES = "linear_features"
 WEIGHT = "weight"
 
-# A level is told apart if it has both this share of the carts and this many, so a column has at most 500
-# such levels. Rarer and unseen ones share a code: trees would only memorise them. Null always has its own.
-_MIN_LEVEL_SHARE = 1 / 500
+# Trees would only memorise a level with fewer carts than this.
 _MIN_LEVEL_ROWS = 10
 
 # Numbers are binned on a log scale, each bin 19% wider than the last. That is about as fine as the quantile
@@ -40,10 +38,15 @@ _MAX_ROWS_PER_TASK = 4_000_000
 
 @dataclass(frozen=True)
 class Predictors:
-    """The columns that a model may see."""
+    """The columns that a model may see.
+
+    A level of a categorical column is told apart if at least one cart in ``max_levels`` has it, which bounds
+    the model's size. Rarer and unseen levels share one code. Null always has its own.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    max_levels: int = 500
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -52,9 +55,10 @@ class Predictors:
 
     def without(self, *columns: str) -> "Predictors":
         """The same predictors less some columns."""
-        return Predictors(
-            tuple(name for name in self.numeric if name not in columns),
-            tuple(name for name in self.categorical if name not in columns),
+        return replace(
+            self,
+            numeric=tuple(name for name in self.numeric if name not in columns),
+            categorical=tuple(name for name in self.categorical if name not in columns),
         )
 
 
@@ -133,7 +137,7 @@ def build_training_set(carts: DataFrame, predictors: Predictors, *, linear: bool
 
     With ``folds``, the carts need a ``fold`` column, and each cell also keeps its weight in every fold.
     """
-    count, levels = common_levels(carts, predictors.categorical, _MIN_LEVEL_SHARE, _MIN_LEVEL_ROWS)
+    count, levels = common_levels(carts, predictors.categorical, 1 / predictors.max_levels, _MIN_LEVEL_ROWS)
     encoder = Encoder(predictors.numeric, levels)
     weights = [F.sum(WEIGHT).alias(WEIGHT)]
     if folds:

@@ -13,8 +13,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 _KEY_SAMPLE = 0.02
 _MAX_SALTED_KEYS = 256
 _SALTS_PER_TASK = 4
-# A key is hot once its rows alone would fill this much of an average task.
+# A key is hot once its rows alone would fill this much of an average task, and it is not just sampled by luck.
 _HOT_TASK_SHARE = 0.1
+_MIN_SIGHTINGS = 5
 
 
 def lookup_join(
@@ -71,7 +72,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
     heaviest = dict(counts.take(_MAX_SALTED_KEYS + 1))
     average_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in heaviest.items() if count > max(1, _HOT_TASK_SHARE * average_task)]
+    return [key for key, count in heaviest.items() if count >= max(_MIN_SIGHTINGS, _HOT_TASK_SHARE * average_task)]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

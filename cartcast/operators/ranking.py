@@ -17,8 +17,9 @@ from cartcast.storage import checkpoint
 # Slices are hashed onto tasks, so several per task even out the load.
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 1 << 15
-_ROWS_PER_SLICE = 1 << 13
-_BOUNDARY_SAMPLE = 0.02
+_MIN_SLICE_ROWS = 100
+_SAMPLED_PER_SLICE = 32
+_SORTED_SLICE_ROWS = 1 << 13
 
 
 def with_running_totals(
@@ -60,19 +61,22 @@ def with_running_totals(
 def with_range_slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add ``slice`` for any sort order, by sorting. The checkpoint pins the ranges that Spark sampled."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return checkpoint(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_SLICE}")))
+    return checkpoint(ordered.withColumn("slice", F.expr(f"monotonically_increasing_id() DIV {_SORTED_SLICE_ROWS}")))
 
 
 def with_value_slice(rows: DataFrame, column: str, source: DataFrame) -> DataFrame:
     """Add a ``slice`` that rises with a numeric column. This needs neither a shuffle nor a checkpoint.
 
-    The boundaries are quantiles of a sample of ``source``, the table that ``rows`` derive from. They decide
-    how evenly work is spread, never a result.
+    The boundaries come from a sample of ``source``, the table that ``rows`` derive from, of about a million
+    values at most. They decide how evenly work is spread, never a result.
     """
-    count = _slice_count(rows.sparkSession)
-    sample = source.select(column).sample(_BOUNDARY_SAMPLE, seed=0)
-    quantiles = sample.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
-    boundaries = sorted(set(quantiles))
+    size = source.count()
+    slices = min(_slice_count(rows.sparkSession), size // _MIN_SLICE_ROWS)
+    boundaries = []
+    if slices > 1:
+        sample = source.selectExpr(f"double({column})").sample(slices * _SAMPLED_PER_SLICE / size, seed=0)
+        ascending = sorted(value for (value,) in sample.collect())
+        boundaries = sorted(set(ascending[_SAMPLED_PER_SLICE::_SAMPLED_PER_SLICE]))
     bounded = rows.withColumn("boundaries", double_array(boundaries))
     return with_count_at_most(bounded, "slice", "boundaries", column, len(boundaries)).drop("boundaries")
 

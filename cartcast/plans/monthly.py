@@ -107,4 +107,5 @@ def _report(run: Run) -> None:
         "carts": F.lit(run.carts().count()).cast("bigint"),
         "test_rows": F.expr(" + ".join(CELLS)),
     }
-    write_table(confusion_table(counts.withColumns(sizes)), f"{run.output_dir}/confusion_report")
+    report = confusion_table(counts.withColumns(sizes))
+    write_table(report.select(*report.drop(*sizes).columns, *sizes), f"{run.output_dir}/confusion_report")
