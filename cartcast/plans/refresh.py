@@ -1,7 +1,8 @@
 """Bringing stored events, cart labels and customer segments up to date from a feed of deliveries.
 
 Each job stores the starting state if its table is new, and afterwards writes only what the feed touches.
-Running one again, whether it finished or was stopped, gives the same table.
+Running one again, whether it finished or was stopped, gives the same table. An output folder belongs to the
+log that it was started from; another log needs another folder.
 """
 
 from collections.abc import Iterable

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartcast.operators import cleaning
 from cartcast.plans import ingest, refresh, reports
 from cartcast.sources.event_csv import restore_files
-from cartcast.sources.tables import load_table
+from cartcast.sources.tables import load_table, table_path
 from cartcast.storage import new_folder
 
 _FEED_BATCHES = 3
@@ -15,7 +15,7 @@ _FEED_BATCHES = 3
 def ingest_event_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived CSV files into a typed, date-partitioned event table, quarantining bad lines."""
     output_dir = output_dir or new_folder(spark, "ingest")
-    landing = restore_files(load_table(spark, data_dir, "event_csv_lines"), f"{output_dir}/landing")
+    landing = restore_files(spark, table_path(data_dir, "event_csv_lines"), f"{output_dir}/landing")
     return ingest.ingest_events(spark, landing, output_dir)
 
 

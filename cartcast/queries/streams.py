@@ -16,7 +16,7 @@ from cartcast.queries import MONTH_END
 from cartcast.sources.event_csv import read_lines, restore_files
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import CATALOG, load_table, read_table, table_path
-from cartcast.storage import new_folder, write_once
+from cartcast.storage import derive_once, new_folder
 from cartcast.streaming import aggregates, ingest, scoring
 from cartcast.streaming.sinks import keep_current
 from cartcast.streaming.sources import replay_table
@@ -27,7 +27,7 @@ _BATCHES = 3
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the archived CSV files as a stream, and report what became of each file's lines."""
     output_dir = output_dir or new_folder(spark, "stream-ingest")
-    landing = restore_files(load_table(spark, data_dir, "event_csv_lines"), f"{output_dir}/landing")
+    landing = restore_files(spark, table_path(data_dir, "event_csv_lines"), f"{output_dir}/landing")
     files_per_batch = len(read_lines(spark, landing).inputFiles()) // _BATCHES + 1
     ingest.start_ingest(spark, landing, output_dir, files_per_batch).awaitTermination()
     return ingest.file_summary(spark, output_dir)
@@ -90,7 +90,7 @@ def stream_score_carts(spark: SparkSession, data_dir: str, output_dir: str | Non
         model = fit_purchase_model(load_table(spark, data_dir, "past_carts"), CART_EVENT_ONLY, boosted_trees())
         model.save(spark, folder)
 
-    model_dir = write_once(spark, f"{output_dir}/model", fit_and_save)
+    model_dir = derive_once(spark, table_path(data_dir, "past_carts"), f"{output_dir}/model", fit_and_save)
     scoring.start_scoring(events, model_dir, output_dir).awaitTermination()
     return read_table(spark, f"{output_dir}/cart_scores", scoring.CART_SCORES)
 

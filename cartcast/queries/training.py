@@ -11,7 +11,7 @@ from cartcast.plans import boosting, ensemble, monthly
 from cartcast.queries import MONTH_END
 from cartcast.schemas import LABEL
 from cartcast.sources.event_csv import restore_files
-from cartcast.sources.tables import load_table
+from cartcast.sources.tables import load_table, table_path
 from cartcast.storage import new_folder
 
 
@@ -80,7 +80,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, output_dir: str | None
 def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the archived CSV files through ingest, features and the ensemble to the confusion report."""
     output_dir = output_dir or new_folder(spark, "monthly")
-    landing = restore_files(load_table(spark, data_dir, "event_csv_lines"), f"{output_dir}/landing")
+    landing = restore_files(spark, table_path(data_dir, "event_csv_lines"), f"{output_dir}/landing")
     report = monthly.monthly_run(spark, landing, output_dir, MONTH_END)
     return report.select("model", "prediction", "reference", "freq", "events", "carts", "test_rows")
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartcast import storage
 from cartcast.functions.csv_fields import parse_integer, parse_price, parse_time, split_fields
-from cartcast.schemas import EVENT_FIELDS, InvalidInput
+from cartcast.schemas import CSV_LINES, EVENT_FIELDS, InvalidInput, require_schema
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -30,22 +30,23 @@ _GUARD = "\x1b"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Lay an archive of raw lines out as a landing folder, in order and in parts, and return the folder.
+def restore_files(spark: SparkSession, archive: str, folder: str) -> str:
+    """Lay a stored table of raw lines out as a landing folder, in order and in parts, and return the folder.
 
     A folder that was already restored in full is left as it is, so a resumed job sees the same files.
     """
     needs_guard = F.substring("line_text", 1, 1).isin(_GUARD, _BYTE_ORDER_MARK)
     text = F.when(needs_guard, F.concat(F.lit(_GUARD), "line_text")).otherwise(F.col("line_text"))
     writer = (
-        lines.repartitionByRange("file_name", "line_id")
+        require_schema(spark.read.parquet(archive), CSV_LINES, archive)
+        .repartitionByRange("file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
         .select("file_name", text.alias("line_text"))
         .write.partitionBy("file_name")
         .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
         .mode("overwrite")
     )
-    return storage.write_once(lines.sparkSession, folder, writer.text)
+    return storage.derive_once(spark, archive, folder, writer.text)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of files as they land. An empty folder is to get plain files."""
+    """The ``file_name`` and ``line_text`` of files as they land. A folder that starts empty takes plain files."""
     in_parts = _is_in_parts(spark, folder)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _open(reader, folder, in_parts).selectExpr(*_name_and_text(in_parts))

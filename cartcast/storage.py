@@ -67,15 +67,20 @@ def claim(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+def derive_once(spark: SparkSession, source: str, folder: str, write: Callable[[str], None]) -> str:
     """Claim a folder and call ``write(folder)``, unless an earlier run did so to the end. Returns the folder.
 
-    This pins what a resumed job must find unchanged, such as its input files or its model.
+    This pins what a resumed job must find unchanged, such as its input files or its model. If the files at
+    ``source`` have changed since, the job is not being resumed, and ``FileExistsError`` is raised.
     """
-    marker = f"{folder}/_WRITTEN"
-    if not exists(spark, marker):
+    marker = f"{folder}/_DERIVED"
+    origin = str(fingerprint(spark, source))
+    recorded = read_note(spark, marker) if exists(spark, marker) else ""
+    if not recorded:
         write(claim(spark, folder))
-        write_note(spark, marker, "")
+        write_note(spark, marker, origin)
+    elif recorded != origin:
+        raise FileExistsError(f"{folder} was made from other data than {source} now holds; choose a new output folder")
     return folder
 
 
@@ -95,9 +100,9 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def fingerprint(spark: SparkSession, folder: str) -> int | None:
-    """A hash of the names, sizes and modification times of a folder's data files. It reads no contents."""
-    files = spark.read.format("binaryFile").load(folder)
+def fingerprint(spark: SparkSession, location: str) -> int | None:
+    """A hash of the names, sizes and modification times of the data files there. It reads no contents."""
+    files = spark.read.format("binaryFile").load(location)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 

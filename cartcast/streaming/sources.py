@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast.schemas import require_schema
-from cartcast.storage import write_once
+from cartcast.storage import derive_once
 
 # Row groups this small let all executors share a batch that has only a few files.
 _ROW_GROUP_BYTES = 4 << 20
@@ -32,6 +32,6 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, work_dir: s
 
     files = len(rows.inputFiles())
     if files < max(batches, 2):
-        path = write_once(spark, work_dir, cut_into_files)
+        path = derive_once(spark, path, work_dir, cut_into_files)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return stream_folder(spark, path, schema, math.ceil(files / batches))

@@ -57,12 +57,19 @@ def test_rerun_stores_no_line_twice(spark, awkward_dir, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path / "quarantine")).select(rejected.column_names), rejected)
 
 
+def test_files_restored_from_another_archive_are_not_reused(spark, empty_dir, awkward_dir, tmp_path):
+    events.ingest_event_csv(spark, empty_dir, str(tmp_path))
+    with pytest.raises(FileExistsError, match="made from other data"):
+        events.ingest_event_csv(spark, awkward_dir, str(tmp_path))
+
+
 def test_one_long_file_is_restored_by_many_tasks(spark, tmp_path):
     lines = spark.range(4000).selectExpr(
         "-id AS line_id", "'big.csv' AS file_name", "concat(',,', id, ',,,,,') AS line_text"
     )
+    lines.write.parquet(str(tmp_path / "archive"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        landing = restore_files(lines, str(tmp_path / "landing"))
+        landing = restore_files(spark, str(tmp_path / "archive"), str(tmp_path / "landing"))
     assert len(list(tmp_path.glob("landing/file_name=big.csv/part-*"))) == 8
     loaded = ingest_events(spark, landing, str(tmp_path)).select("event_seq", "product_id")
     assert sorted(loaded.collect()) == [(number, 4000 - number) for number in range(1, 4001)]
