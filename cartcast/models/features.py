@@ -65,9 +65,7 @@ class Predictors:
 WITH_RFM = Predictors(("price", "activity_count"), ("brand", "event_weekday", *CATEGORY_LEVELS, "rfm_label"))
 WITHOUT_RFM = WITH_RFM.without("rfm_label")
 CART_EVENT_ONLY = WITHOUT_RFM.without("activity_count")
-WEEKDAY_AS_NUMBER = Predictors(
-    ("price", "event_weekday", "activity_count"), ("brand", *CATEGORY_LEVELS, "rfm_label")
-)
+WEEKDAY_AS_NUMBER = Predictors(("price", "event_weekday", "activity_count"), ("brand", *CATEGORY_LEVELS, "rfm_label"))
 
 
 @dataclass(frozen=True)

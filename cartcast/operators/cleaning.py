@@ -48,9 +48,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, keys, order, F.max_by)
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column]
-) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, str], Column]) -> DataFrame:
     others = F.struct(*[name for name in rows.columns if name not in keys])
     kept = rows.groupBy(*keys).agg(pick(others, order).alias("kept"))
     return kept.select(*[name if name in keys else f"kept.{name}" for name in rows.columns])

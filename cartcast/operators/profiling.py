@@ -81,9 +81,7 @@ def head_rows(rows: DataFrame, order: str, limit: int = 5) -> DataFrame:
     return rows.orderBy(order).limit(limit)
 
 
-def _describe(
-    rows: DataFrame, columns: Sequence[str], facts: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
+def _describe(rows: DataFrame, columns: Sequence[str], facts: Callable[[str], Mapping[str, Column]]) -> DataFrame:
     """One row per column, holding ``column_name`` and the aggregates that ``facts`` gives for it."""
     if not columns:
         raise ValueError("the table has no column of the kind to be described")

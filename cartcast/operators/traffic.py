@@ -31,9 +31,7 @@ def approx_period_visitors(events: DataFrame) -> DataFrame:
 
     Only the days are sketched from events; the longer periods merge those sketches.
     """
-    days = events.groupBy(event_date().alias("day")).agg(
-        F.count("*").alias("events"), visitor_sketch().alias("sketch")
-    )
+    days = events.groupBy(event_date().alias("day")).agg(F.count("*").alias("events"), visitor_sketch().alias("sketch"))
     return (
         days.selectExpr("*", "stack(3, 'day', day, 'week', trunc(day, 'week'), 'all', NULL) AS (grain, period)")
         .groupBy("grain", "period")

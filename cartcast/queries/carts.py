@@ -50,9 +50,7 @@ def export_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     return exports.export_training_table(events, output_dir or new_folder(spark, "export"), MONTH_END)
 
 
-def export_encoded_training_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def export_encoded_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the training table as CSV with an integer code for every category."""
     events = load_table(spark, data_dir, "shop_events")
     return exports.export_encoded_training_table(events, output_dir or new_folder(spark, "export"), MONTH_END)

@@ -87,9 +87,7 @@ def cross_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.cross_validation_summary(load_table(spark, data_dir, "fold_scores"), BASE_MODELS)
 
 
-def tuned_threshold_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def tuned_threshold_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the test carts at thresholds tuned out of fold, and export the classes as CSV."""
     scored = load_table(spark, data_dir, "model_scores").where("feature_set = 'with_rfm'")
     fold_scores = load_table(spark, data_dir, "fold_scores")

@@ -74,12 +74,8 @@ CART_FEATURES = declare(
 TRAINING_TABLE = declare(declare(event_seq=BIGINT), CART_FEATURES)
 FEATURE_TABLE = declare(declare(cart_id=BIGINT), CART_FEATURES)
 
-MODEL_SCORES = declare(
-    cart_id=BIGINT, feature_set=TEXT, model=TEXT, score=DOUBLE, is_purchased=INT, predict=INT
-)
-FOLD_SCORES = declare(
-    cart_id=BIGINT, fold=INT, gbm=DOUBLE, random_forest=DOUBLE, logistic=DOUBLE, is_purchased=INT
-)
+MODEL_SCORES = declare(cart_id=BIGINT, feature_set=TEXT, model=TEXT, score=DOUBLE, is_purchased=INT, predict=INT)
+FOLD_SCORES = declare(cart_id=BIGINT, fold=INT, gbm=DOUBLE, random_forest=DOUBLE, logistic=DOUBLE, is_purchased=INT)
 ORDERS = declare(o_custkey=BIGINT, o_totalprice=DOUBLE, o_orderdate=TIME)
 
 

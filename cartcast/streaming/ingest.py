@@ -13,9 +13,7 @@ from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, SKIPPED, parse
 from cartcast.sources.tables import clustered, read_table_if_written
 from cartcast.streaming.sinks import start_stream
 
-_LEDGER = declare(
-    file_name=TEXT, skipped=BIGINT, accepted=BIGINT, rejected=BIGINT, first_event=TIME, last_event=TIME
-)
+_LEDGER = declare(file_name=TEXT, skipped=BIGINT, accepted=BIGINT, rejected=BIGINT, first_event=TIME, last_event=TIME)
 
 
 def start_ingest(
