@@ -40,7 +40,8 @@ def apply_dictionaries(rows: DataFrame, dictionaries: DataFrame, columns: Sequen
 
     Pass stored or checkpointed ``dictionaries``. ``key`` identifies a row.
     """
-    small = fits_broadcast(dictionaries)
+    # If the whole is too large, each part is measured, so that only a huge dictionary costs a shuffle.
+    small = fits_broadcast(dictionaries) or None
     encoded = rows
     for column in columns:
         codes = dictionaries.where(F.col("feature") == column).selectExpr(f"{token_sql('level')} AS token", "code")

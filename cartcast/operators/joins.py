@@ -33,7 +33,9 @@ def lookup_join(
     Measuring reads ``dimension``, so pass stored or checkpointed rows. A caller that joins several parts of
     one table can measure it once, with ``fits_broadcast``, and pass the answer as ``small``.
     """
-    if fits_broadcast(dimension) if small is None else small:
+    if small is None:
+        small = fits_broadcast(dimension)
+    if small:
         return _facts_first(facts.join(F.broadcast(dimension), list(keys), how), facts)
     return salted_join(facts, dimension, keys, how, spread_by=spread_by, key_source=key_source)
 

@@ -23,6 +23,9 @@ from cartcast.streaming.sources import replay_table
 
 _BATCHES = 3
 
+# State partitions for results with a row per day or per model. Events are combined before they get there.
+_FEW_KEYS = 4
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the archived CSV files as a stream, and report what became of each file's lines."""
@@ -52,7 +55,7 @@ def stream_daily_funnel(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep each day's conversion funnel current."""
     output_dir = output_dir or new_folder(spark, "stream")
     events = _replay(spark, data_dir, "shop_events", output_dir)
-    return _backfill(daily_funnel(complete_events(events)), ["event_date"], f"{output_dir}/daily_funnel")
+    return _backfill(daily_funnel(complete_events(events)), ["event_date"], f"{output_dir}/daily_funnel", _FEW_KEYS)
 
 
 def stream_cart_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +81,7 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str
     predictions = _replay(spark, data_dir, "model_scores", output_dir, unused=["cart_id", "score"])
     model = ["feature_set", "model"]
     matrices = confusion.confusion_shares(confusion.confusion_counts(predictions, model))
-    return _backfill(matrices, [*model, "actual", "predicted"], f"{output_dir}/confusion_matrices")
+    return _backfill(matrices, [*model, "actual", "predicted"], f"{output_dir}/confusion_matrices", _FEW_KEYS)
 
 
 def stream_score_carts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +104,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str, unu
     return replay_table(spark, table_path(data_dir, table), schema, f"{output_dir}/replayed", _BATCHES)
 
 
-def _backfill(results: DataFrame, key: Sequence[str], path: str) -> DataFrame:
+def _backfill(results: DataFrame, key: Sequence[str], path: str, state_partitions: int | None = None) -> DataFrame:
     table = KeyedTable(results.sparkSession, path, results.schema, key)
-    keep_current(results, table).awaitTermination()
+    keep_current(results, table, state_partitions=state_partitions).awaitTermination()
     return table.read()

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartcast.sources.keyed_table import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State is never evicted, so it has to be able to outgrow the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,27 +34,38 @@ def start_stream(writer: DataStreamWriter, checkpoint_dir: str, every: str | Non
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
-def keep_current(results: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+def keep_current(
+    results: DataFrame, table: KeyedTable, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Upsert the rows of a streaming aggregation into ``table`` as they change.
 
     Rows carry whole values, not increments, so a batch that is repeated after a stop counts nothing twice.
+
+    Every partition of the state is a store to commit in every batch, so an aggregation with few keys should
+    ask for few ``state_partitions``. The default is the session's shuffle partitions, or else one per core.
     """
     spark = results.sparkSession
+    defaults = _STATE_ON_DISK | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     writer = results.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
-    # Every partition is a store to commit in every batch, and Spark cannot coalesce them.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _STARTING, _defaults(spark, _STATE_ON_DISK | one_per_core):
-        return start_stream(writer, f"{table.path}/_checkpoint", every)
+    with _STARTING:
+        settings = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+        if state_partitions is not None:
+            settings[_PARTITIONS] = str(state_partitions)
+        with _temporarily(spark, settings):
+            return start_stream(writer, f"{table.path}/_checkpoint", every)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream keeps a copy of those that it starts with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.operators import joins, roc
+from cartcast.operators import encoding, joins, roc
 from cartcast.queries import carts, carts_sql, customers, customers_sql, evaluation, features, features_sql, traffic
+from cartcast.storage import checkpoint
 from tests.support import assert_same_table, run_sql, settings
 
 AS_ON_LARGE_DATA = {
@@ -72,6 +73,15 @@ def test_results_are_the_same_without_any_broadcast(spark, sample_dir, nothing_i
     assert_same_table(query(spark, sample_dir), run_sql(sql, sample_dir))
 
 
+def test_only_a_huge_dictionary_costs_a_shuffle(spark, nothing_is_small, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(500).selectExpr("id", "id AS brand", "id % 7 AS weekday")
+    dictionaries = checkpoint(encoding.label_dictionaries(rows, ["brand", "weekday"]))
+    encoded = encoding.apply_dictionaries(rows, dictionaries, ["brand", "weekday"], "id")
+    assert sorted(re.findall(r"\w+Join", final_plan(encoded, capsys))) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert sorted(encoded.collect()) == rows.collect()
+
+
 def test_reduced_curve_is_the_same_without_broadcast(spark, sample_dir, request):
     with_broadcast = evaluation.approx_roc_curve(spark, sample_dir).toArrow()
     request.getfixturevalue("nothing_is_small")

@@ -102,6 +102,19 @@ def test_a_folds_labels_do_not_touch_its_scores(train):
         assert (row[3:] == pytest.approx(after[cart_id][3:], abs=1e-9)) == (row.fold == 0)
 
 
+def test_thresholds_have_the_best_f1_on_the_out_of_fold_scores(train, stacked):
+    scores = stacking.out_of_fold_scores(train, "cart_id", WITH_RFM, quick_learners(), folds=3)
+    carts = scores.withColumn("stacked", stacked.blend.score()).toPandas()
+
+    def f1(name, threshold):
+        predicted = carts[name] >= threshold
+        return 2 * carts.is_purchased[predicted].sum() / (predicted.sum() + carts.is_purchased.sum())
+
+    for name, threshold in stacked.thresholds.items():
+        best = max(set(carts[name]), key=lambda candidate: (f1(name, candidate), candidate))
+        assert threshold == pytest.approx(best, abs=1e-9)
+
+
 def test_out_of_fold_scores_find_nothing_in_random_labels(spark):
     carts = planted_carts(spark, 0, 4000).withColumn("is_purchased", F.expr("pmod(hash('coin', cart_id), 2)"))
     scores = stacking.out_of_fold_scores(carts, "cart_id", WITH_RFM, quick_learners(), folds=3)

@@ -71,8 +71,11 @@ def test_label_follows_a_late_purchase_and_a_late_first_cart(spark, tmp_path):
         event_log(spark, arrival).write.parquet(landing, mode="append")
         labels = cart_labels(stream_folder(spark, landing, EVENTS, files_per_batch=10))
         table = KeyedTable(spark, str(tmp_path / "labels"), labels.schema, CART_KEY)
-        keep_current(labels, table).awaitTermination()
+        keep_current(labels, table, state_partitions=2).awaitTermination()
         assert table.read().select("event_seq", "is_purchased").collect() == [expected]
+
+    assert len(list(tmp_path.glob("labels/_checkpoint/state/0/*/1.changelog"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
