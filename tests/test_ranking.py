@@ -33,6 +33,14 @@ def test_rank_runs_on_across_slices(spark):
     assert sorted(ranked) == sorted((*row, rank) for _, team in teams for rank, row in enumerate(team, start=1))
 
 
+def test_long_range_is_cut_into_several_slices(spark):
+    table = spark.range(100_000)
+    sizes = ranking.with_range_slice(table, [F.desc("id")]).groupBy("slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < 10_000
+    ranked = ranking.with_rank(table, "rank", [F.desc("id")])
+    assert ranked.where("rank = 100000 - id").count() == 100_000
+
+
 def test_running_totals_over_value_slices(spark):
     table = spark.range(5000).selectExpr("id", "pow(id - 2000, 3) AS value", "id % 7 - 2 AS amount")
     sliced = ranking.with_value_slice(table, "value", source=table)
