@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from cartcast.plans.ingest import ingest_events
 from cartcast.plans.monthly import monthly_run
 from cartcast.queries import carts, customers, evaluation, events, features, streams, traffic, training
+from cartcast.schemas import InvalidInput
 from cartcast.session import start_session
 from cartcast.sources.event_csv import HEADER
 from cartcast.sources.tables import write_table
@@ -31,7 +32,10 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result."""
     options = _parser().parse_args(arguments)
-    result = options.run(options)
+    try:
+        result = options.run(options)
+    except (InvalidInput, FileExistsError) as refusal:
+        raise SystemExit(f"cartcast: {refusal}") from refusal
     if result is not None:
         result.show(truncate=40)
 

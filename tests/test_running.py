@@ -64,3 +64,8 @@ def test_csv_files_are_loaded(spark, tmp_path, command):
     (tmp_path / "in" / "day.csv").write_text(f"{HEADER}\n2019-10-01 10:00:00 UTC,cart,1,toys,acme,5,7,s1\n")
     cli.main([command, "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out" / "events")).select("brand").collect() == [("acme",)]
+
+
+def test_refusal_ends_the_command_with_its_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="cartcast: the header must name"):
+        cli.main(["ingest", "--input", str(tmp_path), "--output", str(tmp_path / "out"), "--header", "brand,price"])

@@ -3,6 +3,7 @@
 import pytest
 
 from cartcast.models.learners import BASE_MODELS
+from cartcast.models.stacking import StackedModel
 from cartcast.plans import boosting, ensemble
 from cartcast.queries import carts_sql, features, training
 from cartcast.schemas import InvalidInput
@@ -117,6 +118,16 @@ def test_labels_of_test_carts_influence_nothing(spark, tmp_path):
     assert_same_table(run(flipped), before)
 
 
+def test_saved_ensemble_repeats_the_jobs_predictions(spark, tmp_path):
+    carts, model_dir = planted_carts(spark, 0, 400), str(tmp_path / "model")
+    result = ensemble.stacked_purchase_model(
+        carts, str(tmp_path), learners=quick_learners(), folds=2, model_dir=model_dir
+    )
+    tested = result.where("split = 'test'").drop("split")
+    again = StackedModel.load(spark, model_dir).transform(carts.join(tested, "cart_id", "left_semi"))
+    assert_same_table(again.select(*tested.columns), tested)
+
+
 def test_ablation_agrees_with_its_predictions(spark, sample_dir, tmp_path):
     report = by_key(training.feature_ablation(spark, sample_dir, str(tmp_path)), "feature_set", "model")
     exported = read_export(spark, tmp_path / "predictions").collect()
