@@ -108,10 +108,15 @@ def fingerprint(spark: SparkSession, location: str) -> int | None:
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a small text file, such as a commit marker."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
