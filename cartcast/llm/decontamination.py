@@ -1,36 +1,36 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Every window of a document that has the size of an item gets a 64-bit SimHash of its words. The items'
-fingerprints are indexed by four 16-bit blocks. Two fingerprints within a Hamming radius differ by at most a quarter
-of that radius in one of the blocks, so looking up the blocks finds every one of them (Norouzi et al., 2012). Each
-candidate is then verified by the exact weighted Jaccard similarity of its word shingles.
+Every window of a document that has the size of an item gets a SimHash of its words. A multi-index of the items'
+fingerprints finds all that lie within a Hamming radius. Each candidate is then verified by the exact weighted
+Jaccard similarity of its word shingles. Case and punctuation are ignored.
 
-The index is bounded and travels with the tasks, so documents are scanned where they lie, without a shuffle.
+An index holds a bounded part of the benchmark and travels with the tasks, so documents are scanned where they lie.
+A larger benchmark takes one scan per part, and gives the same result as if it were one.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import log
+from functools import cached_property, partial, reduce
+from math import ceil, log1p
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import HashIndex, bounds_of, distinct, ranges, rolling_hashes
-from cartcast.llm.tasks import annotate, pieces, text_bytes
+from cartcast import storage
+from cartcast.llm.arrays import HashIndex, bounds_of, ranges, rolling_hashes
+from cartcast.llm.simhash import HammingIndex, window_fingerprints
+from cartcast.llm.tasks import annotate, packed, unpacked, unsigned
 from cartcast.llm.text import Texts, Words
-from cartcast.schemas import InvalidInput
+from cartcast.operators.joins import salted_join
 
-MAX_BENCHMARK_BYTES = 16 << 20
+# A part of this many words makes an index of about 50 MB.
+PART_WORDS = 200_000
 
-_COLUMNS = "contaminated boolean, leaks array<struct<item_id long, start long, end long, similarity double>>"
-_BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+_LEAKS = "array<struct<start long, end long, item_id long, similarity double>>"
 # Words in more than this share of the items would make all fingerprints alike, so they have no vote.
 _COMMON_SHARE = 0.03
-_TILE_WORDS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,8 @@ class Matching:
 
     ``radius`` is the Hamming distance within which every fingerprint is verified, and ``threshold`` the weighted
     similarity of ``shingle_words``-word shingles that confirms it. Items under ``min_words`` words, which clean
-    text could hold by chance, are not searched for. Items whose lengths are within ``size_tolerance`` of each
-    other share one fingerprint size, which makes the scan's cost logarithmic in their range; verification always
-    uses the item's own length.
+    text could hold by chance, are not searched for. Fingerprint sizes grow in steps of ``size_tolerance``, which
+    makes the scan's cost logarithmic in the range of lengths; verification always uses the item's own length.
     """
 
     radius: int = 11
@@ -50,35 +49,53 @@ class Matching:
     min_words: int = 8
     size_tolerance: float = 0.15
 
+    def __post_init__(self):
+        if not (0 <= self.radius < 16 and 1 <= self.shingle_words <= self.min_words and self.size_tolerance >= 0):
+            raise ValueError("radius must be 0 to 15, shingle_words 1 to min_words, and size_tolerance not negative")
 
-class HammingIndex:
-    """Finds all indexed 64-bit fingerprints within a radius, through the neighbours of their 16-bit blocks."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._blocks = []
-        for block in _blocks(fingerprints):
-            neighbours = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(neighbours, minlength=_BLOCK_VALUES)
-            entries = np.argsort(neighbours, kind="stable") // len(flips)
-            self._blocks.append((counts > 0, bounds_of(counts).astype(np.int32), entries.astype(np.int32)))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs within the radius, as positions in ``queries`` and in the index. A pair may come up to 4 times."""
-        found = [np.zeros((2, 0), np.int64)]
-        step = max(1, (1 << 28) // len(self.fingerprints))
-        for start in range(0, len(queries), step):
-            for block, (present, bounds, entries) in zip(_blocks(queries[start : start + step]), self._blocks):
-                asked = np.flatnonzero(present.take(block))
-                values = block[asked].astype(np.int64)
-                first = bounds.take(values)
-                counts = bounds.take(values + 1) - first
-                asked, listed = np.repeat(asked + start, counts), entries.take(ranges(first, counts))
-                near = np.bitwise_count(queries.take(asked) ^ self.fingerprints.take(listed)) <= self.radius
-                found.append(np.stack([asked[near], listed[near]]))
-        return tuple(np.concatenate(found, 1))
+    def window_size(self, item_words: int) -> int:
+        """The largest fingerprint size that fits into an item."""
+        size = self.min_words
+        while (larger := int(size * (1 + self.size_tolerance)) + 1) <= item_words:
+            size = larger
+        return size
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), part_words: int = PART_WORDS
+) -> DataFrame:
+    """Add whether each whole text is ``contaminated``, and its ``leaks``: the span, the item and the similarity.
+
+    ``benchmark`` has ``item_id`` and ``text``. Of overlapping windows that match one item, the most similar is
+    reported, and the first on a tie. A null or empty text is clean. An empty benchmark, or an item that is null or
+    too short, matches nothing, and a repeated item counts once. ``part_words`` bounds an index, not the result.
+    """
+    items = _Benchmark(benchmark, matching, part_words)
+    rows = packed(docs, "text")
+    scans = (annotate(rows, partial(_find, items.index(part)), f"leaks {_LEAKS}") for part in range(items.n_parts))
+    if items.n_parts == 1:
+        found = next(scans)
+    else:
+        digest, leak = F.sha2("text", 256).alias("digest"), F.explode("leaks").alias("leak")
+        by_part = [storage.stage(scan.select(digest, leak).distinct(), "leaks") for scan in scans]
+        by_text = reduce(DataFrame.union, by_part).groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+        found = salted_join(rows.select("row", digest), by_text, ["digest"], "left", spread_by="row")
+    leaks = F.array_sort(F.array_distinct(F.coalesce("leaks", F.array()))).cast(_LEAKS)
+    return unpacked(found, contaminated=F.size(leaks) > 0, leaks=leaks)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
+    return unpacked(find_leaks(packed(docs, "text"), benchmark, matching).where(~F.col("contaminated")))
+
+
+@dataclass(frozen=True)
+class _Item:
+    """An item's hashed words, and how many items hold each of the shingles that it shares with others."""
+
+    item_id: int | None
+    words: np.ndarray
+    holders: dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -91,30 +108,14 @@ class _SizeClass:
     offsets: np.ndarray
 
 
-class BenchmarkIndex:
-    """The items of a benchmark, rows of ``item_id`` and ``text``, ready to be searched for.
-
-    Case and punctuation are ignored. A benchmark over ``MAX_BENCHMARK_BYTES`` is refused: index it in parts and
-    apply them one after another. An empty benchmark, or an item that is null or too short, matches nothing.
-    """
+@dataclass(frozen=True)
+class _ItemIndex:
+    """Some of a benchmark's ``n_items`` items. Its lookup tables are built where they are used."""
 
-    def __init__(self, benchmark: DataFrame, matching: Matching = Matching()):
-        items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), text_bytes())
-        if (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) > MAX_BENCHMARK_BYTES:
-            raise InvalidInput(f"the benchmark is larger than {MAX_BENCHMARK_BYTES >> 20} MiB; index it in parts")
-        table = items.distinct().toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        hashed = [part for terms in map(Texts.terms, pieces(table["text"])) for part in np.split(terms.hashes, terms.bounds[1:-1])]
-        shortest = max(matching.min_words, matching.shingle_words)
-        self.matching = matching
-        self.item_ids = [item_id for item_id, words in zip(table["item_id"].to_pylist(), hashed) if len(words) >= shortest]
-        self.items = [words for words in hashed if len(words) >= shortest]
-
-        terms, holders = _count_holders(self.items)
-        self._common = HashIndex(terms[holders > max(1, _COMMON_SHARE * len(self.items))])
-        # Shingles weigh by their rarity among the items, so the wording of a shared template proves little.
-        shingles, holders = _count_holders([self._shingles(words) for words in self.items])
-        self._known, self._weights = HashIndex(shingles), np.log1p(len(self.items) / holders)
-        self._classes = list(self._size_classes())
+    matching: Matching
+    items: list[_Item]
+    n_items: int
+    common_words: HashIndex
 
     def leaks(self, terms: Words) -> Iterator[tuple[int, int, int, float]]:
         """The verified matches in a batch: first word, last word, item and similarity."""
@@ -133,93 +134,91 @@ class BenchmarkIndex:
     def _candidates(self, terms: Words) -> set[tuple[int, int, int]]:
         """Items, each with the window of its length around a near fingerprint, cut to that fingerprint's text."""
         candidates = set()
-        sizes = [size_class.size for size_class in self._classes]
-        for size_class, fingerprints in zip(self._classes, self._fingerprints(terms.hashes, sizes)):
+        sizes = [size_class.size for size_class in self._size_classes]
+        for size_class, fingerprints in zip(self._size_classes, self._fingerprints(terms.hashes, sizes)):
             windows, entries = size_class.index.search(fingerprints)
-            texts = terms.text_of[windows]
-            for window, entry, start, end in zip(windows, entries, terms.bounds[texts], terms.bounds[texts + 1]):
-                if window + size_class.size <= end:
-                    item, first = size_class.items[entry], window - size_class.offsets[entry]
-                    candidates.add((item, max(first, start), min(first + len(self.items[item]), end)))
+            start, end = terms.bounds[terms.text_of[windows]], terms.bounds[terms.text_of[windows] + 1]
+            items, first = size_class.items[entries], windows - size_class.offsets[entries]
+            found = np.stack([items, np.maximum(first, start), np.minimum(first + self._lengths[items], end)], 1)
+            candidates.update(map(tuple, found[windows + size_class.size <= end].tolist()))
         return candidates
 
-    def _fingerprints(self, hashes: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
-        """For each size, the SimHash of every window. A window's votes are a difference of two running sums."""
-        abstains = np.zeros(len(hashes), bool)
-        abstains[self._common.find(hashes)[0]] = True
-        longest = max(sizes, default=1)
-        # A word votes 0 or 2 on each bit, or 1 to abstain. Several bits' counters are summed in one machine word:
-        # what they carry into each other cancels in a difference, as long as one window's votes fit a counter.
-        counter = np.min_scalar_type(2 * longest)
-        results = [np.empty(max(0, len(hashes) - size + 1), np.uint64) for size in sizes]
-        tile = max(_TILE_WORDS, longest)
-        for start in range(0, len(hashes), tile):
-            part = slice(start, start + tile + longest - 1)
-            votes = np.multiply(np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, 64), 2, dtype=counter)
-            votes[abstains[part]] = 1
-            sums = np.zeros((len(votes) + 1, 64), counter).view(np.uint64)
-            np.cumsum(votes.view(np.uint64), axis=0, out=sums[1:])
-            for size, result in zip(sizes, results):
-                count = len(result[start : start + tile])
-                in_window = (sums[size : size + count] - sums[:count]).view(counter)
-                result[start : start + count] = np.packbits(in_window > size).view(np.uint64)
-        return results
-
-    def _size_classes(self) -> Iterator[_SizeClass]:
-        lengths = np.array([len(words) for words in self.items], np.int64)
-        reach = 0
-        while (lengths > reach).any():
-            size = int(lengths[lengths > reach].min())
-            reach = int(size * (1 + self.matching.size_tolerance))
-            items = np.flatnonzero((lengths >= size) & (lengths <= reach))
-            counts = lengths[items] - size + 1
-            (fingerprints,) = self._fingerprints(np.concatenate([self.items[item] for item in items]), [size])
-            index = HammingIndex(fingerprints[ranges(bounds_of(lengths[items])[:-1], counts)], self.matching.radius)
-            yield _SizeClass(size, index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts))
-
-    def _shingles(self, words: np.ndarray) -> np.ndarray:
-        width = self.matching.shingle_words
-        return rolling_hashes(words, width)[: len(words) - width + 1]
-
-    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        """Weighted Jaccard similarity: the weight of the shingles in both over that of the shingles in either."""
-        left, right = (Counter(self._shingles(words).tolist()) for words in (window, item))
-        return self._weigh(left & right) / self._weigh(left | right)
-
-    def _weigh(self, shingles: Counter) -> float:
-        weights = self._known.get(np.array(list(shingles), np.uint64), self._weights, log(1 + len(self.items)))
-        return float(weights @ np.array(list(shingles.values()), float))
-
-
-def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """Add whether each whole text is ``contaminated``, and its ``leaks``: the item, the span and the similarity.
-
-    Of overlapping windows that match one item, the most similar is reported, and the first on a tie. A null or
-    empty text is clean.
-    """
-    return annotate(docs, partial(_find, index), _COLUMNS)
-
-
-def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The rows, unchanged, that hold no benchmark item."""
-    judged = find_leaks(docs.select(F.struct("*").alias("row"), "text"), index)
-    return judged.where(~F.col("contaminated")).select("row.*")
+    def _fingerprints(self, words: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+        abstains = np.zeros(len(words), bool)
+        abstains[self.common_words.find(words)[0]] = True
+        return window_fingerprints(words, abstains, sizes)
+
+    def _similarity(self, window: np.ndarray, item: _Item) -> float:
+        """The weight of the shingles in both over that of the shingles in either.
+
+        Shingles weigh by their rarity among the items, so the wording of a shared template proves little.
+        """
+        left, right = (Counter(_shingles(words, self.matching).tolist()) for words in (window, item.words))
+        in_both, in_either = (
+            sum(count * log1p(self.n_items / item.holders.get(shingle, 1)) for shingle, count in shingles.items())
+            for shingles in (left & right, left | right)
+        )
+        return round(in_both / in_either, 6)
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.array([len(item.words) for item in self.items], np.int64)
+
+    @cached_property
+    def _size_classes(self) -> list[_SizeClass]:
+        sizes, classes = [self.matching.window_size(length) for length in self._lengths.tolist()], []
+        for size in sorted(set(sizes)):
+            items = np.flatnonzero(np.equal(sizes, size))
+            counts = self._lengths[items] - size + 1
+            (fingerprints,) = self._fingerprints(np.concatenate([self.items[item].words for item in items]), [size])
+            inside_items = fingerprints[ranges(bounds_of(self._lengths[items])[:-1], counts)]
+            index = HammingIndex(inside_items, self.matching.radius)
+            classes.append(_SizeClass(size, index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts)))
+        return classes
+
+
+class _Benchmark:
+    """A benchmark in shared storage, with the counts over all its items that each part needs."""
+
+    def __init__(self, benchmark: DataFrame, matching: Matching, part_words: int):
+        items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+        items = annotate(items, partial(_hash_items, matching), "words array<long>, shingles array<long>")
+        items = items.where(F.size("words") >= matching.min_words)
+        items = items.select(F.xxhash64("item_id", "text").alias("key"), "item_id", "words", "shingles")
+        self._matching, self._items = matching, storage.stage(items, "benchmark-items")
+        self._n_items, n_words = self._items.agg(F.count("*"), F.sum(F.size("words"))).first()
+        self.n_parts = ceil((n_words or 1) / part_words)
+
+        # There are fewer of these than an average item has words, divided by the share.
+        words = self._items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+        common = words.where(F.col("count") > max(1, _COMMON_SHARE * self._n_items)).toArrow()
+        self._common_words = HashIndex(np.sort(unsigned(common["word"])))
+
+    def index(self, part: int) -> _ItemIndex:
+        """One of ``n_parts`` about equal parts."""
+        in_part = F.pmod("key", self.n_parts) == part
+        shingles = self._items.select("key", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        shared = shingles.groupBy("shingle").count().where(F.col("count") > 1).join(shingles.where(in_part), "shingle")
+        holders = shared.groupBy("key").agg(F.collect_list(F.struct("shingle", "count")).alias("holders"))
+        rows = self._items.where(in_part).join(holders, "key", "left").select("item_id", "words", "holders").collect()
+        items = [_Item(row.item_id, np.array(row.words).view(np.uint64), dict(row.holders or ())) for row in rows]
+        return _ItemIndex(self._matching, items, self._n_items, self._common_words)
+
+
+def _shingles(words: np.ndarray, matching: Matching) -> np.ndarray:
+    width = matching.shingle_words
+    return rolling_hashes(words, width)[: max(0, len(words) - width + 1)].view(np.int64)
+
+
+def _hash_items(matching: Matching, texts: Texts) -> dict:
+    terms = texts.terms()
+    each = np.split(terms.hashes, terms.bounds[1:-1])
+    return {"words": [one.view(np.int64) for one in each], "shingles": [_shingles(one, matching) for one in each]}
 
 
-def _find(index: BenchmarkIndex, texts: Texts) -> dict:
+def _find(index: _ItemIndex, texts: Texts) -> dict:
     terms = texts.terms()
     leaks = [[] for _ in range(len(texts))]
-    for first, last, item, similarity in sorted(index.leaks(terms)):
-        start, end = terms.offsets(first, last)
-        leak = {"item_id": index.item_ids[item], "start": start, "end": end, "similarity": round(similarity, 6)}
-        leaks[terms.text_of[first]].append(leak)
-    return {"contaminated": [bool(found) for found in leaks], "leaks": leaks}
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
-
-
-def _count_holders(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes, ascending, and how many of the lists hold each."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *map(distinct, lists)]), return_counts=True)
+    for first, last, item, similarity in index.leaks(terms):
+        leaks[terms.text_of[first]].append((*terms.offsets(first, last), index.items[item].item_id, similarity))
+    return {"leaks": leaks}

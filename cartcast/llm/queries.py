@@ -5,11 +5,22 @@ The folder holds the tables of ``CATALOG``. ``queries_sql`` states the exact res
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm import decontamination, language, licenses, mixing, near_duplicates, quality, substrings
-from cartcast.llm import token_counts, toxicity, url_filter
+from cartcast.llm import (
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    substrings,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from cartcast.llm.text import WORD_PATTERN
 from cartcast.operators.joins import lookup_join
 from cartcast.schemas import InvalidInput
@@ -73,8 +84,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict. The default is to allow."""
-    rule = F.struct(*[F.col("rule")[k].alias(name) for k, name in enumerate(("host", "path", "action"))])
-    rules = spark.range(1).select(F.explode(F.lit(list(map(list, URL_RULES)))).alias("rule")).select(F.inline(F.array(rule)))
+    rules = spark.createDataFrame(pa.table([*zip(*URL_RULES)], names=["host", "path", "action"]))
     return url_filter.filter_urls(load_corpus_table(spark, data_dir, "pages"), rules).drop("url")
 
 
@@ -87,7 +97,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word runs of earlier ones, and a digest of the words that remain."""
     docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")
+    kept_words = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
     cut = substrings.remove_repeats(docs, min_words=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
@@ -101,9 +111,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which ones where."""
-    index = decontamination.BenchmarkIndex(load_corpus_table(spark, data_dir, "benchmark"))
-    docs = load_corpus_table(spark, data_dir, "documents")
-    return decontamination.find_leaks(docs, index).select("doc_id", "contaminated", "leaks")
+    docs, benchmark = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select("doc_id", "contaminated", "leaks")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

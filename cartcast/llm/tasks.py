@@ -74,6 +74,17 @@ def annotate(docs: DataFrame, describe: Callable[[Texts], Mapping[str, object]],
     return added.drop(*[docs[name] for name in docs.columns if name.lower() in schema.names])
 
 
+def packed(rows: DataFrame, *needed: Column | str) -> DataFrame:
+    """Each whole row in the one column ``row``, where no name can clash, beside the ``needed`` columns."""
+    return rows.select(F.struct("*").alias("row"), *needed)
+
+
+def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
+    """Undo ``packed``. An ``added`` column takes the place of any with its name."""
+    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(own | {name: column.alias(name) for name, column in added.items()}).values())
+
+
 def nested(text_of: np.ndarray, n_texts: int, **fields) -> pa.Array:
     """One list of records per text, from flat fields and the ascending text number of each record."""
     bounds = np.searchsorted(text_of, np.arange(n_texts + 1)).astype(np.int32)
