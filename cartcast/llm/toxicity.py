@@ -1,13 +1,15 @@
 """Toxicity by maximum-scoring segment search.
 
-Each term scores the log-odds of toxic against clean text, under a Dirichlet prior. Most terms score slightly
-below zero, so the passages worth a look are the maximal scoring segments, which one linear scan finds (Ruzzo and
-Tompa, 1999). In ``n`` terms of clean text, about ``K * n * exp(-score)`` segments reach a score by chance (Karlin
-and Altschul, 1990; with natural log-odds, lambda is 1). That extreme-value law says which segments are
-significant, and lets long and short texts be compared. A logistic curve turns their summed evidence into a probability.
+Each word scores the log-odds of toxic against clean text, under a Dirichlet prior: its own, or those of its stem
+if they are higher, which covers inflections that were never seen. Most words score slightly below zero, so the
+passages worth a look are the maximal scoring segments, which one linear scan finds (Ruzzo and Tompa, 1999).
+
+In ``n`` words of clean text, about ``K * n * exp(-score)`` segments reach a score by chance (Karlin and Altschul,
+1990; with natural log-odds, lambda is 1). That extreme-value law says which segments are significant, and lets
+long and short texts be compared. A logistic curve turns their summed evidence into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,14 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex, run_bounds
-from cartcast.llm.tasks import annotate, unsigned
-from cartcast.llm.text import Texts
+from cartcast.llm.arrays import HashIndex, mix, run_bounds
+from cartcast.llm.tasks import annotate, packed, unpacked, unsigned
+from cartcast.llm.text import Texts, Words
 from cartcast.llm.vocabulary import term_counts
 
 _SEGMENTS = "n_terms long, segments array<struct<start long, end long, log_odds double>>"
 # The least that an ordinary term costs, so that clean text always drifts downwards.
 _MAX_BACKGROUND = -0.005
+# A term is a word or its first five to seven letters. Its hash ends in that length, or in 0 for a whole word.
+_MIN_STEM = 5
+_LENGTH_MASK = 7
 
 
 @dataclass(frozen=True)
@@ -58,21 +63,23 @@ def fit_toxicity_model(
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("label"), "text")
     in_class = [F.sum(F.when(F.col("label") == label, F.col("contexts")).otherwise(0)) for label in "01"]
-    counts = term_counts(rows).groupBy("term").agg(in_class[0].alias("clean"), in_class[1].alias("toxic"))
+    counts = term_counts(rows, _terms).groupBy("term").agg(in_class[0].alias("clean"), in_class[1].alias("toxic"))
     counts = storage.stage(counts, "term-counts")
-    n_clean, n_toxic = (1 + (total or 0) for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
+    words = counts.where(F.col("term").bitwiseAND(_LENGTH_MASK) == 0)
+    n_clean, n_toxic = (1 + (total or 0) for total in words.agg(F.sum("clean"), F.sum("toxic")).first())
     share = n_toxic / (n_clean + n_toxic)
 
     leaning = counts.withColumn("evidence", _leaning_evidence(share)).where(F.col("evidence") >= min_evidence)
     kept = leaning.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
     order = np.argsort(unsigned(kept["term"]))
-    clean, toxic = kept["clean"].to_numpy()[order], kept["toxic"].to_numpy()[order]
+    terms, clean, toxic = (kept[name].to_numpy()[order] for name in ("term", "clean", "toxic"))
 
     def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         return np.log(toxic.clip(0) / share + prior) - np.log(clean.clip(0) / (1 - share) + prior)
 
-    background = min(np.log1p(-toxic.sum() / n_toxic) - np.log1p(-clean.sum() / n_clean), _MAX_BACKGROUND)
-    scores = TermScores(HashIndex(unsigned(kept["term"])[order]), log_odds(clean, toxic), float(background))
+    is_word = terms & _LENGTH_MASK == 0
+    background = float(np.log1p(-toxic[is_word].sum() / n_toxic) - np.log1p(-clean[is_word].sum() / n_clean))
+    scores = TermScores(HashIndex(terms.view(np.uint64)), log_odds(clean, toxic), min(background, _MAX_BACKGROUND))
     left_out = [replace(scores, log_odds=odds) for odds in (log_odds(clean - 1, toxic), log_odds(clean, toxic - 1))]
     by_class = [annotate(rows.where(F.col("label") == k), partial(_segments, left_out[k]), _SEGMENTS) for k in (0, 1)]
     return _calibrated(scores, storage.stage(by_class[0].unionByName(by_class[1]).drop("text"), "segments"))
@@ -84,19 +91,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     The spans are the maximal segments that clean text of this length would show with a chance of at most
     ``max_p_value``. A null or empty text has none, and gets the lowest score.
     """
-    found = annotate(docs.select(F.struct("*").alias("row"), "text"), partial(_segments, model.scores), _SEGMENTS)
+    found = annotate(packed(docs, "text"), partial(_segments, model.scores), _SEGMENTS)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model.chance_rate)))
-    spans = F.transform("segments", lambda s: s.withField("p_value", -F.expm1(-F.exp(-_surprise(s, model.chance_rate)))))
-    added = {
-        "score": score,
-        "predicted": (score >= 0.5).cast("int"),
-        "toxic_spans": F.filter(spans, lambda span: span.p_value <= max_p_value),
-    }
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return found.select(*kept, *[column.alias(name) for name, column in added.items()])
+
+    def with_p_value(segment: Column) -> Column:
+        return segment.withField("p_value", -F.expm1(-F.exp(-_surprise(segment, model.chance_rate))))
+
+    spans = F.filter(F.transform("segments", with_p_value), lambda span: span.p_value <= max_p_value)
+    return unpacked(found, score=score, predicted=(score >= 0.5).cast("int"), toxic_spans=spans)
 
 
-def maximal_segments(gains: list[tuple[int, float, float]]) -> Iterator[tuple[int, int, float]]:
+def maximal_segments(gains: Iterable[tuple[int, float, float]]) -> Iterator[tuple[int, int, float]]:
     """All maximal scoring segments, as first position, last position and score, in linear time.
 
     ``gains`` lists the positions with a positive score, each with the running total before and after it.
@@ -126,19 +131,35 @@ def _leaning_evidence(share: float) -> Column:
     return F.when(own > chance, ratio)
 
 
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and of each of its stems, with the word's number."""
+    found = [(words.hashes & ~np.uint64(_LENGTH_MASK), np.arange(len(words)))]
+    stems, numbers = np.zeros(len(words), np.uint64), np.arange(len(words))
+    for length in range(1, _LENGTH_MASK + 1):
+        long_enough = words.lengths[numbers] >= length
+        numbers = numbers[long_enough]
+        stems = mix(stems[long_enough] + words.symbols[words.starts[numbers] + length - 1])
+        if length >= _MIN_STEM:
+            found.append((stems & ~np.uint64(_LENGTH_MASK) | length, numbers))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _segments(scores: TermScores, texts: Texts) -> dict:
-    terms = texts.terms()
-    positions, entries = scores.terms.find(terms.hashes)
-    runs = run_bounds(terms.text_of[positions])
+    words = texts.terms()
+    terms, word_of = _terms(words)
+    known, entries = scores.terms.find(terms)
+    log_odds = np.full(len(words), scores.background)
+    np.maximum.at(log_odds, word_of[known], scores.log_odds[entries])
+    positions = np.flatnonzero(log_odds > 0)
+    runs = run_bounds(words.text_of[positions])
     segments = [[] for _ in range(len(texts))]
-    for run in map(slice, runs, runs[1:]):
-        listed, log_odds = positions[run], scores.log_odds[entries[run]]
-        after = np.cumsum(log_odds - scores.background) + (listed - listed[0]) * scores.background
-        gains = [gain for gain in zip(listed.tolist(), (after - log_odds).tolist(), after.tolist()) if gain[2] > gain[1]]
+    for gaining in np.split(positions, runs[1:])[:-1]:
+        # Summing within the text keeps a score independent of what else is in the batch, to the last bit.
+        after = np.cumsum(log_odds[gaining[0] : gaining[-1] + 1])[gaining - gaining[0]]
+        gains = zip(gaining.tolist(), (after - log_odds[gaining]).tolist(), after.tolist())
         for first, last, score in maximal_segments(gains):
-            start, end = terms.offsets(first, last)
-            segments[terms.text_of[first]].append({"start": start, "end": end, "log_odds": score})
-    return {"n_terms": terms.counts, "segments": segments}
+            segments[words.text_of[first]].append((*words.offsets(first, last), score))
+    return {"n_terms": words.counts, "segments": segments}
 
 
 def _surprise(segment: Column, chance_rate: float) -> Column:
@@ -148,8 +169,8 @@ def _surprise(segment: Column, chance_rate: float) -> Column:
 
 def _evidence(chance_rate: float) -> Column:
     """The summed surprise of the segments that are not expected by chance, on a scale that grows slowly."""
-    surprises = F.transform("segments", lambda s: F.greatest(F.least(_surprise(s, chance_rate), s.log_odds), F.lit(0.0)))
-    return F.log1p(F.aggregate(surprises, F.lit(0.0), Column.__add__))
+    surprises = F.transform("segments", lambda segment: F.least(_surprise(segment, chance_rate), segment.log_odds))
+    return F.log1p(F.aggregate(surprises, F.lit(0.0), lambda total, one: total + F.greatest(one, F.lit(0.0))))
 
 
 def _calibrated(scores: TermScores, scored: DataFrame) -> ToxicityModel:

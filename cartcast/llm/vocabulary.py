@@ -1,6 +1,7 @@
 """Counting the terms of a labelled corpus, for the models that learn from it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,21 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import mix, run_bounds
 from cartcast.llm.tasks import pieces, ship_library, text_bytes
-from cartcast.llm.text import Texts, words_left
+from cartcast.llm.text import Texts, Words, words_left
 
 _MAX_PENDING_TERMS = 1 << 20
 _CONTEXT_BITS = 64
 
+# What is counted of a batch's words: hashes, each with the number of the word that it stands for.
+Forms = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
-def term_counts(labelled: DataFrame) -> DataFrame:
+
+def whole_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as it is."""
+    return words.hashes, np.arange(len(words))
+
+
+def term_counts(labelled: DataFrame, forms: Forms = whole_words) -> DataFrame:
     """Per ``label`` (as text) and hashed ``term``: its ``count``, and in how many ``contexts`` it stands.
 
     ``contexts`` estimates the distinct pairs of neighbouring terms, by linear counting in 64 bits, so that a
@@ -26,7 +35,7 @@ def term_counts(labelled: DataFrame) -> DataFrame:
     ship_library(labelled.sparkSession)
     rows = labelled.where(F.col("label").isNotNull()).select(F.col("label").cast("string"), text_bytes())
     summed = (
-        rows.mapInArrow(_count_terms, "label string, term long, count long, seen long")
+        rows.mapInArrow(partial(_count_terms, forms), "label string, term long, count long, seen long")
         .groupBy("label", "term")
         .agg(F.sum("count").alias("count"), F.bit_count(F.bit_or("seen")).alias("seen"))
     )
@@ -34,7 +43,7 @@ def term_counts(labelled: DataFrame) -> DataFrame:
     return summed.select("label", "term", "count", F.least("count", estimate).alias("contexts"))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(forms: Forms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in pc.unique(batch["label"]):
             pending = []
@@ -42,16 +51,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if sum(len(terms) for terms, _, _ in pending) > _MAX_PENDING_TERMS:
                     yield _merged(label, pending)
                     pending = []
-                pending.append(_summed(*_occurrences(texts)))
+                pending.append(_summed(*_occurrences(texts, forms)))
             yield _merged(label, pending)
 
 
-def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(texts: Texts, forms: Forms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms = texts.terms()
     has_next = words_left(terms.bounds) > 1
     before, after = np.roll(terms.hashes * has_next, 1), np.roll(terms.hashes, -1) * has_next
     seen = np.uint64(1) << (mix(before * 3 + after) % _CONTEXT_BITS)
-    return terms.hashes.view(np.int64), np.ones(len(terms), np.int64), seen.view(np.int64)
+    hashes, word_of = forms(terms)
+    return hashes.view(np.int64), np.ones(len(hashes), np.int64), seen[word_of].view(np.int64)
 
 
 def _summed(terms: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
