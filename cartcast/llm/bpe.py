@@ -34,7 +34,8 @@ class PrefixBpe:
                 numbers[left + right] = self._merged[pair] = len(self._parts)
                 self._parts.append(pair)
         self._left, self._right = np.array(self._parts).T.copy()
-        self._merge_table = KeyTable({left << 32 | right: token for (left, right), token in self._merged.items()}, _NO_MERGE)
+        by_pair = {left << 32 | right: token for (left, right), token in self._merged.items()}
+        self._merge_table = KeyTable(by_pair, _NO_MERGE)
         self._length = np.array([len(symbols) for symbols in numbers])
         # Each token's longest proper suffix that is a token. Following these lists all tokens that end at a place.
         suffixes = ((symbols[start:] for start in range(1, len(symbols))) for symbols in numbers)

@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
         lifted = salted_join(links, parents, ["root"], "left", spread_by="node")
-        lifted = lifted.select("node", F.coalesce("parent", "root").alias("root"), F.col("parent").isNotNull().alias("moved"))
+        lifted = lifted.select("node", F.coalesce("parent", "root").alias("root"), F.isnotnull("parent").alias("moved"))
         # A node keeps its link to its smallest neighbour, and hands its other neighbours over to that one.
         lifted = lifted.repartition("node").groupBy("node", "root").agg(F.max("moved").alias("moved"))
         is_least = F.col("root") == F.col("least")

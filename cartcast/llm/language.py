@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.arrays import HashIndex, bounds_of, kinds_of, mix, owners, ranges, run_bounds
 from cartcast.llm.crf import Crf, Examples, Features, fit_crf
-from cartcast.llm.tasks import annotate, nested, unsigned
+from cartcast.llm.tasks import annotate, nested, packed, unpacked, unsigned
 from cartcast.llm.text import Texts, Words, in_categories
 from cartcast.llm.vocabulary import term_counts
 from cartcast.operators.ranking import top_ranked
@@ -31,6 +31,8 @@ _MAX_AFFIX = 4
 _MAX_NGRAM = 3
 # A training phrase is up to eight words of up to thirty characters. Unspaced scripts are cut at that length.
 _PHRASE_PATTERN = r"(?:\S{1,30}\s?){1,8}"
+# Few texts are shorter than this, so a sample of phrases needs only a fraction as many texts.
+_PHRASES_PER_TEXT = 4
 _PHRASES_PER_SEQUENCE = 6
 _SWITCH_CHANCE = 0.25
 _PHRASES_PER_STEP = 240
@@ -66,7 +68,8 @@ def fit_language_model(
     """
     rows = labelled.select(F.col("lang").cast("string").alias("label"), "text")
     rows = rows.where((F.col("label") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(rows.groupBy("label").agg(F.struct(F.count("*"), F.sum(F.octet_length("text")))).take(MAX_LANGUAGES + 1))
+    measured = rows.groupBy("label").agg(F.struct(F.count("*"), F.sum(F.octet_length("text"))))
+    sizes = dict(measured.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInput(f"lang has more than {MAX_LANGUAGES} distinct values")
     languages = sorted(sizes)
@@ -77,7 +80,7 @@ def fit_language_model(
     lexicon = _lexicon(usage, lexicon_size)
 
     per_language = max(1, max_phrases // max(1, len(languages)))
-    drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), n_docs) < per_language)
+    drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), n_docs) < per_language / _PHRASES_PER_TEXT)
     phrase = F.explode(F.regexp_extract_all("text", F.lit(_PHRASE_PATTERN), 0))
     phrases = drawn.select(number.alias("language"), phrase.alias("phrase")).distinct()
     sample = top_ranked(phrases, per_language, [F.xxhash64("phrase", F.lit(seed)), "phrase"], ["language"])
@@ -102,9 +105,9 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, in which one language (of ``languages``, if given) reaches ``min_score``."""
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    judged = identify_languages(packed(docs, "text"), model)
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(languages)
-    return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
+    return unpacked(judged.where(wanted & (F.col("score") >= min_score)))
 
 
 def _lexicon(usage: DataFrame, size: int) -> Lexicon:

@@ -86,7 +86,9 @@ class _TemplateIndex:
                 start = stop
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75
+) -> DataFrame:
     """Add each whole text's distinct ``licenses``, sorted, and its ``license_matches`` in order of place.
 
     A match has the span and the ``coverage``, the share of the template's words that it aligns with, of at least

@@ -8,13 +8,14 @@ and a source's words miss its target by less than its longest document.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
+from cartcast.llm.tasks import packed, unpacked
 from cartcast.llm.text import WORD_PATTERN
 from cartcast.operators.joins import lookup_join
-from cartcast.operators.ranking import with_range_slice, with_rank, with_running_totals
+from cartcast.operators.ranking import top_ranked, with_range_slice, with_rank, with_running_totals
 
 # Decimal sums are exact, so the draw does not depend on how rows are partitioned.
 _EXACT = "decimal(24, 15)"
@@ -75,13 +76,12 @@ def mix_sources(
     """The mixed corpus: each row as often as ``plan_mix`` takes it, with a ``copy`` number that counts from 1."""
     plan = plan_mix(docs, weights, budget, max_repeats, seed).where(F.col("copies") > 0)
     key = F.struct("doc_id", "row_key").alias("key")
-    # Rows that agree in id, source and text have one key. The first of them stands for all their copies.
     taken = plan.groupBy(key).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _row_key()).select("row", key)
-    nth = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    chosen = rows.join(taken, "key").withColumn("nth", nth).where(F.col("nth") == 1)
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copy"]
-    return chosen.select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    # Rows that agree in id, source and text have one key, and one of them stands for all. Spark drops the others
+    # before the shuffle, and the join reuses that shuffle.
+    rows = packed(docs, "doc_id", _row_key()).select("row", key)
+    once = top_ranked(rows, 1, [F.xxhash64(F.col("row").cast("string"))], ["key"])
+    return unpacked(once.join(taken, "key"), copy=F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def _row_key() -> Column:

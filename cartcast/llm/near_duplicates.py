@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cartcast import storage
 from cartcast.llm.components import connected_components
 from cartcast.llm.shingles import Similarity, link_cells, list_shingles, summarise
-from cartcast.llm.tasks import annotate, text_bytes
+from cartcast.llm.tasks import annotate, packed, text_bytes, unpacked
 from cartcast.operators.joins import lookup_join, salted_join
 
 BLOCK_SHINGLES = 500_000
@@ -82,11 +82,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     found = find_near_duplicates(docs, shingle_words, threshold).where(F.col("doc_id").isNotNull())
     affected = found.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     affected = storage.stage(affected.select("doc_id", "kept"), "duplicates")
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = packed(docs, "doc_id", "text")
     untouched = lookup_join(rows.drop("text"), affected.drop("kept"), ["doc_id"], "left_anti", spread_by="row.text")
     repeated = rows.join(affected.where("kept"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
-    return untouched.unionByName(once).select("row.*")
+    return unpacked(untouched.unionByName(once))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:

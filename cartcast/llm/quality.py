@@ -89,7 +89,8 @@ def weak_line_labels(
         return lines.select("text_key", F.xxhash64("line").alias("line")).distinct()
 
     common = short_lines(docs).groupBy("line").count().where(F.col("count") >= min_texts).select("line")
-    found = lookup_join(short_lines(chosen), storage.stage(common, "common-lines"), ["line"], "inner", spread_by="text_key")
+    common = storage.stage(common, "common-lines")
+    found = lookup_join(short_lines(chosen), common, ["line"], "inner", spread_by="text_key")
     by_text = found.groupBy("text_key").agg(F.collect_list("line").alias("common"))
     marked = chosen.withColumn("text_key", F.xxhash64("text")).join(by_text, "text_key", "left")
     worded = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
@@ -161,7 +162,8 @@ def _measure_lines(words: Words) -> _Lines:
 
     first_seen = {}
     spelled = (texts.joined[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-    repeated = np.array([first_seen.setdefault(key, k) < k for k, key in enumerate(zip(text_of.tolist(), spelled))], bool)
+    numbered = enumerate(zip(text_of.tolist(), spelled))
+    repeated = np.array([first_seen.setdefault(line, number) < number for number, line in numbered], bool)
 
     def count(flags: np.ndarray) -> np.ndarray:
         return np.add.reduceat(flags, starts, dtype=np.int64)

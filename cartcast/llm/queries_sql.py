@@ -1,8 +1,31 @@
 """DuckDB statements of the corpus results that can be stated exactly, by brute force."""
 
-_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_WORD = r"'[^\x20\x09-\x0D]+'"
+_WORDS = f"regexp_extract_all(coalesce(text, ''), {_WORD})"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
+QUALITY_MEASURES = f"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS list,
+            list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
+        FROM documents
+    ), windows AS (
+        SELECT doc_id, place, CASE WHEN count(*) OVER ahead = 5 THEN string_agg(word, ' ') OVER ahead END AS run
+        FROM (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM texts)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    ), marked AS (
+        SELECT doc_id, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS repeated
+        FROM (SELECT *, count(run) OVER (PARTITION BY doc_id, run) > 1 AS repeats FROM windows)
+    ), counted AS (
+        SELECT doc_id, count(*) FILTER (repeated) AS n_repeat_words
+        FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+    )
+    SELECT doc_id, len(list) AS n_words, length(coalesce(array_to_string(list, ''), '')) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        n_repeat_words, len(list) < 10 OR 100 * n_repeat_words > 20 * len(list) AS base_failed
+    FROM texts JOIN counted USING (doc_id)
+"""
+
 PAGE_VERDICTS = f"""
     WITH rules(rule_host, rule_path, action) AS (
         VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),

@@ -77,7 +77,8 @@ class JointEstimate:
     def may_reach(self, threshold: float, miss_chance: float) -> np.ndarray:
         """False where a likelihood-ratio test rules the threshold out. It errs with less than ``miss_chance``."""
         best = self.jaccard()
-        return (best >= threshold) | (self._log_likelihood(threshold) - self._log_likelihood(best) > np.log(miss_chance))
+        log_ratio = self._log_likelihood(threshold) - self._log_likelihood(best)
+        return (best >= threshold) | (log_ratio > np.log(miss_chance))
 
     def _log_likelihood(self, jaccard: np.ndarray | float) -> np.ndarray:
         greater, less = (

@@ -35,7 +35,9 @@ from cartcast.session import shuffle_partitions
 SHARD_BYTES = 6 << 20
 BUCKET_BYTES = 12 << 20
 
-_ADDED = "text string, n_words long, n_removed long, removed_spans array<struct<start long, end long, first_doc_id long>>"
+_ADDED = """
+    text string, n_words long, n_removed long, removed_spans array<struct<start long, end long, first_doc_id long>>
+"""
 _PARCEL = "shard long, bucket long, size long, payload binary"
 _PARCEL_SCHEMA = pa.schema({"shard": pa.int64(), "bucket": pa.int64(), "size": pa.int64(), "payload": pa.binary()})
 # A probe is its bucket, 32 bits of hash and two flags. A chance hit only costs an extension that finds nothing.
@@ -91,7 +93,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     extensions = shards.cogroup(hits.groupBy("shard")).applyInArrow(partial(_extend, layout), _PARCEL)
     repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, _PARCEL)
     schema = StructType([rows.schema["row"], *added]).toNullable()
-    cut = shards.cogroup(repeats.groupBy("shard")).applyInArrow(partial(_cut, min_words, to_arrow_schema(added)), schema)
+    with_repeats = shards.cogroup(repeats.groupBy("shard"))
+    cut = with_repeats.applyInArrow(partial(_cut, min_words, to_arrow_schema(schema)), schema)
     columns = {name: F.col("row")[name] for name in carried} | {"text": F.col("text")}
     return cut.select(*[columns[name].alias(name) for name in docs.columns if name in columns], *added.names[1:])
 
@@ -177,17 +180,17 @@ def _cut(min_words: int, schema: pa.Schema, docs: pa.Table, parcels: pa.Table) -
         first_holder = np.full(len(words), _NO_ID)
         first_holder[starts] = repeats.get(hashes, first_id, _NO_ID)
         removed = covered(first_holder < ids[done + words.text_of], min_words)
-        done += len(texts)
 
         runs = run_bounds(words.text_of, removed)
         first, last = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]] - 1
         start, end = words.offsets(first, last)
         spans = nested(words.text_of[first], len(texts), start=start, end=end, first_doc_id=first_holder[first])
         kept = [_without(text, of_text) for text, of_text in zip(texts.each, spans.to_pylist())]
-        results.append(pa.table([kept, words.counts, totals(removed, words.bounds), spans], schema=schema))
+        rows = docs["row"][done : done + len(texts)]
+        results.append(pa.table([rows, kept, words.counts, totals(removed, words.bounds), spans], schema=schema))
+        done += len(texts)
     result = pa.concat_tables(results)
-    text = pc.if_else(docs["text"].is_valid(), result["text"], None)
-    return result.set_column(0, "text", text).add_column(0, "row", docs["row"])
+    return result.set_column(1, "text", pc.if_else(docs["text"].is_valid(), result["text"], None))
 
 
 def _without(text: str, spans: list[dict]) -> str:

@@ -98,9 +98,9 @@ class PrefixTokenizer:
     def _learn(self, code: int) -> None:
         """Find a character's lower case, and its class by how the library splits it from its neighbours."""
         lower = self._normalise(chr(code))
-        n_pieces = [len(self._split(before + lower)) for before in ("", "a", "!")]
+        n_pieces = tuple(len(self._split(before + lower)) for before in ("", "a", "!"))
         self._lower[code] = ord(lower)
-        self._kinds[code] = {(0, 1, 1): _SPACE, (1, 1, 2): _LETTER, (1, 2, 1): _OTHER, (1, 2, 2): _DIGIT}[tuple(n_pieces)]
+        self._kinds[code] = {(0, 1, 1): _SPACE, (1, 1, 2): _LETTER, (1, 2, 1): _OTHER, (1, 2, 2): _DIGIT}[n_pieces]
 
 
 def _symbols(token: str, word_end: str) -> tuple[int, ...]:

@@ -46,10 +46,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     hosted = storage.stage(hosted.select("page_id", "url", F.posexplode_outer("values").alias("nth", "above")), "urls")
 
     by_path = hosted.select("page_id", "url", "nth", "above", _path_key(F.col("above"), _url_path()).alias("key"))
-    entries = rules.select(_path_key(F.col("host"), F.col("path")).alias("key"), F.concat("action", "path").alias("value"))
-    innermost = F.try_element_at("values", F.lit(-1))
-    rule = F.concat("above", F.substr(innermost, F.lit(len(ALLOW) + 1)))
-    fit = F.struct(F.length(rule), F.length("above"), rule.alias("rule"), F.left(innermost, F.lit(len(ALLOW))).alias("action"))
+    action_and_path = F.concat_ws(" ", "action", "path")
+    entries = rules.select(_path_key(F.col("host"), F.col("path")).alias("key"), action_and_path.alias("value"))
+    innermost = F.split(F.try_element_at("values", F.lit(-1)), " ", 2)
+    rule = F.concat("above", innermost[1])
+    fit = F.struct(F.length(rule), F.length("above"), rule.alias("rule"), innermost[0].alias("action"))
     judged = (
         prefix_join(by_path, entries)
         .groupBy("page_id", "url")
@@ -126,8 +127,8 @@ def _checked_rules(rules: DataFrame, default: str) -> DataFrame:
     unknown = rules.where(~F.coalesce(F.col("action").isin(ALLOW, BLOCK), F.lit(False)))
     if default not in (ALLOW, BLOCK) or not unknown.isEmpty():
         raise InvalidInput(f"URL rules: every action, and the default, must be {ALLOW} or {BLOCK}")
-    canonical = rules.select(_lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "action")
-    return canonical.where(F.col("host") != "")
+    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    return rules.where(host != "").select(host.alias("host"), path.alias("path"), "action")
 
 
 def _url_host() -> Column:
