@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartcast import storage
 from cartcast.llm import decontamination, language, mixing, near_duplicates, substrings
 from cartcast.llm.queries import SOURCE_WEIGHTS, load_corpus_table
+from cartcast.llm.tasks import packed, unpacked
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,19 +25,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. A document that loses all its words goes."""
-    cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), 50)
+    rows = packed(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = substrings.remove_repeats(rows, min_words=50)
     was_cut = F.col("n_removed") > 0
-    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(was_cut, F.length("text")).otherwise(columns["n_chars"])
-    remaining = cut.where(~was_cut | (F.col("n_removed") < F.col("n_words")))
-    return remaining.select(*[column.alias(name) for name, column in columns.items()])
+    renewed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        renewed["n_chars"] = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unpacked(cut.where(~was_cut | (F.col("n_removed") < F.col("n_words"))), **renewed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the data folder's benchmark."""
-    index = decontamination.BenchmarkIndex(load_corpus_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, index)
+    return decontamination.drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
