@@ -1,32 +1,44 @@
 """Upserts and deletes on plain Parquet, which has no ``MERGE``."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from cartcast import storage
+from cartcast.functions.levels import token_sql
 from cartcast.operators.cleaning import keep_last
 from cartcast.schemas import BIGINT, declare, require_schema
-from cartcast.sources.tables import empty_table, read_table, write_table
+from cartcast.sources.tables import clustered, empty_table, read_table
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_MARKER = "_COMMITTED"
+
+@dataclass(frozen=True)
+class _Live:
+    """The folders that count: ``snapshots`` with the partitions that each still supplies, and later ``changes``."""
+
+    version: int = 0
+    snapshots: dict[str, list[str]] = field(default_factory=dict)
+    changes: list[str] = field(default_factory=list)
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.snapshots, *self.changes]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time. Keys must not be null.
 
-    Late events and corrections scatter over all days and users, so rewriting the partitions that they touch
-    would rewrite the whole table for every batch. Instead a merge stores only its own rows, and reading lays
-    them over the last snapshot. After ``max_pending`` merges they are folded into a new snapshot.
+    A merge stores only its own rows, and reading lays them over the snapshot. After ``max_pending`` merges they are
+    folded into it, which rewrites only the partitions that rows enter or leave.
 
-    Every write goes to a new numbered folder and counts only once its marker is there. So a job can stop
-    anywhere and repeat its last merge, and readers never see half of one.
+    Every write goes to a new folder and counts once a note names it, so nothing is ever listed. Two notes take
+    turns, and the newer whole one holds. So a job can stop anywhere, and readers never see half of a merge.
     """
 
     spark: SparkSession
@@ -35,58 +47,102 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: str | None = None
     max_pending: int = 32
+    _own: storage.OwnFolders = field(default_factory=storage.OwnFolders, init=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.live_folders())
+        return self._live().version > 0
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
-        folders = self.live_folders()
-        if folders and folders[0].endswith(_SNAPSHOT):
-            snapshot = read_table(self.spark, folders.pop(0), self.schema)
-        else:
-            snapshot = empty_table(self.spark, self.schema)
-        if not folders:
-            return snapshot
-
-        with_bookkeeping = declare(self.schema, _version=BIGINT, _deleted=BooleanType())
-        changes = self.spark.read.schema(with_bookkeeping).parquet(*folders)
-        latest = changes if len(folders) == 1 else keep_last(changes, self.key, "_version")
-        unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return latest.where("NOT _deleted").select(*self.schema.names).unionByName(unchanged)
+        live = self._live()
+        return self._overlaid(self._snapshot(live), live) if live.changes else self._snapshot(live)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        _, folder = self._next_folder(_SNAPSHOT)
-        write_table(require_schema(rows, self.schema, self.path), folder, self.partition_by)
-        self._commit(folder)
+        live = self._live()
+        self._commit(live, self._write_snapshot(require_schema(rows, self.schema, self.path), live), [])
 
     def merge(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace ``rows``, at most one per key. Those that meet ``delete_where`` delete their key."""
-        version, folder = self._next_folder(_CHANGES)
-        bookkeeping = {"_version": F.lit(version).cast(BIGINT), "_deleted": F.expr(f"({delete_where}) IS TRUE")}
-        require_schema(rows, self.schema, self.path).withColumns(bookkeeping).write.parquet(folder)
-        self._commit(folder)
-        if len(self.live_folders()) > self.max_pending:
+        live = self._live()
+        bookkeeping = {"_version": F.lit(live.version).cast(BIGINT), "_deleted": F.expr(f"({delete_where}) IS TRUE")}
+        changes = require_schema(rows, self.schema, self.path).withColumns(bookkeeping)
+        name = self._new_folder(live, "changes")
+        changes.write.parquet(f"{self.path}/{name}", mode="append")
+        self._commit(live, live.snapshots, [*live.changes, name])
+        if len(live.changes) >= self.max_pending:
             self.compact()
 
     def compact(self) -> None:
-        """Fold pending merges into a snapshot: an ordinary Parquet table, each row in its own partition."""
-        if any(folder.endswith(_CHANGES) for folder in self.live_folders()):
-            self.replace(self.read())
+        """Fold pending merges into the snapshot, so that each row lies in its own partition."""
+        live = self._live()
+        if not live.changes:
+            return
+        stale, kept = self._snapshot(live), {}
+        if self.partition_by:
+            changes = self._changes(live).select(*self.key, self.partition_by)
+            leaving = stale.join(changes, list(self.key), "left_semi").select(*changes.columns)
+            touched = self._partitions(changes.union(leaving))
+            stale = stale.where(self._partition().isin(touched))
+            kept = {name: sorted(set(supplied) - set(touched)) for name, supplied in live.snapshots.items()}
+        self._commit(live, kept | self._write_snapshot(self._overlaid(stale, live), live), [])
 
     def live_folders(self) -> list[str]:
-        """The last snapshot, if any, and the merges since. A retention job may remove all other folders."""
-        markers = storage.matches(self.spark, self.path, f"[0-9]*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
-
-    def _next_folder(self, kind: str) -> tuple[int, str]:
-        names = [folder.rpartition("/")[2] for folder in storage.matches(self.spark, self.path, "[0-9]*")]
-        version = max((int(name.partition("-")[0]) for name in names), default=0) + 1
-        return version, f"{self.path}/{version:010d}-{kind}"
-
-    def _commit(self, folder: str) -> None:
-        storage.write_note(self.spark, f"{folder}/{_MARKER}", "")
+        """The folders that hold the table now. A retention job may remove all other numbered folders."""
+        return [f"{self.path}/{name}" for name in self._live().folders]
+
+    def retire(self) -> None:
+        """Remove the superseded folders that this object wrote. Frames read before may stop working."""
+        self._own.remove_released()
+
+    def _live(self) -> _Live:
+        notes = [_Live()]
+        for location in map(self._note, (0, 1)):
+            if storage.exists(self.spark, location):
+                with suppress(json.JSONDecodeError):
+                    notes.append(_Live(**json.loads(storage.read_note(self.spark, location))))
+        return max(notes, key=lambda note: note.version)
+
+    def _commit(self, before: _Live, snapshots: dict[str, list[str]], changes: list[str]) -> None:
+        after = _Live(before.version + 1, {name: parts for name, parts in snapshots.items() if parts}, changes)
+        storage.write_note(self.spark, self._note(after.version), json.dumps(asdict(after)))
+        self._own.release(set(before.folders) - set(after.folders))
+
+    def _note(self, version: int) -> str:
+        return f"{self.path}/_live-{version % 2}.json"
+
+    def _new_folder(self, live: _Live, kind: str) -> str:
+        return self._own.create(self.spark, self.path, f"{live.version + 1:010d}-{kind}")
+
+    def _write_snapshot(self, rows: DataFrame, live: _Live) -> dict[str, list[str]]:
+        name = self._new_folder(live, "snapshot")
+        folder = f"{self.path}/{name}"
+        if not self.partition_by:
+            rows.write.parquet(folder, mode="append")
+            return {name: ["all"]}
+        clustered(rows, self.partition_by).write.parquet(folder, mode="append", partitionBy=self.partition_by)
+        return {name: self._partitions(read_table(self.spark, folder, self.schema))}
+
+    def _snapshot(self, live: _Live) -> DataFrame:
+        parts = []
+        for name, supplied in live.snapshots.items():
+            rows = read_table(self.spark, f"{self.path}/{name}", self.schema)
+            parts.append(rows.where(self._partition().isin(supplied)) if self.partition_by else rows)
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
+
+    def _changes(self, live: _Live) -> DataFrame:
+        with_bookkeeping = declare(self.schema, _version=BIGINT, _deleted=BooleanType())
+        return self.spark.read.schema(with_bookkeeping).parquet(*[f"{self.path}/{name}" for name in live.changes])
+
+    def _overlaid(self, snapshot: DataFrame, live: _Live) -> DataFrame:
+        changes = self._changes(live)
+        latest = changes if len(live.changes) == 1 else keep_last(changes, self.key, "_version")
+        unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
+        return latest.where("NOT _deleted").select(*self.schema.names).unionByName(unchanged)
+
+    def _partition(self) -> Column:
+        return F.expr(token_sql(self.partition_by))
+
+    def _partitions(self, rows: DataFrame) -> list[str]:
+        return sorted(token for (token,) in rows.select(self._partition()).distinct().collect())

@@ -5,7 +5,7 @@ Intermediate results go below ``spark.checkpoint.dir``, where they outlive any e
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,18 +52,44 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def claim(spark: SparkSession, folder: str) -> str:
-    """Reserve a folder for output that a rerun may replace, and return it.
+class OwnFolders:
+    """Folders that this object created. It removes those that were released, and can remove nothing else."""
 
-    A marker beside the folder records the claim. A folder that has files but no marker is someone else's,
-    so a mistyped output path raises ``FileExistsError`` instead of overwriting it.
+    def __init__(self):
+        self._created, self._released = {}, []
+
+    def create(self, spark: SparkSession, parent: str, prefix: str) -> str:
+        """Make an empty folder with a new name in ``parent``, and return that name."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        file_system, path = self._created[name] = _locate(spark, f"{parent}/{name}")
+        file_system.mkdirs(path)
+        return name
+
+    def release(self, names: Iterable[str]) -> None:
+        """Mark folders as no longer needed. Names that this object did not create are ignored."""
+        self._released += [self._created.pop(name) for name in names if name in self._created]
+
+    def remove_released(self) -> None:
+        """Remove the released folders."""
+        while self._released:
+            file_system, path = self._released.pop()
+            file_system.delete(path, True)
+
+
+def claim(spark: SparkSession, folder: str, job: str = "batch") -> str:
+    """Reserve a folder for the output of one kind of ``job``, which a rerun may replace, and return it.
+
+    A marker beside the folder records the claim. A folder that has files but no marker is someone else's, and
+    another kind of job lays its files out differently. Both raise ``FileExistsError`` before anything is written.
     """
     _, path = _locate(spark, folder)
     marker = f"{path.getParent().toString() or '.'}/_{path.getName()}.cartcast"
     if not exists(spark, marker):
         if any_match(spark, folder, "*"):
             raise FileExistsError(f"{folder} holds files that cartcast did not write; choose another output folder")
-        write_note(spark, marker, "")
+        write_note(spark, marker, job)
+    elif (owner := read_note(spark, marker) or "batch") != job:
+        raise FileExistsError(f"{folder} belongs to a {owner} job, not to a {job} job; choose another output folder")
     return folder
 
 
@@ -90,14 +116,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a Hadoop glob pattern, sorted."""
-    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
-
-
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether any path in a folder matches a Hadoop glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(path) or []) > 0
+
+
+def count_files(spark: SparkSession, location: str) -> int:
+    """How many data files are there. It reads no contents."""
+    return spark.read.format("binaryFile").load(location).count()
 
 
 def fingerprint(spark: SparkSession, location: str) -> int | None:
@@ -131,11 +158,6 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    file_system, path = _locate(spark, f"{folder}/{pattern}")
-    return file_system.globStatus(path) or []
-
-
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects. PySpark has no public API for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

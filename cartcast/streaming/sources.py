@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast.schemas import require_schema
-from cartcast.storage import derive_once
+from cartcast.storage import count_files, derive_once
 
 # Row groups this small let all executors share a batch that has only a few files.
 _ROW_GROUP_BYTES = 4 << 20
@@ -30,8 +30,8 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, work_dir: s
         layout = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": _ROW_GROUP_BYTES}
         rows.write.options(**layout).parquet(folder, mode="overwrite")
 
-    files = len(rows.inputFiles())
+    files = count_files(spark, path)
     if files < max(batches, 2):
         path = derive_once(spark, path, work_dir, cut_into_files)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
+        files = count_files(spark, path)
     return stream_folder(spark, path, schema, math.ceil(files / batches))
