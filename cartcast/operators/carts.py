@@ -12,10 +12,11 @@ from cartcast.functions.numbers import percent
 from cartcast.functions.times import utc_time
 from cartcast.operators.cleaning import complete_events
 from cartcast.operators.joins import fits_broadcast, lookup_join, salted_join
-from cartcast.operators.rfm import rfm_segments, segments_before, with_segment
+from cartcast.operators.ranking import with_position
+from cartcast.operators.rfm import midnight_after, rfm_segments, segments_before, with_segment
 from cartcast.schemas import LABEL, TRAINING_TABLE
 from cartcast.session import in_parallel
-from cartcast.storage import checkpoint
+from cartcast.storage import stage
 
 CART_KEY = ("user_session", "product_id")
 
@@ -55,14 +56,13 @@ def engaged_users(events: DataFrame) -> DataFrame:
 
 def engaged_user_events(events: DataFrame) -> DataFrame:
     """Every event of the engaged users."""
-    users = checkpoint(engaged_users(events))
+    users = stage(engaged_users(events), "engaged-users")
     return lookup_join(events, users, ["user_id"], "left_semi", spread_by="event_seq")
 
 
 def session_activity(events: DataFrame) -> DataFrame:
     """Per session with an engaged user, ``activity_count``: those users' events that have a type."""
-    visits = _visits_of(engaged_users(events), events, {"typed": F.isnotnull("event_type")})
-    return visits.groupBy("user_session").agg(F.sum("typed").alias("activity_count"))
+    return _activity(events, events)
 
 
 def with_cart_attributes(carts: DataFrame) -> DataFrame:
@@ -74,10 +74,29 @@ def cart_features(events: DataFrame) -> DataFrame:
     """The complete labelled carts, with weekday, category levels and their session's activity.
 
     Incomplete events still count towards labels and activity. To leave them out from the start, pass
-    ``complete_events(events)``.
+    ``complete_events(events)``. The log is read twice: for its carts and purchases, and to count activity.
+    """
+    return _features(events, _staged_actions(events))
+
+
+def actions_with_prior_activity(events: DataFrame) -> DataFrame:
+    """The cart and purchase events. A cart's ``activity_count`` is how many events its session had before it.
+
+    Events count if they have a time and a type, in order of time and then of ``event_seq``. A session of any
+    length is sorted by many tasks. No count changes if the log is cut off at a later time.
     """
-    carts = with_cart_attributes(complete_events(cart_labels(events)))
-    return _join_sessions(carts, session_activity(events), events).fillna({"activity_count": 0})
+    counted = events.where("user_session IS NOT NULL AND event_time IS NOT NULL AND event_type IS NOT NULL")
+    order = ["event_time", "event_seq"]
+    counted = counted.select("user_session", *order, has_type(CART).alias("is_cart"))
+    placed = with_position(counted, "position", order, ["user_session"]).where("is_cart")
+    activity = placed.selectExpr("event_seq", "position - 1 AS activity_count")
+    return events.where(has_type(CART, PURCHASE)).join(activity, "event_seq", "left")
+
+
+def point_in_time_features(actions: DataFrame) -> DataFrame:
+    """``cart_features`` from ``actions_with_prior_activity``, so that activity gives nothing away about the label."""
+    carts = with_cart_attributes(complete_events(cart_labels(actions)))
+    return carts.selectExpr("* EXCEPT (activity_count)", "activity_count")
 
 
 def training_table(events: DataFrame, as_of: datetime | None = None, segments: DataFrame | None = None) -> DataFrame:
@@ -87,12 +106,14 @@ def training_table(events: DataFrame, as_of: datetime | None = None, segments: D
     bought nothing. Pass ``segments`` from an earlier period to avoid that. The activity count includes the
     purchase either way.
     """
+    actions = _staged_actions(events)
     if segments is None:
-        work = [partial(cart_features, events), partial(rfm_segments, events, as_of)]
+        moment = as_of or midnight_after(events, "event_time")
+        work = [partial(_features, events, actions), partial(rfm_segments, actions, moment)]
         carts, segments = in_parallel(events.sparkSession, work)
     else:
-        carts = cart_features(events)
-    labelled = with_segment(carts, segments, spread_by="event_seq", key_source=events.where(has_type(CART)))
+        carts = _features(events, actions)
+    labelled = with_segment(carts, segments, spread_by="event_seq", key_source=actions.where(has_type(CART)))
     return labelled.withColumn("price", F.col("price").cast("double")).select(*TRAINING_TABLE.names)
 
 
@@ -110,11 +131,10 @@ def null_policy_differences(events: DataFrame) -> DataFrame:
 
     Both policies are worked out side by side in the same aggregations, for about the cost of one.
     """
-    complete, acted = is_complete(), has_type(CART, PURCHASE)
+    complete, actions = is_complete(), _staged_actions(events)
     # Whatever the late policy keeps, user or cart, the early one keeps too.
     users = (
-        events.where(acted)
-        .groupBy("user_id")
+        actions.groupBy("user_id")
         .agg(F.min_by(complete, "event_seq").alias("engaged_late"), F.max(complete).alias("engaged_early"))
         .where("engaged_early")
     )
@@ -127,13 +147,13 @@ def null_policy_differences(events: DataFrame) -> DataFrame:
     for policy, visible in (("late", F.lit(True)), ("early", complete)):
         outcomes.append(F.min(F.when(visible & has_type(CART), F.col("event_seq"))).alias(f"{policy}_event_seq"))
         outcomes.append(F.max(visible & has_type(PURCHASE)).cast("int").alias(f"{policy}_label"))
-    carts = events.where(acted).groupBy(*CART_KEY).agg(*outcomes).where("early_event_seq IS NOT NULL")
+    carts = actions.groupBy(*CART_KEY).agg(*outcomes).where("early_event_seq IS NOT NULL")
 
     # The late policy keeps a cart only if the first cart event is also the first complete one.
     compared = ("event_seq", "label", "activity")
     late = [f"if(late_event_seq = early_event_seq, late_{name}, NULL) AS late_{name}" for name in compared]
     return (
-        _join_sessions(carts, activity, events)
+        _join_sessions(carts, activity, actions)
         .where(" OR ".join(f"late_{name} != early_{name}" for name in compared))
         .selectExpr(*CART_KEY, *late, *[f"early_{name}" for name in compared])
     )
@@ -160,9 +180,24 @@ def brand_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
+def _staged_actions(events: DataFrame) -> DataFrame:
+    """The cart and purchase events, a small part of the log, stored for the several passes over them."""
+    return stage(events.where(has_type(CART, PURCHASE)), "actions")
+
+
+def _features(events: DataFrame, actions: DataFrame) -> DataFrame:
+    carts = with_cart_attributes(complete_events(cart_labels(actions)))
+    return _join_sessions(carts, _activity(events, actions), actions).fillna({"activity_count": 0})
+
+
+def _activity(events: DataFrame, actions: DataFrame) -> DataFrame:
+    visits = _visits_of(engaged_users(actions), events, {"typed": F.isnotnull("event_type")})
+    return visits.groupBy("user_session").agg(F.sum("typed").alias("activity_count"))
+
+
 def _visits_of(users: DataFrame, events: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
     """The sessions of ``users``, with their columns. Summing a tally counts the events that meet its test."""
-    users = checkpoint(users)
+    users = stage(users, "engaged-users")
     small = fits_broadcast(users)
     visits = events.where("user_session IS NOT NULL").select(
         "user_session", "user_id", *[test.cast("bigint").alias(name) for name, test in tallies.items()]
@@ -170,9 +205,10 @@ def _visits_of(users: DataFrame, events: DataFrame, tallies: Mapping[str, Column
     if not small:
         # The join will shuffle, so shrink the events first.
         visits = visits.groupBy("user_session", "user_id").agg(*[F.sum(name).alias(name) for name in tallies])
-    return lookup_join(visits, users, ["user_id"], "inner", spread_by="user_session", key_source=events, small=small)
+        visits = stage(visits, "visits")
+    return lookup_join(visits, users, ["user_id"], "inner", spread_by="user_session", small=small)
 
 
-def _join_sessions(carts: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-    cart_events = events.where(has_type(CART))
+def _join_sessions(carts: DataFrame, sessions: DataFrame, actions: DataFrame) -> DataFrame:
+    cart_events = actions.where(has_type(CART))
     return salted_join(carts, sessions, ["user_session"], "left", spread_by="product_id", key_source=cart_events)

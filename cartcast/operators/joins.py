@@ -48,16 +48,19 @@ def salted_join(
     *,
     spread_by: str,
     key_source: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` shuffle join that spreads hot keys over all tasks.
 
     The facts of a hot key are scattered by the column ``spread_by``, which should vary within a key, and
     only the dimension rows of hot keys are copied to meet them. Hot keys are looked for in ``key_source``:
-    name the table that ``facts`` derive from, if they are costly to compute.
+    name the table that ``facts`` derive from, if they are costly to compute. A caller that already knows the
+    ``hot`` keys passes their ``xxhash64`` instead, and ``facts`` may then be a stream.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted: it would keep the copied dimension rows")
-    hot = hot_key_hashes(facts if key_source is None else key_source, keys)
+    if hot is None:
+        hot = hot_key_hashes(facts if key_source is None else key_source, keys)
     if not hot:
         return _facts_first(facts.join(dimension, list(keys), how), facts)
 

@@ -98,11 +98,18 @@ def draw_slice(spark: SparkSession, draw: Column) -> Column:
     return F.shiftright(draw, 64 - _slice_count(spark).bit_length())
 
 
-def with_rank(rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1, as an ``int``. ``order_by`` has to break all ties."""
+def with_position(
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1, as a ``bigint``. ``order_by`` has to break all ties."""
     sliced = with_range_slice(rows, [*group_by, *order_by])
     ranked = with_running_totals(sliced, {name: F.lit(1)}, slice_by=["slice"], order_by=order_by, group_by=group_by)
-    return ranked.select(*rows.columns, F.col(name).cast("int"))
+    return ranked.select(*rows.columns, name)
+
+
+def with_rank(rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()) -> DataFrame:
+    """``with_position`` as an ``int``, like ``row_number``."""
+    return with_position(rows, name, order_by, group_by).withColumn(name, F.col(name).cast("int"))
 
 
 def top_ranked(

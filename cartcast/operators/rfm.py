@@ -68,15 +68,15 @@ def with_recency(profiles: DataFrame, as_of: datetime | Column) -> DataFrame:
     return profiles.withColumn("recency", days_between(F.col("last_purchase"), moment))
 
 
-def rfm_metrics(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def rfm_metrics(events: DataFrame, as_of: datetime | Column | None = None) -> DataFrame:
     """Each buyer's three measures, by default as of the midnight after the last event."""
-    moment = _midnight_after(events, "event_time") if as_of is None else as_of
+    moment = midnight_after(events, "event_time") if as_of is None else as_of
     return with_recency(buyer_profiles(session_orders(events)), moment).select("user_id", *MEASURES)
 
 
 def order_metrics(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The three measures from a table of orders (``user_id``, ``date_order``, ``money_spent``)."""
-    moment = _midnight_after(orders, "date_order") if as_of is None else as_of
+    moment = midnight_after(orders, "date_order") if as_of is None else as_of
     return with_recency(buyer_profiles(orders), moment).select("user_id", *MEASURES)
 
 
@@ -99,7 +99,7 @@ def segment_buyers(metrics: DataFrame, quartiles: QuartileMethod = exact_quartil
     )
 
 
-def rfm_segments(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def rfm_segments(events: DataFrame, as_of: datetime | Column | None = None) -> DataFrame:
     """One scored and named profile per buyer in the event log."""
     return segment_buyers(rfm_metrics(events, as_of))
 
@@ -162,5 +162,6 @@ def segment_top_brands(events: DataFrame, segments: DataFrame, limit: int = 10)
     return leaders.select("rfm_label", "rank", "brand", "purchases")
 
 
-def _midnight_after(rows: DataFrame, time: str) -> Column:
+def midnight_after(rows: DataFrame, time: str) -> Column:
+    """The midnight after the latest time in a table, as a subquery."""
     return rows.select(next_midnight(F.max(time))).scalar()

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -125,6 +126,22 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_run(spark):
+    """A list that, after the block, describes each step of the physical plans that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    spark.range(1).collect()
+    plans, last_before = [], executions().next().executionId()
+    yield plans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans += _executed_steps(execution.physicalPlanDescription())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -143,6 +160,14 @@ def stop_at_call(monkeypatch, owner, name, number, after=False):
     monkeypatch.setattr(owner, name, interrupted)
 
 
+def _executed_steps(description):
+    """The numbered steps of a formatted plan, less those that adaptive execution replaced before they ran."""
+    blocks = [block.strip() for block in description.split("\n\n")]
+    trees = "".join(block.partition("== Initial Plan ==")[0] for block in blocks if not block.startswith("("))
+    executed = tuple(re.findall(r"\(\d+\)", trees))
+    return [f"{block}\n" for block in blocks if block.startswith(executed)]
+
+
 def _sorted_rows(table):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.operators import encoding, joins, roc
+from cartcast.operators.ranking import with_position
 from cartcast.queries import carts, carts_sql, customers, customers_sql, evaluation, features, features_sql, traffic
 from cartcast.storage import checkpoint
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, plans_run, run_sql, settings
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +74,21 @@ def test_results_are_the_same_without_any_broadcast(spark, sample_dir, nothing_i
     assert_same_table(query(spark, sample_dir), run_sql(sql, sample_dir))
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_training_table_takes_two_scans_of_the_log(spark, sample_dir, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("nothing_is_small")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), plans_run(spark) as plans:
+        carts.export_training_table(spark, sample_dir)
+    assert len(re.findall(r"Location: .*shop_events", "".join(plans))) == 2
+
+
+def test_one_long_session_of_tied_times_is_numbered_by_many_tasks(spark, nothing_is_small):
+    events = spark.range(200_000).selectExpr("'only' AS user_session", "id DIV 150000 AS event_time", "id")
+    placed = with_position(events, "position", ["event_time", "id"], ["user_session"])
+    assert placed.where("position != id + 1").isEmpty() and largest_task_share(placed) < 0.33
+
+
 def test_only_a_huge_dictionary_costs_a_shuffle(spark, nothing_is_small, monkeypatch, capsys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     rows = spark.range(500).selectExpr("id", "id AS brand", "id % 7 AS weekday")
