@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.events import CART, CATEGORY_LEVELS, PURCHASE, VIEW, category_levels, event_date, has_type
 from cartcast.functions.numbers import percent
-from cartcast.operators.ranking import top_ranked, with_range_slice, with_running_totals
+from cartcast.operators.ranking import top_ranked
+from cartcast.storage import stage
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB per group.
 _SKETCH_BITS = 14
@@ -99,16 +100,13 @@ def league_table(counts: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
     Ties go to the first name. ``percent`` is of the section's whole count, including what was cut.
     """
-    order = [F.desc("events"), "name"]
-    ranked = with_running_totals(
-        with_range_slice(counts, ["section", *order]),
-        {"rank": F.lit(1), "counted": F.col("events")},
-        slice_by=["slice"],
-        order_by=order,
-        group_by=["section"],
-    )
-    for section, limit in limits.items():
-        ranked = ranked.where((F.col("section") != section) | (F.col("rank") <= limit))
-    return ranked.select(
-        "section", F.col("rank").cast("int"), "name", "events", percent("events", "counted_total").alias("percent")
-    )
+    counts = stage(counts, "value-counts")
+    sections = counts.groupBy("section").agg(F.count("*"), F.sum("events")).collect()
+    longest = max([1, *[limits.get(section, names) for section, names, _ in sections]])
+    total, limit = F.lit(None).cast("bigint"), F.lit(longest)
+    for section, _, events in sections:
+        total = F.when(F.col("section") == section, events).otherwise(total)
+        limit = F.when(F.col("section") == section, limits.get(section, longest)).otherwise(limit)
+    ranked = top_ranked(counts, longest, [F.desc("events"), "name"], ["section"]).where(F.col("rank") <= limit)
+    share = percent("events", "total").alias("percent")
+    return ranked.withColumn("total", total).select("section", "rank", "name", "events", share)
