@@ -1,5 +1,7 @@
 """What can be read off a single event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ def has_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def is_complete() -> Column:
+def is_complete(fields: Sequence[str] = EVENT_FIELDS) -> Column:
     """Whether no event field is null. Unlike ``dropna``, this form is pushed down to the scan."""
-    return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in EVENT_FIELDS))
+    return F.expr(" AND ".join(f"`{field}` IS NOT NULL" for field in fields))
 
 
 def event_date() -> Column:

@@ -1,5 +1,7 @@
 """Brand reports. Names compare exactly, ties go to the first name, and events without a brand are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ def brand_events(events: DataFrame) -> DataFrame:
     return _branded(events).groupBy("brand").agg(F.count("*").alias("events"))
 
 
-def brand_column_counts(events: DataFrame) -> DataFrame:
+def brand_column_counts(events: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Per brand, its events, and as ``n_<field>`` how many of them have each other field filled in."""
-    filled = [F.expr(f"count({field}) AS n_{field}") for field in EVENT_FIELDS if field != "brand"]
+    filled = [F.expr(f"count(`{field}`) AS `n_{field}`") for field in fields if field != "brand"]
     return _branded(events).groupBy("brand").agg(F.count("*").alias("events"), *filled)
 
 

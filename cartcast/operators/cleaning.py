@@ -13,17 +13,18 @@ from cartcast.functions.events import CART, PURCHASE, has_type, is_complete
 from cartcast.schemas import EVENT_FIELDS
 
 
-def complete_events(events: DataFrame) -> DataFrame:
-    """The events with no null field. Empty text is a value."""
-    return events.where(is_complete())
+def complete_events(events: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """The events with no null field. Empty text is a value. Name the ``fields`` of a log that has extra ones."""
+    return events.where(is_complete(fields))
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """The first of each set of events that agree in every field, with the number of ``copies`` logged."""
+def distinct_events(events: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """The first of each set of events that agree in all ``fields``, with the number of ``copies`` logged."""
+    quoted = [f"`{field}`" for field in fields]
     return (
-        events.groupBy(*EVENT_FIELDS)
+        events.groupBy(*quoted)
         .agg(F.min("event_seq").alias("event_seq"), F.count("*").alias("copies"))
-        .select("event_seq", *EVENT_FIELDS, "copies")
+        .select("event_seq", *quoted, "copies")
     )
 
 

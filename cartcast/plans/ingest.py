@@ -1,4 +1,4 @@
-"""Loading raw event CSV files. No line stops a job: those that cannot be loaded are quarantined."""
+"""Loading event CSV files. No raw line stops a job: those that cannot be loaded are quarantined."""
 
 from functools import partial
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.events import event_date
+from cartcast.operators.brands import brand_column_counts
+from cartcast.operators.cleaning import complete_events, distinct_events
+from cartcast.operators.joins import lookup_join
 from cartcast.operators.ranking import with_running_totals, with_value_slice
-from cartcast.schemas import CSV_LINES, DATED_EVENTS, require_schema
+from cartcast.schemas import CSV_LINES, EVENTS, require_schema
 from cartcast.session import in_parallel
-from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, parse_lines, read_lines
-from cartcast.sources.tables import write_table
-from cartcast.storage import stage
+from cartcast.sources.csv_export import read_csv_by_header
+from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, extra_columns, parse_lines, read_lines
+from cartcast.sources.tables import write_table, write_tables
+from cartcast.storage import claim, stage
 
 _BLOCK = ["file_name", "part", "block"]
 
@@ -19,24 +23,46 @@ _BLOCK = ["file_name", "part", "block"]
 def ingest_events(spark: SparkSession, input_dir: str, output_dir: str, header: str = HEADER) -> DataFrame:
     """Write the table ``events``, partitioned by date, and the ``quarantine``, and return the events.
 
-    ``event_seq`` numbers the accepted lines from 1, by file name and then by place in the file. A rerun
+    ``event_seq`` numbers the accepted lines from 1, by file name and then by place in the file. Other columns of
+    the ``header`` are carried along as text. Events are shuffled only once, to gather each date's files. A rerun
     replaces both outputs, so no line is stored twice.
     """
-    lines = stage(_parse_keeping_rejected_text(read_lines(spark, input_dir), header), "parsed-lines")
-    numbered = with_running_totals(
-        lines.where(F.col("status") == ACCEPTED), {"event_seq": F.lit(1)}, slice_by=_BLOCK, order_by=["arrival"]
-    )
-    events = numbered.withColumn("event_date", event_date()).select(*DATED_EVENTS.names)
+    lines = _parse_keeping_rejected_text(read_lines(spark, input_dir), header)
+    events_dir = claim(spark, f"{output_dir}/events")
+    # This counter advances only where its branch is taken, so a block's accepted lines get consecutive numbers.
+    acceptance = F.when(F.col("status") == ACCEPTED, F.monotonically_increasing_id())
+    numbered = _with_numbers(stage(lines.withColumn("acceptance", acceptance), "parsed-lines"))
+    events = numbered.where(F.col("status") == ACCEPTED).select(*EVENTS.names, *extra_columns(header))
     stored, _ = in_parallel(
         spark,
         [
-            partial(write_table, events, f"{output_dir}/events", "event_date"),
-            partial(_write_quarantine, _with_line_numbers(lines), output_dir),
+            partial(write_table, events.withColumn("event_date", event_date()), events_dir, "event_date"),
+            partial(_write_quarantine, numbered, output_dir),
         ],
     )
     return stored
 
 
+def clean_event_export(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Load a CSV export of numbered events, drop the incomplete ones and the copies, and return ``cleaned_events``.
+
+    Whatever else the header names is carried along as text, and counts in both steps. Also writes the
+    ``loaded_events``, their ``brand_column_counts``, and the ``row_counts`` after each step.
+    """
+    loaded = write_table(read_csv_by_header(spark, input_dir, EVENTS, "\n"), f"{output_dir}/loaded_events")
+    fields = [name for name in loaded.columns if name != "event_seq"]
+    tables = {
+        "cleaned_events": distinct_events(complete_events(loaded, fields), fields),
+        "brand_column_counts": brand_column_counts(loaded, fields),
+    }
+    cleaned = write_tables(tables, output_dir)["cleaned_events"]
+    counts = cleaned.selectExpr(
+        f"{loaded.count()}L AS loaded_rows", "coalesce(sum(copies), 0) AS complete_rows", "count(*) AS distinct_rows"
+    )
+    write_table(counts, f"{output_dir}/row_counts")
+    return cleaned
+
+
 def quarantine_archived_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``quarantine`` of an archive of raw lines, without laying it out as files."""
     lines = require_schema(lines, CSV_LINES, "raw lines")
@@ -55,15 +81,24 @@ def _parse_keeping_rejected_text(lines: DataFrame, header: str) -> DataFrame:
     return parse_lines(lines, header).withColumn("line_text", rejected_text)
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``. Arrivals are consecutive within a block, so this takes only one offset per block."""
-    so_far = Window.partitionBy("file_name").orderBy("part", "block")
-    offsets = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.max("arrival").alias("last_arrival"))
-        .select(*_BLOCK, (F.sum("lines").over(so_far) - F.col("last_arrival")).alias("offset"))
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` and ``event_seq``. Both counters are consecutive within a block, so each takes one offset."""
+    in_file, overall = Window.partitionBy("file_name").orderBy(*_BLOCK), Window.orderBy(*_BLOCK)
+    block_key = F.xxhash64(*_BLOCK).alias("block_key")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.count("acceptance").alias("events"),
+        F.max("arrival").alias("last_line"),
+        F.max("acceptance").alias("last_event"),
+    )
+    offsets = blocks.select(
+        block_key,
+        (F.sum("events").over(overall) - F.col("last_event")).alias("event_offset"),
+        (F.sum("lines").over(in_file) - F.col("last_line")).alias("line_offset"),
     )
-    return lines.join(offsets, _BLOCK).withColumn("line_no", F.col("arrival") + F.col("offset"))
+    offsets = stage(offsets, "block-offsets")
+    shifted = lookup_join(lines.select("*", block_key), offsets, ["block_key"], "inner", spread_by="arrival")
+    return shifted.selectExpr("*", "arrival + line_offset AS line_no", "acceptance + event_offset AS event_seq")
 
 
 def _write_quarantine(numbered: DataFrame, output_dir: str) -> DataFrame:

@@ -63,13 +63,22 @@ def read_feature_csv(
     Other columns, such as a row index, are dropped. Raises ``InvalidInput`` if a column is missing or a
     label is not 0 or 1.
     """
+    return require_binary_label(read_csv_by_header(spark, path, schema, line_end).select(*schema.names), path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+    """Load the columns of ``schema``, then as text all others that the header names.
+
+    Raises ``InvalidInput`` if a column of the schema is missing.
+    """
     first_line = _reader(spark, line_end).csv(path, header=False).first() or ()
     header = [_NULL_SPELLING if name is None else name for name in first_line]
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise InvalidInput(f"{path}: the header lacks {', '.join(missing)}")
     in_file = StructType([schema[name] if name in schema.names else StructField(name, TEXT) for name in header])
-    return require_binary_label(read_csv(spark, path, in_file, line_end=line_end).select(*schema.names), path)
+    others = [f"`{name}`" for name in first_line if name and name not in schema.names]
+    return read_csv(spark, path, in_file, line_end=line_end).select(*schema.names, *others)
 
 
 def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:

@@ -21,6 +21,7 @@ ACCEPTED = "accepted"
 SKIPPED = "skipped"
 REASONS = ("shape", "time", "number")
 
+_ADDED_ON_LOADING = ("event_seq", "event_date", "file_name", "batch_id")
 _PART_NUMBER = "int(substring_index(substring(_metadata.file_name, length('part-') + 1, 10), '-', 1))"
 _PARSERS = {"event_time": parse_time, "product_id": parse_integer, "price": parse_price, "user_id": parse_integer}
 
@@ -77,14 +78,19 @@ def parse_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     Empty lines and headers are skipped. The rules are ``shape`` (exactly the header's fields, properly
     quoted), ``time`` and ``number``. An empty field is null and breaks no rule. Nothing is trimmed.
 
-    ``header`` may name the event fields in any order, and other columns, which are not loaded.
+    ``header`` may name the event fields in any order, and other columns. Those are kept for ``extra_columns``.
     """
     columns = header.split(",")
     if any(columns.count(name) != 1 for name in EVENT_FIELDS):
         raise InvalidInput(f"the header must name each of these once: {HEADER}")
+    taken = [name.lower() for name in (*columns, *_ADDED_ON_LOADING) if name]
+    if len(set(taken)) < len(taken):
+        raise InvalidInput(f"the header must not repeat a name, or use one of these: {', '.join(_ADDED_ON_LOADING)}")
     texts = {name: f"nullif(get(fields, {columns.index(name)}), '')" for name in EVENT_FIELDS}
     values = {name: F.expr(text) for name, text in texts.items()}
     values |= {name: parse(values[name]) for name, parse in _PARSERS.items()}
+    extra = [f"nullif(get(fields, {columns.index(name)}), '')" for name in _extra_names(header)]
+    values["extra"] = F.expr(f"CAST(array({', '.join(extra)}) AS ARRAY<STRING>)")
 
     def unreadable(*names: str) -> Column:
         return F.expr(" OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in names))
@@ -104,6 +110,15 @@ def parse_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     )
 
 
+def extra_columns(header: str) -> list[Column]:
+    """From ``parse_lines``, the header's other columns as text. One without a name, a row index, is left out."""
+    return [F.col("extra")[place].alias(name) for place, name in enumerate(_extra_names(header))]
+
+
+def _extra_names(header: str) -> list[str]:
+    return [name for name in header.split(",") if name and name not in EVENT_FIELDS]
+
+
 def _is_in_parts(spark: SparkSession, folder: str) -> bool:
     return storage.any_match(spark, folder, "file_name=*")
 

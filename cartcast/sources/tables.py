@@ -48,7 +48,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with a declared schema, keeping partition columns in their declared place."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])
 
 
 def read_table_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

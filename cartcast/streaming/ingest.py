@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.functions.events import event_date
 from cartcast.schemas import BIGINT, EVENT_FIELDS, TEXT, TIME, declare
 from cartcast.session import in_parallel
-from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, SKIPPED, parse_lines, stream_lines
+from cartcast.sources.event_csv import ACCEPTED, HEADER, REASONS, SKIPPED, extra_columns, parse_lines, stream_lines
 from cartcast.sources.tables import clustered, read_table_if_written
+from cartcast.storage import claim
 from cartcast.streaming.sinks import start_stream
 
 _LEDGER = declare(file_name=TEXT, skipped=BIGINT, accepted=BIGINT, rejected=BIGINT, first_event=TIME, last_event=TIME)
@@ -26,7 +27,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each landed line to ``events``, by date, or to ``quarantine``, by reason, and count it in ``ledger``."""
     lines = parse_lines(stream_lines(spark, input_dir, files_per_batch), header)
-    writer = lines.writeStream.foreachBatch(partial(_store_batch, output_dir))
+    for table in ("events", "quarantine", "ledger"):
+        claim(spark, f"{output_dir}/{table}", job="streaming")
+    writer = lines.writeStream.foreachBatch(partial(_store_batch, output_dir, header))
     return start_stream(writer, f"{output_dir}/_checkpoint", every)
 
 
@@ -40,9 +43,10 @@ def file_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _store_batch(output_dir: str, lines: DataFrame, batch_id: int) -> None:
+def _store_batch(output_dir: str, header: str, lines: DataFrame, batch_id: int) -> None:
     accepted, rejected = F.col("status") == ACCEPTED, F.col("status").isin(*REASONS)
-    events = lines.where(accepted).select("file_name", *EVENT_FIELDS, event_date().alias("event_date"))
+    events = lines.where(accepted).select("file_name", *EVENT_FIELDS, *extra_columns(header))
+    events = events.withColumn("event_date", event_date())
     quarantine = lines.where(rejected).selectExpr("file_name", "line_text", "status AS reason")
     ledger = lines.groupBy("file_name").agg(
         F.count_if(F.col("status") == SKIPPED).alias("skipped"),

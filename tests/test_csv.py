@@ -1,18 +1,20 @@
 """Raw event files in both layouts, and the CSV hand-over. The broken lines are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from cartcast.plans.ingest import ingest_events
+from cartcast.plans.ingest import clean_event_export, ingest_events
 from cartcast.queries import events, events_sql
 from cartcast.schemas import CART_FEATURES, InvalidInput
 from cartcast.sources.csv_export import read_feature_csv, write_csv
 from cartcast.sources.event_csv import HEADER, restore_files
-from tests.support import assert_same_table, event, event_log, frame, run_sql, settings
+from cartcast.streaming.ingest import start_ingest
+from tests.support import assert_same_table, event, event_log, frame, plans_run, run_sql, settings
 
 FEATURE_HEADER = ",".join(CART_FEATURES.names)
 
@@ -44,11 +46,47 @@ def test_files_may_order_their_columns_differently_and_have_more(spark, tmp_path
     (landing / "day.csv").write_text("\n".join(lines))
 
     loaded = ingest_events(spark, str(landing), str(tmp_path), header)
-    assert_same_table(loaded.drop("event_date"), event_log(spark, event(1, "cart")))
+    assert_same_table(loaded.drop("event_date"), event_log(spark, event(1, "cart")).selectExpr("*", "'top' AS shelf"))
     with pytest.raises(InvalidInput, match="header must name"):
         ingest_events(spark, str(landing), str(tmp_path), header.replace("brand", "maker"))
 
 
+def test_extra_column_counts_in_the_null_drop_and_among_copies(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    shelves = ["007", "", '""'] * 2
+    lines = [f"{seq},{shelf},2019-10-01 10:00:00,view,1,toys,NA,5,7,s1" for seq, shelf in enumerate(shelves)]
+    (tmp_path / "in" / "day.csv").write_text("\n".join([f"event_seq,shelf.no,{HEADER}", *lines]))
+    cleaned = clean_event_export(spark, str(tmp_path / "in"), str(tmp_path))
+    assert sorted(cleaned.select("event_seq", "`shelf.no`", "copies").collect()) == [(0, "007", 2), (2, "", 2)]
+    assert spark.read.parquet(str(tmp_path / "row_counts")).collect() == [(6, 4, 2)]
+    assert spark.read.parquet(str(tmp_path / "brand_column_counts")).first()["n_shelf.no"] == 4
+
+    (tmp_path / "in" / "day.csv").write_text(HEADER)
+    with pytest.raises(InvalidInput, match="lacks event_seq"):
+        clean_event_export(spark, str(tmp_path / "in"), str(tmp_path))
+
+
+def test_events_are_shuffled_only_to_gather_their_dates(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "day.csv").write_text("\n".join(map(view_of, range(100))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_run(spark) as plans:
+        ingest_events(spark, str(tmp_path / "in"), str(tmp_path))
+    shuffled_by = re.findall(r"\) Exchange\nInput.*user_session.*\nArguments: \w+\((\w+)", "".join(plans))
+    assert set(shuffled_by) == {"event_date"}
+
+
+def test_batch_and_streaming_ingest_refuse_each_others_folder(spark, tmp_path):
+    landing, batch, stream = (str(tmp_path / name) for name in ("in", "batch", "stream"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "day.csv").write_text(view_of(1))
+    ingest_events(spark, landing, batch)
+    start_ingest(spark, landing, stream).awaitTermination()
+    for ingest, folder in ((start_ingest, batch), (ingest_events, stream)):
+        with pytest.raises(FileExistsError, match="belongs to a"):
+            ingest(spark, landing, folder)
+        assert spark.read.parquet(f"{folder}/events").count() == 1
+
+
 def test_rerun_stores_no_line_twice(spark, awkward_dir, tmp_path):
     events.ingest_event_csv(spark, awkward_dir, str(tmp_path))
     loaded = events.ingest_event_csv(spark, awkward_dir, str(tmp_path))
