@@ -1,11 +1,12 @@
-"""Comparing models with each other, across folds, and across feature sets."""
+"""Comparing models with each other, with what happened, and across folds, feature sets and groups of carts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.confusion import has_valid_classes
+from cartcast.operators.ranking import with_position
 from cartcast.operators.roc import has_valid_score, max_f1_threshold, predicted_class, roc_auc
 from cartcast.schemas import LABEL
 from cartcast.storage import stage
@@ -90,3 +91,35 @@ def paired_lift(predictions: DataFrame, with_set: str, without_set: str) -> Data
         .agg(*[F.expr(f"max(auc) FILTER (WHERE side = 'score_{side}') AS auc_{side}") for side in sides])
     )
     return agreement.join(aucs, "model").withColumn("auc_gain", F.expr("auc_with - auc_without"))
+
+
+def calibration_bands(scored: DataFrame, group_by: Sequence[str], bands: int = 10) -> DataFrame:
+    """The mean score beside the purchase rate in each of equally wide score bands.
+
+    A group's ``calibration_error`` is the mean distance between the two, weighted by the bands' rows.
+    """
+    group = Window.partitionBy(*group_by)
+    distance = F.sum(F.abs(F.col("n") * F.col("mean_score") - F.col("purchases"))).over(group) / F.sum("n").over(group)
+    return (
+        scored.where(has_valid_score())
+        .groupBy(*group_by, F.expr(f"int(least(floor({bands} * score), {bands - 1}))").alias("band"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"sum({LABEL}) AS purchases"), F.expr("avg(score) AS mean_score"))
+        .withColumns({"purchase_rate": F.expr("purchases / n"), "calibration_error": distance})
+    )
+
+
+def error_sources(predictions: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """Count carts and both kinds of error for each ``name`` in each text ``dimension``, ranked by their errors."""
+    entries = [F.struct(F.lit(title).alias("dimension"), name.alias("name")) for title, name in dimensions.items()]
+    counts = (
+        predictions.select(LABEL, "predict", F.inline(F.array(*entries)))
+        .groupBy("dimension", "name")
+        .agg(
+            F.expr("count(*) AS carts"),
+            F.expr(f"count_if({LABEL} = 1) AS purchased"),
+            F.expr(f"count_if(predict > {LABEL}) AS fp"),
+            F.expr(f"count_if(predict < {LABEL}) AS fn"),
+        )
+        .withColumn("error_rate", F.expr("(fp + fn) / carts"))
+    )
+    return with_position(counts, "rank", [F.expr("fp + fn").desc(), "name"], ["dimension"])

@@ -4,12 +4,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType
 
 from cartcast.schemas import LABEL
 
 # The signed integer types below bigint, with their widths in bits.
 _NARROW_TYPES = {"tinyint": 8, "smallint": 16, "int": 32}
+_LARGEST_FLOAT = (2 - 2**-23) * 2**127
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def feature_profile(features: DataFrame) -> DataFrame:
 def integer_ranges(rows: DataFrame) -> DataFrame:
     """Each integer column's extremes, and the ``narrow_type`` whose bounds strictly contain them.
 
-    Fractional columns get no row: narrowing them would round prices.
+    Fractional columns get no row, because narrowing them rounds. See ``float_ranges``.
     """
 
     def facts(column: str) -> dict[str, Column]:
@@ -70,8 +71,34 @@ def integer_ranges(rows: DataFrame) -> DataFrame:
     return _describe(rows, integers, facts)
 
 
-def narrow_integers(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Cast the integer columns to the types that ``integer_ranges`` chose for them."""
+def float_ranges(rows: DataFrame) -> DataFrame:
+    """Each double column's extremes, whether a 32-bit float holds them, and what rounding to that would cost.
+
+    Nulls and NaN are ignored. A price gets no row, so that it is never rounded.
+    """
+
+    def facts(column: str) -> dict[str, Column]:
+        value = F.when(~F.isnan(column), F.col(column))
+        rounded = value.cast("float").cast("double")
+        fits = F.max(F.abs(value)) < _LARGEST_FLOAT
+        # Adding zero turns -0 into 0.
+        before, after = F.count_distinct(value + 0.0), F.count_distinct(rounded + 0.0)
+        return {
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+            "narrow_type": F.when(fits, "float").otherwise("double"),
+            "changed_rows": F.when(fits, F.count_if(rounded != value)).otherwise(0),
+            "max_error": F.when(fits, F.max(F.abs(rounded - value))).otherwise(0.0),
+            "distinct_before": before,
+            "distinct_after": F.when(fits, after).otherwise(before),
+        }
+
+    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+    return _describe(rows, [name for name in doubles if "price" not in name], facts)
+
+
+def narrow_columns(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Cast columns to the types that ``integer_ranges`` or ``float_ranges`` chose for them."""
     chosen = ranges.select("column_name", "narrow_type").collect()
     return rows.withColumns({column: F.col(column).cast(narrow_type) for column, narrow_type in chosen})
 

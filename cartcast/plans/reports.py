@@ -51,12 +51,16 @@ def profile_events(events: DataFrame, output_dir: str) -> DataFrame:
     return profiling.table_profile(events)
 
 
-def narrow_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Write each table under its name with the smallest safe integer types, and report the choices."""
+def narrow_tables(tables: Mapping[str, DataFrame], output_dir: str, floats: bool = False) -> DataFrame:
+    """Write each table under its name with the smallest safe integer types, and report the choices.
+
+    With ``floats``, it is the doubles that are narrowed instead, to 32 bits, and the report says what that costs.
+    """
+    choose_types = profiling.float_ranges if floats else profiling.integer_ranges
 
     def narrow(name: str, rows: DataFrame) -> DataFrame:
-        ranges = write_table(profiling.integer_ranges(rows), f"{output_dir}/{name}_ranges")
-        write_table(profiling.narrow_integers(rows, ranges), f"{output_dir}/{name}")
+        ranges = write_table(choose_types(rows), f"{output_dir}/{name}_ranges")
+        write_table(profiling.narrow_columns(rows, ranges), f"{output_dir}/{name}")
         return ranges.select(F.lit(name).alias("table_name"), "*")
 
     spark = next(iter(tables.values())).sparkSession
