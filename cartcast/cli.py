@@ -3,10 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from cartcast.models.learners import FULL_SIZES, ModelSizes
 from cartcast.plans.ingest import ingest_events
 from cartcast.plans.monthly import monthly_run
 from cartcast.queries import carts, customers, evaluation, events, features, streams, traffic, training
@@ -68,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     monthly = command("monthly", _monthly, reads_csv=True)
     monthly.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="UTC time for recency")
     monthly.add_argument("--seed", type=int, default=5, help="seed of the split, the folds and the models")
+    monthly.add_argument("--folds", type=int, default=5, help="cross-validation folds (default: %(default)s)")
+    monthly.add_argument("--full-size", action="store_true", help="train full-size models instead of quick ones")
+    for name, quick in asdict(ModelSizes()).items():
+        described = f"(default: {quick}, or {getattr(FULL_SIZES, name)} with --full-size)"
+        monthly.add_argument(f"--{name.replace('_', '-')}", type=type(quick), help=described)
     return parser
 
 
@@ -99,5 +106,7 @@ def _watch(options: argparse.Namespace) -> DataFrame:
 
 def _monthly(options: argparse.Namespace) -> DataFrame:
     """Go from CSV files to the ensemble's confusion report, resuming after a stop."""
-    spark = start_session("monthly")
-    return monthly_run(spark, options.input, options.output, options.as_of, options.seed, options.header)
+    given = {name: getattr(options, name) for name in asdict(FULL_SIZES) if getattr(options, name) is not None}
+    sizes = replace(FULL_SIZES if options.full_size else ModelSizes(), **given)
+    settings = (options.as_of, options.seed, options.header, sizes, options.folds)
+    return monthly_run(start_session("monthly"), options.input, options.output, *settings)

@@ -1,62 +1,61 @@
-"""Turning carts into the vectors that learners fit and score.
+"""Turning carts into the vectors that learners fit and score: one per cart, with every level and exact numbers.
 
-Trees and gradient methods pass over their input dozens of times, and a stack fits eighteen of them. So the
-carts are passed over only twice: to find the common levels, and to count look-alikes. Numbers are binned,
-rare levels are pooled, and all carts that then agree become one weighted *cell*. The number of cells levels
-off as the data grow, and every fit runs on those.
+A level of a categorical column enters as the log-odds of purchase among its carts, and as its frequency. These are
+kept in a table and joined to the carts, so a column may have any number of levels.
+
+Odds that include a cart's own label would give that label away. So the training carts are dealt into parts, and each
+sees only the odds of the other parts. A fit that leaves out a fold sees nothing of that fold's labels either.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.events import CATEGORY_LEVELS
-from cartcast.schemas import LABEL
-from cartcast.storage import checkpoint
-
-TREE_FEATURES = "tree_features"
-LINEAR_FEATURES = "linear_features"
-WEIGHT = "weight"
+from cartcast.functions.numbers import random_draw
+from cartcast.operators.joins import fits_broadcast, lookup_join, salted_join
+from cartcast.operators.sampling import assign_folds
+from cartcast.schemas import BIGINT, DOUBLE, LABEL, InvalidInput, declare
+from cartcast.sources.tables import read_table, write_table
+from cartcast.storage import checkpoint, read_note, stage, write_note
 
-# Trees would only memorise a level with fewer carts than this.
-_MIN_LEVEL_ROWS = 10
+FEATURES = "features"
 
-# Numbers are binned on a log scale, each bin 19% wider than the last. That is about as fine as the quantile
-# bins of MLlib's trees, needs no pass over the data, and tames long tails for the linear model.
-_BINS_PER_DOUBLING = 4
-
-# What ``xxhash64`` gives for null: its seed.
-_NULL_HASH = 42
-_PRIOR_WEIGHT = 1e-6
-_MAX_ROWS_PER_TASK = 4_000_000
+_LEVELS = declare(level=BIGINT, share=DOUBLE, log_odds=DOUBLE)
+_PARTS = 5
+# A level's purchase rate is pulled towards the overall rate as if by this many more carts.
+_SMOOTHING_CARTS = 20
+# The level that every cart has. Its counts are the totals.
+_ALL_CARTS = 0
+_HOT_SHARE = 0.005
+_TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Predictors:
-    """The columns that a model may see.
-
-    A level of a categorical column is told apart if at least one cart in ``max_levels`` has it, which bounds
-    the model's size. Rarer and unseen levels share one code. Null always has its own.
-    """
+    """The columns that a model may see. In a categorical column, null is a level of its own."""
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
-    max_levels: int = 500
 
     @property
     def columns(self) -> tuple[str, ...]:
         """The numeric columns, then the categorical ones."""
         return self.numeric + self.categorical
 
+    @property
+    def slots(self) -> tuple[str, ...]:
+        """The column behind each slot of the vector: the numbers, the levels' frequencies, then their log-odds."""
+        return self.columns + self.categorical
+
     def without(self, *columns: str) -> "Predictors":
         """The same predictors less some columns."""
-        return replace(
-            self,
+        return Predictors(
             numeric=tuple(name for name in self.numeric if name not in columns),
             categorical=tuple(name for name in self.categorical if name not in columns),
         )
@@ -69,158 +68,181 @@ WEEKDAY_AS_NUMBER = Predictors(("price", "event_weekday", "activity_count"), ("b
 
 
 @dataclass(frozen=True)
-class Encoder:
-    """The numeric columns, and for each categorical column the hashes of the levels that it tells apart."""
+class ClassCounts:
+    """How many carts there are, and how many of them were bought."""
 
-    numeric: Sequence[str]
-    levels: Mapping[str, Sequence[int]]
+    carts: int
+    purchases: int
 
     @property
-    def columns(self) -> list[str]:
-        """The predictors, in the order of the trees' vector."""
-        return [*self.numeric, *self.levels]
-
-    def codes(self) -> list[Column]:
-        """A ``<column>_code`` for each predictor: a number's bin or a level's code."""
-        bins = [F.expr(f"{_log_bin_sql(name)} AS {name}_code") for name in self.numeric]
-        return bins + [level_code(name, hashes) for name, hashes in self.levels.items()]
-
-    def with_vectors(self, coded: DataFrame, linear: bool) -> DataFrame:
-        """Replace the codes by the trees' vector and, if ``linear``, by a one-hot vector as well."""
-        codes = [f"{name}_code" for name in self.columns]
-        slots = {
-            "numeric": [{"idx": index, "name": name} for index, name in enumerate(self.numeric)],
-            "nominal": [
-                {"idx": self.columns.index(name), "name": name, "num_vals": len(hashes) + 1}
-                for name, hashes in self.levels.items()
-            ],
-        }
-        used = {kind: entries for kind, entries in slots.items() if entries}
-        layout = {"ml_attr": {"attrs": used, "num_attrs": len(codes)}}
-        vector = array_to_vector(F.array(*codes).cast("array<double>"))
-        vectors = coded.select("*", vector.alias(TREE_FEATURES, metadata=layout))
-        if linear:
-            bins = len(self.numeric)
-            vectors = with_one_hot_vector(vectors, codes[:bins], codes[bins:], pooled_indicator=True)
-        return vectors.drop(*codes)
-
-    def transform(self, carts: DataFrame, linear: bool) -> DataFrame:
-        """Add the vectors to carts. Also works on a stream."""
-        return self.with_vectors(carts.select("*", *self.codes()), linear)
+    def has_both_classes(self) -> bool:
+        """Whether there is anything to learn."""
+        return 0 < self.purchases < self.carts
 
+    @property
+    def rate(self) -> float:
+        """The chance that one more cart is bought, by the rule of succession. It is never 0 or 1."""
+        return (self.purchases + 1) / (self.carts + 2)
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled carts as weighted cells, with the ``encoder`` that gives other carts the same vectors."""
 
-    encoder: Encoder
-    cells: DataFrame
-    carts: int
-    max_cells: int
+@dataclass(frozen=True)
+class Encoder:
+    """The ``share`` and ``log_odds`` of every level in training. An unseen level gets the ``overall_log_odds``."""
 
-    def only_fold(self, fold: int) -> "TrainingSet":
-        """The carts of one fold."""
-        return self._reweighted(f"fold_weights[{fold}]")
+    predictors: Predictors
+    levels: DataFrame
+    overall_log_odds: float
 
-    def without_fold(self, fold: int) -> "TrainingSet":
-        """The carts of all other folds."""
-        return self._reweighted(f"{WEIGHT} - fold_weights[{fold}]")
+    def transform(self, carts: DataFrame) -> DataFrame:
+        """Add the vector ``features``. Equal predictors give equal vectors. Also works on a stream."""
+        names = self.predictors.categorical
+        log_odds = [f"coalesce({name}_level.log_odds, {self.overall_log_odds!r}D)" for name in names]
+        vector = array_to_vector(F.expr(_array_sql([*_label_free_slots(self.predictors), *log_odds])))
+        return _with_levels(carts, self.levels, names).select(*carts.columns, vector.alias(FEATURES))
 
-    def _reweighted(self, weight: str) -> "TrainingSet":
-        return replace(self, cells=self.cells.withColumn(WEIGHT, F.expr(weight)).where(f"{WEIGHT} > 0"))
+    def save(self, path: str) -> None:
+        """Store the encoder, replacing one stored there before."""
+        write_table(self.levels, f"{path}/levels")
+        note = json.dumps([asdict(self.predictors), self.overall_log_odds])
+        write_note(self.levels.sparkSession, f"{path}/encoder.json", note)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Encoder":
+        """Read an encoder stored by ``save``."""
+        columns, overall_log_odds = json.loads(read_note(spark, f"{path}/encoder.json"))
+        predictors = Predictors(tuple(columns["numeric"]), tuple(columns["categorical"]))
+        return cls(predictors, read_table(spark, f"{path}/levels", _LEVELS), overall_log_odds)
 
-def build_training_set(carts: DataFrame, predictors: Predictors, *, linear: bool, folds: int = 0) -> TrainingSet:
-    """Encode labelled carts and count them into cells. The encoding never looks at labels.
 
-    With ``folds``, the carts need a ``fold`` column, and each cell also keeps its weight in every fold.
-    """
-    count, levels = common_levels(carts, predictors.categorical, 1 / predictors.max_levels, _MIN_LEVEL_ROWS)
-    encoder = Encoder(predictors.numeric, levels)
-    weights = [F.sum(WEIGHT).alias(WEIGHT)]
-    if folds:
-        per_fold = ", ".join(f"double(count_if(fold = {fold}))" for fold in range(folds))
-        weights.append(F.expr(f"array({per_fold}) AS fold_weights"))
-
-    grain = [*[f"{name}_code" for name in encoder.columns], LABEL]
-    coded = with_prior(carts.withColumn(WEIGHT, F.lit(1.0))).select("*", *encoder.codes())
-    cells, size = coded.groupBy(*grain).agg(*weights).withMetadata(LABEL, _nominal(2)), count
-    if count > _MAX_ROWS_PER_TASK:
-        # So many carts may make far fewer cells, which then need far fewer tasks.
-        cells = checkpoint(cells)
-        size = cells.count()
-
-    # Hashing and sorting fix the order of the cells, and with it MLlib's random draws, for any input order.
-    ordered = cells.repartition(fitting_tasks(size, folds + 1), *grain).sortWithinPartitions(F.xxhash64(*grain))
-    return TrainingSet(encoder, checkpoint(encoder.with_vectors(ordered, linear)), count, size)
-
-
-def common_levels(
-    rows: DataFrame, columns: Sequence[str], min_share: float, min_rows: int = 1
-) -> tuple[int, dict[str, list[int]]]:
-    """The number of rows, and per column the hashes of null and of its common levels, commonest first.
-
-    A column has at most ``1 / min_share`` common levels, which bounds what leaves the executors.
-    """
-    total = rows.count()
-    if not columns:
-        return total, {}
-    entries = ", ".join(f"{place}, {level_hash_sql(name)}" for place, name in enumerate(columns))
-    counts = rows.selectExpr(f"stack({len(columns)}, {entries}) AS (place, level)").groupBy("place", "level").count()
-    common = counts.where(f"count >= {max(min_rows, min_share * total)} AND level != {_NULL_HASH}").collect()
-    levels = {name: [_NULL_HASH] for name in columns}
-    for place, level, _ in sorted(common, key=lambda row: (-row["count"], row.level)):
-        levels[columns[place]].append(level)
-    return total, levels
+@dataclass(frozen=True)
+class Sample:
+    """The carts of one fit with their ``counts``, and those that it leaves out. Both have the fit's ``features``."""
 
+    carts: DataFrame
+    counts: ClassCounts
+    left_out: DataFrame
 
-def level_hash_sql(column: str) -> str:
-    """SQL for the 64-bit hash that a model knows a level by, however long its text is."""
-    return f"xxhash64(string(`{column}`))"
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """All carts as a sample, the ``encoder`` that goes with it, and for each fold the sample without it."""
 
-def level_code(column: str, hashes: Sequence[int]) -> Column:
-    """``<column>_code``: the level's place among ``hashes``, from 0. All other levels share the next code."""
-    codes = len(hashes) + 1
-    known = f"CAST(split('{','.join(map(str, hashes))}', ',') AS ARRAY<BIGINT>)"
-    code = F.expr(f"int(pmod(array_position({known}, {level_hash_sql(column)}) - 1, {codes}))")
-    return code.alias(f"{column}_code", metadata=_nominal(codes))
+    encoder: Encoder
+    whole: Sample
+    without_fold: list[Sample]
 
 
-def with_one_hot_vector(
-    rows: DataFrame, numbers: Sequence[str], codes: Sequence[str], *, pooled_indicator: bool
-) -> DataFrame:
-    """Add the linear model's vector: the numbers, then an indicator for each value of each ``level_code``.
+def build_training_set(
+    carts: DataFrame, key: str, predictors: Predictors, folds: int = 0, seed: int = 5
+) -> TrainingSet:
+    """Encode labelled carts with a unique ``key``, in two passes however many ``folds`` there are.
 
-    ``pooled_indicator`` says whether the code that uncommon levels share has one too.
+    Raises ``InvalidInput`` if a label is not 0 or 1.
     """
-    blocks = [f"{code}_indicators" for code in codes]
-    if codes:
-        one_hot = OneHotEncoder(inputCols=list(codes), outputCols=blocks, dropLast=not pooled_indicator)
-        rows = one_hot.fit(rows).transform(rows)
-    return VectorAssembler(inputCols=[*numbers, *blocks], outputCol=LINEAR_FEATURES).transform(rows).drop(*blocks)
+    rows = carts.select(key, LABEL, *predictors.columns, F.pmod(random_draw(key, "part", seed), _PARTS).alias("part"))
+    rows = assign_folds(rows, key, folds, seed) if folds else rows.withColumn("fold", F.lit(-1))
+    cells = stage(_count_levels(rows, predictors.categorical), "level-counts")
+    totals = cells.where(F.col("level") == _ALL_CARTS).select(F.inline("cells")).collect()
+    if invalid := sum(cell.carts - cell.labelled for cell in totals):
+        raise InvalidInput(f"training carts: {LABEL} must be 0 or 1, but is something else in {invalid} row(s)")
+
+    # Fit number k leaves out fold k. No cart is in the fold of the last.
+    fits = range(folds + 1)
+    seen = [[cell for cell in totals if cell.fold != fit] for fit in fits]
+    counts = [ClassCounts(sum(cell.carts for cell in own), sum(cell.purchases for cell in own)) for own in seen]
+    levels = _level_odds(cells, counts)
+
+    def own_odds(fit: int) -> str:
+        place = f"int({fit * (_PARTS + 1)} + if(fold = {fit}, {_PARTS}, part))"
+        return _array_sql([f"{name}_level.log_odds[{place}]" for name in predictors.categorical]) + f" AS odds_{fit}"
+
+    encoded = _with_levels(rows, levels, predictors.categorical).selectExpr(
+        key, LABEL, "fold", f"{_array_sql(_label_free_slots(predictors))} AS label_free", *map(own_odds, fits)
+    )
+    # Hashing and sorting fix the order of the carts, and with it MLlib's random draws, for any input order.
+    tasks = fitting_tasks(counts[-1].carts, len(predictors.slots))
+    encoded = checkpoint(encoded.repartition(tasks, key).sortWithinPartitions(key))
+
+    def sample(fit: int) -> Sample:
+        vector = array_to_vector(F.concat("label_free", f"odds_{fit}"))
+        sized = vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(predictors.slots)}})
+        vectors = encoded.select(key, LABEL, "fold", sized)
+        training = vectors.where(F.col("fold") != fit).withMetadata(LABEL, nominal(2))
+        return Sample(training, counts[fit], vectors.where(F.col("fold") == fit))
+
+    overall = math.log(counts[-1].rate / (1 - counts[-1].rate))
+    encoder = Encoder(predictors, levels.withColumn("log_odds", F.element_at("log_odds", -1)), overall)
+    return TrainingSet(encoder, sample(folds), [sample(fold) for fold in range(folds)])
+
+
+def fitting_tasks(rows: int, slots: int) -> int:
+    """Tasks per pass of a fit, by the bytes of its vectors, so that the same carts give the same model anywhere."""
+    return max(2, math.ceil(rows * 8 * (slots + 4) / _TASK_BYTES))
+
+
+def nominal(values: int) -> dict:
+    """Column metadata that tells MLlib a number of codes, which saves it a pass."""
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def with_prior(weighted: DataFrame) -> DataFrame:
-    """Add a nearly weightless row of each class, all else null, so that a fit exists even without a class."""
-    classes = weighted.sparkSession.range(0, 2, 1, 1)
-    prior = classes.selectExpr(f"int(id) AS {LABEL}", f"{_PRIOR_WEIGHT} AS {WEIGHT}")
-    return weighted.unionByName(prior, allowMissingColumns=True)
+def _count_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``level``, its ``cells``: the counts in each fold and part."""
+    levels = ", ".join([f"{_ALL_CARTS}L", *map(_level_sql, columns)])
+    return (
+        rows.selectExpr("fold", "part", LABEL, f"explode(array({levels})) AS level")
+        .groupBy("level", "fold", "part")
+        .agg(
+            F.expr("count(*) AS carts"),
+            F.expr(f"count_if({LABEL} = 1) AS purchases"),
+            F.expr(f"count_if({LABEL} IN (0, 1)) AS labelled"),
+        )
+        .groupBy("level")
+        .agg(F.expr("sum(carts) AS carts"), F.expr("array_agg(struct(fold, part, carts, purchases, labelled)) cells"))
+    )
 
 
-def fitting_tasks(rows: int, concurrent_fits: int = 1) -> int:
-    """Tasks per pass of a fit. Every pass pays for every task, so their number and size grow together.
+def _level_odds(cells: DataFrame, fits: Sequence[ClassCounts]) -> DataFrame:
+    """Each level's ``share``, and its ``log_odds`` for each fit: without each part in turn, then with all parts."""
+    fit, part = f"int(place DIV {_PARTS + 1})", f"place % {_PARTS + 1}"
+    overall = f"{_array_sql([f'{counts.rate!r}D' for counts in fits])}[{fit}]"
 
-    The cluster's size is left out on purpose, so that the same carts give the same model anywhere.
-    """
-    wanted = max(2, math.sqrt(rows / concurrent_fits) / 80, rows / _MAX_ROWS_PER_TASK)
-    return 2 ** math.ceil(math.log2(wanted))
+    def smoothed(count: str, rate: str) -> str:
+        visible = f"if(cell.fold = {fit} OR cell.part = {part}, 0, {count})"
+        return f"aggregate(cells, {_SMOOTHING_CARTS} * {rate}, (total, cell) -> total + {visible})"
 
+    odds = f"{smoothed('cell.purchases', overall)} / {smoothed('cell.carts - cell.purchases', f'(1 - {overall})')}"
+    return cells.selectExpr(
+        "level",
+        f"try_divide(carts, {fits[-1].carts}) AS share",
+        f"transform(sequence(0, {len(fits) * (_PARTS + 1) - 1}), place -> ln({odds})) AS log_odds",
+    )
 
-def _nominal(values: int) -> dict:
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+def _with_levels(carts: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's row of ``levels`` as ``<column>_level``. That table knows its own hot levels."""
+    small = fits_broadcast(levels)
+    hot = [] if small else levels.where(F.col("share") >= _HOT_SHARE).select(F.xxhash64("level")).collect()
+    entries = levels.selectExpr("level AS _level", "struct(share, log_odds) AS _entry")
+    for name in columns:
+        keyed = carts.selectExpr("*", f"{_level_sql(name)} AS _level")
+        if small:
+            matched = lookup_join(keyed, entries, ["_level"], "left", spread_by="*", small=True)
+        else:
+            matched = salted_join(keyed, entries, ["_level"], "left", spread_by="*", hot=[key for (key,) in hot])
+        carts = matched.selectExpr("* EXCEPT (_level, _entry)", f"_entry AS {name}_level")
+    return carts
+
+
+def _level_sql(column: str) -> str:
+    return f"xxhash64('{column}', string(`{column}`))"
+
+
+def _label_free_slots(predictors: Predictors) -> list[str]:
+    """A signed logarithm keeps numbers in order, which is all that trees see, and tames tails for a linear model."""
+    numbers = [f"nanvl(coalesce(double(`{name}`), 0), 0)" for name in predictors.numeric]
+    scaled = [f"signum({number}) * log1p(least(abs({number}), 1e308))" for number in numbers]
+    return [*scaled, *[f"coalesce({name}_level.share, 0)" for name in predictors.categorical]]
 
 
-def _log_bin_sql(column: str) -> str:
-    number = f"nanvl(coalesce(double(`{column}`), 0), 0)"
-    return f"int(signum({number}) * floor({_BINS_PER_DOUBLING} * log2(1 + least(abs({number}), 1e300))))"
+def _array_sql(values: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)"

@@ -1,11 +1,12 @@
 """The three kinds of purchase classifier, and fitting one of them on its own.
 
-A learner is a plain MLlib estimator, so any of its parameters can be set. The default sizes are small: with
-seven predictors, models of ten times the cost gained only 0.01 to 0.02 of held-out AUC.
+A learner is a plain MLlib estimator, so any of its parameters can be set. It is fitted on one row per cart.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -14,120 +15,182 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.models.features import (
-    LINEAR_FEATURES,
-    TREE_FEATURES,
-    WEIGHT,
-    Encoder,
-    Predictors,
-    TrainingSet,
-    build_training_set,
-)
-from cartcast.operators.roc import predicted_class
+from cartcast.models.features import FEATURES, Encoder, Predictors, Sample, build_training_set
+from cartcast.operators.comparison import scores_by_model
+from cartcast.operators.roc import max_f1_threshold, predicted_class
 from cartcast.schemas import LABEL
-from cartcast.storage import claim, read_note, scratch_folder, write_note
+from cartcast.session import in_parallel
+from cartcast.storage import claim, read_note, scratch_folder, stage, write_note
 
 BASE_MODELS = ("gbm", "random_forest", "logistic")
+MAX_F1 = "max_f1"
 
 _MIN_LEAF_CARTS = 10
 
+# A fitted MLlib model or, where training lacked a class, the one probability that every cart gets.
+Classifier = Model | float
+
+
+@dataclass(frozen=True)
+class ModelSizes:
+    """The sizes of the ensemble's tree models. The defaults are for quick runs; ``FULL_SIZES`` are for publishing."""
+
+    gbm_trees: int = 8
+    gbm_depth: int = 3
+    learning_rate: float = 0.3
+    forest_trees: int = 12
+    forest_depth: int = 6
+
+
+FULL_SIZES = ModelSizes(gbm_trees=50, gbm_depth=5, learning_rate=0.1, forest_trees=50, forest_depth=20)
+
 
 def boosted_trees(trees: int = 10, depth: int = 3, learning_rate: float = 0.1) -> GBTClassifier:
     """Gradient-boosted trees."""
-    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate)
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=_MIN_LEAF_CARTS)
 
 
 def random_forest(trees: int = 12, depth: int = 6) -> RandomForestClassifier:
-    """A random forest that weighs half of the predictors at each split."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5")
+    """A random forest that weighs half of the inputs at each split."""
+    return RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=_MIN_LEAF_CARTS
+    )
 
 
-def logistic_regression(penalty: float = 0.005) -> LogisticRegression:
-    """A logistic regression whose penalty is half lasso and half ridge."""
-    return LogisticRegression(family="binomial", regParam=penalty, elasticNetParam=0.5, maxIter=15)
+def logistic_regression(penalty: float = 0.001) -> LogisticRegression:
+    """A logistic regression, run to convergence. A slight ridge keeps it finite if an input separates the classes."""
+    return LogisticRegression(family="binomial", regParam=penalty, maxIter=10_000)
 
 
-def base_learners() -> dict[str, Estimator]:
-    """The default members of the stacked ensemble, by name."""
-    learners = [boosted_trees(trees=8, learning_rate=0.3), random_forest(), logistic_regression()]
+def base_learners(sizes: ModelSizes = ModelSizes()) -> dict[str, Estimator]:
+    """The members of the stacked ensemble, by name."""
+    learners = [
+        boosted_trees(sizes.gbm_trees, sizes.gbm_depth, sizes.learning_rate),
+        random_forest(sizes.forest_trees, sizes.forest_depth),
+        logistic_regression(),
+    ]
     return dict(zip(BASE_MODELS, learners))
 
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """A fitted classifier together with the encoding of its predictors."""
+    """A fitted classifier with its encoding and threshold. Tuning the threshold leaves its ``fold_scores`` here."""
 
     encoder: Encoder
-    classifier: Model
+    classifier: Classifier
+    threshold: float = 0.5
+    fold_scores: DataFrame | None = None
 
-    def transform(self, carts: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add the purchase probability ``score``, and ``predict`` at a threshold. Also works on a stream."""
-        scored = with_score(self.encoder.transform(carts, is_linear(self.classifier)), self.classifier, "score")
-        return scored.select(*carts.columns, "score", predicted_class("score", threshold).alias("predict"))
+    def transform(self, carts: DataFrame) -> DataFrame:
+        """Add the purchase probability ``score``, and ``predict`` at the threshold. Also works on a stream."""
+        scored = with_scores(self.encoder.transform(carts), {"score": self.classifier})
+        return scored.withColumn("predict", predicted_class("score", self.threshold))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing one stored there before."""
-        self.classifier.write().overwrite().save(claim(spark, f"{path}/classifier"))
-        write_note(spark, f"{path}/encoder.json", json.dumps(asdict(self.encoder)))
+        self.encoder.save(path)
+        save_classifiers(spark, {"classifier": self.classifier}, path)
+        write_note(spark, f"{path}/threshold.json", json.dumps(self.threshold))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
         """Read a model stored by ``save``."""
-        encoder = Encoder(**json.loads(read_note(spark, f"{path}/encoder.json")))
-        return cls(encoder, DefaultParamsReader.loadParamsInstance(f"{path}/classifier", spark))
+        threshold = json.loads(read_note(spark, f"{path}/threshold.json"))
+        return cls(Encoder.load(spark, path), load_classifiers(spark, path)["classifier"], threshold)
+
+
+def fit_purchase_model(
+    carts: DataFrame,
+    key: str,
+    predictors: Predictors,
+    learner: Estimator,
+    seed: int = 5,
+    threshold: float | str = 0.5,
+    folds: int = 5,
+) -> PurchaseModel:
+    """Fit one classifier on labelled carts with a unique ``key``.
+
+    The ``threshold`` ``"max_f1"`` stands for the one with the best F1 on out-of-fold scores from ``folds`` more fits.
+    """
+    training = build_training_set(carts, key, predictors, folds if threshold == MAX_F1 else 0, seed)
+    *by_fold, whole = fit_each({"score": learner}, [*training.without_fold, training.whole], seed)
+    if threshold != MAX_F1:
+        return PurchaseModel(training.encoder, whole["score"], float(threshold))
+    fold_scores = score_left_out(training.without_fold, by_fold)
+    tuned = best_f1_thresholds(fold_scores.withColumnRenamed("score", "alone"), ["alone"])
+    return PurchaseModel(training.encoder, whole["score"], tuned["alone"], fold_scores)
+
+
+def fit_each(learners: Mapping[str, Estimator], samples: Sequence[Sample], seed: int) -> list[dict[str, Classifier]]:
+    """Fit a copy of every learner on every sample, all at once."""
+    fits = [partial(_fit, learner, sample, seed) for sample in samples for learner in learners.values()]
+    classifiers = iter(in_parallel(samples[0].carts.sparkSession, fits))
+    return [{name: next(classifiers) for name in learners} for _ in samples]
+
 
+def score_left_out(samples: Sequence[Sample], fitted: Sequence[Mapping[str, Classifier]]) -> DataFrame:
+    """The carts that each sample leaves out, scored by the classifiers fitted on it, in shared storage."""
+    scored = [with_scores(sample.left_out, classifiers) for sample, classifiers in zip(samples, fitted)]
+    return stage(reduce(DataFrame.unionByName, scored), "fold-scores")
 
-def fit_purchase_model(carts: DataFrame, predictors: Predictors, learner: Estimator, seed: int = 5) -> PurchaseModel:
-    """Fit one classifier on labelled carts."""
-    training = build_training_set(carts, predictors, linear=is_linear(learner))
-    return PurchaseModel(training.encoder, fit_classifier(learner, training, seed))
 
+def best_f1_thresholds(fold_scores: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """For each column of scores, the threshold with the best F1, or 0.5 if there are no carts."""
+    tuned = max_f1_threshold(scores_by_model(fold_scores, names), ["model"])
+    return dict.fromkeys(names, 0.5) | dict(tuned.select("model", "threshold").collect())
 
-def fit_classifier(learner: Estimator, training: TrainingSet, seed: int) -> Model:
-    """Fit a copy of ``learner`` on the cells of a training set."""
-    settings = {"labelCol": LABEL, "weightCol": WEIGHT, "rawPredictionCol": "", "predictionCol": ""}
-    if is_linear(learner):
-        settings["featuresCol"] = LINEAR_FEATURES
-    else:
-        codes = [len(hashes) + 1 for hashes in training.encoder.levels.values()]
-        settings |= {"featuresCol": TREE_FEATURES, "seed": seed, "maxBins": max([learner.getMaxBins(), *codes])}
-        if not learner.isSet("minWeightFractionPerNode"):
-            settings["minWeightFractionPerNode"] = min(0.1, _MIN_LEAF_CARTS / max(training.carts, 1))
-    return learner.fit(training.cells, {learner.getParam(name): value for name, value in settings.items()})
 
+def with_scores(encoded: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Replace the vector ``features`` by each classifier's purchase probability, under its name."""
+    for name, classifier in classifiers.items():
+        if isinstance(classifier, Model):
+            scored = classifier.transform(encoded)
+            encoded = scored.withColumn(name, vector_to_array(scored["probability"])[1]).drop("probability")
+        else:
+            encoded = encoded.withColumn(name, F.lit(classifier))
+    return encoded.drop(FEATURES)
 
-def is_linear(learner: Estimator | Model) -> bool:
-    """Whether a learner needs categories as indicators. Trees split them natively."""
-    return not learner.hasParam("maxBins")
 
+def save_classifiers(spark: SparkSession, classifiers: Mapping[str, Classifier], path: str) -> None:
+    """Store each MLlib model in a folder of its name, and list all classifiers in a note, with the constants."""
+    models = {name: one for name, one in classifiers.items() if isinstance(one, Model)}
+    writers = {claim(spark, f"{path}/{name}"): model.write().overwrite() for name, model in models.items()}
+    in_parallel(spark, [partial(writer.save, folder) for folder, writer in writers.items()])
+    write_note(spark, f"{path}/classifiers.json", json.dumps({**classifiers, **dict.fromkeys(models)}))
 
-def with_score(encoded: DataFrame, classifier: Model, name: str) -> DataFrame:
-    """Add a classifier's purchase probability to rows that have its vector."""
-    scored = classifier.transform(encoded)
-    return scored.withColumn(name, vector_to_array(scored["probability"])[1]).drop("probability")
+
+def load_classifiers(spark: SparkSession, path: str) -> dict[str, Classifier]:
+    """Read what ``save_classifiers`` stored."""
+    listed = json.loads(read_note(spark, f"{path}/classifiers.json"))
+    names = [name for name, constant in listed.items() if constant is None]
+    loads = [partial(DefaultParamsReader.loadParamsInstance, f"{path}/{name}", spark) for name in names]
+    return listed | dict(zip(names, in_parallel(spark, loads)))
 
 
 def feature_importance(spark: SparkSession, model: PurchaseModel) -> DataFrame:
     """Rank a boosted model's predictors by the mean gain of their splits.
 
-    A split's gain is the fall in squared error over all carts that it divides. MLlib reports only
-    normalised totals, so the splits are read from the saved trees. Everything here is of the model's size.
+    A split's gain is the fall in its tree's squared error, summed over the carts that it divides. MLlib reports
+    only normalised totals, so the splits are read from the saved trees. Everything here is of the model's size.
     """
-    saved = f"{scratch_folder(spark, 'trees')}/model"
-    model.classifier.save(saved)
-    # Trees are fitted to the gradient of the loss, but the first to labels of -1 and 1, which are half of it.
-    # Its squared errors have to be scaled up to count like the others'.
-    splits = (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.*")
-        .where("leftChild >= 0")
-        .selectExpr("split.featureIndex AS slot", "if(treeID = 0, 4, 1) * gain * impurityStats[0] AS gain")
-    )
-    # A gainless row per predictor lists those that no tree used.
-    every_slot = spark.range(0, len(model.encoder.columns), 1, 1).selectExpr("int(id) AS slot")
+    slots = list(model.encoder.predictors.slots)
+    # A gainless row per slot lists the predictors that no tree used.
+    splits = spark.range(0, len(slots), 1, 1).selectExpr("int(id) AS slot", "double(NULL) AS gain")
+    if isinstance(model.classifier, Model):
+        saved = f"{scratch_folder(spark, 'trees')}/model"
+        model.classifier.save(saved)
+        nodes = spark.read.parquet(f"{saved}/data").select("nodeData.*").where("leftChild >= 0")
+        splits = splits.union(nodes.selectExpr("split.featureIndex", "gain * impurityStats[0]"))
     return (
-        splits.unionByName(every_slot, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(model.encoder.columns), "slot").alias("feature"))
+        splits.groupBy(F.get(F.lit(slots), "slot").alias("feature"))
         .agg(F.expr("count(gain) AS splits"), F.expr("coalesce(avg(gain), 0) AS mean_gain"))
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_gain"), "feature")))
     )
+
+
+def _fit(learner: Estimator, sample: Sample, seed: int) -> Classifier:
+    if not sample.counts.has_both_classes:
+        return sample.counts.rate
+    settings = {"featuresCol": FEATURES, "labelCol": LABEL, "rawPredictionCol": "", "predictionCol": "", "seed": seed}
+    known = {learner.getParam(name): value for name, value in settings.items() if learner.hasParam(name)}
+    return learner.fit(sample.carts, known)

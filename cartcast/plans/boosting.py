@@ -13,7 +13,7 @@ from cartcast.operators.carts import cart_features
 from cartcast.operators.cleaning import complete_events
 from cartcast.operators.confusion import classification_metrics, confusion_counts, confusion_shares
 from cartcast.operators.sampling import TEST, TRAIN, balanced_sample, class_balance, train_test_split
-from cartcast.schemas import CART_FEATURES, EVENTS, LABEL, require_binary_label, require_schema
+from cartcast.schemas import BIGINT, CART_FEATURES, EVENTS, LABEL, declare, require_schema
 from cartcast.session import in_parallel
 from cartcast.sources.csv_export import write_csv
 from cartcast.sources.tables import write_table, write_tables
@@ -42,7 +42,7 @@ def boosted_purchase_model(
     split = train_test_split(sample.where("drawn"), "event_seq", seed=split_seed)
     train, test = (split.where(F.col("split") == name) for name in (TRAIN, TEST))
 
-    model = fit_purchase_model(train, WITHOUT_RFM, learner or boosted_trees(), split_seed)
+    model = fit_purchase_model(train, "event_seq", WITHOUT_RFM, learner or boosted_trees(), split_seed)
     predictions = write_table(
         model.transform(test).select("event_seq", LABEL, "split", "score", "predict"),
         f"{output_dir}/test_predictions",
@@ -64,13 +64,11 @@ def predict_purchases(
     past_carts: DataFrame, events: DataFrame, output_dir: str, learner: Estimator | None = None
 ) -> DataFrame:
     """Train on an earlier period's carts, and export ``predictions`` for the carts in ``events`` as CSV."""
-    training = require_binary_label(require_schema(past_carts, _MODEL_INPUT, "past carts"), "past carts")
+    training = require_schema(past_carts, declare(_MODEL_INPUT, cart_id=BIGINT), "past carts")
     events = require_schema(events, EVENTS, "events")
-    model, carts = in_parallel(
-        events.sparkSession,
-        [partial(fit_purchase_model, training, WITHOUT_RFM, learner or boosted_trees()), partial(_model_input, events)],
-    )
-    require_schema(carts, training.schema, "current carts")
+    fit = partial(fit_purchase_model, training, "cart_id", WITHOUT_RFM, learner or boosted_trees())
+    model, carts = in_parallel(events.sparkSession, [fit, partial(_model_input, events)])
+    require_schema(carts, _MODEL_INPUT, "current carts")
     predictions = model.transform(carts).select("event_seq", LABEL, "score", "predict")
     return write_csv(predictions, f"{output_dir}/predictions")
 

@@ -1,14 +1,14 @@
 """The monthly run: from a folder of raw event CSV files to the ensemble's confusion report."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.models.learners import BASE_MODELS
+from cartcast.models.learners import BASE_MODELS, ModelSizes, base_learners
 from cartcast.models.stacking import STACKED
 from cartcast.operators.carts import training_table
 from cartcast.operators.confusion import CELLS, confusion_counts, confusion_table
@@ -30,6 +30,8 @@ class Run:
     as_of: datetime
     seed: int
     header: str = HEADER
+    sizes: ModelSizes = ModelSizes()
+    folds: int = 5
 
     def events(self) -> DataFrame:
         """The stored event table, checked."""
@@ -46,13 +48,20 @@ class Run:
 
 
 def monthly_run(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, seed: int = 5, header: str = HEADER
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    seed: int = 5,
+    header: str = HEADER,
+    sizes: ModelSizes = ModelSizes(),
+    folds: int = 5,
 ) -> DataFrame:
     """Ingest, build the training table, train the ensemble, and return the stored ``confusion_report``.
 
     Each stage works on the stored output of the one before. Call it again after a stop, and it resumes.
     """
-    run_unfinished_stages(Run(spark, input_dir, output_dir, as_of, seed, header))
+    run_unfinished_stages(Run(spark, input_dir, output_dir, as_of, seed, header, sizes, folds))
     return spark.read.parquet(f"{output_dir}/confusion_report")
 
 
@@ -67,7 +76,7 @@ def run_unfinished_stages(run: Run) -> None:
     stages = {
         "ingest": (_ingest, {"input": storage.fingerprint(spark, run.input_dir), "header": run.header}),
         "features": (_build_features, {"as_of": run.as_of.isoformat()}),
-        "ensemble": (_train, {"seed": run.seed}),
+        "ensemble": (_train, {"seed": run.seed, "folds": run.folds, **asdict(run.sizes)}),
         "report": (_report, {}),
     }
     notes = [f"{run.output_dir}/_stages/{name}.json" for name in stages]
@@ -94,7 +103,8 @@ def _build_features(run: Run) -> None:
 
 
 def _train(run: Run) -> None:
-    stacked_purchase_model(run.carts().withColumnRenamed("event_seq", "cart_id"), run.output_dir, seed=run.seed)
+    carts = run.carts().withColumnRenamed("event_seq", "cart_id")
+    stacked_purchase_model(carts, run.output_dir, learners=base_learners(run.sizes), folds=run.folds, seed=run.seed)
 
 
 def _report(run: Run) -> None:

@@ -1,13 +1,15 @@
-"""Reporting on exported predictions."""
+"""Reporting on stored predictions, and recalibrating them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.models.calibration import fit_calibration, with_calibrated_score
+from cartcast.models.learners import load_classifiers, save_classifiers
 from cartcast.operators.confusion import confusion_counts, confusion_table, has_valid_classes
-from cartcast.schemas import INT, TEXT, declare, require_schema
-from cartcast.sources.tables import write_tables
+from cartcast.schemas import INT, LABEL, TEXT, declare, require_schema
+from cartcast.sources.tables import write_table, write_tables
 
 
 def confusion_report(predictions: DataFrame, group_by: Sequence[str], output_dir: str) -> DataFrame:
@@ -19,3 +21,12 @@ def confusion_report(predictions: DataFrame, group_by: Sequence[str], output_dir
     )
     report = confusion_table(confusion_counts(predictions, group_by))
     return write_tables({"confusion_report": report, "invalid_rows": invalid}, output_dir)["confusion_report"]
+
+
+def recalibrate(scored: DataFrame, fold_scores: DataFrame, models: Sequence[str], output_dir: str) -> DataFrame:
+    """Save ``mappings`` learned from out-of-fold scores, and write each cart's ``calibrated_scores`` by them."""
+    spark = scored.sparkSession
+    save_classifiers(spark, fit_calibration(fold_scores, models), f"{output_dir}/mappings")
+    carts = scored.where(F.col("model").isin(*models)).select("cart_id", "model", "score", LABEL).distinct()
+    calibrated = with_calibrated_score(carts, load_classifiers(spark, f"{output_dir}/mappings"))
+    return write_table(calibrated, f"{output_dir}/calibrated_scores")

@@ -8,8 +8,9 @@ jobs that they call.
 Beside a module, its ``_sql`` twin states the same results in DuckDB SQL, which the tests compare them with.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 MID_MONTH = datetime(2019, 10, 16)
 MONTH_END = datetime(2019, 11, 1)
 FEED_END = datetime(2019, 11, 4)
+RETRAINING_DAYS = (date(2019, 10, 11), date(2019, 10, 18), date(2019, 10, 25))

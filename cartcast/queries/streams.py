@@ -13,10 +13,10 @@ from cartcast.operators.cleaning import complete_events
 from cartcast.operators.feed import latest_deliveries
 from cartcast.operators.traffic import daily_funnel
 from cartcast.queries import MONTH_END
-from cartcast.sources.event_csv import read_lines, restore_files
+from cartcast.sources.event_csv import restore_files
 from cartcast.sources.keyed_table import KeyedTable
 from cartcast.sources.tables import CATALOG, load_table, read_table, table_path
-from cartcast.storage import derive_once, new_folder
+from cartcast.storage import count_files, derive_once, new_folder
 from cartcast.streaming import aggregates, ingest, scoring
 from cartcast.streaming.sinks import keep_current
 from cartcast.streaming.sources import replay_table
@@ -31,7 +31,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Ingest the archived CSV files as a stream, and report what became of each file's lines."""
     output_dir = output_dir or new_folder(spark, "stream-ingest")
     landing = restore_files(spark, table_path(data_dir, "event_csv_lines"), f"{output_dir}/landing")
-    files_per_batch = len(read_lines(spark, landing).inputFiles()) // _BATCHES + 1
+    files_per_batch = count_files(spark, landing) // _BATCHES + 1
     ingest.start_ingest(spark, landing, output_dir, files_per_batch).awaitTermination()
     return ingest.file_summary(spark, output_dir)
 
@@ -90,8 +90,8 @@ def stream_score_carts(spark: SparkSession, data_dir: str, output_dir: str | Non
     events = _replay(spark, data_dir, "shop_events", output_dir)
 
     def fit_and_save(folder: str) -> None:
-        model = fit_purchase_model(load_table(spark, data_dir, "past_carts"), CART_EVENT_ONLY, boosted_trees())
-        model.save(spark, folder)
+        carts = load_table(spark, data_dir, "past_carts")
+        fit_purchase_model(carts, "cart_id", CART_EVENT_ONLY, boosted_trees()).save(spark, folder)
 
     model_dir = derive_once(spark, table_path(data_dir, "past_carts"), f"{output_dir}/model", fit_and_save)
     scoring.start_scoring(events, model_dir, output_dir).awaitTermination()

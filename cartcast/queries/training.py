@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from cartcast.models import coefficients, learners, stacking
 from cartcast.models.features import WEEKDAY_AS_NUMBER, WITH_RFM, WITHOUT_RFM
 from cartcast.operators.sampling import TRAIN, train_test_split
-from cartcast.plans import boosting, ensemble, monthly
-from cartcast.queries import MONTH_END
+from cartcast.plans import boosting, ensemble, monitoring, monthly
+from cartcast.queries import MONTH_END, RETRAINING_DAYS
 from cartcast.schemas import LABEL
 from cartcast.sources.event_csv import restore_files
 from cartcast.sources.tables import load_table, table_path
@@ -43,7 +43,7 @@ def fit_stack_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on all past carts, and rank the predictors by mean split gain."""
     carts = load_table(spark, data_dir, "past_carts")
-    model = learners.fit_purchase_model(carts, WITHOUT_RFM, learners.boosted_trees())
+    model = learners.fit_purchase_model(carts, "cart_id", WITHOUT_RFM, learners.boosted_trees())
     return learners.feature_importance(spark, model)
 
 
@@ -77,6 +77,24 @@ def feature_ablation(spark: SparkSession, data_dir: str, output_dir: str | None
     return ensemble.feature_ablation(carts, output_dir or new_folder(spark, "ablation"))
 
 
+def publish_full_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the ensemble at full size on this month's carts, and save it with its fold scores and threshold."""
+    events = load_table(spark, data_dir, "shop_events")
+    return ensemble.publish_ensemble(events, output_dir or new_folder(spark, "published"), MONTH_END)
+
+
+def backtest_purchase_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the month week by week, each time classifying carts with a model of earlier events only."""
+    events = load_table(spark, data_dir, "shop_events")
+    return monitoring.backtest(events, RETRAINING_DAYS, output_dir or new_folder(spark, "backtest"))
+
+
+def trace_prediction_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank sessions, brands and days by the errors that a model of the past carts makes on this month's."""
+    past_carts, events = (load_table(spark, data_dir, name) for name in ("past_carts", "shop_events"))
+    return monitoring.trace_prediction_errors(past_carts, events, output_dir or new_folder(spark, "errors"))
+
+
 def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the archived CSV files through ingest, features and the ensemble to the confusion report."""
     output_dir = output_dir or new_folder(spark, "monthly")
@@ -87,5 +105,5 @@ def monthly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def _score_both_splits(carts: DataFrame, learner: Estimator) -> DataFrame:
     split = train_test_split(carts, "cart_id")
-    model = learners.fit_purchase_model(split.where(F.col("split") == TRAIN), WITH_RFM, learner)
+    model = learners.fit_purchase_model(split.where(F.col("split") == TRAIN), "cart_id", WITH_RFM, learner)
     return model.transform(split).select("cart_id", LABEL, "split", "score")

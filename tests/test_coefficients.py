@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from cartcast.models import coefficients
 from cartcast.models.coefficients import elastic_net_coefficients, stack_weights
 from cartcast.models.features import WEEKDAY_AS_NUMBER
 from cartcast.models.learners import BASE_MODELS
@@ -125,3 +126,9 @@ def test_stack_weights_in_hard_cases(spark, case):
 def test_stack_weights_are_null_without_a_single_finite_maximum(spark, case):
     weights = stack_weights(drawn_scores(spark, UNSOLVABLE[case]), BASE_MODELS)
     assert [row.coefficient for row in weights.collect()] == [None] * 4
+
+
+def test_running_out_of_steps_is_an_error_and_not_an_answer(spark, monkeypatch):
+    monkeypatch.setattr(coefficients, "_MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        stack_weights(drawn_scores(spark, BARELY_SOLVABLE["nearly separated"]), BASE_MODELS)

@@ -1,10 +1,13 @@
 """Models find a planted rule, never learn from held-out labels, and come back the same from storage."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartcast.models import learners, stacking
-from cartcast.models.features import WITH_RFM, Predictors, build_training_set, common_levels
+from cartcast.models.features import WITH_RFM, Predictors
+from cartcast.operators import joins
 from cartcast.operators.sampling import assign_folds
 from cartcast.schemas import FEATURE_TABLE
 from tests.support import assert_same_table, by_key, frame, pairwise_auc, planted_carts, quick_learners
@@ -14,6 +17,14 @@ def auc_of(rows, score="score"):
     return pairwise_auc(rows.select("is_purchased", score).collect())
 
 
+def best_f1_threshold(carts, score):
+    def f1(threshold):
+        predicted = carts[score] >= threshold
+        return 2 * carts.is_purchased[predicted].sum() / (predicted.sum() + carts.is_purchased.sum())
+
+    return max(set(carts[score]), key=lambda candidate: (f1(candidate), candidate))
+
+
 @pytest.fixture(scope="module")
 def train(spark):
     return planted_carts(spark, 0, 2000)
@@ -26,7 +37,7 @@ def unseen(spark):
 
 @pytest.fixture(scope="module")
 def boosted(train):
-    return learners.fit_purchase_model(train, WITH_RFM, learners.boosted_trees())
+    return learners.fit_purchase_model(train, "cart_id", WITH_RFM, learners.boosted_trees())
 
 
 @pytest.fixture(scope="module")
@@ -62,29 +73,73 @@ def test_unseen_null_and_extreme_predictors_still_score(spark, boosted, stacked)
 
 
 def test_null_is_a_level_apart_from_any_text(spark):
-    carts = spark.range(300).selectExpr("array(NULL, 'null', '')[id % 3] AS brand", "int(id % 3 = 0) AS is_purchased")
-    model = learners.fit_purchase_model(carts, Predictors((), ("brand",)), learners.boosted_trees(trees=1))
+    brand = "array(NULL, 'null', '')[id % 3] AS brand"
+    carts = spark.range(300).selectExpr("id", brand, "int(id % 3 = 0) AS is_purchased")
+    model = learners.fit_purchase_model(carts, "id", Predictors((), ("brand",)), learners.boosted_trees(trees=1))
     assert dict(model.transform(carts).select("brand", "predict").collect()) == {None: 1, "null": 0, "": 0}
 
 
-def test_model_size_does_not_grow_with_the_number_of_levels(spark):
-    carts = spark.range(200_000).selectExpr("if(id % 3 = 0, 'big', string(id)) AS brand")
-    count, levels = common_levels(carts, ["brand"], min_share=0.01)
-    assert (count, len(levels["brand"])) == (200_000, 2)
+@pytest.mark.parametrize("bought", ["brand % 2 = 0", "price < 945"])
+def test_six_hundred_equally_common_brands_and_a_narrow_price_range_are_told_apart(spark, bought):
+    carts = spark.range(12_000).selectExpr(
+        "id", "pmod(hash(id), 600) AS brand", "870 + pmod(hash(-id), 150) AS price", f"int({bought}) AS is_purchased"
+    )
+    predictors = Predictors(("price",), ("brand",))
+    model = stacking.fit_stacked_model(carts.where("id >= 600"), "id", predictors, quick_learners(), folds=2)
+    held_out = model.transform(carts.where("id < 600"))
+    assert all(auc_of(held_out, f"{name}_score") > 0.95 for name in model.names)
 
 
-def test_look_alike_carts_are_fitted_as_one_weighted_cell(spark):
-    carts = spark.range(5_000_000).selectExpr("id", "id % 3 AS price", "int(id % 2) AS is_purchased")
-    carts = assign_folds(carts, "id")
-    training = build_training_set(carts, Predictors(("price",), ()), linear=False, folds=5)
-    assert (training.cells.count(), training.cells.rdd.getNumPartitions()) == (6, 2)
-    for subset, condition in ((training.only_fold(2), "fold = 2"), (training.without_fold(2), "fold != 2")):
-        assert subset.cells.agg(F.sum("weight")).first()[0] == pytest.approx(carts.where(condition).count(), abs=1e-3)
+def test_forest_gives_many_look_alike_carts_their_purchase_rate(spark):
+    look_alikes = spark.range(-3000, 0).selectExpr(
+        "id", "'popular'", "50D", "2", "'toys'", "'small'", "7L", "'Lost'", "int(id % 10 != 0)"
+    )
+    carts = planted_carts(spark, 0, 6000).union(look_alikes)
+    alone = learners.fit_purchase_model(carts, "cart_id", WITH_RFM, learners.random_forest())
+    stack = stacking.fit_stacked_model(carts, "cart_id", WITH_RFM, {"forest": learners.random_forest()}, folds=3)
+    results = {"score": alone.transform(carts), "forest": stack.fold_scores, "forest_score": stack.transform(carts)}
+    for score, scored in results.items():
+        extremes = scored.where("cart_id < 0").agg(F.min(score), F.max(score)).first()
+        assert list(extremes) == pytest.approx([0.9, 0.9], abs=0.03)
+
+
+def test_mean_gain_of_two_trees_by_hand(spark):
+    # Forty carts at each of two prices, bought at 1/4 and 3/4. The first tree fits labels of -1 and 1, with means of
+    # -1/2 and 1/2. The second fits the loss's slope there, which is 4 y / (1 + exp(2 y margin)).
+    bought = "int((id % 4 = 0) = (id < 40)) AS is_purchased"
+    carts = spark.range(80).selectExpr("id", "id DIV 40 AS price", "0 AS activity_count", bought)
+    predictors = Predictors(("price", "activity_count"), ())
+    model = learners.fit_purchase_model(carts, "id", predictors, learners.boosted_trees(trees=2, depth=1))
+    gains = [80 * 0.5**2, 80 * (3 / (1 + math.e) - 1 / (1 + 1 / math.e)) ** 2]
+    ranked = learners.feature_importance(spark, model).orderBy("rank").collect()
+    assert ranked == [("price", 2, pytest.approx(sum(gains) / 2), 1), ("activity_count", 0, 0, 2)]
+
+
+def test_levels_too_many_to_broadcast_give_the_same_scores(boosted, unseen, monkeypatch):
+    broadcast = boosted.transform(unseen).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_table(boosted.transform(unseen), broadcast)
+
+
+def test_single_model_keeps_the_best_f1_threshold_of_its_fold_scores(spark, train, unseen, tmp_path):
+    learner = learners.logistic_regression()
+    model = learners.fit_purchase_model(train, "cart_id", WITH_RFM, learner, threshold="max_f1", folds=3)
+    assert model.threshold == best_f1_threshold(model.fold_scores.toPandas(), "score")
+    model.save(spark, str(tmp_path))
+    scored = learners.PurchaseModel.load(spark, str(tmp_path)).transform(unseen).collect()
+    assert all(row.predict == (row.score >= model.threshold) for row in scored)
+
+
+def test_without_purchases_the_model_is_a_constant(spark, unseen, tmp_path):
+    carts = planted_carts(spark, 0, 98).withColumn("is_purchased", F.lit(0))
+    learners.fit_purchase_model(carts, "cart_id", WITH_RFM, learners.boosted_trees()).save(spark, str(tmp_path))
+    scored = learners.PurchaseModel.load(spark, str(tmp_path)).transform(unseen)
+    assert scored.select("score", "predict").distinct().collect() == [(0.01, 0)]
 
 
 def test_forest_is_the_same_for_any_layout_of_its_carts(train, unseen):
     first, second = (
-        learners.fit_purchase_model(carts, WITH_RFM, learners.random_forest(trees=4, depth=3))
+        learners.fit_purchase_model(carts, "cart_id", WITH_RFM, learners.random_forest(trees=4, depth=3))
         for carts in (train, train.repartition(5, "brand"))
     )
     assert_same_table(first.transform(unseen), second.transform(unseen))
@@ -105,14 +160,8 @@ def test_a_folds_labels_do_not_touch_its_scores(train):
 def test_thresholds_have_the_best_f1_on_the_out_of_fold_scores(train, stacked):
     scores = stacking.out_of_fold_scores(train, "cart_id", WITH_RFM, quick_learners(), folds=3)
     carts = scores.withColumn("stacked", stacked.blend.score()).toPandas()
-
-    def f1(name, threshold):
-        predicted = carts[name] >= threshold
-        return 2 * carts.is_purchased[predicted].sum() / (predicted.sum() + carts.is_purchased.sum())
-
     for name, threshold in stacked.thresholds.items():
-        best = max(set(carts[name]), key=lambda candidate: (f1(name, candidate), candidate))
-        assert threshold == pytest.approx(best, abs=1e-9)
+        assert threshold == pytest.approx(best_f1_threshold(carts, name), abs=1e-9)
 
 
 def test_out_of_fold_scores_find_nothing_in_random_labels(spark):

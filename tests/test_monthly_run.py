@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from cartcast.models.learners import FULL_SIZES
 from cartcast.plans import monthly
 from cartcast.queries import MONTH_END, events_sql, training
 from tests.support import Stopped, assert_same_table, run_sql, stop_at_call
@@ -20,9 +21,10 @@ def stages_run(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(monthly, name, lambda run, name=name: names.append(name))
     (tmp_path / "in").mkdir()
 
-    def run(as_of=MONTH_END, seed=5):
+    def run(as_of=MONTH_END, seed=5, **model):
         names.clear()
-        monthly.run_unfinished_stages(monthly.Run(spark, str(tmp_path / "in"), str(tmp_path / "out"), as_of, seed))
+        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        monthly.run_unfinished_stages(monthly.Run(spark, *folders, as_of, seed, **model))
         return names
 
     return run
@@ -53,6 +55,8 @@ def test_month_without_events_reports_empty_cells(spark, empty_dir):
 def test_only_affected_stages_are_redone(stages_run, tmp_path):
     assert stages_run() == STAGES
     assert stages_run() == []
+    assert stages_run(sizes=FULL_SIZES) == STAGES[2:]
+    assert stages_run(sizes=FULL_SIZES, folds=3) == STAGES[2:]
     assert stages_run(seed=6) == STAGES[2:]
     assert stages_run(datetime(2019, 11, 2), seed=6) == STAGES[1:]
     (tmp_path / "in" / "late.csv").write_text("\n")

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from cartcast import cli, storage
+from cartcast.models.learners import ModelSizes
 from cartcast.session import in_parallel
 from cartcast.sources.csv_export import write_csv
 from cartcast.sources.event_csv import HEADER
@@ -69,3 +70,9 @@ def test_csv_files_are_loaded(spark, tmp_path, command):
 def test_refusal_ends_the_command_with_its_reason(spark, tmp_path):
     with pytest.raises(SystemExit, match="cartcast: the header must name"):
         cli.main(["ingest", "--input", str(tmp_path), "--output", str(tmp_path / "out"), "--header", "brand,price"])
+
+
+def test_monthly_command_passes_on_model_sizes_and_folds(spark, monkeypatch):
+    monkeypatch.setattr(cli, "monthly_run", job := Mock())
+    cli.main("monthly --input a --output b --as-of 2019-11-01 --full-size --forest-depth 9 --folds 3".split())
+    assert job.call_args.args[-2:] == (ModelSizes(50, 5, 0.1, 50, 9), 3)

@@ -2,11 +2,13 @@
 
 import pytest
 
-from cartcast.models.learners import BASE_MODELS
+from cartcast.models.learners import BASE_MODELS, ModelSizes
 from cartcast.models.stacking import StackedModel
+from cartcast.operators.comparison import cross_validation_summary
 from cartcast.plans import boosting, ensemble
-from cartcast.queries import carts_sql, features, training
-from cartcast.schemas import InvalidInput
+from cartcast.queries import MONTH_END, carts_sql, features, training
+from cartcast.schemas import FOLD_SCORES, InvalidInput
+from cartcast.sources.tables import load_table
 from tests.support import assert_same_table, by_key, event_log, pairwise_auc, planted_carts, quick_learners, run_sql
 
 MODELS = [*BASE_MODELS, "stacked"]
@@ -126,6 +128,32 @@ def test_saved_ensemble_repeats_the_jobs_predictions(spark, tmp_path):
     tested = result.where("split = 'test'").drop("split")
     again = StackedModel.load(spark, model_dir).transform(carts.join(tested, "cart_id", "left_semi"))
     assert_same_table(again.select(*tested.columns), tested)
+    assert spark.read.parquet(str(tmp_path / "fold_scores")).count() == 300
+
+
+def test_published_ensemble_needs_no_refit(spark, sample_dir, tmp_path):
+    events, sizes = load_table(spark, sample_dir, "shop_events"), ModelSizes(gbm_trees=5, forest_depth=4)
+    result = ensemble.publish_ensemble(events, str(tmp_path), MONTH_END, sizes, folds=3, seed=7)
+    labels = run_sql(f"SELECT event_seq AS cart_id, is_purchased FROM ({carts_sql.TRAINING_TABLE})", sample_dir)
+    assert_same_table(result.select("cart_id", "is_purchased"), labels)
+    assert result.columns[2:] == ["split", "fold", *MODELS, "threshold", "predict"]
+
+    rows, model = result.collect(), StackedModel.load(spark, str(tmp_path / "model"))
+    train, test = in_split(rows, "train"), in_split(rows, "test")
+    assert ({row.fold for row in train}, {row.fold for row in test}) == ({0, 1, 2}, {None})
+    assert all(row.predict == (row.stacked >= row.threshold == model.thresholds["stacked"]) for row in rows)
+    assert all(auc_of(test, name) > 0.72 for name in MODELS)
+    # Only without a penalty do the stack's errors cancel along every input.
+    for name in BASE_MODELS:
+        assert sum((row.is_purchased - row.stacked) * row[name] for row in train) == pytest.approx(0, abs=1e-6)
+
+    settings = model.settings
+    assert (settings["folds"], settings["seed"], settings["learners"]["gbm"]["maxIter"]) == (3, 7, 5)
+    fold_scores = spark.read.parquet(str(tmp_path / "fold_scores"))
+    assert fold_scores.schema == FOLD_SCORES
+    summary = cross_validation_summary(fold_scores, BASE_MODELS)
+    assert_same_table(spark.read.parquet(str(tmp_path / "fold_auc")), summary)
+    assert spark.read.parquet(str(tmp_path / "thresholds")).count() == 3
 
 
 def test_ablation_agrees_with_its_predictions(spark, sample_dir, tmp_path):
