@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.schemas import EVENT_FIELDS, EVENTS
+from cartcast.schemas import EVENT_FIELDS
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -22,22 +22,9 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def current_events(events: DataFrame, feed: DataFrame) -> DataFrame:
-    """The log as the feed leaves it: delivered events replace logged ones whole, nulls included."""
-    current = _current_deliveries(feed)
-    untouched = events.join(current, "event_seq", "left_anti").select(*EVENTS.names)
-    # Unlike ``latest_deliveries``, a semi join lets a later filter or projection reach the feed's scan.
-    return untouched.unionByName(feed.join(current, "delivery_id", "left_semi").select(*EVENTS.names))
-
-
-def touched_versions(events: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every version, logged or delivered, of the events in the feed.
-
-    A correction may move an event to another user or session, so the results of both have to be renewed.
-    """
-    replaced = events.join(_current_deliveries(feed), "event_seq", "left_semi").select(*EVENTS.names)
-    return replaced.unionByName(feed.select(*EVENTS.names))
-
-
-def _current_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.groupBy("event_seq").agg(F.max("delivery_id").alias("delivery_id"))
+def newer_deliveries(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``latest_deliveries`` whose id is greater than the ``last_delivery_id`` stored for their event, if any."""
+    delivered = stored.where("last_delivery_id IS NOT NULL")
+    delivered = delivered.selectExpr("event_seq AS stored_seq", "last_delivery_id AS stored_id")
+    stale = F.expr("event_seq = stored_seq AND last_delivery_id <= stored_id")
+    return latest_deliveries(feed).join(delivered, stale, "left_anti")

@@ -1,100 +1,144 @@
 """Bringing stored events, cart labels and customer segments up to date from a feed of deliveries.
 
-Each job stores the starting state if its table is new, and afterwards writes only what the feed touches.
-Running one again, whether it finished or was stopped, gives the same table. An output folder belongs to the
-log that it was started from; another log needs another folder.
+Each job reads the Parquet event log at ``log_path`` once, to store its starting state. An output folder belongs to
+that log, and another log is refused. Later runs take any batch of deliveries and write only what it changes. A
+delivery counts only if its id is greater than the stored one, so batches may be cut, ordered and repeated in any
+way. Repeat the batch of a run that was stopped.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartcast.functions.events import CART, PURCHASE, event_date, has_type
 from cartcast.operators import rfm
 from cartcast.operators.carts import CART_KEY, cart_labels
-from cartcast.operators.feed import current_events, latest_deliveries, touched_versions
+from cartcast.operators.feed import newer_deliveries
 from cartcast.operators.joins import lookup_join
-from cartcast.schemas import BIGINT, DATED_EVENTS, EVENTS, FEED, LABEL, declare, require_schema
+from cartcast.schemas import (
+    BIGINT,
+    DATED_EVENTS,
+    DOUBLE,
+    EVENTS,
+    FEED,
+    INT,
+    LABEL,
+    PRICE,
+    TEXT,
+    TIME,
+    declare,
+    require_schema,
+)
 from cartcast.sources.keyed_table import KeyedTable
-from cartcast.sources.tables import write_table
-from cartcast.storage import checkpoint, stage
+from cartcast.sources.tables import read_table, write_table
+from cartcast.storage import derive_once, stage
 
 STORED_EVENTS = declare(DATED_EVENTS, last_delivery_id=BIGINT)
 
+_LOGGED_LABELS = declare(user_session=TEXT, product_id=BIGINT, previous_is_purchased=INT)
+_CART_LABELS = declare(
+    user_session=TEXT, product_id=BIGINT, event_seq=BIGINT, price=PRICE, is_purchased=INT, previous_is_purchased=INT
+)
+_BUYER_PROFILES = declare(user_id=BIGINT, last_purchase=TIME, frequency=BIGINT, monetary=DOUBLE)
+_HISTORY = StructType([field for field in STORED_EVENTS if field.name not in ("category_code", "brand", "event_date")])
+
 
 def merge_event_feed(
-    events: DataFrame, batches: Iterable[DataFrame], output_dir: str, compact: bool = True
+    spark: SparkSession, log_path: str, batches: Iterable[DataFrame], output_dir: str, compact: bool = True
 ) -> DataFrame:
     """Upsert batches of deliveries into the date-partitioned table ``event_log``, and return that table.
 
-    A delivery replaces an event only if its id is greater than the stored one, so batches may be cut,
-    ordered and repeated in any way. Readers see a moved event only under its new date. ``compact`` also
-    rewrites the files that way at the end; frequent small runs can leave that to the table.
+    Readers see a moved event only under its new date. ``compact`` also rewrites the dates that events entered or
+    left; frequent small runs can leave that to the table.
     """
-    events = require_schema(events, EVENTS, "events")
-    table = KeyedTable(events.sparkSession, f"{output_dir}/event_log", STORED_EVENTS, ["event_seq"], "event_date")
-    if not table.exists():
-        table.replace(events.withColumns({"event_date": event_date(), "last_delivery_id": F.lit(None).cast(BIGINT)}))
-
+    table = KeyedTable(spark, f"{output_dir}/event_log", STORED_EVENTS, ["event_seq"], "event_date")
+    derive_once(spark, log_path, table.path, lambda _: table.replace(_read_log(spark, log_path)))
     for number, batch in enumerate(batches, start=1):
-        delivered = latest_deliveries(require_schema(batch, FEED, f"feed batch {number}"))
-        stored = table.read().selectExpr("event_seq AS stored_seq", "last_delivery_id AS stored_id")
-        stale = F.expr("event_seq = stored_seq AND last_delivery_id <= stored_id")
-        newer = delivered.join(stored.where("stored_id IS NOT NULL"), stale, "left_anti")
-        table.merge(newer.withColumn("event_date", event_date()))
+        newer = newer_deliveries(require_schema(batch, FEED, f"feed batch {number}"), table.read())
+        newer = stage(newer, "deliveries")
+        if not newer.isEmpty():
+            table.merge(newer.withColumn("event_date", event_date()))
     if compact:
         table.compact()
     return table.read()
 
 
-def refresh_cart_labels(events: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+def refresh_cart_labels(spark: SparkSession, log_path: str, feed: DataFrame, output_dir: str) -> DataFrame:
     """Merge the feed's effect into the table ``cart_labels``, and return that table.
 
-    ``feed`` holds all deliveries since ``events`` was closed. Only the carts of sessions and products that it
-    touches are labelled again. ``previous_is_purchased`` is the label by ``events`` alone.
+    Only the carts of sessions and products that it touches are labelled again, from the cart and purchase events
+    kept beside the table. ``previous_is_purchased`` is the label by the log alone.
     """
-    events, feed = require_schema(events, EVENTS, "events"), require_schema(feed, FEED, "feed")
-    key = list(CART_KEY)
-
-    def labels(log: DataFrame) -> DataFrame:
-        return cart_labels(log, [*key, "event_seq", "price"])
-
-    initial = labels(events).withColumn(f"previous_{LABEL}", F.col(LABEL))
-    table = KeyedTable(events.sparkSession, f"{output_dir}/cart_labels", initial.schema, key)
-    if not table.exists():
-        table.replace(initial)
-
-    relevant = has_type(CART, PURCHASE)
-    touched = checkpoint(touched_versions(events, feed).where(relevant).select(*key).dropna().distinct())
-    history = stage(lookup_join(events.where(relevant), touched, key, "left_semi", spread_by="event_seq"), "history")
-    previous = labels(history).selectExpr(*key, f"{LABEL} AS previous_{LABEL}")
-    renewed = touched.join(labels(current_events(history, feed)), key, "left").join(previous, key, "left")
-    table.merge(renewed, delete_where="event_seq IS NULL")
+    key, relevant = list(CART_KEY), has_type(CART, PURCHASE)
+    table = KeyedTable(spark, f"{output_dir}/cart_labels", _CART_LABELS, key)
+    history, logged_path = _history(table), f"{table.path}/logged"
+    labels = partial(cart_labels, columns=[*key, "event_seq", "price"])
+
+    def start(_: str) -> None:
+        history.replace(_read_log(spark, log_path).where(relevant))
+        table.replace(labels(history.read()).withColumn(f"previous_{LABEL}", F.col(LABEL)))
+        write_table(table.read().select(*_LOGGED_LABELS.names), logged_path)
+
+    def relabel(events: DataFrame) -> DataFrame:
+        return labels(events).join(read_table(spark, logged_path, _LOGGED_LABELS), key, "left")
+
+    derive_once(spark, log_path, table.path, start)
+    _apply_feed(feed, table, relevant, relabel, gone="event_seq IS NULL")
     return table.read()
 
 
-def refresh_rfm_segments(events: DataFrame, feed: DataFrame, output_dir: str, as_of: datetime) -> DataFrame:
+def refresh_rfm_segments(
+    spark: SparkSession, log_path: str, feed: DataFrame, output_dir: str, as_of: datetime
+) -> DataFrame:
     """Merge the feed's effect into ``buyer_profiles``, then write and return everyone's ``segments``.
 
-    ``feed`` holds all deliveries since ``events`` was closed. Only the users whose purchases it touches are
-    measured again. All are segmented again, because any change can move the quartiles.
+    Only the users whose purchases it touches are measured again, from the purchases kept beside the table. All
+    are segmented again, because any change can move the quartiles.
     """
-    events, feed = require_schema(events, EVENTS, "events"), require_schema(feed, FEED, "feed")
-
-    def profiles(log: DataFrame) -> DataFrame:
-        return rfm.buyer_profiles(rfm.session_orders(log))
+    table = KeyedTable(spark, f"{output_dir}/buyer_profiles", _BUYER_PROFILES, ["user_id"])
+    history = _history(table)
 
-    initial = profiles(events)
-    table = KeyedTable(events.sparkSession, f"{output_dir}/buyer_profiles", initial.schema, ["user_id"])
-    if not table.exists():
-        table.replace(initial)
+    def profiles(events: DataFrame) -> DataFrame:
+        return rfm.buyer_profiles(rfm.session_orders(events))
 
-    touched = checkpoint(rfm.purchases(touched_versions(events, feed)).select("user_id").distinct())
-    history = lookup_join(rfm.purchases(events), touched, ["user_id"], "left_semi", spread_by="event_seq")
-    renewed = touched.join(profiles(current_events(history, feed)), "user_id", "left")
-    table.merge(renewed, delete_where="frequency IS NULL")
+    def start(_: str) -> None:
+        history.replace(_read_log(spark, log_path).where(has_type(PURCHASE)))
+        table.replace(profiles(history.read()))
 
+    derive_once(spark, log_path, table.path, start)
+    _apply_feed(feed, table, has_type(PURCHASE), profiles, gone="frequency IS NULL")
     segments = rfm.segment_buyers(rfm.with_recency(table.read(), as_of))
     return write_table(segments.select("user_id", *rfm.MEASURES, "rfm_label"), f"{output_dir}/segments")
+
+
+def _apply_feed(
+    feed: DataFrame, table: KeyedTable, relevant: Column, derive: Callable[[DataFrame], DataFrame], gone: str
+) -> None:
+    """Renew the rows of ``table`` that ``derive`` from ``relevant`` events which the feed adds, changes or removes."""
+    feed, key, history = require_schema(feed, FEED, "feed"), list(table.key), _history(table)
+    stored = history.read()
+    newer = stage(newer_deliveries(feed, stored).select(*_HISTORY.names), "deliveries")
+    if newer.isEmpty():
+        return
+    # A correction may move an event to another key, so the keys of all its versions are renewed.
+    versions = stored.unionByName(feed, allowMissingColumns=True).where(relevant).join(newer, "event_seq", "left_semi")
+    touched = stage(versions.select(*key).dropna().distinct(), "touched")
+    affected = lookup_join(stored.where(relevant), touched, key, "left_semi", spread_by="event_seq")
+    current = affected.join(newer, "event_seq", "left_anti").unionByName(newer)
+    table.merge(touched.join(derive(current), key, "left"), delete_where=gone)
+    # The deliveries are recorded last, so a run that stops before this finds them new again.
+    history.merge(newer)
+
+
+def _history(table: KeyedTable) -> KeyedTable:
+    """The events that a table derives from, and every delivered one with the id of its delivery."""
+    return KeyedTable(table.spark, f"{table.path}/events", _HISTORY, ["event_seq"])
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    events = require_schema(spark.read.parquet(log_path), EVENTS, "events")
+    return events.withColumns({"event_date": event_date(), "last_delivery_id": F.lit(None).cast(BIGINT)})

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import carts
-from cartcast.plans import exports, refresh
+from cartcast.plans import exports, monitoring, refresh
 from cartcast.queries import MID_MONTH, MONTH_END
-from cartcast.sources.tables import load_table
+from cartcast.sources.tables import load_table, table_path
 from cartcast.storage import new_folder
 
 
@@ -34,6 +34,17 @@ def cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.cart_features(load_table(spark, data_dir, "shop_events"))
 
 
+def point_in_time_cart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build cart features whose activity counts only the session's events before the cart."""
+    return carts.point_in_time_features(carts.actions_with_prior_activity(load_table(spark, data_dir, "shop_events")))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure how far each feature and the label of this month's carts have moved from the past carts."""
+    past_carts, events = (load_table(spark, data_dir, name) for name in ("past_carts", "shop_events"))
+    return monitoring.feature_drift_report(past_carts, events, output_dir or new_folder(spark, "drift"), MONTH_END)
+
+
 def null_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the carts that change if incomplete events are dropped before labelling instead of after."""
     return carts.null_policy_differences(load_table(spark, data_dir, "shop_events"))
@@ -64,5 +75,5 @@ def export_complete_carts(spark: SparkSession, data_dir: str, output_dir: str |
 
 def refresh_cart_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored cart labels with the feed's late purchases, new carts and corrections."""
-    events, feed = (load_table(spark, data_dir, name) for name in ("shop_events", "event_feed"))
-    return refresh.refresh_cart_labels(events, feed, output_dir or new_folder(spark, "labels"))
+    log_path, feed = table_path(data_dir, "shop_events"), load_table(spark, data_dir, "event_feed")
+    return refresh.refresh_cart_labels(spark, log_path, feed, output_dir or new_folder(spark, "labels"))

@@ -98,3 +98,36 @@ SELECT user_session, product_id, fresh.event_seq, fresh.price, fresh.is_purchase
     stale.is_purchased AS previous_is_purchased
 FROM ({_labels(f"({MERGED_EVENTS})")}) fresh LEFT JOIN ({CART_LABELS}) stale USING (user_session, product_id)
 """
+
+POINT_IN_TIME_FEATURES = f"""
+SELECT cart.* REPLACE (earlier AS activity_count) FROM ({CART_FEATURES}) cart JOIN (
+    SELECT event_seq, row_number() OVER (PARTITION BY user_session ORDER BY event_time, event_seq) - 1 AS earlier
+    FROM shop_events WHERE event_time IS NOT NULL AND event_type IS NOT NULL
+) USING (event_seq)
+"""
+
+
+def _drift(name: str) -> str:
+    counts = f"SELECT {name} AS value, sum(past) AS p, sum(1 - past) AS c FROM carts GROUP BY {name}"
+    if name not in ("price", "activity_count"):
+        return f"""
+        SELECT '{name}', sum(abs(p / past_rows - c / current_rows)) / 2, sum(if(p = 0, c, 0)) FROM ({counts}), sizes"""
+    return f"""
+    SELECT '{name}', max(abs(gap)), sum(if(value < low OR value > high, c, 0)) FROM (
+        SELECT *, sum(p) OVER below / past_rows - sum(c) OVER below / current_rows AS gap
+        FROM ({counts}), sizes, (SELECT min({name}) AS low, max({name}) AS high FROM past_carts)
+        WINDOW below AS (ORDER BY value))"""
+
+
+_DRIFTING = "brand price event_weekday category_code_level1 category_code_level2 activity_count rfm_label is_purchased"
+
+FEATURE_DRIFT = f"""
+WITH carts AS MATERIALIZED (
+    SELECT *, 1 AS past FROM past_carts UNION ALL BY NAME SELECT *, 0 AS past FROM ({TRAINING_TABLE})
+), sizes AS (
+    SELECT count(*) FILTER (past = 1) AS past_rows, count(*) FILTER (past = 0) AS current_rows FROM carts
+), drift(feature, distance, unseen_rows) AS ({" UNION ALL ".join(map(_drift, _DRIFTING.split()))})
+SELECT feature, past_rows, current_rows, if(past_rows * current_rows > 0, distance, NULL) AS distance,
+    if(past_rows * current_rows > 0, unseen_rows, NULL)::BIGINT AS unseen_rows
+FROM drift, sizes
+"""

@@ -6,7 +6,7 @@ from cartcast.operators import rfm
 from cartcast.operators.quartiles import approx_quartiles, exact_quartiles
 from cartcast.plans import refresh
 from cartcast.queries import FEED_END, MID_MONTH, MONTH_END
-from cartcast.sources.tables import load_table
+from cartcast.sources.tables import load_table, table_path
 from cartcast.storage import checkpoint, new_folder
 
 
@@ -71,5 +71,5 @@ def orders_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored profiles from the feed, then segment everyone again as of its end."""
-    events, feed = (load_table(spark, data_dir, name) for name in ("shop_events", "event_feed"))
-    return refresh.refresh_rfm_segments(events, feed, output_dir or new_folder(spark, "segments"), FEED_END)
+    log_path, feed = table_path(data_dir, "shop_events"), load_table(spark, data_dir, "event_feed")
+    return refresh.refresh_rfm_segments(spark, log_path, feed, output_dir or new_folder(spark, "segments"), FEED_END)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.models.learners import BASE_MODELS
 from cartcast.models.stacking import STACKED
 from cartcast.operators import comparison, confusion, roc, roc_sketch
-from cartcast.plans import predictions
+from cartcast.plans import predictions, reports
 from cartcast.sources.csv_export import write_csv
 from cartcast.sources.tables import load_table
 from cartcast.storage import new_folder
@@ -95,5 +95,23 @@ def tuned_threshold_predictions(spark: SparkSession, data_dir: str, output_dir:
     return write_csv(classified, f"{output_dir or new_folder(spark, 'tuned')}/predictions", ["model"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's mean score with the actual purchase rate in ten score bands."""
+    return comparison.calibration_bands(load_table(spark, data_dir, "model_scores"), _MODEL)
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn each base model's test scores into probabilities, by a mapping learned out of fold."""
+    scored = load_table(spark, data_dir, "model_scores").where("feature_set = 'with_rfm'")
+    fold_scores = load_table(spark, data_dir, "fold_scores")
+    return predictions.recalibrate(scored, fold_scores, BASE_MODELS, output_dir or new_folder(spark, "calibration"))
+
+
+def narrow_score_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the score tables with 32-bit floats where they fit, and report the precision lost."""
+    tables = {name: load_table(spark, data_dir, name) for name in ("model_scores", "fold_scores")}
+    return reports.narrow_tables(tables, output_dir or new_folder(spark, "narrowed"), floats=True)
+
+
 def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion.confusion_counts(load_table(spark, data_dir, "model_scores"), _MODEL)

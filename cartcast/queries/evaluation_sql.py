@@ -140,3 +140,29 @@ FROM agreement
 JOIN ({_auc("(SELECT *, score_with AS score FROM pairs)", "model")}) a USING (model)
 JOIN ({_auc("(SELECT *, score_without AS score FROM pairs)", "model")}) b USING (model)
 """
+
+CALIBRATION_BANDS = f"""
+SELECT *, sum(n * abs(mean_score - purchase_rate)) OVER own / sum(n) OVER own AS calibration_error FROM (
+    SELECT feature_set, model, if(score = 1, 9, floor(10 * score))::INT AS band, count(*) AS n,
+        sum(is_purchased)::BIGINT AS purchases, avg(score) AS mean_score, avg(is_purchased) AS purchase_rate
+    FROM {_SCORED} GROUP BY ALL
+) WINDOW own AS (PARTITION BY feature_set, model)
+"""
+
+
+def _float_range(table: str, column: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, min(value) AS min_value, max(value) AS max_value,
+        if(bool_and(fits), 'float', 'double') AS narrow_type, count(*) FILTER (kept != value) AS changed_rows,
+        coalesce(max(abs(kept - value)) FILTER (kept != value), 0) AS max_error,
+        count(DISTINCT value) AS distinct_before, count(DISTINCT kept) AS distinct_after
+    FROM (
+        SELECT {column} AS value, max(abs({column})) OVER () < 3.4028234663852886e38 AS fits,
+            if(fits, TRY_CAST({column} AS FLOAT)::DOUBLE, {column}) AS kept
+        FROM {table} WHERE NOT isnan({column}))"""
+
+
+FLOAT_RANGES = " UNION ALL ".join(
+    [_float_range("model_scores", "score")]
+    + [_float_range("fold_scores", name) for name in ("gbm", "random_forest", "logistic")]
+)

@@ -53,5 +53,5 @@ def merge_event_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     cuts = feed.approxQuantile("delivery_id", [step / _FEED_BATCHES for step in range(1, _FEED_BATCHES)], 0.01)
     batch_number = sum(((F.col("delivery_id") > cut).cast("int") for cut in cuts), F.lit(0))
     batches = [feed.where(batch_number == number) for number in range(_FEED_BATCHES)]
-    events = load_table(spark, data_dir, "shop_events")
-    return refresh.merge_event_feed(events, batches, output_dir or new_folder(spark, "merged"))
+    log_path = table_path(data_dir, "shop_events")
+    return refresh.merge_event_feed(spark, log_path, batches, output_dir or new_folder(spark, "merged"))

@@ -47,6 +47,8 @@ STATED = {
     carts.engaged_user_events: carts_sql.ENGAGED_USER_EVENTS,
     carts.session_activity: carts_sql.SESSION_ACTIVITY,
     carts.cart_features: carts_sql.CART_FEATURES,
+    carts.point_in_time_cart_features: carts_sql.POINT_IN_TIME_FEATURES,
+    carts.feature_drift_report: carts_sql.FEATURE_DRIFT,
     carts.null_policy_comparison: carts_sql.NULL_POLICY_DIFFERENCES,
     carts.cart_labels_prior_rfm: carts_sql.CARTS_WITH_PRIOR_SEGMENT,
     carts.export_training_table: carts_sql.TRAINING_TABLE,
@@ -79,6 +81,8 @@ STATED = {
     evaluation.max_f1_threshold: evaluation_sql.MAX_F1_THRESHOLD,
     evaluation.cross_validation_summary: evaluation_sql.CROSS_VALIDATION_SUMMARY,
     evaluation.tuned_threshold_predictions: evaluation_sql.TUNED_PREDICTIONS,
+    evaluation.score_calibration: evaluation_sql.CALIBRATION_BANDS,
+    evaluation.narrow_score_types: evaluation_sql.FLOAT_RANGES,
     streams.stream_csv_ingest: events_sql.FILE_SUMMARY,
     streams.stream_feed_upsert: events_sql.LATEST_DELIVERIES,
     streams.stream_daily_visitors: traffic_sql.DAILY_VISITORS,

@@ -1,18 +1,39 @@
 """Keyed tables, and the jobs that bring them up to date from the feed."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from cartcast import storage
-from cartcast.plans.refresh import merge_event_feed
-from cartcast.queries import carts, carts_sql, customers, customers_sql, events_sql
+from cartcast.plans.refresh import merge_event_feed, refresh_cart_labels, refresh_rfm_segments
+from cartcast.queries import FEED_END, carts_sql, customers_sql, events_sql
 from cartcast.schemas import BIGINT, FEED, TEXT, InvalidInput, declare
 from cartcast.sources.keyed_table import KeyedTable
-from cartcast.sources.tables import load_table
-from tests import awkward_tables
-from tests.support import Stopped, assert_same_table, event, event_log, frame, run_sql, stop_at_call
+from cartcast.sources.tables import load_table, table_path
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    event,
+    event_log,
+    frame,
+    plans_run,
+    run_sql,
+    settings,
+    stop_at_call,
+)
 
 NAMES = declare(id=BIGINT, name=TEXT)
 
+REFRESHES = {
+    "labels": (refresh_cart_labels, carts_sql.REFRESHED_CART_LABELS),
+    "segments": (partial(refresh_rfm_segments, as_of=FEED_END), customers_sql.REFRESHED_SEGMENTS),
+}
+
+
+def data_files(folder):
+    return set(folder.glob("**/[0-9]*/**/*.parquet"))
+
 
 @pytest.fixture
 def table(spark, tmp_path):
@@ -33,7 +54,7 @@ def test_merges_insert_update_and_delete(spark, table):
 def test_many_merges_are_folded_into_a_snapshot(spark, table):
     for number in range(1, 6):
         table.merge(frame(spark, [(0, str(number)), (number, "new")], NAMES))
-    assert [folder.rpartition("-")[2] for folder in table.live_folders()] == ["snapshot", "changes"]
+    assert [folder.split("-")[-2] for folder in table.live_folders()] == ["snapshot", "changes"]
     assert sorted(table.read().collect()) == [(0, "5"), *[(number, "new") for number in range(1, 6)]]
 
 
@@ -46,40 +67,89 @@ def test_unfinished_write_is_never_seen(spark, table, monkeypatch):
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
+def test_half_written_note_is_passed_over(spark, table):
+    for name in ("whole", "half"):
+        table.merge(frame(spark, [(1, name)], NAMES))
+    storage.write_note(spark, f"{table.path}/_live-0.json", '{"version": 2, "snap')
+    assert table.read().collect() == [(1, "whole")]
+
+
+def test_a_merge_costs_the_same_file_operations_however_many_came_before(spark, table, monkeypatch):
+    locate, located, costs = storage._locate, [], []
+    monkeypatch.setattr(storage, "_locate", lambda spark, location: located.append(location) or locate(spark, location))
+    for number in range(10):
+        located.clear()
+        table.merge(frame(spark, [(number, "new")], NAMES))
+        costs.append(len(located))
+        assert not any("*" in location for location in located)
+    assert costs[9] == costs[2]
+
+
+def test_only_its_own_superseded_folders_are_retired(spark, table):
+    KeyedTable(spark, table.path, NAMES, ["id"]).replace(frame(spark, [(1, "a")], NAMES))
+    (of_an_earlier_run,) = table.live_folders()
+    table.merge(frame(spark, [(2, "b")], NAMES))
+    table.compact()
+    table.retire()
+    assert set(map(str, Path(table.path).glob("[0-9]*"))) == {of_an_earlier_run, *table.live_folders()}
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
+
+
+def test_only_partitions_that_rows_enter_or_leave_are_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), NAMES, ["id"], partition_by="name")
+    table.replace(frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, None)], NAMES))
+    table.merge(frame(spark, [(2, "b")], NAMES))
+    before = data_files(tmp_path)
+    table.compact()
+    assert {path.parent.name for path in data_files(tmp_path) - before} == {"name=a", "name=b"}
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, None)]
+
+
 def test_feed_batches_may_be_reordered_repeated_and_interrupted(spark, awkward_dir, tmp_path, monkeypatch):
-    events, feed = (load_table(spark, awkward_dir, name) for name in ("shop_events", "event_feed"))
+    log_path, feed = table_path(awkward_dir, "shop_events"), load_table(spark, awkward_dir, "event_feed")
     newer, older = feed.where("delivery_id >= 500"), feed.where("delivery_id < 500")
-    stop_at_call(monkeypatch, storage, "write_note", 3)
+    stop_at_call(monkeypatch, KeyedTable, "_commit", 3)
     with pytest.raises(Stopped):
-        merge_event_feed(events, [newer, older], str(tmp_path))
-    merged = merge_event_feed(events, [newer, older, older], str(tmp_path), compact=False)
+        merge_event_feed(spark, log_path, [newer, older], str(tmp_path))
+    merged = merge_event_feed(spark, log_path, [newer, older, older], str(tmp_path), compact=False)
     assert_same_table(merged, run_sql(events_sql.MERGED_EVENTS, awkward_dir))
 
 
-def test_event_whose_date_changes_leaves_its_partition(spark, tmp_path):
+def test_moved_event_leaves_its_partition_and_a_replay_writes_nothing(spark, tmp_path):
+    event_log(spark, event(1, "view")).write.parquet(log_path := str(tmp_path / "log"))
     correction = frame(spark, [event(1, "view", delivery_id=9, event_time=None)], FEED)
-    merged = merge_event_feed(event_log(spark, event(1, "view")), [correction], str(tmp_path))
+    merged = merge_event_feed(spark, log_path, [correction], str(tmp_path))
     assert merged.select("event_seq", "event_date", "last_delivery_id").collect() == [(1, None, 9)]
     assert not any("event_date=2019" in path for path in merged.inputFiles())
+    before = data_files(tmp_path)
+    merge_event_feed(spark, log_path, [correction], str(tmp_path))
+    assert before and data_files(tmp_path) == before
 
 
-def test_batch_with_another_schema_is_refused(spark, tmp_path):
+def test_batch_with_another_schema_is_refused(spark, empty_dir, tmp_path):
     batch = frame(spark, [], FEED).drop("brand").selectExpr("* EXCEPT (price)", "double(price) AS price")
     with pytest.raises(InvalidInput, match="feed batch 1: column brand is missing; column price is double"):
-        merge_event_feed(event_log(spark), [batch], str(tmp_path))
+        merge_event_feed(spark, table_path(empty_dir, "shop_events"), [batch], str(tmp_path))
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (carts.refresh_cart_labels, carts_sql.REFRESHED_CART_LABELS),
-        (customers.refresh_rfm_segments, customers_sql.REFRESHED_SEGMENTS),
-    ],
-    ids=["labels", "segments"],
-)
-def test_refresh_follows_a_growing_feed_and_can_be_repeated(spark, awkward_dir, tmp_path, query, sql):
-    tables = awkward_tables.build(seed=1)
-    tables["event_feed"] = [delivery for delivery in tables["event_feed"] if delivery["delivery_id"] < 500]
-    output_dir = str(tmp_path / "output")
-    for data_dir in (awkward_tables.write(tmp_path, tables), awkward_dir, awkward_dir):
-        assert_same_table(query(spark, data_dir, output_dir), run_sql(sql, data_dir))
+@pytest.mark.parametrize("name", REFRESHES)
+def test_refresh_takes_batches_in_any_order_without_reading_the_log_again(
+    spark, awkward_dir, empty_dir, tmp_path, monkeypatch, name
+):
+    refresh, sql = REFRESHES[name]
+    log_path, feed = table_path(awkward_dir, "shop_events"), load_table(spark, awkward_dir, "event_feed")
+    refresh(spark, log_path, feed.where("delivery_id % 2 = 0"), str(tmp_path))
+    stop_at_call(monkeypatch, KeyedTable, "merge", 2)
+    with pytest.raises(Stopped):
+        refresh(spark, log_path, feed.where("delivery_id % 2 != 0"), str(tmp_path))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), plans_run(spark) as plans:
+        refreshed = refresh(spark, log_path, feed.where("delivery_id % 2 != 0"), str(tmp_path))
+        assert_same_table(refreshed, run_sql(sql, awkward_dir))
+    reads = "".join(plan for plan in plans if "Scan parquet" in plan)
+    assert "event_feed" in reads and "shop_events" not in reads
+
+    before = data_files(tmp_path)
+    assert_same_table(refresh(spark, log_path, feed, str(tmp_path)), run_sql(sql, awkward_dir))
+    with pytest.raises(FileExistsError, match="made from other data"):
+        refresh(spark, table_path(empty_dir, "shop_events"), feed, str(tmp_path))
+    assert data_files(tmp_path) == before
