@@ -82,10 +82,10 @@ def by_key(rows, *key):
     return indexed
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=CATALOG):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in CATALOG:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(database.sql(sql))
 
