@@ -3,10 +3,6 @@
 import random
 import re
 
-import duckdb
-import pyarrow as pa
-
-from cartcast.llm.queries import CATALOG
 from cartcast.llm.text import WORD_PATTERN
 from tests.support import frame
 
@@ -75,11 +71,3 @@ def odd_rows():
 def with_clashing_columns(rows):
     """Add a text column for each of ``CLASHING_NAMES``, and one whose name needs quoting."""
     return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in [*CLASHING_NAMES, "odd.name"]])
-
-
-def run_sql(sql, data_dir):
-    """The result of DuckDB SQL over a folder of corpus tables, as an Arrow table."""
-    with duckdb.connect() as database:
-        for name in CATALOG:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return pa.table(database.sql(sql))

@@ -5,8 +5,7 @@ import pytest
 
 from cartcast.llm import queries, queries_sql
 from cartcast.session import in_parallel
-from tests.llm.corpus import run_sql
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_sql
 
 # Each run, and the SQL that states its result or its leading columns.
 STATED = {
@@ -32,5 +31,5 @@ def test_every_row_is_answered_as_sql_states(spark, sample_dir, odd_corpus_dir,
         with subtests.test(tables=name):
             assert_same_table(result.select([key]), pq.read_table(f"{folder}/{table}.parquet", columns=[key]))
             if STATED[query]:
-                stated = run_sql(STATED[query], folder)
+                stated = run_sql(STATED[query], folder, queries.CATALOG)
                 assert_same_table(result.select(range(stated.num_columns)), stated)
