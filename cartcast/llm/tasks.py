@@ -1,6 +1,7 @@
 """Running array code on the executors, a bounded piece of text at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -22,22 +23,24 @@ from cartcast.llm.text import Texts
 PIECE_BYTES = 1 << 19
 
 _supplied_contexts = WeakSet()
+# Spark refuses a second file of the same name, so threads that start operators side by side take turns.
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package = Path(storage.__file__).parent
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{storage.scratch_folder(spark, 'library')}/{package.name}-tasks.zip"
-    storage.write_bytes(spark, location, archive.getvalue())
-    context.addPyFile(location)
-    _supplied_contexts.add(context)
+    context, package = spark.sparkContext, Path(storage.__file__).parent
+    with _SHIPPING:
+        if context in _supplied_contexts:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in package.rglob("*.py"):
+                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        location = f"{storage.scratch_folder(spark, 'library')}/{package.name}-tasks.zip"
+        storage.write_bytes(spark, location, archive.getvalue())
+        context.addPyFile(location)
+        _supplied_contexts.add(context)
 
 
 def text_bytes() -> Column:
