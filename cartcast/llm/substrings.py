@@ -8,13 +8,12 @@ A repeat of ``w`` words always contains a whole block, if the earlier document i
    has is a repeat.
 3. Overlapping repeats chain into maximal spans, which are cut.
 
-Documents are shuffled once, into shards of a few megabytes. After that only hashes travel, from shards to hash
-buckets and back, packed into one row per shard and bucket. A shard sends each hash once, and occurrences meet by
-hash instead of in pairs. So a passage that a third of all documents share costs one entry per shard.
+Documents are shuffled once, into shards of a few megabytes. After that only hashes travel, in ``parcels`` from
+shards to hash buckets and back. Occurrences meet by hash instead of in pairs, and are merged on the way. So a
+passage that a third of all documents share costs one entry per shard, and a bounded number of them in any task.
 Extensions are compared by a 64-bit hash within a bucket that a second hash chooses.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,20 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartcast.llm.arrays import HashIndex, bounds_of, covered, distinct, rolling_hashes, run_bounds, totals
+from cartcast import storage
+from cartcast.llm.arrays import HashIndex, bounds_of, covered, rolling_hashes, run_bounds, totals
+from cartcast.llm.parcels import PARCEL, BucketTree, Question, contents, no_parcels
 from cartcast.llm.tasks import nested, pieces, ship_library, text_bytes
 from cartcast.llm.text import Texts, words_left
+from cartcast.operators.joins import hot_key_hashes
 from cartcast.session import shuffle_partitions
 
 # How much text makes one shard, and how much makes the hashes of one bucket.
 SHARD_BYTES = 6 << 20
 BUCKET_BYTES = 12 << 20
+# A shard's million windows still fill this many parcels well. Two levels of that width serve 200 TB of text.
+MAX_FAN_OUT = 4096
 
 _ADDED = """
     text string, n_words long, n_removed long, removed_spans array<struct<start long, end long, first_doc_id long>>
 """
-_PARCEL = "shard long, bucket long, size long, payload binary"
-_PARCEL_SCHEMA = pa.schema({"shard": pa.int64(), "bucket": pa.int64(), "size": pa.int64(), "payload": pa.binary()})
 # A probe is its bucket, 32 bits of hash and two flags. A chance hit only costs an extension that finds nothing.
 _PROBE_BITS = 32
 _ANCHOR, _REPEATED = 1, 2
@@ -49,14 +51,14 @@ _NO_ID = np.iinfo(np.int64).max
 @dataclass(frozen=True)
 class _Layout:
     min_words: int
-    n_buckets: int
+    tree: BucketTree
 
     @property
     def block_words(self) -> int:
         return (self.min_words + 1) // 2
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 50, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """Cut from ``text`` every word inside a run of ``min_words`` words that a smaller ``doc_id`` also has.
 
     Words are compared as written, whatever white space parts them, and always against the uncut input. Repeats
@@ -64,15 +66,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     the first document that has its opening words. The white space of what remains is kept.
 
     Every row is returned, even if nothing is left of it. A null text stays null. Rows with the same ``doc_id`` do
-    not cut each other, and a null ``doc_id`` counts as greater than all others.
+    not cut each other, and a null ``doc_id`` counts as greater than all others. ``max_fan_out`` bounds the parcels
+    that a shard sends, and has no effect on the result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be at least 1")
+    if min_words < 1 or max_fan_out < 2:
+        raise ValueError("min_words must be at least 1, and max_fan_out at least 2")
     spark = docs.sparkSession
     ship_library(spark)
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     n_shards = max(size // SHARD_BYTES, shuffle_partitions(spark))
-    layout = _Layout(min_words, max(size // BUCKET_BYTES, shuffle_partitions(spark)))
+    tree = BucketTree.spanning(max(size // BUCKET_BYTES, shuffle_partitions(spark)), max_fan_out)
+    layout = _Layout(min_words, tree)
 
     added = StructType.fromDDL(_ADDED)
     carried = [name for name in docs.columns if name.lower() not in added.names]
@@ -87,18 +91,73 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return _probe(layout, shard)
 
     # All three passes read the same columns, so Spark shuffles the documents once and reuses that.
-    shards = rows.groupBy("shard")
-    probes = shards.applyInArrow(probe, _PARCEL)
-    hits = probes.groupBy("bucket").applyInArrow(_match_anchors, _PARCEL)
-    extensions = shards.cogroup(hits.groupBy("shard")).applyInArrow(partial(_extend, layout), _PARCEL)
-    repeats = extensions.groupBy("bucket").applyInArrow(_match_extensions, _PARCEL)
+    shards = _spread_repeated_rows(rows, n_shards).groupBy("shard")
+    hits = tree.answer(_Anchors(), shards.applyInArrow(probe, PARCEL))
+    extensions = shards.cogroup(hits.groupBy("receiver")).applyInArrow(partial(_extend, layout), PARCEL)
+    repeats = tree.answer(_FirstHolders(), extensions)
     schema = StructType([rows.schema["row"], *added]).toNullable()
-    with_repeats = shards.cogroup(repeats.groupBy("shard"))
+    with_repeats = shards.cogroup(repeats.groupBy("receiver"))
     cut = with_repeats.applyInArrow(partial(_cut, min_words, to_arrow_schema(schema)), schema)
     columns = {name: F.col("row")[name] for name in carried} | {"text": F.col("text")}
     return cut.select(*[columns[name].alias(name) for name in docs.columns if name in columns], *added.names[1:])
 
 
+def _spread_repeated_rows(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the rows of a hot ``id`` over all shards, since no hash can part rows that are equal throughout.
+
+    The deal is stored, so every pass and every retried task sees the same one.
+    """
+    hot = hot_key_hashes(rows, ["id"])
+    if not hot:
+        return rows
+    is_hot = F.xxhash64("id").isin(hot)
+    dealt = rows.where(is_hot).withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards))
+    return rows.where(~is_hot).unionByName(storage.checkpoint(dealt))
+
+
+class _Anchors(Question):
+    """Which windows are an indexed block and occur more than once. An entry is a probe with its two flags."""
+
+    def keys(self, entries: np.ndarray) -> np.ndarray:
+        return entries[0] >> 2
+
+    def buckets(self, entries: np.ndarray) -> np.ndarray:
+        return entries[0] >> (_PROBE_BITS + 2)
+
+    def merge(self, entries: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        return np.bitwise_or.reduceat(entries[0], runs[:-1])[None] | (np.diff(runs) > 1) * np.uint64(_REPEATED)
+
+    def decide(self, merged: np.ndarray) -> np.ndarray:
+        both = _ANCHOR | _REPEATED
+        return merged[:, merged[0] & both == both] >> 2
+
+    def needs(self, entries: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        return np.ones(entries.shape[1], bool)
+
+
+class _FirstHolders(Question):
+    """Which document has an extension first. An entry is a hash, its first id, whether others follow, and a bucket."""
+
+    def keys(self, entries: np.ndarray) -> np.ndarray:
+        return entries[0]
+
+    def buckets(self, entries: np.ndarray) -> np.ndarray:
+        return entries[3]
+
+    def merge(self, entries: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        (hashes, ids, has_later, buckets), firsts = entries, runs[:-1]
+        first_id, last_id = (extreme.reduceat(ids.view(np.int64), firsts) for extreme in (np.minimum, np.maximum))
+        has_later = np.maximum.reduceat(has_later, firsts) | (last_id > first_id)
+        return np.stack([hashes[firsts], first_id.view(np.uint64), has_later, buckets[firsts]])
+
+    def decide(self, merged: np.ndarray) -> np.ndarray:
+        return merged[:2, merged[2] > 0]
+
+    def needs(self, entries: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        _, own_first_id, has_later, _ = entries
+        return (own_first_id != answers[1]) | (has_later > 0)
+
+
 class _Shard:
     """The hashed words of one shard's documents, and the probe of each rolling block-sized window."""
 
@@ -109,70 +168,37 @@ class _Shard:
         self.bounds = bounds_of(self.counts)
         self.window_starts = np.flatnonzero(words_left(self.bounds) >= layout.block_words)
         self.probes = rolling_hashes(self.hashes, layout.block_words)[self.window_starts]
-        self.probes %= layout.n_buckets << _PROBE_BITS
+        self.probes %= layout.tree.n_buckets << _PROBE_BITS
 
 
 def _probe(layout: _Layout, docs: pa.Table) -> pa.Table:
-    """Send each distinct window, flagged if it is an indexed block here and if it occurs here more than once."""
+    """Ask about every window, flagged if it is an indexed block here."""
     shard = _Shard(docs, layout)
     places = shard.window_starts - np.repeat(shard.bounds[:-1], shard.counts)[shard.window_starts]
-    entries = np.sort(shard.probes << 2 | (places % layout.block_words == 0))
-    runs = run_bounds(entries >> 2)
-    entries = entries[runs[1:] - 1] | (np.diff(runs) > 1) * np.uint64(_REPEATED)
-    return _to_buckets(shard.number, entries >> (_PROBE_BITS + 2), entries[None])
-
-
-def _match_anchors(parcels: pa.Table) -> pa.Table:
-    """Tell each shard which of its windows are an indexed block and occur more than once."""
-    received = [entries for (entries,) in _unpack(parcels)]
-    entries = np.sort(np.concatenate(received))
-    runs = run_bounds(entries >> 2)
-    merged = np.bitwise_or.reduceat(entries, runs[:-1])
-    is_hit = (merged & _ANCHOR > 0) & ((merged & _REPEATED > 0) | (np.diff(runs) > 1))
-    hits = HashIndex(merged[is_hit] >> 2)
-    return _to_shards(parcels, (hits.keys[None, hits.find(entries >> 2)[1]] for entries in received))
-
-
-def _extend(layout: _Layout, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-    """Send each distinct extension of a hit with the first document that has it, flagged if a later one does too."""
-    if not parcels.num_rows:
-        return _PARCEL_SCHEMA.empty_table()
+    entries = shard.probes << 2 | (places % layout.block_words == 0) * np.uint64(_ANCHOR)
+    return layout.tree.ask(_Anchors(), shard.number, entries[None])
+
+
+def _extend(layout: _Layout, docs: pa.Table, hits: pa.Table) -> pa.Table:
+    """Ask about every extension of a hit to the full length."""
+    if not hits.num_rows:
+        return no_parcels()
     shard = _Shard(docs, layout)
-    hit_windows, _ = HashIndex(distinct(np.concatenate(_unpack(parcels), 1)[0])).find(shard.probes)
+    hit_windows, _ = HashIndex(contents(hits)[0]).find(shard.probes)
     is_hit = np.zeros(len(shard.hashes), bool)
     is_hit[shard.window_starts[hit_windows]] = True
     holds_hit = covered(is_hit[::-1], layout.min_words - layout.block_words + 1)[::-1]
     starts = np.flatnonzero(holds_hit & (words_left(shard.bounds) >= layout.min_words))
 
-    keys = rolling_hashes(shard.hashes, layout.min_words)[starts]
-    order = np.argsort(keys)
-    starts, keys = starts[order], keys[order]
-    firsts = run_bounds(keys)[:-1]
-    ids = np.repeat(docs["id"].to_numpy(), shard.counts)[starts]
-    first_id, last_id = np.minimum.reduceat(ids, firsts), np.maximum.reduceat(ids, firsts)
-    buckets = rolling_hashes(shard.hashes, layout.min_words, lane=1)[starts[firsts]] % layout.n_buckets
-    order = np.argsort(buckets, kind="stable")
-    columns = np.stack([keys[firsts], first_id.view(np.uint64), last_id > first_id])
-    return _to_buckets(shard.number, buckets[order], columns[:, order])
-
-
-def _match_extensions(parcels: pa.Table) -> pa.Table:
-    """Tell each shard the first document of the extensions that it holds a later occurrence of."""
-    received = _unpack(parcels)
-    keys, ids, has_later = np.concatenate(received, 1)
-    kinds, kind_of = np.unique(keys, return_inverse=True)
-    first_id = np.full(len(kinds), _NO_ID)
-    np.minimum.at(first_id, kind_of, ids.view(np.int64))
-    answers = np.stack([keys, first_id[kind_of].view(np.uint64)])
-    is_repeat = (answers[1] != ids) | (has_later > 0)
-    bounds = bounds_of([columns.shape[1] for columns in received])
-    return _to_shards(parcels, (answers[:, a:b][:, is_repeat[a:b]] for a, b in zip(bounds, bounds[1:])))
-
-
-def _cut(min_words: int, schema: pa.Schema, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-    keys, first_id = np.concatenate([np.zeros((2, 0), np.uint64), *_unpack(parcels)], 1)
-    order = np.argsort(keys)
-    repeats, first_id = HashIndex(keys[order]), first_id[order].view(np.int64)
+    hashes, second_hashes = (rolling_hashes(shard.hashes, layout.min_words, lane)[starts] for lane in (0, 1))
+    ids = np.repeat(docs["id"].to_numpy(), shard.counts)[starts].view(np.uint64)
+    entries = np.stack([hashes, ids, np.zeros_like(ids), second_hashes % layout.tree.n_buckets])
+    return layout.tree.ask(_FirstHolders(), shard.number, entries)
+
+
+def _cut(min_words: int, schema: pa.Schema, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, first_id = contents(answers) if answers.num_rows else np.zeros((2, 0), np.uint64)
+    repeats, first_id = HashIndex(keys), first_id.view(np.int64)
     ids, results, done = docs["id"].to_numpy(), [], 0
     for texts in pieces(docs["text"]):
         words = texts.words()
@@ -199,37 +225,3 @@ def _without(text: str, spans: list[dict]) -> str:
         return text
     resumes = [text[span["end"] : after["start"]] for span, after in zip(spans, [*spans[1:], {"start": None}])]
     return text[: spans[0]["start"]] + "".join(part.lstrip(" \t\n\v\f\r") for part in resumes)
-
-
-def _to_buckets(shard: int, buckets: np.ndarray, columns: np.ndarray) -> pa.Table:
-    """One parcel for each run of equal ``buckets``."""
-    runs = run_bounds(buckets)
-    return _parcels((shard, int(buckets[a]), columns[:, a:b]) for a, b in zip(runs, runs[1:]))
-
-
-def _to_shards(parcels: pa.Table, answers: Iterable[np.ndarray]) -> pa.Table:
-    """One answer to each parcel."""
-    return _parcels(zip(parcels["shard"].to_pylist(), parcels["bucket"].to_pylist(), answers))
-
-
-def _parcels(addressed: Iterable[tuple[int, int, np.ndarray]]) -> pa.Table:
-    """Pack 64-bit columns whose first ascends. Its differences and all high bytes compress to almost nothing."""
-    rows = []
-    for shard, bucket, columns in addressed:
-        if columns.size:
-            packed = columns.copy()
-            packed[0, 1:] -= columns[0, :-1]
-            by_byte = packed.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
-            payload = bytes([len(columns)]) + pa.compress(by_byte, "zstd", asbytes=True)
-            rows.append({"shard": shard, "bucket": bucket, "size": len(by_byte), "payload": payload})
-    return pa.Table.from_pylist(rows, _PARCEL_SCHEMA)
-
-
-def _unpack(parcels: pa.Table) -> list[np.ndarray]:
-    unpacked = []
-    for size, payload in zip(parcels["size"].to_pylist(), parcels["payload"].to_pylist()):
-        by_byte = np.frombuffer(pa.decompress(payload[1:], size, "zstd"), np.uint8).reshape(payload[0], 8, -1)
-        columns = by_byte.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-        np.cumsum(columns[0], out=columns[0])
-        unpacked.append(columns)
-    return unpacked

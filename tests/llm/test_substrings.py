@@ -1,10 +1,12 @@
 """Substring deduplication against a dictionary of all windows."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from cartcast.llm.substrings import remove_repeats
+from cartcast.llm.parcels import BucketTree
+from cartcast.llm.substrings import BUCKET_BYTES, MAX_FAN_OUT, remove_repeats
 from tests.llm.corpus import documents, in_order, prose, words_of
 
 
@@ -47,6 +49,30 @@ def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     assert dict(remove_repeats(docs).groupBy("n_removed").min("doc_id").collect()) == {0: 0, 60: 1}
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 3])
+def test_hashes_that_pass_through_hubs_give_the_same_cuts(spark, max_fan_out):
+    draw = random.Random(max_fan_out)
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 40))) for _ in range(150)]
+    docs = documents(spark, texts)
+    through_hubs = in_order(remove_repeats(docs, 11, max_fan_out), "text", "removed_spans")
+    assert [words_of(text) for text, _ in through_hubs] == kept_by_brute_force(texts, 11)
+    assert through_hubs == in_order(remove_repeats(docs, 11), "text", "removed_spans")
+
+
+def test_the_tree_of_buckets_grows_in_levels_and_not_in_width():
+    trees = [BucketTree.spanning(size // BUCKET_BYTES, MAX_FAN_OUT) for size in (30 << 30, 100 << 40, 1 << 50)]
+    assert [(tree.fan_out, tree.levels) for tree in trees] == [(2560, 1), (2957, 2), (448, 3)]
+
+
+def test_one_row_repeated_throughout_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(6000).selectExpr("if(id < 3, id, NULL) AS doc_id", f"'{prose(20, 1)}' AS text")
+    found = remove_repeats(docs, 13).selectExpr("n_removed", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_removed for row in found) == {0: 1, 20: 5999}
+    assert max(Counter(row.task for row in found).values()) < 3000
+
+
 def test_odd_rows(odd_docs):
     found = remove_repeats(odd_docs, 13)
     assert in_order(found.where("n_removed > 0"), "doc_id", "text", "n_removed", "shard") == [(2, "", 80, "mine")]
