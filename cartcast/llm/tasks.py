@@ -56,10 +56,11 @@ def pieces(column: pa.Array | pa.ChunkedArray) -> Iterator[Texts]:
         yield Texts(raw and raw.decode(errors="replace") for raw in column[start:end].to_pylist())
 
 
-def annotate(docs: DataFrame, describe: Callable[[Texts], Mapping[str, object]], columns: str) -> DataFrame:
+def annotate(docs: DataFrame, describe: Callable[..., Mapping[str, object]], columns: str, *inputs: str) -> DataFrame:
     """Add the ``columns`` (in DDL) that ``describe`` computes for each batch of texts, without a shuffle.
 
-    Only the text goes to Python. Other columns stay in the JVM, and one with the name of a new column is replaced.
+    Only the text goes to Python, followed by the columns named as further ``inputs``. Other columns stay in the
+    JVM, and one with the name of a new column is replaced.
     """
     ship_library(docs.sparkSession)
     schema = StructType.fromDDL(columns)
@@ -68,12 +69,14 @@ def annotate(docs: DataFrame, describe: Callable[[Texts], Mapping[str, object]],
     @F.arrow_udf(schema)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in pieces(batch):
-                found = describe(texts)
+            column, *further = batch if inputs else [batch]
+            for texts in pieces(column):
+                found = describe(texts, *[values[: len(texts)] for values in further])
+                further = [values[len(texts) :] for values in further]
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
 
     # Spark never moves a filter below a generator, so filtering on a result does not run the function twice.
-    added = docs.select("*", F.inline(F.array(described(text_bytes()))))
+    added = docs.select("*", F.inline(F.array(described(text_bytes(), *inputs))))
     return added.drop(*[docs[name] for name in docs.columns if name.lower() in schema.names])
 
 

@@ -10,18 +10,20 @@ long and short texts be compared. A logistic curve turns their summed evidence i
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex, mix, run_bounds
+from cartcast.llm.arrays import HashIndex, distinct, mix, run_bounds
 from cartcast.llm.tasks import annotate, packed, unpacked, unsigned
 from cartcast.llm.text import Texts, Words
 from cartcast.llm.vocabulary import term_counts
+from cartcast.operators.joins import lookup_join, salted_join
 
 _SEGMENTS = "n_terms long, segments array<struct<start long, end long, log_odds double>>"
 # The least that an ordinary term costs, so that clean text always drifts downwards.
@@ -33,10 +35,12 @@ _LENGTH_MASK = 7
 
 @dataclass(frozen=True)
 class TermScores:
-    """The log-odds of the terms that lean toxic, and the ``background`` that all other terms share."""
+    """The ``log_odds`` of each ``term`` that leans toxic, and the ``background`` that all other terms share.
 
-    terms: HashIndex
-    log_odds: np.ndarray
+    A small ``table`` is held in memory and travels with the tasks. A large one stays in shared storage and is joined.
+    """
+
+    table: pa.Table | DataFrame
     background: float
 
 
@@ -51,38 +55,42 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, prior: float = 2.0, min_evidence: float = 5.0, max_terms: int = 100_000
+    labelled: DataFrame, prior: float = 2.0, min_evidence: float = 5.0, max_shipped_terms: int = 100_000
 ) -> ToxicityModel:
     """Learn from every row of ``text`` whose ``toxic`` is 0 or 1.
 
     A term is counted once per distinct pair of neighbours, so copies of a toxic text do not taint its harmless
     words. The Dirichlet prior adds ``prior`` occurrences of each term, shared out like all text. A term gets a
-    score of its own if the log-likelihood ratio for its leaning toxic reaches ``min_evidence``; the model keeps the
-    ``max_terms`` strongest. For calibration, each text is scored without its own occurrence of a term. Without
-    examples of both classes, every text gets the same score.
+    score of its own if the log-likelihood ratio for its leaning toxic reaches ``min_evidence``. All such terms are
+    kept: ``max_shipped_terms`` decides whether they travel with the tasks or are joined, and has no effect on a
+    score. For calibration, each text is scored without its own occurrence of a term. Without examples of both
+    classes, every text gets the same score.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("label"), "text")
+    if prior <= 0:
+        raise ValueError("prior must be positive")
+    rows = packed(labelled.where(F.col("toxic").isin(0, 1)), F.col("toxic").cast("int").alias("label"), "text")
     in_class = [F.sum(F.when(F.col("label") == label, F.col("contexts")).otherwise(0)) for label in "01"]
     counts = term_counts(rows, _terms).groupBy("term").agg(in_class[0].alias("clean"), in_class[1].alias("toxic"))
     counts = storage.stage(counts, "term-counts")
-    words = counts.where(F.col("term").bitwiseAND(_LENGTH_MASK) == 0)
-    n_clean, n_toxic = (1 + (total or 0) for total in words.agg(F.sum("clean"), F.sum("toxic")).first())
+    is_word = F.col("term").bitwiseAND(_LENGTH_MASK) == 0
+    in_words = [F.coalesce(F.sum(F.when(is_word, F.col(name))), F.lit(0)) for name in ("clean", "toxic")]
+    n_clean, n_toxic = (1 + total for total in counts.agg(*in_words).first())
     share = n_toxic / (n_clean + n_toxic)
 
-    leaning = counts.withColumn("evidence", _leaning_evidence(share)).where(F.col("evidence") >= min_evidence)
-    kept = leaning.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    order = np.argsort(unsigned(kept["term"]))
-    terms, clean, toxic = (kept[name].to_numpy()[order] for name in ("term", "clean", "toxic"))
+    leaning = counts.where(_leaning_evidence(share) >= min_evidence)
+    n_leaning, leaning_clean, leaning_toxic = leaning.agg(F.count("*"), *in_words).first()
+    background = min(float(np.log1p(-leaning_toxic / n_toxic) - np.log1p(-leaning_clean / n_clean)), _MAX_BACKGROUND)
 
-    def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        return np.log(toxic.clip(0) / share + prior) - np.log(clean.clip(0) / (1 - share) + prior)
+    def scores(less_clean: int = 0, less_toxic: int = 0) -> TermScores:
+        clean = F.greatest(F.col("clean") - less_clean, F.lit(0)) / (1 - share)
+        toxic = F.greatest(F.col("toxic") - less_toxic, F.lit(0)) / share
+        table = leaning.select("term", (F.log(toxic + prior) - F.log(clean + prior)).alias("log_odds"))
+        return TermScores(table.toArrow() if n_leaning <= max_shipped_terms else table, background)
 
-    is_word = terms & _LENGTH_MASK == 0
-    background = float(np.log1p(-toxic[is_word].sum() / n_toxic) - np.log1p(-clean[is_word].sum() / n_clean))
-    scores = TermScores(HashIndex(terms.view(np.uint64)), log_odds(clean, toxic), min(background, _MAX_BACKGROUND))
-    left_out = [replace(scores, log_odds=odds) for odds in (log_odds(clean - 1, toxic), log_odds(clean, toxic - 1))]
-    by_class = [annotate(rows.where(F.col("label") == k), partial(_segments, left_out[k]), _SEGMENTS) for k in (0, 1)]
-    return _calibrated(scores, storage.stage(by_class[0].unionByName(by_class[1]).drop("text"), "segments"))
+    clean_texts = _with_segments(rows.where(F.col("label") == 0), scores(less_clean=1))
+    toxic_texts = _with_segments(rows.where(F.col("label") == 1), scores(less_toxic=1))
+    scored = clean_texts.unionByName(toxic_texts).select("label", "n_terms", "segments")
+    return _calibrated(scores(), storage.stage(scored, "segments"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0.05) -> DataFrame:
@@ -91,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     The spans are the maximal segments that clean text of this length would show with a chance of at most
     ``max_p_value``. A null or empty text has none, and gets the lowest score.
     """
-    found = annotate(packed(docs, "text"), partial(_segments, model.scores), _SEGMENTS)
+    found = _with_segments(packed(docs, "text"), model.scores)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model.chance_rate)))
 
     def with_p_value(segment: Column) -> Column:
@@ -144,12 +152,42 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _segments(scores: TermScores, texts: Texts) -> dict:
+def _with_segments(rows: DataFrame, scores: TermScores) -> DataFrame:
+    """Add ``n_terms`` and ``segments`` to packed rows. A stored table first brings each text its own terms' scores."""
+    if isinstance(scores.table, pa.Table):
+        return annotate(rows, partial(_segments, *_indexed(scores.table), scores.background), _SEGMENTS)
+    rows = rows.withColumn("digest", F.sha2("text", 256))
+    terms = annotate(rows.select("digest", "text").distinct(), _list_terms, "terms array<long>")
+    terms = terms.select("digest", F.explode("terms").alias("term"))
+    known = storage.stage(lookup_join(terms, scores.table, ["term"], "inner", spread_by="digest"), "known-terms")
+    by_text = known.groupBy("digest").agg(F.collect_list(F.struct("term", "log_odds")).alias("known"))
+    supplied = salted_join(rows, by_text, ["digest"], "left", spread_by="row")
+    return annotate(supplied, partial(_segments_of_known, scores.background), _SEGMENTS, "known")
+
+
+def _indexed(table: pa.Table) -> tuple[HashIndex, np.ndarray]:
+    terms, first = np.unique(unsigned(table["term"]), return_index=True)
+    return HashIndex(terms), table["log_odds"].to_numpy()[first]
+
+
+def _list_terms(texts: Texts) -> dict:
+    words = texts.terms()
+    terms, word_of = _terms(words)
+    order = np.argsort(word_of, kind="stable")
+    by_text = np.split(terms[order].view(np.int64), np.searchsorted(word_of[order], words.bounds[1:-1]))
+    return {"terms": [distinct(of_text) for of_text in by_text]}
+
+
+def _segments_of_known(background: float, texts: Texts, known: pa.ListArray) -> dict:
+    return _segments(*_indexed(pa.Table.from_struct_array(known.flatten())), background, texts)
+
+
+def _segments(index: HashIndex, term_log_odds: np.ndarray, background: float, texts: Texts) -> dict:
     words = texts.terms()
     terms, word_of = _terms(words)
-    known, entries = scores.terms.find(terms)
-    log_odds = np.full(len(words), scores.background)
-    np.maximum.at(log_odds, word_of[known], scores.log_odds[entries])
+    known, entries = index.find(terms)
+    log_odds = np.full(len(words), background)
+    np.maximum.at(log_odds, word_of[known], term_log_odds[entries])
     positions = np.flatnonzero(log_odds > 0)
     runs = run_bounds(words.text_of[positions])
     segments = [[] for _ in range(len(texts))]

@@ -27,11 +27,16 @@ def segments_by_brute_force(scores, start, end):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     draw = random.Random(0)
     rows = [(prose(100, seed), 0) for seed in range(300)]
     rows += [(f"{prose(50, -k)} {' '.join(draw.choices(INSULTS, k=3))} {prose(50, k / 2)}", 1) for k in range(1, 80)]
-    return toxicity.fit_toxicity_model(frame(spark, [*rows, (None, 0), ("grox", None)], "text string, toxic int"))
+    return frame(spark, [*rows, (None, 0), ("grox", None)], "text string, toxic int")
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return toxicity.fit_toxicity_model(labelled)
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))
@@ -49,6 +54,14 @@ def test_each_passage_of_a_long_text_is_found_and_length_alone_is_harmless(spark
     assert (toxic.predicted, clean.predicted, clean.toxic_spans) == (1, 0, [])
 
 
+def test_terms_too_many_to_ship_are_joined_and_score_the_same(spark, labelled, model):
+    texts = [None, "", "grox", "grox", prose(120_000, "long"), *(f"{prose(40, one)} {one} snarg" for one in INSULTS)]
+    models = model, toxicity.fit_toxicity_model(labelled, max_shipped_terms=1)
+    scored = (toxicity.score_toxicity(documents(spark, texts), one) for one in models)
+    shipped, joined = (in_order(rows, "predicted", "score", "toxic_spans") for rows in scored)
+    assert joined == shipped and [predicted for predicted, _, _ in joined[-5:]] == [0, 1, 1, 1, 1]
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     labels = queries.load_corpus_table(spark, sample_dir, "labels")
     held_out = queries.document_toxicity(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
