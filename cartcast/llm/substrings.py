@@ -110,7 +110,7 @@ def _spread_repeated_rows(rows: DataFrame, n_shards: int) -> DataFrame:
     hot = hot_key_hashes(rows, ["id"])
     if not hot:
         return rows
-    is_hot = F.xxhash64("id").isin(hot)
+    is_hot = F.xxhash64("id").isin(*hot)
     dealt = rows.where(is_hot).withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards))
     return rows.where(~is_hot).unionByName(storage.checkpoint(dealt))
 
