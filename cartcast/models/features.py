@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.events import CATEGORY_LEVELS
 from cartcast.functions.numbers import random_draw
-from cartcast.operators.joins import fits_broadcast, lookup_join, salted_join
+from cartcast.operators.joins import fits_broadcast, hot_share, lookup_join, salted_join
 from cartcast.operators.sampling import assign_folds
 from cartcast.schemas import BIGINT, DOUBLE, LABEL, InvalidInput, declare
 from cartcast.sources.tables import read_table, write_table
@@ -32,7 +32,6 @@ _PARTS = 5
 _SMOOTHING_CARTS = 20
 # The level that every cart has. Its counts are the totals.
 _ALL_CARTS = 0
-_HOT_SHARE = 0.005
 _TASK_BYTES = 16 << 20
 
 
@@ -221,14 +220,15 @@ def _level_odds(cells: DataFrame, fits: Sequence[ClassCounts]) -> DataFrame:
 def _with_levels(carts: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each column's row of ``levels`` as ``<column>_level``. That table knows its own hot levels."""
     small = fits_broadcast(levels)
-    hot = [] if small else levels.where(F.col("share") >= _HOT_SHARE).select(F.xxhash64("level")).collect()
+    heavy = levels.where(F.col("share") >= hot_share(levels.sparkSession))
+    hot = {} if small else dict(heavy.select(F.xxhash64("level"), "share").collect())
     entries = levels.selectExpr("level AS _level", "struct(share, log_odds) AS _entry")
     for name in columns:
         keyed = carts.selectExpr("*", f"{_level_sql(name)} AS _level")
         if small:
             matched = lookup_join(keyed, entries, ["_level"], "left", spread_by="*", small=True)
         else:
-            matched = salted_join(keyed, entries, ["_level"], "left", spread_by="*", hot=[key for (key,) in hot])
+            matched = salted_join(keyed, entries, ["_level"], "left", spread_by="*", hot=hot)
         carts = matched.selectExpr("* EXCEPT (_level, _entry)", f"_entry AS {name}_level")
     return carts
 

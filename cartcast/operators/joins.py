@@ -1,8 +1,10 @@
 """Many-to-one joins that stay even when one key, such as a shared account, holds a third of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -11,8 +13,9 @@ from cartcast.session import shuffle_partitions
 MAX_BROADCAST_BYTES = 32 << 20
 
 _KEY_SAMPLE = 0.02
-_MAX_SALTED_KEYS = 256
-_SALTS_PER_TASK = 4
+_FIRST_LOOK_KEYS = 256
+# A hot key gets this many salts for each task's worth of its rows, rounded up to a power of two.
+_SALTS_PER_TASK = 16
 # A key is hot once its rows alone would fill this much of an average task, and it is not just sampled by luck.
 _HOT_TASK_SHARE = 0.1
 _MIN_SIGHTINGS = 5
@@ -48,14 +51,15 @@ def salted_join(
     *,
     spread_by: str,
     key_source: DataFrame | None = None,
-    hot: list[int] | None = None,
+    hot: Mapping[int, float] | None = None,
 ) -> DataFrame:
-    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` shuffle join that spreads hot keys over all tasks.
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` shuffle join that splits every hot key by its weight.
 
-    The facts of a hot key are scattered by the column ``spread_by``, which should vary within a key, and
-    only the dimension rows of hot keys are copied to meet them. Hot keys are looked for in ``key_source``:
-    name the table that ``facts`` derive from, if they are costly to compute. A caller that already knows the
-    ``hot`` keys passes their ``xxhash64`` instead, and ``facts`` may then be a stream.
+    The facts of a hot key are scattered by the column ``spread_by``, which should vary within a key, and only the
+    dimension rows of hot keys are copied to meet them. However many keys are hot, they have at most 32 salts per
+    task between them. Hot keys are looked for in ``key_source``: name the table that ``facts`` derive from, if they
+    are costly to compute. A caller that already knows the ``hot`` keys passes them as ``hot_key_hashes`` would, and
+    ``facts`` may then be a stream.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted: it would keep the copied dimension rows")
@@ -64,20 +68,44 @@ def salted_join(
     if not hot:
         return _facts_first(facts.join(dimension, list(keys), how), facts)
 
-    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    scattered = facts.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0))
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = salt_count(dict(facts.select(*keys).dtypes), hot, shuffle_partitions(facts.sparkSession))
+    scattered = facts.withColumn("salt", F.when(salts > 1, F.pmod(F.hash(spread_by), salts)).otherwise(0))
+    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _facts_first(scattered.join(copied, [*keys, "salt"], how).drop("salt"), facts)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys in a sample. A key that is missed is still joined, only without salt."""
+def hot_share(spark: SparkSession) -> float:
+    """The share of all rows that makes a key hot. No more than ten keys per task can reach it."""
+    return _HOT_TASK_SHARE / shuffle_partitions(spark)
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The ``xxhash64`` of every key that is hot in a sample, with its share of the rows.
+
+    One pass finds the total and the heaviest keys. Only if all of those are hot does a second one fetch the rest.
+    A key that the sample misses is still joined, only without salt.
+    """
     sample = rows.select(*keys).sample(_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    heaviest = dict(counts.take(_MAX_SALTED_KEYS + 1))
-    average_task = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in heaviest.items() if count >= max(_MIN_SIGHTINGS, _HOT_TASK_SHARE * average_task)]
+    heaviest = dict(counts.take(_FIRST_LOOK_KEYS + 1))
+    total = heaviest.pop(None, 0)
+    least = max(_MIN_SIGHTINGS, hot_share(rows.sparkSession) * total)
+    if len(heaviest) == _FIRST_LOOK_KEYS and min(heaviest.values()) >= least:
+        heaviest = dict(sample.groupBy("key").count().where(F.col("count") >= least).collect())
+    return {key: count / total for key, count in heaviest.items() if count >= least}
+
+
+def salt_count(key_types: Mapping[str, str], hot: Mapping[int, float], tasks: int) -> Column:
+    """Into how many parts each row's key is split. Keys with the same number are looked up in one hash set.
+
+    An ``int`` hashes unlike the equal ``bigint``, so both sides of a join are hashed as the same ``key_types``.
+    """
+    tiers = defaultdict(list)
+    for key, share in hot.items():
+        tiers[2 ** max(1, ceil(log2(_SALTS_PER_TASK * tasks * share)))].append(f"{key}L")
+    hashed = "xxhash64(" + ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in key_types.items()) + ")"
+    cases = " ".join(f"WHEN {hashed} IN ({', '.join(members)}) THEN {salts}" for salts, members in tiers.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if tiers else F.lit(1)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

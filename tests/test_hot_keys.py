@@ -45,6 +45,33 @@ def test_salted_join_is_exact_and_even(spark, nothing_is_small, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_every_hot_key_is_split_by_its_weight_on_a_large_cluster(spark):
+    tasks = 2000
+    facts = spark.range(0, 1_500_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id % 500) AS user_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        hot = joins.hot_key_hashes(facts, ["user_id"])
+    users = spark.range(-1, 600).selectExpr("id AS user_id")
+    salts = dict(users.select("user_id", joins.salt_count({"user_id": "bigint"}, hot, tasks)).collect())
+    assert salts[-1] >= tasks
+    assert all(16 <= salts[user] <= 128 for user in range(500))
+    assert all(salts[user] == 1 for user in range(500, 600))
+    assert sum(salts.values()) <= 32 * tasks
+
+
+def test_keys_with_different_numbers_of_salts_join_exactly(spark, nothing_is_small):
+    facts = spark.range(1, 30_000).selectExpr("id", "floor(log2(id)) AS user_id", "string(id % 2) AS `odd name`")
+    users = spark.range(40).selectExpr("id DIV 3 + 2 AS user_id", "string(id % 2) AS `odd name`", "-id AS score")
+    keys = ["user_id", "odd name"]
+    joined = joins.salted_join(facts, users, keys, "left", spread_by="id")
+    assert_same_table(joined, facts.join(users, keys, "left").select(*joined.columns))
+
+
+def test_a_narrower_key_type_in_the_dimension_loses_no_match(spark, nothing_is_small):
+    facts = spark.range(9000).selectExpr("id", "id % 3 AS user_id")
+    users = spark.range(3).selectExpr("int(id) AS user_id")
+    assert joins.salted_join(facts, users, ["user_id"], "inner", spread_by="id").count() == 9000
+
+
 def test_joins_that_would_keep_copies_are_refused(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         joins.salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by="id")
