@@ -25,7 +25,8 @@ _MIN_ARRAY_STEP = 128
 class PrefixBpe:
     """A merge list, each merge a pair of symbol sequences, prepared for counting prefixes."""
 
-    def __init__(self, merges: Iterable[tuple[tuple[int, ...], tuple[int, ...]]]):
+    def __init__(self, merges: Iterable[tuple[tuple[int, ...], tuple[int, ...]]], marks_word_ends: bool):
+        self._marks_word_ends = marks_word_ends
         numbers = {(symbol,): symbol for symbol in range(_N_SYMBOLS)}
         self._parts, self._merged = [(symbol, symbol) for symbol in range(_N_SYMBOLS)], {}
         for left, right in merges:
@@ -88,6 +89,8 @@ class PrefixBpe:
                     last[prefix], inner[prefix] = token, inner.item(before) + 1
                     break
                 token = self._shorter.item(token)
+        if not self._marks_word_ends:
+            return inner[prefix_at]
         return settle(np.arange(len(places)), self._longest_tokens(data, places, depths, WORD_END))[1][prefix_at]
 
     def _longest_tokens(self, data: np.ndarray, places: np.ndarray, depths: np.ndarray, mark: int) -> np.ndarray:

@@ -17,9 +17,9 @@ from cartcast.llm.tokenizer import PrefixTokenizer
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens``, whether that is ``over_limit``, and ``fit_chars``: the longest prefix within it.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file on the machine that submits the job, for a byte-level BPE that
-    lower-cases and marks word ends. Counts equal that library's, without begin or end tokens; a special string in a
-    text is one token. A null text counts as empty, with zeros throughout.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file on the machine that submits the job, for a byte-level BPE of a
+    family that ``PrefixTokenizer`` knows. Counts equal that library's, without begin or end tokens; a special string
+    in a text is one token. A null text counts as empty, with zeros throughout.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")

@@ -1,111 +1,74 @@
-"""Token counts at every character prefix, for byte-level BPE tokenizers that lower-case and mark word ends."""
+"""Token counts at every character prefix, for the byte-level BPE tokenizers of ``tokenizers`` JSON files."""
 
 import json
 import re
-import sys
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import regex
-from tokenizers import Regex, normalizers, pre_tokenizers
+from tokenizers import pre_tokenizers
 
-from cartcast.llm.arrays import bounds_of, distinct, kinds_of, ranges
+from cartcast.llm.arrays import bounds_of
 from cartcast.llm.bpe import WORD_END, PrefixBpe
-from cartcast.llm.text import Texts, Words
+from cartcast.llm.text import Texts
+from cartcast.llm.token_splitting import LeadingSpaceSplitter, Splitter, WordEndSplitter
 
-# How this family of tokenizers normalises text and splits it into pieces, as its JSON files state it.
-_NORMALISERS = ["NFC", "Replace", "Lowercase"]
-_CONTRACTION = "'s|'t|'re|'ve|'m|'ll|'d"
-_PIECE_PATTERN = _CONTRACTION + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-
-_UNSEEN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
-# The one character whose lower case is longer than itself.
-_DOTTED_CAPITAL_I = "İ"
+# Options of the model and of its special strings that would change a count.
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_SPECIAL_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
 class PrefixTokenizer:
-    """Built from the text of a ``tokenizers`` JSON file. Unicode classes and case are asked of that library."""
+    """Built from the text of a JSON file. Raises ``ValueError`` for a tokenizer that it could not count exactly.
+
+    Two families are known: one lower-cases and marks word ends, and the other keeps a word's leading space.
+    """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        model = settings["model"]
-        steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
-        splits_alike = json.dumps(_PIECE_PATTERN) in json.dumps(settings["pre_tokenizer"])
-        if not (model.get("end_of_word_suffix") and steps == _NORMALISERS and splits_alike):
-            raise ValueError("prefix counts need a byte-level BPE tokenizer that lower-cases and marks word ends")
+        family, model = _family(settings), settings["model"]
+        word_end = model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._bpe = PrefixBpe([_symbols(token, model["end_of_word_suffix"]) for token in pair] for pair in pairs)
+        merges = ([_symbols(token, word_end) for token in pair] for pair in pairs)
+        self._splitter = family(PrefixBpe(merges, marks_word_ends=bool(word_end)))
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._normalise = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        self._normal_length = lru_cache(1 << 16)(lambda cluster: len(self._normalise(cluster)))
-        self._split = pre_tokenizers.Split(Regex(_PIECE_PATTERN), "removed", invert=True).pre_tokenize_str
-        self._kinds, self._lower = np.zeros(sys.maxunicode + 1, np.uint8), np.zeros(sys.maxunicode + 1, np.uint32)
 
     def prefix_counts(self, texts: Texts) -> np.ndarray:
         """The counts of the prefixes of 0, 1, 2 ... characters of each text, under the texts' own bounds."""
         # A special string is ordinary text up to its last character. That one makes a single token of it.
-        plain = [self._specials.sub(lambda special: special[0][:-1] + " ", text) for text in texts.each]
-        composed = [self._composed(text) for text in plain]
-        normal = Texts(text for text, _ in composed)
-        steps = self._steps(normal)
-        if any(ends is not None for _, ends in composed):
-            ends = [np.arange(1, len(text) + 2) if ends is None else ends for text, ends in composed]
-            ends = np.concatenate(ends) + np.repeat(normal.bounds[:-1], np.diff(texts.bounds))
-            steps = np.diff(bounds_of(steps)[ends], prepend=0)
-        for special in self._specials.finditer(texts.joined):
-            steps[special.end() - 1] += 1 - steps[special.start() : special.end()].sum()
+        specials = [special.span() for special in self._specials.finditer(texts.joined)]
+        steps = self._splitter.steps(_broken_at(texts, [end - 1 for _, end in specials]))
+        for start, end in specials:
+            steps[end - 1] += 1 - steps[start:end].sum()
         counts = bounds_of(steps)[:-1]
         return counts - np.repeat(counts[texts.bounds[:-1]], np.diff(texts.bounds))
 
-    def _composed(self, text: str) -> tuple[str, np.ndarray | None]:
-        """The text in a form that lower-cases one to one, and where each character ends in it, unless nothing moved."""
-        if _DOTTED_CAPITAL_I not in text and unicodedata.is_normalized("NFC", text):
-            return text, None
-        normal, clusters = self._normalise(text), regex.findall(r" |\X", text)
-        ends = np.append(np.cumsum([*map(self._normal_length, clusters[:-1])], dtype=np.int64), len(normal))
-        return normal, np.append(np.repeat(ends.clip(0, len(normal)), [*map(len, clusters)]), len(normal) + 1)
-
-    def _steps(self, texts: Texts) -> np.ndarray:
-        """By how much each character changes the count. Each distinct piece is worked out once."""
-        pieces = self._pieces(texts)
-        examples, kind_of = kinds_of(pieces.hashes)
-        bounds = bounds_of(pieces.lengths[examples])
-        codes = pieces.symbols[ranges(pieces.starts[examples], pieces.lengths[examples])] - 1
-        data = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
-        byte_bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        counts = self._bpe.prefix_counts(data, byte_bounds[bounds])[byte_bounds[1:] - 1]
-        changes = np.diff(counts, prepend=0)
-        changes[bounds[:-1]] = counts[bounds[:-1]]
-        steps = np.zeros(len(texts.codes), np.int32)
-        steps[pieces.symbols != 0] = changes.astype(np.int32)[ranges(bounds[kind_of], pieces.lengths)]
-        return steps
-
-    def _pieces(self, texts: Texts) -> Words:
-        """Split like ``_PIECE_PATTERN``: contractions, runs of letters, single digits, and runs of anything else."""
-        for code in distinct(texts.codes[self._kinds.take(texts.codes) == _UNSEEN]).tolist():
-            self._learn(code)
-        kinds, lower = self._kinds.take(texts.codes), self._lower.take(texts.codes)
-        is_edge = (np.diff(kinds, prepend=np.uint8(_SPACE)) != 0) | (kinds == _DIGIT)
-        for contraction in re.finditer(_CONTRACTION, lower.tobytes().decode("utf-32-le")):
-            if is_edge[contraction.start()]:
-                is_edge[contraction.start() + 1], is_edge[contraction.end()] = False, True
-        edges = np.flatnonzero(is_edge)
-        is_piece = kinds[edges[:-1]] != _SPACE
-        return Words(texts, (lower + 1) * (kinds != _SPACE), (edges[:-1][is_piece], edges[1:][is_piece]))
-
-    def _learn(self, code: int) -> None:
-        """Find a character's lower case, and its class by how the library splits it from its neighbours."""
-        lower = self._normalise(chr(code))
-        n_pieces = tuple(len(self._split(before + lower)) for before in ("", "a", "!"))
-        self._lower[code] = ord(lower)
-        self._kinds[code] = {(0, 1, 1): _SPACE, (1, 1, 2): _LETTER, (1, 2, 1): _OTHER, (1, 2, 2): _DIGIT}[n_pieces]
+
+def _family(settings: dict) -> type[Splitter]:
+    model = settings["model"]
+    special_options = [*_SPECIAL_OPTIONS, "normalized"] if settings["normalizer"] else _SPECIAL_OPTIONS
+    options = [name for name in _MODEL_OPTIONS if model.get(name)]
+    options += [name for name in special_options if any(token.get(name) for token in settings["added_tokens"])]
+    if options:
+        raise ValueError(f"prefix counts need a tokenizer without {', '.join(options)}")
+    for family in (WordEndSplitter, LeadingSpaceSplitter):
+        if model.get("type", "BPE") == "BPE" and family.describes(settings):
+            return family
+    raise ValueError("prefix counts need a byte-level BPE tokenizer that marks word ends or keeps leading spaces")
+
+
+def _broken_at(texts: Texts, places: list[int]) -> Texts:
+    """The same batch, where the characters at ``places`` become ends of texts. Nothing else moves."""
+    if not places:
+        return texts
+    ends = sorted([*(texts.bounds[1:] - 1).tolist(), *places])
+    return Texts(texts.joined[before + 1 : end] for before, end in zip([-1, *ends], ends))
 
 
 def _symbols(token: str, word_end: str) -> tuple[int, ...]:
-    *head, last = map(_byte_values().get, token.removesuffix(word_end))
-    return (*head, last + WORD_END * token.endswith(word_end))
+    bare = token.removesuffix(word_end)
+    *head, last = map(_byte_values().get, bare)
+    return (*head, last + WORD_END * (bare != token))
 
 
 @lru_cache(1)

@@ -1,7 +1,9 @@
 """Prefix token counts against encoding each prefix with the tokenizer's own library."""
 
+import json
 import os
 import random
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,57 +18,79 @@ from cartcast.llm.tokenizer import PrefixTokenizer
 from tests.llm.corpus import documents, in_order, prose
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-LIBRARY = Tokenizer.from_file(FILE)
+LEADING_SPACE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 FRAGMENTS = [*"aAsStT'’ \n.!<|>19²ßΣς中\u00a0\x1c\x00\x85\U0001f600", "'re", "'LL", "the", "ing", "<|endoftext|>"]
+BLANK_FRAGMENTS = [*"  \n\n\t\r\u00a0\u2003a1!'", "'s", "'ll", "<|endoftext|>"]
 ODD_FRAGMENTS = [*"İ\u0301\u0323\u212b\u1100\u1161\u200d\ufb01", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext|"]
 
 
-def count(text):
-    return len(LIBRARY.encode(text or "", add_special_tokens=False))
+library = cache(Tokenizer.from_file)
+
+
+def library_count(text, file=FILE):
+    return len(library(file).encode(text or "", add_special_tokens=False))
+
+
+@pytest.fixture(scope="module", params=[FILE, LEADING_SPACE_FILE], ids=["word ends", "leading spaces"])
+def file(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return PrefixTokenizer(Path(FILE).read_text(encoding="utf-8"))
+def count(file):
+    return partial(library_count, file=file)
+
+
+@pytest.fixture(scope="module")
+def tokenizer(file):
+    return PrefixTokenizer(Path(file).read_text(encoding="utf-8"))
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
-def test_every_prefix_has_the_librarys_count(tokenizer, text):
+def test_every_prefix_has_the_librarys_count(tokenizer, count, text):
     assert tokenizer.prefix_counts(Texts([text])).tolist() == [count(text[:end]) for end in range(len(text) + 1)]
 
 
-def test_whole_texts_of_any_characters_have_the_librarys_count(tokenizer):
+def test_white_space_never_reaches_into_the_next_text_or_past_a_special_string(tokenizer, count):
+    draw = random.Random(1)
+    texts = Texts("".join(draw.choices(BLANK_FRAGMENTS, k=draw.randrange(9))) for _ in range(1000))
+    expected = [count(text[:end]) for text in texts.each for end in range(len(text) + 1)]
+    assert tokenizer.prefix_counts(texts).tolist() == expected
+
+
+def test_whole_texts_of_any_characters_have_the_librarys_count(tokenizer, count):
     draw = random.Random(0)
     anything = [chr(code) for code in draw.sample(range(0x20000), 3000) if not 0xD800 <= code < 0xE000]
     texts = Texts("".join(draw.choices([*FRAGMENTS, *ODD_FRAGMENTS, *[odd] * 5], k=12)) for odd in anything)
     assert tokenizer.prefix_counts(texts)[texts.bounds[1:] - 1].tolist() == list(map(count, texts.each))
 
 
-def test_prefixes_of_a_large_batch_and_of_long_pieces(tokenizer):
-    texts = Texts([*prose(600, 1, "bb").split(), prose(80, 2).replace(" ", ""), "=" * 300, "a" * 300])
+def test_prefixes_of_a_large_batch_and_of_long_pieces(tokenizer, count):
+    texts = Texts([*prose(600, 1, "bb").split(), prose(80, 2).replace(" ", ""), "=" * 300, "a" * 300, "\n" * 300])
     expected = [count(text[:end]) for text in texts.each for end in range(len(text) + 1)]
     assert tokenizer.prefix_counts(texts).tolist() == expected
 
 
 def test_sample_has_the_librarys_counts(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    expected = [(len(text.encode()), n_tokens, n_tokens > 2048) for text, n_tokens in zip(texts, map(count, texts))]
+    counted = zip(texts, map(library_count, texts))
+    expected = [(len(text.encode()), n_tokens, n_tokens > 2048) for text, n_tokens in counted]
     assert in_order(queries.document_tokens(spark, sample_dir), "n_bytes", "n_tokens", "over_limit") == expected
 
 
-def test_stored_table_answers_any_budget(spark):
+def test_stored_table_answers_any_budget(spark, file, count):
     text = "Unbelievably, it's 2019's best tokenization"
     counts = [count(text[:end]) for end in range(len(text) + 1)]
-    indexed = token_counts.index_prefixes(documents(spark, [text]), FILE)
+    indexed = token_counts.index_prefixes(documents(spark, [text]), file)
     longest = [max(end for end, n_tokens in enumerate(counts) if n_tokens <= budget) for budget in range(14)]
     assert list(indexed.select(*map(token_counts.chars_within, range(14))).first()) == longest
     assert indexed.select(*map(token_counts.tokens_in_prefix, (0, 9, 999))).first() == (0, counts[9], counts[-1])
 
 
-def test_odd_rows(odd_docs):
-    found = token_counts.count_tokens(odd_docs, FILE, limit=100).collect()
+def test_odd_rows(odd_docs, file, count):
+    found = token_counts.count_tokens(odd_docs, file, limit=100).collect()
     assert len(found) == odd_docs.count()
     for row in found:
         text = row.text or ""
@@ -75,6 +99,20 @@ def test_odd_rows(odd_docs):
         assert row.fit_chars == len(text) or count(text[: row.fit_chars + 1]) > 100
 
 
-def test_another_kind_of_tokenizer_is_refused(odd_docs):
-    with pytest.raises(ValueError):
-        token_counts.count_tokens(odd_docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda definition: definition.update(pre_tokenizer={"type": "Whitespace"}),
+        lambda definition: definition.update(normalizer={"type": "NFKC"}),
+        lambda definition: definition["model"].update(type="WordPiece"),
+        lambda definition: definition["model"].update(ignore_merges=True),
+        lambda definition: definition["added_tokens"][0].update(lstrip=True),
+    ],
+    ids=["splitting", "normalising", "model", "merging", "special strings"],
+)
+def test_another_kind_of_tokenizer_is_refused(odd_docs, file, tmp_path, change):
+    definition = json.loads(Path(file).read_text(encoding="utf-8"))
+    change(definition)
+    (tmp_path / "other.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="prefix counts need"):
+        token_counts.count_tokens(odd_docs, str(tmp_path / "other.json"))
