@@ -24,3 +24,8 @@ def days_between(start: Column, end: Column) -> Column:
     """Fractional days of 86,400 seconds from ``start`` to ``end``; negative if ``start`` is later."""
     seconds = (end - start).cast("interval second").cast("decimal(19,6)")
     return (seconds * 1_000_000).cast("double") / MICROS_PER_DAY
+
+
+def whole_hours_between(start: Column, end: Column) -> Column:
+    """The completed hours from ``start`` to an ``end`` that is not earlier."""
+    return (end - start).cast("interval hour").cast("long")

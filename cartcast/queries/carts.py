@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators import carts
+from cartcast.operators import carts, retention
 from cartcast.plans import exports, monitoring, refresh
 from cartcast.queries import MID_MONTH, MONTH_END
 from cartcast.sources.tables import load_table, table_path
@@ -19,6 +19,11 @@ def brand_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.brand_abandonment(load_table(spark, data_dir, "shop_events"))
 
 
+def cart_purchase_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate hour by hour how many carts get bought in any session, to see when a cart counts as abandoned."""
+    return retention.purchase_delay_curve(load_table(spark, data_dir, "shop_events"), MONTH_END)
+
+
 def engaged_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every event of the users who carted or bought something."""
     return carts.engaged_user_events(load_table(spark, data_dir, "shop_events"))

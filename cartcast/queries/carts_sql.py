@@ -131,3 +131,21 @@ SELECT feature, past_rows, current_rows, if(past_rows * current_rows > 0, distan
     if(past_rows * current_rows > 0, unseen_rows, NULL)::BIGINT AS unseen_rows
 FROM drift, sizes
 """
+
+PURCHASE_DELAY_CURVE = """
+    WITH known AS (SELECT * FROM shop_events WHERE event_time < TIMESTAMP '2019-11-01'),
+    carts AS (
+        SELECT user_id, product_id, min(event_time) AS carted FROM known
+        WHERE event_type = 'cart' AND user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+    outcomes AS (
+        SELECT carted, (
+            SELECT min(event_time) FROM known WHERE event_type = 'purchase' AND event_time >= carted
+            AND known.user_id = carts.user_id AND known.product_id = carts.product_id) AS bought
+        FROM carts),
+    hourly AS (
+        SELECT nth, count(*) AS open_carts, count(*) FILTER (bought < carted + to_hours(nth + 1)) AS purchases
+        FROM outcomes JOIN range(672) hours(nth) ON carted + to_hours(nth + 1) <= TIMESTAMP '2019-11-01'
+        WHERE bought IS NULL OR bought >= carted + to_hours(nth) GROUP BY nth)
+    SELECT nth AS hour, open_carts, purchases, purchases / open_carts AS hazard,
+        1 - product(1 - purchases / open_carts) OVER (ORDER BY nth) AS bought_share
+    FROM hourly WHERE purchases > 0"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators import rfm
+from cartcast.operators import retention, rfm
 from cartcast.operators.quartiles import approx_quartiles, exact_quartiles
 from cartcast.plans import refresh
 from cartcast.queries import FEED_END, MID_MONTH, MONTH_END
@@ -52,6 +52,11 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_migration(load_table(spark, data_dir, "shop_events"), MID_MONTH, MONTH_END)
 
 
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each week's new buyers: how many buy again in the later weeks, and what they have spent by then."""
+    return retention.buyer_cohorts(load_table(spark, data_dir, "shop_events"))
+
+
 def segment_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten brands that each segment buys most."""
     events = load_table(spark, data_dir, "shop_events")

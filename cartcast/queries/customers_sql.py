@@ -109,3 +109,18 @@ REFRESHED_SEGMENTS = f"""
 SELECT user_id, recency, frequency, monetary, rfm_label
 FROM ({_segments(_metrics(f"({MERGED_EVENTS})", "2019-11-04"))})
 """
+
+BUYER_COHORTS = """
+    WITH bought AS (
+        SELECT user_id, coalesce(price, 0) AS price, date_trunc('week', event_time)::DATE AS monday,
+            min(date_trunc('week', event_time)::DATE) OVER (PARTITION BY user_id) AS cohort_week
+        FROM shop_events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL),
+    sizes AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_buyers FROM bought GROUP BY ALL),
+    cells AS (
+        SELECT cohort_week, (monday - cohort_week) // 7 AS weeks_later, count(DISTINCT user_id) AS buyers,
+            sum(price) AS spent
+        FROM bought GROUP BY ALL)
+    SELECT cohort_week, weeks_later, cohort_buyers, buyers, 100 * buyers / cohort_buyers AS retained_pct,
+        spent::DOUBLE AS revenue,
+        (sum(spent) OVER (PARTITION BY cohort_week ORDER BY weeks_later))::DOUBLE / cohort_buyers AS value_per_buyer
+    FROM cells JOIN sizes USING (cohort_week)"""

@@ -44,6 +44,7 @@ STATED = {
     traffic.brand_leader_ratios: traffic_sql.BRAND_LEADER_RATIOS,
     carts.cart_labels: carts_sql.CART_LABELS,
     carts.brand_cart_abandonment: carts_sql.BRAND_ABANDONMENT,
+    carts.cart_purchase_delay: carts_sql.PURCHASE_DELAY_CURVE,
     carts.engaged_user_events: carts_sql.ENGAGED_USER_EVENTS,
     carts.session_activity: carts_sql.SESSION_ACTIVITY,
     carts.cart_features: carts_sql.CART_FEATURES,
@@ -61,6 +62,7 @@ STATED = {
     customers.rfm_segments: customers_sql.RFM_SEGMENTS,
     customers.rfm_segment_summary: customers_sql.SEGMENT_SUMMARY,
     customers.rfm_segment_migration: customers_sql.SEGMENT_MIGRATION,
+    customers.buyer_cohort_retention: customers_sql.BUYER_COHORTS,
     customers.segment_top_brands: customers_sql.SEGMENT_TOP_BRANDS,
     customers.orders_rfm_segments: customers_sql.ORDER_SEGMENTS,
     customers.refresh_rfm_segments: customers_sql.REFRESHED_SEGMENTS,
