@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, verbatim or lightly edited.
 
-Every window of a document that has the size of an item gets a SimHash of its words. A multi-index of the items'
-fingerprints finds all that lie within a Hamming radius. Each candidate is then verified by the exact weighted
-Jaccard similarity of its word shingles. Case and punctuation are ignored.
+A window of a document matches an item of its length if the weighted Jaccard similarity of their word shingles
+reaches a threshold. Such a window holds at least that share of the item's weight, so an index of the items' shingles
+finds every stretch of text where one can lie. All windows there are then compared exactly, and no match is left to
+chance. Case and punctuation are ignored.
 
 An index holds a bounded part of the benchmark and travels with the tasks, so documents are scanned where they lie.
 A larger benchmark takes one scan per part, and gives the same result as if it were one.
@@ -19,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex, bounds_of, ranges, rolling_hashes
-from cartcast.llm.simhash import HammingIndex, window_fingerprints
-from cartcast.llm.tasks import annotate, packed, unpacked, unsigned
+from cartcast.llm.arrays import HashIndex, bounds_of, rolling_hashes, run_bounds
+from cartcast.llm.tasks import annotate, packed, unpacked
 from cartcast.llm.text import Texts, Words
 from cartcast.operators.joins import salted_join
 
@@ -29,36 +29,27 @@ from cartcast.operators.joins import salted_join
 PART_WORDS = 200_000
 
 _LEAKS = "array<struct<start long, end long, item_id long, similarity double>>"
-# Words in more than this share of the items would make all fingerprints alike, so they have no vote.
-_COMMON_SHARE = 0.03
+# Weights are whole multiples of a small unit, so that running sums do not depend on what came before.
+_WEIGHT_UNITS = 1 << 32
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
 class Matching:
     """How alike a window and an item have to be.
 
-    ``radius`` is the Hamming distance within which every fingerprint is verified, and ``threshold`` the weighted
-    similarity of ``shingle_words``-word shingles that confirms it. Items under ``min_words`` words, which clean
-    text could hold by chance, are not searched for. Fingerprint sizes grow in steps of ``size_tolerance``, which
-    makes the scan's cost logarithmic in the range of lengths; verification always uses the item's own length.
+    ``threshold`` is the least weighted similarity of ``shingle_words``-word shingles. A window has the item's length,
+    or less where the text begins or ends. Items under ``min_words`` words, which clean text could hold by chance,
+    are not searched for.
     """
 
-    radius: int = 11
     shingle_words: int = 3
     threshold: float = 0.6
     min_words: int = 8
-    size_tolerance: float = 0.15
 
     def __post_init__(self):
-        if not (0 <= self.radius < 16 and 1 <= self.shingle_words <= self.min_words and self.size_tolerance >= 0):
-            raise ValueError("radius must be 0 to 15, shingle_words 1 to min_words, and size_tolerance not negative")
-
-    def window_size(self, item_words: int) -> int:
-        """The largest fingerprint size that fits into an item."""
-        size = self.min_words
-        while (larger := int(size * (1 + self.size_tolerance)) + 1) <= item_words:
-            size = larger
-        return size
+        if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
+            raise ValueError("threshold must be above 0 and at most 1, and shingle_words 1 to min_words")
 
 
 def find_leaks(
@@ -91,21 +82,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 @dataclass(frozen=True)
 class _Item:
-    """An item's hashed words, and how many items hold each of the shingles that it shares with others."""
+    """An item's hashed shingles, and how many items hold each of those that it shares with others."""
 
     item_id: int | None
-    words: np.ndarray
+    shingles: np.ndarray
     holders: dict[int, int]
 
 
 @dataclass(frozen=True)
-class _SizeClass:
-    """The fingerprints of all ``size``-word windows of some items, with each one's item and offset in it."""
+class _Probes:
+    """Indexed shingles, each with its item and weight, and per item the weight of them that a match ``needs``."""
 
-    size: int
-    index: HammingIndex
+    index: HashIndex
     items: np.ndarray
-    offsets: np.ndarray
+    weights: np.ndarray
+    needs: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -115,66 +106,99 @@ class _ItemIndex:
     matching: Matching
     items: list[_Item]
     n_items: int
-    common_words: HashIndex
 
     def leaks(self, terms: Words) -> Iterator[tuple[int, int, int, float]]:
         """The verified matches in a batch: first word, last word, item and similarity."""
-        best = None
-        for item, first, end in sorted(self._candidates(terms)):
-            if best and (item != best[2] or first > best[1]):
-                yield best
-                best = None
-            if not best or best[3] < 1:
-                similarity = self._similarity(terms.hashes[first:end], self.items[item])
+        shingles, best = _shingles(terms.hashes, self.matching), None
+        for item, *stretch in self._candidates(terms):
+            for first, last, similarity in self._similarities(self.items[item], shingles, *stretch):
+                if best and (item != best[2] or first > best[1]):
+                    yield best
+                    best = None
                 if similarity >= self.matching.threshold and (not best or similarity > best[3]):
-                    best = (first, end - 1, item, similarity)
+                    best = (first, last, item, similarity)
         if best:
             yield best
 
-    def _candidates(self, terms: Words) -> set[tuple[int, int, int]]:
-        """Items, each with the window of its length around a near fingerprint, cut to that fingerprint's text."""
-        candidates = set()
-        sizes = [size_class.size for size_class in self._size_classes]
-        for size_class, fingerprints in zip(self._size_classes, self._fingerprints(terms.hashes, sizes)):
-            windows, entries = size_class.index.search(fingerprints)
-            start, end = terms.bounds[terms.text_of[windows]], terms.bounds[terms.text_of[windows] + 1]
-            items, first = size_class.items[entries], windows - size_class.offsets[entries]
-            found = np.stack([items, np.maximum(first, start), np.minimum(first + self._lengths[items], end)], 1)
-            candidates.update(map(tuple, found[windows + size_class.size <= end].tolist()))
-        return candidates
-
-    def _fingerprints(self, words: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
-        abstains = np.zeros(len(words), bool)
-        abstains[self.common_words.find(words)[0]] = True
-        return window_fingerprints(words, abstains, sizes)
-
-    def _similarity(self, window: np.ndarray, item: _Item) -> float:
-        """The weight of the shingles in both over that of the shingles in either.
-
-        Shingles weigh by their rarity among the items, so the wording of a shared template proves little.
+    def _candidates(self, terms: Words) -> list[list[int]]:
+        """In order: an item, the first and last start of windows that may match, and their text's range of shingles."""
+        probes, width = self._probes, self.matching.shingle_words
+        places, shingles = terms.windows(width)
+        hits, entries = probes.index.find(shingles)
+        order = np.argsort(probes.items[entries], kind="stable")
+        places, entries = places[hits[order]], entries[order]
+        items, running = probes.items[entries], bounds_of(probes.weights[entries])
+        # The first hit in a matching window has the needed weight within the item's length from there on.
+        reach = np.minimum(places + self._lengths[items], terms.bounds[terms.text_of[places] + 1])
+        ahead = running[np.searchsorted(items * len(terms) + places, items * len(terms) + reach)] - running[:-1]
+        leading = ahead >= probes.needs[items]
+        items, places = items[leading], places[leading]
+        texts, lengths = terms.text_of[places], self._lengths[items]
+        runs = run_bounds(items, texts, np.cumsum(np.diff(places, prepend=0) > lengths))
+        found = np.stack([items, places - lengths + 1, places, terms.bounds[texts], terms.bounds[texts + 1] - width + 1])
+        found[2, runs[:-1]] = places[runs[1:] - 1]
+        return found.T[runs[:-1]].tolist()
+
+    def _similarities(
+        self, item: _Item, shingles: np.ndarray, earliest: int, latest: int, start: int, stop: int
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each window's first and last word, and the weight of the shingles in both over that of those in either.
+
+        The window slides by one shingle at a time, so the cost is linear even for a long item.
         """
-        left, right = (Counter(_shingles(words, self.matching).tolist()) for words in (window, item.words))
-        in_both, in_either = (
-            sum(count * log1p(self.n_items / item.holders.get(shingle, 1)) for shingle, count in shingles.items())
-            for shingles in (left & right, left | right)
-        )
-        return round(in_both / in_either, 6)
+        length, unmatched = len(item.shingles), Counter(item.shingles.tolist())
+        weights, foreign = self._weights(item), self._weight(1)
+        in_both, in_either = 0, sum(weights[shingle] * count for shingle, count in unmatched.items())
+        origin = left = right = max(earliest, start)
+        stretch = shingles[origin : min(latest + length, stop)].tolist()
+        for first in range(earliest, latest + 1):
+            while right < min(first + length, stop):
+                shingle, right = stretch[right - origin], right + 1
+                unmatched[shingle] -= 1
+                if unmatched[shingle] >= 0:
+                    in_both += weights[shingle]
+                else:
+                    in_either += weights.get(shingle, foreign)
+            if left < first:
+                shingle, left = stretch[left - origin], left + 1
+                if unmatched[shingle] >= 0:
+                    in_both -= weights[shingle]
+                else:
+                    in_either -= weights.get(shingle, foreign)
+                unmatched[shingle] += 1
+            yield left, right + self.matching.shingle_words - 2, round(in_both / in_either, _DIGITS)
+
+    def _weight(self, holders: int) -> int:
+        """Shingles weigh by their rarity among the items, so the wording of a shared template proves little."""
+        return round(_WEIGHT_UNITS * log1p(self.n_items / holders))
+
+    def _weights(self, item: _Item) -> dict[int, int]:
+        return {shingle: self._weight(item.holders.get(shingle, 1)) for shingle in item.shingles.tolist()}
 
     @cached_property
     def _lengths(self) -> np.ndarray:
-        return np.array([len(item.words) for item in self.items], np.int64)
+        return np.array([len(item.shingles) for item in self.items], np.int64)
 
     @cached_property
-    def _size_classes(self) -> list[_SizeClass]:
-        sizes, classes = [self.matching.window_size(length) for length in self._lengths.tolist()], []
-        for size in sorted(set(sizes)):
-            items = np.flatnonzero(np.equal(sizes, size))
-            counts = self._lengths[items] - size + 1
-            (fingerprints,) = self._fingerprints(np.concatenate([self.items[item].words for item in items]), [size])
-            inside_items = fingerprints[ranges(bounds_of(self._lengths[items])[:-1], counts)]
-            index = HammingIndex(inside_items, self.matching.radius)
-            classes.append(_SizeClass(size, index, np.repeat(items, counts), ranges(np.zeros_like(counts), counts)))
-        return classes
+    def _probes(self) -> _Probes:
+        """An item's commonest shingles, up to half of the weight that a match needs, are taken as found.
+
+        That loses no match, and spares a template's wording a hit for every item that shares it.
+        """
+        entries, needs = [], []
+        for number, item in enumerate(self.items):
+            weights, counts = self._weights(item), Counter(item.shingles.tolist())
+            total = sum(weights[shingle] * count for shingle, count in counts.items())
+            needed, granted = int((self.matching.threshold - 10**-_DIGITS) * total), 0
+            for shingle in sorted(weights, key=lambda shingle: (weights[shingle], shingle)):
+                if 2 * (granted + weights[shingle] * counts[shingle]) <= needed:
+                    granted += weights[shingle] * counts[shingle]
+                else:
+                    entries.append((shingle, number, weights[shingle]))
+            needs.append(needed - granted)
+        shingles, items, weights = np.array(entries, np.int64).reshape(-1, 3).T
+        order = np.argsort(shingles.view(np.uint64))
+        return _Probes(HashIndex(shingles[order].view(np.uint64)), items[order], weights[order], np.array(needs))
 
 
 class _Benchmark:
@@ -189,20 +213,15 @@ class _Benchmark:
         self._n_items, n_words = self._items.agg(F.count("*"), F.sum(F.size("words"))).first()
         self.n_parts = ceil((n_words or 1) / part_words)
 
-        # There are fewer of these than an average item has words, divided by the share.
-        words = self._items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        common = words.where(F.col("count") > max(1, _COMMON_SHARE * self._n_items)).toArrow()
-        self._common_words = HashIndex(np.sort(unsigned(common["word"])))
-
     def index(self, part: int) -> _ItemIndex:
         """One of ``n_parts`` about equal parts."""
         in_part = F.pmod("key", self.n_parts) == part
         shingles = self._items.select("key", F.explode(F.array_distinct("shingles")).alias("shingle"))
         shared = shingles.groupBy("shingle").count().where(F.col("count") > 1).join(shingles.where(in_part), "shingle")
         holders = shared.groupBy("key").agg(F.collect_list(F.struct("shingle", "count")).alias("holders"))
-        rows = self._items.where(in_part).join(holders, "key", "left").select("item_id", "words", "holders").collect()
-        items = [_Item(row.item_id, np.array(row.words).view(np.uint64), dict(row.holders or ())) for row in rows]
-        return _ItemIndex(self._matching, items, self._n_items, self._common_words)
+        rows = self._items.where(in_part).join(holders, "key", "left").drop("key", "words").collect()
+        items = [_Item(row.item_id, np.array(row.shingles, np.int64), dict(row.holders or ())) for row in rows]
+        return _ItemIndex(self._matching, items, self._n_items)
 
 
 def _shingles(words: np.ndarray, matching: Matching) -> np.ndarray:

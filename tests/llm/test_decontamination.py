@@ -1,5 +1,9 @@
 """Benchmark decontamination: fingerprints and index against brute force, and leaks planted in made-up texts."""
 
+import random
+from collections import Counter
+from math import log1p
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +20,41 @@ def benchmark(spark, items):
     return frame(spark, enumerate(items), "item_id long, text string")
 
 
+def shingles_of(words):
+    return Counter(zip(words, words[1:], words[2:]))
+
+
+def best_similarities(texts, items):
+    """Each text's highest similarity to the item of its number, by trying every window."""
+    holders = Counter(shingle for item in items for shingle in shingles_of(item.split()))
+
+    def similarity(window, own):
+        in_both, in_either = (
+            sum(count * log1p(len(items) / (holders[one] if one in own else 1)) for one, count in shingles.items())
+            for shingles in (window & own, window | own)
+        )
+        return round(in_both / in_either, 6)
+
+    for words, item in zip(map(str.split, texts), map(str.split, items)):
+        windows = (words[max(0, first) : first + len(item)] for first in range(1 - len(item), len(words)))
+        yield max(similarity(shingles_of(window), shingles_of(item)) for window in windows)
+
+
+def passages_near_the_threshold():
+    """Items, some with a template or a refrain, and for each a text with an edited or shortened copy."""
+    draw, texts, items = random.Random(0), [], []
+    for seed, size in enumerate([17, 20, 24, 28, 33, 38, 44, 51, 59] * 60):
+        opening = draw.choice(["", "", prose(7, "template"), f"{prose(4, -seed)} " * 3])
+        words = f"{opening} {prose(size, f'near {seed}')}".split()[:size]
+        n_changed = max(1, size // 4 - draw.randint(1, 4))
+        first = draw.randrange(size - n_changed)
+        replaced = edited(" ".join(words), range(first, first + n_changed)).split()
+        copy = draw.choice([replaced, replaced, words[: size * 4 // 5], words[:first] + words[first + n_changed :]])
+        texts.append(f"{prose(draw.choice([0, 2, 20]), 'a')} {' '.join(copy)} {prose(draw.choice([0, 20]), 'b')}")
+        items.append(" ".join(words))
+    return texts, items
+
+
 @pytest.mark.parametrize("sizes", [[1, 7], [200]])
 def test_rolling_fingerprints_equal_a_vote_per_window(sizes):
     draw = np.random.default_rng(0)
@@ -51,6 +90,15 @@ def test_edited_items_are_found_and_shuffled_ones_are_not(spark):
     assert [[leak.similarity for leak in leaks] for leaks in found] == [[round(45 / 51, 6)]] * 60 + [[]] * 60
 
 
+def test_every_passage_that_reaches_the_threshold_is_found(spark):
+    texts, items = passages_near_the_threshold()
+    expected = [best if best >= 0.6 else None for best in best_similarities(texts, items)]
+    found = in_order(decontamination.find_leaks(documents(spark, texts), benchmark(spark, items)), "leaks")
+    own = [[leak.similarity for leak in leaks if leak.item_id == number] for number, leaks in enumerate(found)]
+    assert None in expected and sum(best < 0.7 for best in expected if best) > 200
+    assert [max(similarities, default=None) for similarities in own] == expected
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     items = [f"{prose(40, 'template')} {prose(8, seed)}" for seed in range(100)]
     docs = documents(spark, [items[7], f"{prose(40, 'template')} {prose(8, 'new')}"])
