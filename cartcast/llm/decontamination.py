@@ -3,7 +3,7 @@
 A window of a document matches an item of its length if the weighted Jaccard similarity of their word shingles
 reaches a threshold. Such a window holds at least that share of the item's weight, so an index of the items' shingles
 finds every stretch of text where one can lie. All windows there are then compared exactly, and no match is left to
-chance. Case and punctuation are ignored.
+chance. Items of only a few words are matched verbatim. Case and punctuation are ignored.
 
 An index holds a bounded part of the benchmark and travels with the tasks, so documents are scanned where they lie.
 A larger benchmark takes one scan per part, and gives the same result as if it were one.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cartcast import storage
 from cartcast.llm.arrays import HashIndex, bounds_of, rolling_hashes, run_bounds
-from cartcast.llm.tasks import annotate, packed, unpacked
+from cartcast.llm.phrases import PhraseIndex
+from cartcast.llm.tasks import annotate, packed, text_bytes, unpacked
 from cartcast.llm.text import Texts, Words
 from cartcast.operators.joins import salted_join
 
@@ -32,6 +33,8 @@ _LEAKS = "array<struct<start long, end long, item_id long, similarity double>>"
 # Weights are whole multiples of a small unit, so that running sums do not depend on what came before.
 _WEIGHT_UNITS = 1 << 32
 _DIGITS = 6
+# A run of letters can be a whole clause, so short items also fill a part by their bytes.
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -39,13 +42,15 @@ class Matching:
     """How alike a window and an item have to be.
 
     ``threshold`` is the least weighted similarity of ``shingle_words``-word shingles. A window has the item's length,
-    or less where the text begins or ends. Items under ``min_words`` words, which clean text could hold by chance,
-    are not searched for.
+    or less where the text begins or ends. Items under ``min_words`` words have too few shingles for that, and
+    match verbatim. One that is also under ``min_chars`` letters and digits, which clean text could hold by chance,
+    has to be the whole text. A Chinese or Japanese character counts as two.
     """
 
     shingle_words: int = 3
     threshold: float = 0.6
     min_words: int = 8
+    min_chars: int = 20
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
@@ -59,7 +64,7 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Of overlapping windows that match one item, the most similar is
     reported, and the first on a tie. A null or empty text is clean. An empty benchmark, or an item that is null or
-    too short, matches nothing, and a repeated item counts once. ``part_words`` bounds an index, not the result.
+    has no word, matches nothing, and a repeated item counts once. ``part_words`` bounds an index, not the result.
     """
     items = _Benchmark(benchmark, matching, part_words)
     rows = packed(docs, "text")
@@ -101,11 +106,17 @@ class _Probes:
 
 @dataclass(frozen=True)
 class _ItemIndex:
-    """Some of a benchmark's ``n_items`` items. Its lookup tables are built where they are used."""
+    """Some of a benchmark's ``n_items`` long items, and of its short ones. Lookup tables are built where used."""
 
     matching: Matching
     items: list[_Item]
     n_items: int
+    short_items: list[tuple[int | None, str]]
+
+    @cached_property
+    def phrases(self) -> PhraseIndex:
+        """The texts of the short items."""
+        return PhraseIndex((text for _, text in self.short_items), self.matching.min_chars)
 
     def leaks(self, terms: Words) -> Iterator[tuple[int, int, int, float]]:
         """The verified matches in a batch: first word, last word, item and similarity."""
@@ -135,7 +146,8 @@ class _ItemIndex:
         items, places = items[leading], places[leading]
         texts, lengths = terms.text_of[places], self._lengths[items]
         runs = run_bounds(items, texts, np.cumsum(np.diff(places, prepend=0) > lengths))
-        found = np.stack([items, places - lengths + 1, places, terms.bounds[texts], terms.bounds[texts + 1] - width + 1])
+        start, stop = terms.bounds[texts], terms.bounds[texts + 1] - width + 1
+        found = np.stack([items, places - lengths + 1, places, start, stop])
         found[2, runs[:-1]] = places[runs[1:] - 1]
         return found.T[runs[:-1]].tolist()
 
@@ -206,11 +218,18 @@ class _Benchmark:
 
     def __init__(self, benchmark: DataFrame, matching: Matching, part_words: int):
         items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-        items = annotate(items, partial(_hash_items, matching), "words array<long>, shingles array<long>")
-        items = items.where(F.size("words") >= matching.min_words)
-        items = items.select(F.xxhash64("item_id", "text").alias("key"), "item_id", "words", "shingles")
+        items = annotate(items, partial(_hash_items, matching), "n_words long, shingles array<long>")
+        is_long = F.col("n_words") >= matching.min_words
+        items = items.where(F.col("n_words") > 0).select(
+            F.xxhash64("item_id", "text").alias("key"),
+            "item_id",
+            "n_words",
+            F.when(is_long, F.col("shingles")).alias("shingles"),
+            F.when(~is_long, text_bytes()).alias("text"),
+        )
         self._matching, self._items = matching, storage.stage(items, "benchmark-items")
-        self._n_items, n_words = self._items.agg(F.count("*"), F.sum(F.size("words"))).first()
+        size = F.greatest("n_words", F.ceil(F.length("text") / _WORD_BYTES))
+        self._n_items, n_words = self._items.agg(F.count("shingles"), F.sum(size)).first()
         self.n_parts = ceil((n_words or 1) / part_words)
 
     def index(self, part: int) -> _ItemIndex:
@@ -219,9 +238,10 @@ class _Benchmark:
         shingles = self._items.select("key", F.explode(F.array_distinct("shingles")).alias("shingle"))
         shared = shingles.groupBy("shingle").count().where(F.col("count") > 1).join(shingles.where(in_part), "shingle")
         holders = shared.groupBy("key").agg(F.collect_list(F.struct("shingle", "count")).alias("holders"))
-        rows = self._items.where(in_part).join(holders, "key", "left").drop("key", "words").collect()
-        items = [_Item(row.item_id, np.array(row.shingles, np.int64), dict(row.holders or ())) for row in rows]
-        return _ItemIndex(self._matching, items, self._n_items)
+        rows = self._items.where(in_part).join(holders, "key", "left").collect()
+        long = [_Item(row.item_id, np.array(row.shingles), dict(row.holders or ())) for row in rows if row.shingles]
+        short = [(row.item_id, row.text.decode(errors="replace")) for row in rows if row.text]
+        return _ItemIndex(self._matching, long, self._n_items, short)
 
 
 def _shingles(words: np.ndarray, matching: Matching) -> np.ndarray:
@@ -232,7 +252,7 @@ def _shingles(words: np.ndarray, matching: Matching) -> np.ndarray:
 def _hash_items(matching: Matching, texts: Texts) -> dict:
     terms = texts.terms()
     each = np.split(terms.hashes, terms.bounds[1:-1])
-    return {"words": [one.view(np.int64) for one in each], "shingles": [_shingles(one, matching) for one in each]}
+    return {"n_words": terms.counts, "shingles": [_shingles(one, matching) for one in each]}
 
 
 def _find(index: _ItemIndex, texts: Texts) -> dict:
@@ -240,4 +260,7 @@ def _find(index: _ItemIndex, texts: Texts) -> dict:
     leaks = [[] for _ in range(len(texts))]
     for first, last, item, similarity in index.leaks(terms):
         leaks[terms.text_of[first]].append((*terms.offsets(first, last), index.items[item].item_id, similarity))
+    if index.short_items:
+        for text, start, end, item in index.phrases.find(terms):
+            leaks[text].append((start, end, index.short_items[item][0], 1.0))
     return {"leaks": leaks}

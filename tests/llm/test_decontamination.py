@@ -99,6 +99,24 @@ def test_every_passage_that_reaches_the_threshold_is_found(spark):
     assert [max(similarities, default=None) for similarities in own] == expected
 
 
+def test_short_items_are_found_verbatim_and_not_by_chance(spark):
+    # The questions and texts are made up for the test.
+    items = ["Who painted the violet lighthouse?", "紫色灯塔是谁画的，他住在哪里？", "Yes", "?!"]
+    expected = {
+        "Quiz: WHO painted\nthe violet -- lighthouse, and when?": [(0, "WHO painted\nthe violet -- lighthouse")],
+        "请问紫色灯塔是谁画的,他住在哪里呢": [(1, "紫色灯塔是谁画的,他住在哪里")],
+        " yes!": [(2, "yes")],
+        "Yes, who painted the violet lighthouses?": [],
+        "Who painted the": [],
+        "violet lighthouse": [],
+        "?!": [],
+    }
+    for part_words in (decontamination.PART_WORDS, 6):
+        found = decontamination.find_leaks(documents(spark, expected), benchmark(spark, items), part_words=part_words)
+        for text, leaks in in_order(found, "text", "leaks"):
+            assert [(leak.item_id, text[leak.start : leak.end]) for leak in leaks] == expected[text]
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     items = [f"{prose(40, 'template')} {prose(8, seed)}" for seed in range(100)]
     docs = documents(spark, [items[7], f"{prose(40, 'template')} {prose(8, 'new')}"])
@@ -124,5 +142,5 @@ def test_odd_rows_and_items(spark, odd_docs):
     ending = " ".join(odd_docs.where("doc_id = 7").first().text.split()[-30:])
     items = benchmark(spark, [None, "", prose(7, "ordinary"), ending, prose(20, "twice")])
     clean = decontamination.drop_contaminated(odd_docs, items.union(items))
-    assert_same_table(clean, odd_docs.where("doc_id IS NULL OR doc_id NOT IN (7, 10)"))
+    assert_same_table(clean, odd_docs.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 7, 10)"))
     assert_same_table(decontamination.drop_contaminated(odd_docs, benchmark(spark, [])), odd_docs)
