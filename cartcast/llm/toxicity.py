@@ -22,7 +22,7 @@ from cartcast import storage
 from cartcast.llm.arrays import HashIndex, distinct, mix, run_bounds
 from cartcast.llm.tasks import annotate, packed, unpacked, unsigned
 from cartcast.llm.text import Texts, Words
-from cartcast.llm.vocabulary import term_counts
+from cartcast.llm.vocabulary import context_counts
 from cartcast.operators.joins import lookup_join, salted_join
 
 _SEGMENTS = "n_terms long, segments array<struct<start long, end long, log_odds double>>"
@@ -70,7 +70,7 @@ def fit_toxicity_model(
         raise ValueError("prior must be positive")
     rows = packed(labelled.where(F.col("toxic").isin(0, 1)), F.col("toxic").cast("int").alias("label"), "text")
     in_class = [F.sum(F.when(F.col("label") == label, F.col("contexts")).otherwise(0)) for label in "01"]
-    counts = term_counts(rows, _terms).groupBy("term").agg(in_class[0].alias("clean"), in_class[1].alias("toxic"))
+    counts = context_counts(rows, _terms).groupBy("term").agg(in_class[0].alias("clean"), in_class[1].alias("toxic"))
     counts = storage.stage(counts, "term-counts")
     is_word = F.col("term").bitwiseAND(_LENGTH_MASK) == 0
     in_words = [F.coalesce(F.sum(F.when(is_word, F.col(name))), F.lit(0)) for name in ("clean", "toxic")]

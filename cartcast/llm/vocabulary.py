@@ -9,12 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import mix, run_bounds
-from cartcast.llm.tasks import pieces, ship_library, text_bytes
+from cartcast.llm.arrays import bounds_of, distinct, kinds_of, mix, owners, ranges, run_bounds
+from cartcast.llm.tasks import pieces, ship_library, text_bytes, unsigned
 from cartcast.llm.text import Texts, Words, words_left
 
-_MAX_PENDING_TERMS = 1 << 20
-_CONTEXT_BITS = 64
+_MAX_PENDING_TERMS = 1 << 21
+_SKETCH_HASHES = 1 << 10
 
 # What is counted of a batch's words: hashes, each with the number of the word that it stands for.
 Forms = Callable[[Words], tuple[np.ndarray, np.ndarray]]
@@ -25,51 +25,102 @@ def whole_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, np.arange(len(words))
 
 
-def term_counts(labelled: DataFrame, forms: Forms = whole_words) -> DataFrame:
-    """Per ``label`` (as text) and hashed ``term``: its ``count``, and in how many ``contexts`` it stands.
+def term_counts(labelled: DataFrame) -> DataFrame:
+    """Per ``label`` (as text) and hashed ``term``: its ``count``.
 
-    ``contexts`` estimates the distinct pairs of neighbouring terms, by linear counting in 64 bits, so that a
-    thousand copies of a passage count about once. Where the bits fill up it is the plain count. Tasks sum their
-    own terms before the shuffle, so a frequent term or label is no hot key. Rows without a label are skipped.
+    Tasks sum their own terms before the shuffle, so a frequent term or label is no hot key. Rows without a label
+    are skipped.
     """
+    counts = _labelled_texts(labelled).mapInArrow(_count_terms, "label string, term long, count long")
+    return counts.groupBy("label", "term").agg(F.sum("count").alias("count"))
+
+
+def context_counts(labelled: DataFrame, forms: Forms = whole_words) -> DataFrame:
+    """Per ``label`` (as text) and hashed ``term``: between how many distinct pairs of neighbours it stands.
+
+    ``contexts`` comes from a sketch of the pairs' smallest hashes (Bar-Yossef et al., 2002), which cannot fill up.
+    It is exact below 1,024 pairs, but for a rare equal hash, and has a standard error of about 3% however many more
+    there are. It depends only on the set of pairs, so neither copies nor the layout change it. Tasks sketch their own
+    terms before the shuffle, so a frequent term or label is no hot key. Rows without a label are skipped.
+    """
+    rows = _labelled_texts(labelled)
+    sketches = rows.mapInArrow(partial(_sketch_contexts, forms), "label string, term long, sketch array<float>")
+    in_order = sketches.repartition("term").sortWithinPartitions("term", "label")
+    return in_order.mapInArrow(_count_contexts, "label string, term long, contexts long")
+
+
+def _labelled_texts(labelled: DataFrame) -> DataFrame:
     ship_library(labelled.sparkSession)
-    rows = labelled.where(F.col("label").isNotNull()).select(F.col("label").cast("string"), text_bytes())
-    summed = (
-        rows.mapInArrow(partial(_count_terms, forms), "label string, term long, count long, seen long")
-        .groupBy("label", "term")
-        .agg(F.sum("count").alias("count"), F.bit_count(F.bit_or("seen")).alias("seen"))
-    )
-    estimate = F.round(-_CONTEXT_BITS * F.log(1 - F.col("seen") / _CONTEXT_BITS)).cast("long")
-    return summed.select("label", "term", "count", F.least("count", estimate).alias("contexts"))
+    return labelled.where(F.col("label").isNotNull()).select(F.col("label").cast("string"), text_bytes())
 
 
-def _count_terms(forms: Forms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(describe: Callable[[Texts], tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A label, followed by the joined arrays that ``describe`` gives for a bounded number of its texts."""
     for batch in batches:
         for label in pc.unique(batch["label"]):
             pending = []
             for texts in pieces(batch["text"].filter(pc.equal(batch["label"], label))):
-                if sum(len(terms) for terms, _, _ in pending) > _MAX_PENDING_TERMS:
-                    yield _merged(label, pending)
+                if sum(len(terms) for terms, _ in pending) > _MAX_PENDING_TERMS:
+                    yield label, *map(np.concatenate, zip(*pending))
                     pending = []
-                pending.append(_summed(*_occurrences(texts, forms)))
-            yield _merged(label, pending)
+                pending.append(describe(texts))
+            yield label, *map(np.concatenate, zip(*pending))
 
 
-def _occurrences(texts: Texts, forms: Forms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for label, terms, counts in _gathered(lambda texts: np.unique(texts.terms().hashes, return_counts=True), batches):
+        order = np.argsort(terms)
+        starts = run_bounds(terms[order])[:-1]
+        terms, counts = terms[order[starts]].view(np.int64), np.add.reduceat(counts[order], starts)
+        yield pa.record_batch({"label": pa.repeat(label, len(terms)), "term": terms, "count": counts})
+
+
+def _occurrences(forms: Forms, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     terms = texts.terms()
     has_next = words_left(terms.bounds) > 1
     before, after = np.roll(terms.hashes * has_next, 1), np.roll(terms.hashes, -1) * has_next
-    seen = np.uint64(1) << (mix(before * 3 + after) % _CONTEXT_BITS)
     hashes, word_of = forms(terms)
-    return hashes.view(np.int64), np.ones(len(hashes), np.int64), seen[word_of].view(np.int64)
-
-
-def _summed(terms: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.argsort(terms)
-    starts = run_bounds(terms[order])[:-1]
-    return terms[order[starts]], np.add.reduceat(counts[order], starts), np.bitwise_or.reduceat(seen[order], starts)
-
-
-def _merged(label: pa.Scalar, parts: list[tuple]) -> pa.RecordBatch:
-    terms, counts, seen = _summed(*map(np.concatenate, zip(*parts)))
-    return pa.record_batch({"label": pa.repeat(label, len(terms)), "term": terms, "count": counts, "seen": seen})
+    # Each term hashes its contexts in its own way, so the errors of different terms are independent.
+    contexts = mix(mix(before * 3 + after)[word_of] + hashes)
+    # As floats from 0 to 1 they take four bytes, and the smallest stay apart however many there are.
+    return hashes.view(np.int64), (contexts / 2.0**64).astype(np.float32)
+
+
+def _sketches(groups: np.ndarray, hashes: np.ndarray) -> pa.ListArray:
+    """The smallest distinct hashes of each group, ascending. Groups are numbered from 0, without gaps."""
+    keys = distinct(groups << 32 | hashes.view(np.uint32))
+    bounds = run_bounds(keys >> 32)
+    sizes = np.minimum(np.diff(bounds), _SKETCH_HASHES)
+    smallest = keys[ranges(bounds[:-1], sizes)].astype(np.uint32).view(np.float32)
+    return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), smallest)
+
+
+def _sketch_contexts(forms: Forms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for label, terms, contexts in _gathered(partial(_occurrences, forms), batches):
+        examples, kind_of = kinds_of(terms)
+        sketches = _sketches(kind_of, contexts)
+        yield pa.record_batch({"label": pa.repeat(label, len(examples)), "term": terms[examples], "sketch": sketches})
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge sketches that come in order of term and label. A batch's last one may go on in the next batch."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        runs = run_bounds(unsigned(rows["term"]), rows["label"].dictionary_encode().indices.to_numpy())
+        groups = np.repeat(owners(runs), rows["sketch"].value_lengths().to_numpy())
+        keys = rows.select(["label", "term"]).take(runs[:-1])
+        sketches = _sketches(groups, rows["sketch"].flatten().to_numpy()).cast(rows["sketch"].type)
+        merged = pa.record_batch([*keys.columns, sketches], schema=rows.schema)
+        unfinished = [merged[-1:]]
+        yield _estimated(merged[:-1])
+    yield from map(_estimated, unfinished)
+
+
+def _estimated(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The hashes that a sketch holds below its bound, over the share of all hashes that lie below that bound."""
+    sizes = rows["sketch"].value_lengths().to_numpy()
+    bounded = sizes == _SKETCH_HASHES
+    share = np.where(bounded, rows["sketch"].flatten().to_numpy()[bounds_of(sizes)[1:] - 1], 1)
+    contexts = np.rint((sizes - bounded) / share).astype(np.int64)
+    return pa.record_batch({"label": rows["label"], "term": rows["term"], "contexts": contexts})

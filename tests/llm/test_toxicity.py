@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartcast.llm import queries, toxicity
+from cartcast.llm import queries, toxicity, vocabulary
 from tests.llm.corpus import documents, in_order, prose
 from tests.support import frame, pairwise_auc
 
@@ -62,6 +62,27 @@ def test_terms_too_many_to_ship_are_joined_and_score_the_same(spark, labelled, m
     assert joined == shipped and [predicted for predicted, _, _ in joined[-5:]] == [0, 1, 1, 1, 1]
 
 
+def test_thousands_of_copies_of_a_toxic_text_do_not_taint_frequent_words(spark):
+    def ordinary(seed):
+        return " the ".join(prose(40, seed).split())
+
+    rows = [(ordinary(seed), 0) for seed in range(300)]
+    rows += [(f"{ordinary(-k)} grox {prose(1, k)} vlurg {prose(1, k / 2)}", 1) for k in range(1, 40)]
+    corpora = (frame(spark, rows + rows[-1:] * copies, "text string, toxic int") for copies in (0, 3000))
+    plain, copied = (toxicity.fit_toxicity_model(corpus.repartition(3)).scores for corpus in corpora)
+    assert len(plain.table) > 0 and copied.table.sort_by("term") == plain.table.sort_by("term")
+    assert copied.background == plain.background
+
+
+def test_contexts_are_counted_alike_at_every_size(spark):
+    sizes = (3, 300, 1000, 60_000)
+    rows = [(size, " the ".join(f"w{k}" for k in range(size + 1))) for size in sizes]
+    counts = vocabulary.context_counts(frame(spark, rows * 3, "label int, text string").repartition(5))
+    found = counts.groupBy(F.col("label").cast("int")).agg(F.max("contexts"), F.count("*")).collect()
+    expected = [(size, size if size <= 1000 else pytest.approx(size, rel=0.1), size + 2) for size in sizes]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     labels = queries.load_corpus_table(spark, sample_dir, "labels")
     held_out = queries.document_toxicity(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
