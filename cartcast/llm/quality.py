@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex, bounds_of, covered, distinct, mix, owners, run_bounds, totals
+from cartcast.llm.arrays import HashIndex, bounds_of, covered, distinct, kinds_of, mix, owners, run_bounds, totals
 from cartcast.llm.crf import Crf, Examples, Features, fit_crf
 from cartcast.llm.tasks import annotate, nested
-from cartcast.llm.text import WORD_PATTERN, Texts, Words, in_categories
+from cartcast.llm.text import WORD_PATTERN, Texts, Words, in_categories, words_left
 from cartcast.operators.joins import lookup_join
 
 MIN_WORDS = 10
@@ -39,6 +39,9 @@ _SHARE_EDGES = (0.001, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 _LINES_PER_SEQUENCE = 32
 _SEQUENCES_PER_STEP = 64
 _MIN_STEPS = 300
+# Fingerprints have 256 bits. They differ in a quarter of them where two texts share 70% of their word pairs.
+_FINGERPRINT_LANES = 4
+_NEAR_COPY_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -69,31 +72,29 @@ def fit_line_model(examples: DataFrame, max_lines: int = 200_000) -> Crf:
     return fit_crf(steps, 2, _N_MEASURES * _BINS, epochs=max(3, _MIN_STEPS // max(1, len(steps))), rate=0.2)
 
 
-def weak_line_labels(
-    docs: DataFrame, ratings: DataFrame, max_docs: int = 5_000, min_texts: int = 5, max_line_chars: int = 120
-) -> DataFrame:
+def weak_line_labels(docs: DataFrame, ratings: DataFrame, max_docs: int = 5_000, min_texts: int = 5) -> DataFrame:
     """Examples for ``fit_line_model`` where only whole documents are rated, by ``doc_id`` and ``quality`` 0 or 1.
 
-    Every line of a bad document is boilerplate. In a good one, boilerplate is a line of up to ``max_line_chars``
-    that ``min_texts`` different texts share, counted over all of ``docs``. At most ``max_docs`` rated documents,
-    drawn by hash, become examples.
+    Every line of a bad document is boilerplate. In a good one, boilerplate is a line of any length that ``min_texts``
+    different texts share, counted over all of ``docs``. Near copies count as one text, so the paragraphs of an often
+    copied article stay content. At most ``max_docs`` rated documents, drawn by hash, become examples.
     """
     rated = ratings.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     chosen = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
     chosen = storage.stage(chosen.groupBy("text").agg(F.min("quality").alias("quality")), "rated-texts")
 
-    def short_lines(rows: DataFrame) -> DataFrame:
-        lines = rows.select(F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
-        lines = lines.select("text_key", F.explode("lines").alias("line")).where(F.length("line") <= max_line_chars)
-        return lines.select("text_key", F.xxhash64("line").alias("line")).distinct()
-
-    common = short_lines(docs).groupBy("line").count().where(F.col("count") >= min_texts).select("line")
-    common = storage.stage(common, "common-lines")
-    found = lookup_join(short_lines(chosen), common, ["line"], "inner", spread_by="text_key")
+    worded = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
+    each_line = F.explode(F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))).alias("line")
+    asked = chosen.where(F.col("quality") == 1).withColumn("text_key", F.xxhash64("text")).select("text_key", each_line)
+    wanted = storage.stage(asked.select("line").distinct(), "rated-lines")
+    holders = annotate(docs.select("text"), _fingerprints, "fingerprint array<long>")
+    holders = holders.withColumn("text_key", F.xxhash64("text")).select("text_key", "fingerprint", each_line)
+    holders = lookup_join(holders, wanted, ["line"], "left_semi", spread_by="text_key")
+    common = _held_by_different_texts(holders.select("line", "fingerprint").distinct(), min_texts)
+    found = lookup_join(asked, common, ["line"], "inner", spread_by="text_key")
     by_text = found.groupBy("text_key").agg(F.collect_list("line").alias("common"))
     marked = chosen.withColumn("text_key", F.xxhash64("text")).join(by_text, "text_key", "left")
-    worded = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
     is_bad, shared = F.col("quality") == 0, F.coalesce("common", F.array())
     flags = F.transform(worded, lambda line: is_bad | F.array_contains(shared, F.xxhash64(line)))
     return marked.select("text", flags.alias("boilerplate"))
@@ -114,6 +115,31 @@ def assess_quality(docs: DataFrame, model: Crf, min_content_share: float = 0.5)
     return annotate(docs, partial(_assess, model, min_content_share), _COLUMNS)
 
 
+def _fingerprints(texts: Texts) -> dict:
+    """The SimHash of each text's distinct pairs of words. A last word pairs with nothing."""
+    words = texts.words(lower_ascii=True)
+    pairs = mix(words.hashes * 3 + np.roll(words.hashes, -1) * (words_left(words.bounds) > 1))
+    once, _ = kinds_of(pairs + mix(words.text_of.astype(np.uint64)))
+    lanes = mix(pairs[once, None] + np.arange(_FINGERPRINT_LANES, dtype=np.uint64))
+    # Votes are counted a byte at a time: how often each of its values occurs, times that value's signs.
+    signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+    cells, n_cells = words.text_of[once] * 256, len(texts) * 256
+    votes = [np.bincount(cells + byte, minlength=n_cells).reshape(-1, 256) @ signs for byte in lanes.view(np.uint8).T]
+    return {"fingerprint": list(np.packbits(np.hstack(votes) > 0, axis=1).view(np.int64))}
+
+
+def _held_by_different_texts(holders: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``line`` that still has a holder once ``min_texts - 1`` of them are set aside with their near copies."""
+    differences = (F.col("fingerprint")[lane].bitwiseXOR(F.col("first")[lane]) for lane in range(_FINGERPRINT_LANES))
+    is_different = sum(map(F.bit_count, differences)) > _NEAR_COPY_BITS
+    for _ in range(min_texts - 1):
+        holders = storage.stage(holders, "line-holders")
+        firsts = holders.groupBy("line").agg(F.min("fingerprint").alias("first"))
+        holders = lookup_join(holders, firsts, ["line"], "inner", spread_by="fingerprint")
+        holders = holders.where(is_different).drop("first")
+    return storage.stage(holders.select("line").distinct(), "common-lines")
+
+
 def _assess(model: Crf, min_content_share: float, texts: Texts) -> dict:
     words = texts.words()
     lines = _measure_lines(words)

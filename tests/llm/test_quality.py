@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.llm import quality, queries
-from tests.llm.corpus import documents, in_order, prose
+from tests.llm.corpus import documents, edited, in_order, prose
 from tests.support import frame
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -56,6 +56,16 @@ def test_weak_labels_mark_bad_documents_and_lines_that_different_texts_share(spa
     assert found == {texts[0]: [True, False], texts[1]: [True, True], texts[5]: [False, False]}
 
 
+def test_a_long_footer_is_boilerplate_and_the_lines_of_near_copies_are_not(spark):
+    footer, notice = prose(60, "footer"), prose(30, "notice")
+    pages = [f"{prose(150, k)}\n{footer}\n{notice if k < 4 else ''}" for k in range(5)]
+    article = f"Title\n{prose(100, 'opening')}"
+    copies = [f"{article}\n{edited(prose(300, 'body'), {k, k // 2})}\n{footer}" for k in range(300)]
+    ratings = frame(spark, [(0, 1), (5, 1)], "doc_id long, quality int")
+    found = dict(quality.weak_line_labels(documents(spark, pages + copies), ratings).collect())
+    assert found == {pages[0]: [False, True, False], copies[0]: [False, False, False, True]}
+
+
 def test_held_out_ratings_of_the_sample_are_matched(spark, sample_dir):
     ratings = queries.load_corpus_table(spark, sample_dir, "labels").where(queries.held_out())
     judged = queries.document_quality(spark, sample_dir).join(ratings, "doc_id")
