@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.arrays import HashIndex, bounds_of, kinds_of, mix, owners, ranges, run_bounds
+from cartcast import storage
+from cartcast.llm.arrays import HashIndex, bounds_of, distinct, kinds_of, mix, owners, ranges, run_bounds
 from cartcast.llm.crf import Crf, Examples, Features, fit_crf
 from cartcast.llm.tasks import annotate, nested, packed, unpacked, unsigned
 from cartcast.llm.text import Texts, Words, in_categories
 from cartcast.llm.vocabulary import term_counts
+from cartcast.operators.joins import salted_join
 from cartcast.operators.ranking import top_ranked
 from cartcast.schemas import InvalidInput
 
@@ -41,7 +43,7 @@ _MIN_STEPS = 200
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Frequent words. An entry codes the language that uses a word most, and how much it dominates the others."""
+    """Known words. An entry codes the language that uses a word most, and how much it dominates the others."""
 
     terms: HashIndex
     entries: np.ndarray
@@ -49,20 +51,30 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted identifier. ``languages`` names the labels of ``crf``."""
+    """A fitted identifier. ``languages`` names the labels of ``crf``.
+
+    A small ``lexicon`` is held in memory and travels with the tasks. A large one stays in shared storage and is joined.
+    """
 
     languages: list[str]
-    lexicon: Lexicon
+    lexicon: Lexicon | DataFrame
     crf: Crf
 
 
 def fit_language_model(
-    labelled: DataFrame, max_phrases: int = 24_000, lexicon_size: int = 20_000, seed: int = 0
+    labelled: DataFrame,
+    max_phrases: int = 24_000,
+    max_shipped_words: int = 1_000_000,
+    seed: int = 0,
+    min_count: int = 2,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents. Rows with a null or ``und`` language are skipped.
 
-    The lexicon is counted over all of them and keeps the ``lexicon_size`` words that are most frequent within a
-    language. The field is fitted on at most ``max_phrases`` distinct phrases, an equal number per language, drawn
+    The lexicon is counted over all of them and keeps every word that occurs ``min_count`` times. Words seen once
+    stand in for unseen ones, so that the field also learns to judge by spelling alone. ``max_shipped_words`` decides
+    whether the lexicon travels with the tasks or is joined, and has no effect on a result.
+
+    The field is fitted on at most ``max_phrases`` distinct phrases, an equal number per language, drawn
     by hash from anywhere in the texts. Splicing phrases of different languages makes the code-switched examples.
     With nothing to learn from, the model calls every text ``und``.
     """
@@ -76,8 +88,9 @@ def fit_language_model(
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")).cast("int") - 1
     n_docs, n_bytes = (F.get(F.lit([sizes[name][k] for name in languages]).cast("array<long>"), number) for k in (0, 1))
 
-    usage = term_counts(rows).select("term", number.alias("language"), (F.col("count") / n_bytes).alias("rate"))
-    lexicon = _lexicon(usage, lexicon_size)
+    usage = term_counts(rows).withColumns({"language": number, "rate": F.col("count") / n_bytes})
+    entries = storage.stage(_entries(usage, min_count), "lexicon")
+    lexicon = _indexed(entries.toArrow()) if entries.count() <= max_shipped_words else entries
 
     per_language = max(1, max_phrases // max(1, len(languages)))
     drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), n_docs) < per_language / _PHRASES_PER_TEXT)
@@ -85,7 +98,8 @@ def fit_language_model(
     phrases = drawn.select(number.alias("language"), phrase.alias("phrase")).distinct()
     sample = top_ranked(phrases, per_language, [F.xxhash64("phrase", F.lit(seed)), "phrase"], ["language"])
 
-    steps = list(_training_steps(sorted(sample.select("language", "rank", "phrase").collect()), lexicon, seed))
+    sample = sorted(sample.select("language", "rank", "phrase").collect())
+    steps = list(_training_steps(sample, _in_memory(lexicon, Texts(row.phrase for row in sample)), seed))
     epochs = max(2, _MIN_STEPS // max(1, len(steps)))
     crf = fit_crf(steps, max(1, len(languages)), 1 << _FEATURE_BITS, epochs)
     return LanguageModel(languages or [UNDETERMINED], lexicon, crf)
@@ -98,7 +112,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is that share. A span is a run of words with the same most probable language. A text that is null
     or has no letter gets ``und``, 0 and no spans.
     """
-    return annotate(docs, partial(_identify, model), _COLUMNS)
+    if isinstance(model.lexicon, Lexicon):
+        return annotate(docs, partial(_identify, model), _COLUMNS)
+    added = ("lang_pred", "score", "lang_spans")
+    rows = packed(docs.drop(*added), "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
+    terms = annotate(rows.select("digest", "text").distinct(), _list_terms, "terms array<long>")
+    terms = terms.select("digest", F.explode("terms").alias("term"))
+    known = salted_join(terms, model.lexicon, ["term"], "inner", spread_by="digest")
+    by_text = known.groupBy("digest").agg(F.collect_list(F.struct("term", "entry")).alias("known"))
+    supplied = salted_join(rows, by_text, ["digest"], "left", spread_by="row")
+    found = annotate(supplied, partial(_identify_by_known, model.languages, model.crf), _COLUMNS, "known")
+    return unpacked(found, **{name: F.col(name) for name in added})
 
 
 def keep_identified(
@@ -110,15 +134,31 @@ def keep_identified(
     return unpacked(judged.where(wanted & (F.col("score") >= min_score)))
 
 
-def _lexicon(usage: DataFrame, size: int) -> Lexicon:
-    """Keep the words with the highest ``rate`` in any language. Dominance is coded in quarters."""
+def _entries(usage: DataFrame, min_count: int) -> DataFrame:
+    """Each ``term`` with its ``entry``: the language where its ``rate`` is highest, and the dominance in quarters."""
     rate = F.round(F.col("rate") * 1e15).cast("long")
     quarters = F.floor(F.try_divide(4 * F.max(rate), F.sum(rate)))
     entry = 1 + 5 * F.max_by("language", F.struct(rate, "language")) + F.coalesce(quarters, F.lit(0))
-    words = usage.groupBy("term").agg(entry.alias("entry"), F.max(rate).alias("peak"))
-    kept = words.orderBy(F.desc("peak"), "term").limit(size).toArrow()
-    order = np.argsort(unsigned(kept["term"]))
-    return Lexicon(HashIndex(unsigned(kept["term"])[order]), unsigned(kept["entry"])[order])
+    words = usage.groupBy("term").agg(entry.alias("entry"), F.sum("count").alias("count"))
+    return words.where(F.col("count") >= min_count).select("term", "entry")
+
+
+def _indexed(entries: pa.Table) -> Lexicon:
+    terms, first = np.unique(unsigned(entries["term"]), return_index=True)
+    return Lexicon(HashIndex(terms), unsigned(entries["entry"])[first])
+
+
+def _in_memory(lexicon: Lexicon | DataFrame, texts: Texts) -> Lexicon:
+    """The lexicon, or of a stored one the entries that these texts need."""
+    if isinstance(lexicon, Lexicon):
+        return lexicon
+    terms = pa.table({"term": distinct(_lettered_words(texts).hashes).view(np.int64)})
+    return _indexed(lexicon.join(F.broadcast(lexicon.sparkSession.createDataFrame(terms)), "term").toArrow())
+
+
+def _list_terms(texts: Texts) -> dict:
+    words = _lettered_words(texts)
+    return {"terms": [distinct(of_text) for of_text in np.split(words.hashes.view(np.int64), words.bounds[1:-1])]}
 
 
 def _training_steps(phrases: list[tuple[int, int, str]], lexicon: Lexicon, seed: int) -> Iterator[Examples]:
@@ -162,6 +202,10 @@ def _features(words: Words, chosen: np.ndarray, lexicon: Lexicon) -> Features:
     return Features(np.concatenate([items for items, _ in templates]), ids, len(chosen))
 
 
+def _identify_by_known(languages: list[str], crf: Crf, texts: Texts, known: pa.ListArray) -> dict:
+    return _identify(LanguageModel(languages, _indexed(pa.Table.from_struct_array(known.flatten())), crf), texts)
+
+
 def _identify(model: LanguageModel, texts: Texts) -> dict:
     words = _lettered_words(texts)
     examples, kind_of = kinds_of(words.hashes)

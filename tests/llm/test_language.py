@@ -40,6 +40,18 @@ def test_the_whole_text_decides_and_not_its_opening(spark, model):
     assert language.identify_languages(documents(spark, [text]), model).first().lang_pred == "bb"
 
 
+def test_the_lexicon_grows_with_the_corpus(spark):
+    texts = {lang: " ".join(f"{lang}{number}" for number in range(9_000)) for lang in SYLLABLES}
+    labelled = frame(spark, list(texts.items()) * 2, "lang string, text string")
+    assert len(language.fit_language_model(labelled).lexicon.entries) == 27_000
+
+
+def test_a_lexicon_too_large_to_ship_is_joined_and_gives_the_same(labelled, odd_docs, model):
+    joined = language.fit_language_model(labelled, max_shipped_words=1)
+    assert not isinstance(joined.lexicon, language.Lexicon) and (joined.crf.weights == model.crf.weights).all()
+    assert_same_table(language.identify_languages(odd_docs, joined), language.identify_languages(odd_docs, model))
+
+
 def test_odd_rows(odd_docs, model):
     found = language.identify_languages(odd_docs, model).collect()
     undetermined = {row.doc_id: (row.score, row.lang_spans) for row in found if row.lang_pred == "und"}
