@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex, bounds_of, distinct, kinds_of, mix, owners, ranges, run_bounds
+from cartcast.llm.arrays import bounds_of, distinct, kinds_of, mix, owners, ranges, run_bounds
 from cartcast.llm.crf import Crf, Examples, Features, fit_crf
-from cartcast.llm.tasks import annotate, nested, packed, unpacked, unsigned
+from cartcast.llm.lexicon import Lexicon, ShardedLexicon
+from cartcast.llm.tasks import annotate, nested, packed, unpacked
 from cartcast.llm.text import Texts, Words, in_categories
 from cartcast.llm.vocabulary import term_counts
-from cartcast.operators.joins import salted_join
 from cartcast.operators.ranking import top_ranked
 from cartcast.schemas import InvalidInput
 
@@ -41,23 +41,15 @@ _PHRASES_PER_STEP = 240
 _MIN_STEPS = 200
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Known words. An entry codes the language that uses a word most, and how much it dominates the others."""
-
-    terms: HashIndex
-    entries: np.ndarray
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted identifier. ``languages`` names the labels of ``crf``.
 
-    A small ``lexicon`` is held in memory and travels with the tasks. A large one stays in shared storage and is joined.
+    A small ``lexicon`` is held in memory and travels with the tasks. A large one is searched on executors' disks.
     """
 
     languages: list[str]
-    lexicon: Lexicon | DataFrame
+    lexicon: Lexicon | ShardedLexicon
     crf: Crf
 
 
@@ -72,7 +64,7 @@ def fit_language_model(
 
     The lexicon is counted over all of them and keeps every word that occurs ``min_count`` times. Words seen once
     stand in for unseen ones, so that the field also learns to judge by spelling alone. ``max_shipped_words`` decides
-    whether the lexicon travels with the tasks or is joined, and has no effect on a result.
+    whether the lexicon travels with the tasks or as files, and has no effect on a result.
 
     The field is fitted on at most ``max_phrases`` distinct phrases, an equal number per language, drawn
     by hash from anywhere in the texts. Splicing phrases of different languages makes the code-switched examples.
@@ -90,7 +82,7 @@ def fit_language_model(
 
     usage = term_counts(rows).withColumns({"language": number, "rate": F.col("count") / n_bytes})
     entries = storage.stage(_entries(usage, min_count), "lexicon")
-    lexicon = _indexed(entries.toArrow()) if entries.count() <= max_shipped_words else entries
+    lexicon = Lexicon.of(entries.toArrow()) if entries.count() <= max_shipped_words else ShardedLexicon.of(entries)
 
     per_language = max(1, max_phrases // max(1, len(languages)))
     drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), n_docs) < per_language / _PHRASES_PER_TEXT)
@@ -99,7 +91,8 @@ def fit_language_model(
     sample = top_ranked(phrases, per_language, [F.xxhash64("phrase", F.lit(seed)), "phrase"], ["language"])
 
     sample = sorted(sample.select("language", "rank", "phrase").collect())
-    steps = list(_training_steps(sample, _in_memory(lexicon, Texts(row.phrase for row in sample)), seed))
+    known = lexicon if isinstance(lexicon, Lexicon) else _needed_by(Texts(row.phrase for row in sample), entries)
+    steps = list(_training_steps(sample, known, seed))
     epochs = max(2, _MIN_STEPS // max(1, len(steps)))
     crf = fit_crf(steps, max(1, len(languages)), 1 << _FEATURE_BITS, epochs)
     return LanguageModel(languages or [UNDETERMINED], lexicon, crf)
@@ -112,17 +105,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is that share. A span is a run of words with the same most probable language. A text that is null
     or has no letter gets ``und``, 0 and no spans.
     """
-    if isinstance(model.lexicon, Lexicon):
-        return annotate(docs, partial(_identify, model), _COLUMNS)
-    added = ("lang_pred", "score", "lang_spans")
-    rows = packed(docs.drop(*added), "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
-    terms = annotate(rows.select("digest", "text").distinct(), _list_terms, "terms array<long>")
-    terms = terms.select("digest", F.explode("terms").alias("term"))
-    known = salted_join(terms, model.lexicon, ["term"], "inner", spread_by="digest")
-    by_text = known.groupBy("digest").agg(F.collect_list(F.struct("term", "entry")).alias("known"))
-    supplied = salted_join(rows, by_text, ["digest"], "left", spread_by="row")
-    found = annotate(supplied, partial(_identify_by_known, model.languages, model.crf), _COLUMNS, "known")
-    return unpacked(found, **{name: F.col(name) for name in added})
+    return annotate(docs, partial(_identify, model), _COLUMNS)
 
 
 def keep_identified(
@@ -139,26 +122,14 @@ def _entries(usage: DataFrame, min_count: int) -> DataFrame:
     rate = F.round(F.col("rate") * 1e15).cast("long")
     quarters = F.floor(F.try_divide(4 * F.max(rate), F.sum(rate)))
     entry = 1 + 5 * F.max_by("language", F.struct(rate, "language")) + F.coalesce(quarters, F.lit(0))
-    words = usage.groupBy("term").agg(entry.alias("entry"), F.sum("count").alias("count"))
+    words = usage.groupBy("term").agg(entry.cast("short").alias("entry"), F.sum("count").alias("count"))
     return words.where(F.col("count") >= min_count).select("term", "entry")
 
 
-def _indexed(entries: pa.Table) -> Lexicon:
-    terms, first = np.unique(unsigned(entries["term"]), return_index=True)
-    return Lexicon(HashIndex(terms), unsigned(entries["entry"])[first])
-
-
-def _in_memory(lexicon: Lexicon | DataFrame, texts: Texts) -> Lexicon:
-    """The lexicon, or of a stored one the entries that these texts need."""
-    if isinstance(lexicon, Lexicon):
-        return lexicon
+def _needed_by(texts: Texts, entries: DataFrame) -> Lexicon:
+    """Of the stored entries, those of these texts' words."""
     terms = pa.table({"term": distinct(_lettered_words(texts).hashes).view(np.int64)})
-    return _indexed(lexicon.join(F.broadcast(lexicon.sparkSession.createDataFrame(terms)), "term").toArrow())
-
-
-def _list_terms(texts: Texts) -> dict:
-    words = _lettered_words(texts)
-    return {"terms": [distinct(of_text) for of_text in np.split(words.hashes.view(np.int64), words.bounds[1:-1])]}
+    return Lexicon.of(entries.join(F.broadcast(entries.sparkSession.createDataFrame(terms)), "term").toArrow())
 
 
 def _training_steps(phrases: list[tuple[int, int, str]], lexicon: Lexicon, seed: int) -> Iterator[Examples]:
@@ -181,14 +152,14 @@ def _lettered_words(texts: Texts) -> Words:
     return Words(texts, terms.symbols)
 
 
-def _features(words: Words, chosen: np.ndarray, lexicon: Lexicon) -> Features:
+def _features(words: Words, chosen: np.ndarray, lexicon: Lexicon | ShardedLexicon) -> Features:
     """The hashed features of the chosen words: the word, its lexicon entry, its affixes and its n-grams."""
     lengths, hashes, each = words.lengths[chosen], words.hashes[chosen], np.arange(len(chosen))
     bounds = bounds_of(lengths)
     word_of = owners(bounds)
     letters = words.symbols[ranges(words.starts[chosen], lengths)].astype(np.uint64)
     letters_left = bounds[1:][word_of] - np.arange(len(letters))
-    templates = [(each, hashes), (each, lexicon.terms.get(hashes, lexicon.entries, 0))]
+    templates = [(each, hashes), (each, lexicon.entries_of(hashes))]
     grams = np.zeros_like(letters)
     for n in range(1, _MAX_AFFIX + 1):
         grams = grams * 0x110001 + np.roll(letters, 1 - n)
@@ -202,10 +173,6 @@ def _features(words: Words, chosen: np.ndarray, lexicon: Lexicon) -> Features:
     return Features(np.concatenate([items for items, _ in templates]), ids, len(chosen))
 
 
-def _identify_by_known(languages: list[str], crf: Crf, texts: Texts, known: pa.ListArray) -> dict:
-    return _identify(LanguageModel(languages, _indexed(pa.Table.from_struct_array(known.flatten())), crf), texts)
-
-
 def _identify(model: LanguageModel, texts: Texts) -> dict:
     words = _lettered_words(texts)
     examples, kind_of = kinds_of(words.hashes)

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartcast import storage
 from cartcast.llm import language, queries
 from cartcast.schemas import InvalidInput
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, in_order, prose
-from tests.support import assert_same_table, frame
+from tests.support import assert_same_table, frame, plans_run
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,16 @@ def test_a_lexicon_too_large_to_ship_is_joined_and_gives_the_same(labelled, odd_
     assert_same_table(language.identify_languages(odd_docs, joined), language.identify_languages(odd_docs, model))
 
 
+def test_filtering_by_a_large_lexicon_shuffles_no_text(spark, labelled, model):
+    large = language.fit_language_model(labelled, max_shipped_words=1)
+    docs = storage.stage(labelled, "documents")
+    with plans_run(spark) as steps:
+        kept = language.keep_identified(docs, large, languages=["bb"]).toArrow()
+    assert steps and not any("Exchange" in step for step in steps)
+    assert len(kept) == 30
+    assert_same_table(language.keep_identified(docs, model, languages=["bb"]), kept)
+
+
 def test_odd_rows(odd_docs, model):
     found = language.identify_languages(odd_docs, model).collect()
     undetermined = {row.doc_id: (row.score, row.lang_spans) for row in found if row.lang_pred == "und"}
