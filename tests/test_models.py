@@ -3,9 +3,10 @@
 import math
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
-from cartcast.models import learners, stacking
+from cartcast.models import forests, learners, stacking
 from cartcast.models.features import WITH_RFM, Predictors
 from cartcast.operators import joins
 from cartcast.operators.sampling import assign_folds
@@ -145,6 +146,29 @@ def test_forest_is_the_same_for_any_layout_of_its_carts(train, unseen):
     assert_same_table(first.transform(unseen), second.transform(unseen))
 
 
+def test_large_forest_is_grown_in_groves_and_scores_the_mean_of_all_trees(spark, train, unseen, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_HELD_NODES", 50)
+    monkeypatch.setattr(forests, "MAX_GROVE_NODES", 90)
+    fitted = learners.fit_purchase_model(train, "cart_id", WITH_RFM, learners.random_forest(trees=5, depth=3))
+    fitted.save(spark, str(tmp_path))
+    groves = {f"g{k}": RandomForestClassificationModel.load(f"{tmp_path}/classifier/grove-{k}") for k in range(3)}
+    assert [len(grove.trees) for grove in groves.values()] == [2, 2, 1]
+
+    votes = learners.with_scores(fitted.encoder.transform(unseen), groves).collect()
+    assert any(row.g0 != row.g1 for row in votes)
+    scored = learners.PurchaseModel.load(spark, str(tmp_path)).transform(unseen)
+    assert scored.columns == [*unseen.columns, "score", "predict"]
+    means = {row.cart_id: (2 * row.g0 + 2 * row.g1 + row.g2) / 5 for row in votes}
+    assert dict(scored.select("cart_id", "score").collect()) == pytest.approx(means, abs=1e-12)
+
+
+def test_storing_a_forest_leaves_its_fold_scores_as_they_were(train, monkeypatch):
+    forest = {"forest": learners.random_forest(trees=3, depth=3)}
+    held = stacking.out_of_fold_scores(train, "cart_id", WITH_RFM, forest, folds=2)
+    monkeypatch.setattr(forests, "MAX_HELD_NODES", 0)
+    assert_same_table(stacking.out_of_fold_scores(train, "cart_id", WITH_RFM, forest, folds=2), held)
+
+
 def test_a_folds_labels_do_not_touch_its_scores(train):
     in_first_fold = assign_folds(train, "cart_id", 3).withColumn("flip", F.expr("int(fold = 0)"))
     flipped = in_first_fold.withColumn("is_purchased", F.expr("is_purchased ^ flip")).drop("fold", "flip")
