@@ -110,14 +110,18 @@ def salt_count(key_types: Mapping[str, str], hot: Mapping[int, float], tasks: in
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows of numbers, text and arrays of numbers measure at most ``MAX_BROADCAST_BYTES``."""
+    return (rows.select(F.sum(row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of each row of numbers, text and arrays of numbers."""
     widths = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             widths.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             widths.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
-    measured = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return measured <= MAX_BROADCAST_BYTES
+    return F.expr(" + ".join(widths))
 
 
 def _facts_first(joined: DataFrame, facts: DataFrame) -> DataFrame:

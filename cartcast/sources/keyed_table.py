@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, which has no ``MERGE``."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from cartcast import storage
 from cartcast.functions.levels import token_sql
+from cartcast.operators import joins
 from cartcast.operators.cleaning import keep_last
 from cartcast.schemas import BIGINT, declare, require_schema
 from cartcast.sources.tables import clustered, empty_table, read_table
@@ -61,7 +62,9 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         live = self._live()
-        self._commit(live, self._write_snapshot(require_schema(rows, self.schema, self.path), live), [])
+        rows = require_schema(rows, self.schema, self.path)
+        gathered = clustered(rows, self.partition_by) if self.partition_by else rows
+        self._commit(live, self._write_snapshot(gathered, live), [])
 
     def merge(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace ``rows``, at most one per key. Those that meet ``delete_where`` delete their key."""
@@ -79,14 +82,10 @@ class KeyedTable:
         live = self._live()
         if not live.changes:
             return
-        stale, kept = self._snapshot(live), {}
         if self.partition_by:
-            changes = self._changes(live).select(*self.key, self.partition_by)
-            leaving = stale.join(changes, list(self.key), "left_semi").select(*changes.columns)
-            touched = self._partitions(changes.union(leaving))
-            stale = stale.where(self._partition().isin(touched))
-            kept = {name: sorted(set(supplied) - set(touched)) for name, supplied in live.snapshots.items()}
-        self._commit(live, kept | self._write_snapshot(self._overlaid(stale, live), live), [])
+            self._commit(live, self._rewrite_touched(live), [])
+        else:
+            self._commit(live, self._write_snapshot(self._overlaid(self._snapshot(live), live), live), [])
 
     def live_folders(self) -> list[str]:
         """The folders that hold the table now. A retention job may remove all other numbered folders."""
@@ -121,9 +120,32 @@ class KeyedTable:
         if not self.partition_by:
             rows.write.parquet(folder, mode="append")
             return {name: ["all"]}
-        clustered(rows, self.partition_by).write.parquet(folder, mode="append", partitionBy=self.partition_by)
+        rows.write.parquet(folder, mode="append", partitionBy=self.partition_by)
         return {name: self._partitions(read_table(self.spark, folder, self.schema))}
 
+    def _rewrite_touched(self, live: _Live) -> dict[str, list[str]]:
+        """Rewrite the partitions that rows enter or leave, and return the snapshots that then make up the table.
+
+        Only keys are joined to find the rows that leave. Partitions are then taken in groups whose leaving keys fit
+        a broadcast, so the rows that stay are copied without a shuffle, unless one partition alone loses too many.
+        """
+        key, snapshot = list(self.key), self._snapshot(live)
+        placed = snapshot.select(*dict.fromkeys([*key, self.partition_by]))
+        leaving = storage.stage(placed.join(self._changes(live).select(*key), key, "left_semi"), "leaving")
+        entering = storage.stage(self._latest(live), "entering")
+        sizes = dict.fromkeys(self._partitions(entering), 0)
+        sizes |= leaving.groupBy(self._partition()).agg(F.sum(joins.row_bytes(leaving.select(*key)))).collect()
+
+        snapshots = {name: sorted(set(supplied) - set(sizes)) for name, supplied in live.snapshots.items()}
+        for group, size in _groups(sizes, joins.MAX_BROADCAST_BYTES):
+            inside = self._partition().isin(group)
+            gone = leaving.where(inside).select(*key)
+            gone = F.broadcast(gone) if size <= joins.MAX_BROADCAST_BYTES else gone
+            staying = snapshot.where(inside).join(gone, key, "left_anti")
+            arriving = clustered(entering.where(inside), self.partition_by)
+            snapshots |= self._write_snapshot(arriving.unionByName(staying), live)
+        return snapshots
+
     def _snapshot(self, live: _Live) -> DataFrame:
         parts = []
         for name, supplied in live.snapshots.items():
@@ -135,14 +157,30 @@ class KeyedTable:
         with_bookkeeping = declare(self.schema, _version=BIGINT, _deleted=BooleanType())
         return self.spark.read.schema(with_bookkeeping).parquet(*[f"{self.path}/{name}" for name in live.changes])
 
-    def _overlaid(self, snapshot: DataFrame, live: _Live) -> DataFrame:
+    def _latest(self, live: _Live) -> DataFrame:
         changes = self._changes(live)
         latest = changes if len(live.changes) == 1 else keep_last(changes, self.key, "_version")
-        unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return latest.where("NOT _deleted").select(*self.schema.names).unionByName(unchanged)
+        return latest.where("NOT _deleted").select(*self.schema.names)
+
+    def _overlaid(self, snapshot: DataFrame, live: _Live) -> DataFrame:
+        unchanged = snapshot.join(self._changes(live).select(*self.key), list(self.key), "left_anti")
+        return self._latest(live).unionByName(unchanged)
 
     def _partition(self) -> Column:
         return F.expr(token_sql(self.partition_by))
 
     def _partitions(self, rows: DataFrame) -> list[str]:
         return sorted(token for (token,) in rows.select(self._partition()).distinct().collect())
+
+
+def _groups(sizes: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
+    """Runs of partitions with their total size, which only a run of one may have above ``limit``."""
+    group, total = [], 0
+    for partition, size in sorted(sizes.items()):
+        if group and total + size > limit:
+            yield group, total
+            group, total = [], 0
+        group.append(partition)
+        total += size
+    if group:
+        yield group, total

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartcast import storage
+from cartcast.operators import joins
 from cartcast.plans.refresh import merge_event_feed, refresh_cart_labels, refresh_rfm_segments
 from cartcast.queries import FEED_END, carts_sql, customers_sql, events_sql
 from cartcast.schemas import BIGINT, FEED, TEXT, InvalidInput, declare
@@ -105,6 +106,21 @@ def test_only_partitions_that_rows_enter_or_leave_are_rewritten(spark, tmp_path)
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b"), (3, "b"), (4, "c"), (5, None)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 2, 100])
+def test_compaction_moves_only_keys_to_find_replaced_rows(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 16 * broadcast_keys)
+    schema = declare(NAMES, payload=TEXT)
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], partition_by="name")
+    table.replace(frame(spark, [(k, name, "old") for k, name in enumerate(["a", "a", "b", "c", None, None])], schema))
+    changes = [(0, "b", "moved"), (2, "b", "new"), (4, "d", "moved"), (6, None, "new")]
+    table.merge(frame(spark, [*changes, (3, "c", None)], schema), delete_where="payload IS NULL")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_run(spark) as steps:
+        table.compact()
+    assert sorted(table.read().collect()) == sorted([*changes, (1, "a", "old"), (5, None, "old")])
+    shuffles_by_key = [step for step in steps if "hashpartitioning(id#" in step]
+    assert any("payload#" in step for step in shuffles_by_key) == (broadcast_keys == 0)
+
+
 def test_feed_batches_may_be_reordered_repeated_and_interrupted(spark, awkward_dir, tmp_path, monkeypatch):
     log_path, feed = table_path(awkward_dir, "shop_events"), load_table(spark, awkward_dir, "event_feed")
     newer, older = feed.where("delivery_id >= 500"), feed.where("delivery_id < 500")
