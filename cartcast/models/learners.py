@@ -4,7 +4,8 @@ A learner is a plain MLlib estimator, so any of its parameters can be set. It is
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -205,10 +206,20 @@ def _fit_all(learners: Mapping[str, Estimator], sample: Sample, seed: int) -> di
     fits = [partial(_fit, learner, sample, seed) for learner in learners.values()]
     of_driver = sum(outgrows_driver(learner, carts) for learner in learners.values()) / _LARGE_FORESTS_AT_ONCE
     of_executors = len(fits) * carts / (CACHED_CARTS_PER_CORE * spark.sparkContext.defaultParallelism)
-    with _fitting_memory.holding(max(of_driver, of_executors)):
+    with _fitting_memory.holding(max(of_driver, of_executors)), _cached(sample.carts):
         return dict(zip(learners, in_parallel(spark, fits) if of_executors <= 1 else [fit() for fit in fits]))
 
 
+@contextmanager
+def _cached(carts: DataFrame) -> Iterator[None]:
+    """Build the vectors once. Every learner reads them two or three times before it has a copy of its own."""
+    try:
+        carts.persist().count()
+        yield
+    finally:
+        carts.unpersist()
+
+
 def _fit(learner: Estimator, sample: Sample, seed: int) -> Classifier:
     if not sample.counts.has_both_classes:
         return sample.counts.rate

@@ -5,6 +5,7 @@ import time
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartcast.models import learners
 from cartcast.models.features import ClassCounts, Sample
@@ -33,3 +34,12 @@ def test_two_ensembles_share_the_room_for_cached_carts(spark, monkeypatch, room_
     samples = samples_of(spark, 10 * spark.sparkContext.defaultParallelism, 4)
     in_parallel(spark, [partial(learners.fit_each, quick_learners(), half, 5) for half in (samples[:2], samples[2:])])
     assert (len(seen), max(seen)) == (12, room_for_fits)
+
+
+def test_a_samples_carts_are_computed_once_for_all_learners_and_then_released(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: computed.add(1) or key, "long")
+    sample = Sample(spark.range(20).select(counted("id").alias("id")), ClassCounts(20, 1), spark.range(0))
+    monkeypatch.setattr(learners, "_fit", lambda learner, own, seed: own.carts.agg(F.avg("id")).first()[0])
+    assert learners.fit_each(quick_learners(), [sample], 5) == [dict.fromkeys(learners.BASE_MODELS, 9.5)]
+    assert computed.value == 20 and not sample.carts.storageLevel.useMemory
