@@ -80,7 +80,8 @@ def fit_language_model(
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("label")).cast("int") - 1
     n_docs, n_bytes = (F.get(F.lit([sizes[name][k] for name in languages]).cast("array<long>"), number) for k in (0, 1))
 
-    usage = term_counts(rows).withColumns({"language": number, "rate": F.col("count") / n_bytes})
+    counts = term_counts(rows, sum(size for _, size in sizes.values()))
+    usage = counts.withColumns({"language": number, "rate": F.col("count") / n_bytes})
     entries = storage.stage(_entries(usage, min_count), "lexicon")
     lexicon = Lexicon.of(entries.toArrow()) if entries.count() <= max_shipped_words else ShardedLexicon.of(entries)
 
@@ -122,7 +123,7 @@ def _entries(usage: DataFrame, min_count: int) -> DataFrame:
     rate = F.round(F.col("rate") * 1e15).cast("long")
     quarters = F.floor(F.try_divide(4 * F.max(rate), F.sum(rate)))
     entry = 1 + 5 * F.max_by("language", F.struct(rate, "language")) + F.coalesce(quarters, F.lit(0))
-    words = usage.groupBy("term").agg(entry.cast("short").alias("entry"), F.sum("count").alias("count"))
+    words = usage.groupBy("bucket", "term").agg(entry.cast("short").alias("entry"), F.sum("count").alias("count"))
     return words.where(F.col("count") >= min_count).select("term", "entry")
 
 

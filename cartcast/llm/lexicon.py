@@ -5,10 +5,9 @@ times over. So it is the lexicon that moves: a small one with the tasks, a large
 """
 
 import math
-import os
-import uuid
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from cartcast import storage
 from cartcast.llm.arrays import HashIndex
 from cartcast.llm.tasks import unsigned
+from cartcast.session import release_finished_jobs
 
 # A worker unpacks one shard at a time, at ten bytes a word.
 SHARD_WORDS = 2_000_000
@@ -53,6 +53,8 @@ class ShardedLexicon:
         """Sort stored rows of ``term`` and ``entry`` into shards, and have every executor fetch them."""
         in_order = entries.repartitionByRange(max(1, math.ceil(entries.count() / SHARD_WORDS)), "term")
         files = storage.stage(in_order.sortWithinPartitions("term"), "lexicon-shards").inputFiles()
+        # The shuffles that made the shards give up their disk space before the executors' copies need it.
+        release_finished_jobs(entries.sparkSession)
         for location in files:
             entries.sparkSession.sparkContext.addFile(location)
         return cls(tuple(location.rpartition("/")[2] for location in files))
@@ -77,11 +79,16 @@ def _mapped(shards: tuple[str, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _unpacked(shard: str) -> str:
-    """The shard as plain Arrow, beside Spark's copy of it. Workers may race, so it gets its name only when whole."""
-    unpacked = f"{shard}.arrow"
-    if not os.path.exists(unpacked):
-        table, draft = pq.ParquetFile(shard).read(use_threads=False), f"{unpacked}.{uuid.uuid4().hex}"
-        with pa.OSFile(draft, "wb") as sink, pa.ipc.new_file(sink, table.schema) as writer:
+    """The shard as plain Arrow, beside Spark's copy of it.
+
+    Workers that race write the same bytes into the same file, and none truncates or replaces it. A replaced file
+    would stay on disk for as long as a worker has it mapped.
+    """
+    unpacked, finished = Path(f"{shard}.arrow"), Path(f"{shard}.finished")
+    if not finished.exists():
+        table = pq.ParquetFile(shard).read(use_threads=False)
+        unpacked.touch()
+        with unpacked.open("r+b") as sink, pa.ipc.new_file(sink, table.schema) as writer:
             writer.write_table(table.combine_chunks())
-        os.replace(draft, unpacked)
-    return unpacked
+        finished.touch()
+    return str(unpacked)

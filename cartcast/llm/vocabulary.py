@@ -1,5 +1,6 @@
 """Counting the terms of a labelled corpus, for the models that learn from it."""
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -15,6 +16,12 @@ from cartcast.llm.text import Texts, Words, words_left
 
 _MAX_PENDING_TERMS = 1 << 21
 _SKETCH_HASHES = 1 << 10
+# The more text a task sums up, the fewer tasks send the same term. It sends early if it holds too many.
+_TASK_BYTES = 1 << 27
+_MAX_HELD_TERMS = 1 << 20
+# Buckets are hashed onto tasks, so several per task even out the load.
+_BUCKETS_PER_TASK = 8
+_MAX_BUCKET_BITS = 12
 
 # What is counted of a batch's words: hashes, each with the number of the word that it stands for.
 Forms = Callable[[Words], tuple[np.ndarray, np.ndarray]]
@@ -25,14 +32,19 @@ def whole_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, np.arange(len(words))
 
 
-def term_counts(labelled: DataFrame) -> DataFrame:
-    """Per ``label`` (as text) and hashed ``term``: its ``count``.
+def term_counts(labelled: DataFrame, n_bytes: int) -> DataFrame:
+    """Per ``label`` (as text) and hashed ``term``: its ``count``, and the ``bucket`` that the term belongs to.
 
-    Tasks sum their own terms before the shuffle, so a frequent term or label is no hot key. Rows without a label
-    are skipped.
+    Tasks sum their own terms before the shuffle, so a frequent term or label is no hot key, and send them as arrays,
+    a row per label and bucket. Grouping the result by ``bucket`` and ``term`` needs no further shuffle. ``n_bytes``,
+    the size of the texts, decides how the work is spread, never a count. Rows without a label are skipped.
     """
-    counts = _labelled_texts(labelled).mapInArrow(_count_terms, "label string, term long, count long")
-    return counts.groupBy("label", "term").agg(F.sum("count").alias("count"))
+    n_tasks = max(labelled.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+    bucket_bits = min((_BUCKETS_PER_TASK * n_tasks).bit_length(), _MAX_BUCKET_BITS)
+    columns = "label string, bucket long, term array<long>, count array<long>"
+    sums = _labelled_texts(labelled).coalesce(n_tasks).mapInArrow(partial(_count_terms, bucket_bits), columns)
+    counts = sums.repartition("bucket").select("bucket", "label", F.inline(F.arrays_zip("term", "count")))
+    return counts.groupBy("bucket", "label", "term").agg(F.sum("count").alias("count"))
 
 
 def context_counts(labelled: DataFrame, forms: Forms = whole_words) -> DataFrame:
@@ -67,12 +79,32 @@ def _gathered(describe: Callable[[Texts], tuple], batches: Iterator[pa.RecordBat
             yield label, *map(np.concatenate, zip(*pending))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for label, terms, counts in _gathered(lambda texts: np.unique(texts.terms().hashes, return_counts=True), batches):
-        order = np.argsort(terms)
-        starts = run_bounds(terms[order])[:-1]
-        terms, counts = terms[order[starts]].view(np.int64), np.add.reduceat(counts[order], starts)
-        yield pa.record_batch({"label": pa.repeat(label, len(terms)), "term": terms, "count": counts})
+def _count_terms(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = {}
+    for label, *found in _gathered(lambda texts: np.unique(texts.terms().hashes, return_counts=True), batches):
+        found = _summed(*found)
+        held[label] = _summed(*map(np.concatenate, zip(held[label], found))) if label in held else found
+        if sum(len(terms) for terms, _ in held.values()) > _MAX_HELD_TERMS:
+            yield from _in_buckets(held, bucket_bits)
+            held = {}
+    yield from _in_buckets(held, bucket_bits)
+
+
+def _summed(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms, ascending, and the sum of each one's counts."""
+    order = np.argsort(terms)
+    starts = run_bounds(terms[order])[:-1]
+    return terms[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _in_buckets(held: dict[pa.Scalar, tuple], bucket_bits: int) -> Iterator[pa.RecordBatch]:
+    """Each label's ascending terms and their counts, cut into rows by the terms' leading bits."""
+    for label, (terms, counts) in held.items():
+        terms = terms.view(np.int64)
+        buckets = terms >> (64 - bucket_bits)
+        runs = run_bounds(buckets).astype(np.int32)
+        lists = {"term": pa.ListArray.from_arrays(runs, terms), "count": pa.ListArray.from_arrays(runs, counts)}
+        yield pa.record_batch({"label": pa.repeat(label, len(runs) - 1), "bucket": buckets[runs[:-1]], **lists})
 
 
 def _occurrences(forms: Forms, texts: Texts) -> tuple[np.ndarray, np.ndarray]:

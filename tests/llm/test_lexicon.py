@@ -1,11 +1,22 @@
-"""A lexicon in shards answers as one in memory does."""
+"""A lexicon is counted exactly and on little disk, and in shards it answers as one in memory does."""
 
+import os
+import random
+from collections import Counter
 from functools import partial
+from string import ascii_lowercase
 
-from cartcast.llm import language, lexicon, queries
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from cartcast import storage
+from cartcast.llm import language, lexicon, queries, vocabulary
+from cartcast.llm.text import Texts
 from cartcast.sources.tables import table_path
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose
-from tests.support import assert_same_table, frame, plans_run
+from tests.support import assert_same_table, bytes_shuffled, frame, plans_run, settings
 
 
 def test_document_languages_by_many_shards_are_the_same_and_need_no_shuffle(spark, tmp_path, monkeypatch):
@@ -20,3 +31,53 @@ def test_document_languages_by_many_shards_are_the_same_and_need_no_shuffle(spar
         found = identified.toArrow()
     assert steps and not any("Exchange" in step for step in steps)
     assert_same_table(expected, found)
+
+
+@pytest.mark.parametrize("n_kinds, most_per_byte", [(26**8, 1.5), (500, 0.25)], ids=["rare words", "common words"])
+def test_fitting_shuffles_little_for_the_size_of_the_texts(spark, n_kinds, most_per_byte):
+    # The words are made up for the test: random numbers, spelt in eight letters.
+    draw, n_files = random.Random(0), 16 * spark.sparkContext.defaultParallelism
+    numbers = [draw.choices(range(n_kinds), k=250) for _ in range(4 * n_files)]
+    texts = [" ".join("".join(ascii_lowercase[n // 26**k % 26] for k in range(8)) for n in text) for text in numbers]
+    labelled = frame(spark, [("aa", text) for text in texts], "lang string, text string")
+    labelled = storage.stage(labelled.repartition(n_files), "documents")
+
+    before = bytes_shuffled(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        language.fit_language_model(labelled, max_phrases=8)
+    assert 0 < bytes_shuffled(spark) - before < most_per_byte * sum(map(len, texts))
+
+
+def test_terms_are_counted_exactly_across_batches_and_tasks(spark):
+    rows = [(label, prose(50, k)) for k, label in enumerate(["aa", "bb", None] * 40)] + [("cc", None), ("cc", "?!")]
+    hashes = [(label, Texts([text]).terms().hashes.view(np.int64).tolist()) for label, text in rows if label]
+    expected = Counter((label, term) for label, terms in hashes for term in terms)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = vocabulary.term_counts(frame(spark, rows, "label string, text string"), 0).collect()
+    assert sorted(((row.label, row.term), row["count"]) for row in found) == sorted(expected.items())
+
+
+def test_a_task_that_holds_too_many_terms_sends_them_early_and_loses_none(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_MAX_HELD_TERMS", 60)
+    texts = [prose(50, k) for k in range(5)]
+    batches = (pa.record_batch({"label": ["aa"], "text": [text.encode()]}) for text in texts)
+    sent, found = list(vocabulary._count_terms(3, batches)), Counter()
+    for row in pa.Table.from_batches(sent).to_pylist():
+        found.update(dict(zip(row["term"], row["count"])))
+    assert len(sent) == 3 and found == Counter(Texts(texts).terms().hashes.view(np.int64).tolist())
+
+
+def test_workers_that_unpack_a_shard_at_once_share_one_file(tmp_path, monkeypatch):
+    entries, shard = pa.table({"term": range(1000), "entry": range(1000)}), str(tmp_path / "shard.parquet")
+    pq.write_table(entries, shard)
+    mapped = []
+
+    def overtaken(path):
+        monkeypatch.undo()
+        mapped.append(pa.memory_map(lexicon._unpacked(path)))
+        return pq.ParquetFile(path)
+
+    monkeypatch.setattr(pq, "ParquetFile", overtaken)
+    unpacked = lexicon._unpacked(shard)
+    assert os.path.samestat(os.stat(unpacked), os.fstat(mapped[0].fileno()))
+    assert pa.ipc.open_file(mapped[0]).read_all() == entries

@@ -142,6 +142,13 @@ def plans_run(spark):
         plans += _executed_steps(execution.physicalPlanDescription())
 
 
+def bytes_shuffled(spark):
+    """How many bytes of shuffle files the local session has written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
