@@ -48,6 +48,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ascending[run_bounds(ascending)[:-1]]
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def kinds_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct hashes. Returns a position for each number, and the number at each position."""
     encoded = pa.array(hashes).dictionary_encode()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast import storage
 from cartcast.operators.joins import salted_join
+from cartcast.session import release_memory
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = storage.stage(links.select("node", "root").distinct(), "links")
     while True:
+        release_memory(links.sparkSession)
         parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
         lifted = salted_join(links, parents, ["root"], "left", spread_by="node")
         lifted = lifted.select("node", F.coalesce("parent", "root").alias("root"), F.isnotnull("parent").alias("moved"))

@@ -9,6 +9,8 @@ from math import isqrt
 
 import numpy as np
 
+from cartcast.llm.arrays import narrowed
+
 
 @dataclass(frozen=True)
 class Features:
@@ -18,6 +20,10 @@ class Features:
     ids: np.ndarray
     n_items: int
 
+    def compact(self) -> "Features":
+        """The same features in less memory, for those that are held throughout a fit."""
+        return Features(narrowed(self.items), narrowed(self.ids), self.n_items)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -68,7 +74,7 @@ def fit_crf(batches: Sequence[Examples], n_labels: int, n_features: int, epochs:
     """Maximise the conditional likelihood with AdaGrad, one step per batch. Without examples all weights are 0."""
     model = Crf(np.zeros((n_labels, n_features), np.float32), np.zeros((n_labels, n_labels)))
     weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
-    active = [np.unique(batch.features.ids, return_inverse=True) for batch in batches]
+    active = [tuple(map(narrowed, np.unique(batch.features.ids, return_inverse=True))) for batch in batches]
     for _ in range(epochs):
         for batch, (ids, local_ids) in zip(batches, active):
             by_item, by_transition = likelihood_gradient(model, batch)

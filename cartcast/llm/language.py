@@ -142,7 +142,8 @@ def _training_steps(phrases: list[tuple[int, int, str]], lexicon: Lexicon, seed:
         languages, _, spliced = zip(*(phrases[k] for k in order[start : start + _PHRASES_PER_STEP]))
         words = _lettered_words(Texts(spliced))
         bounds = np.append(words.bounds[:-1:_PHRASES_PER_SEQUENCE], len(words))
-        yield Examples(_features(words, np.arange(len(words)), lexicon), bounds, np.array(languages)[words.text_of])
+        features = _features(words, np.arange(len(words)), lexicon).compact()
+        yield Examples(features, bounds, np.array(languages)[words.text_of])
 
 
 def _lettered_words(texts: Texts) -> Words:

@@ -16,8 +16,6 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from cartcast import storage
-from cartcast.llm.arrays import HashIndex
-from cartcast.llm.tasks import unsigned
 from cartcast.session import release_finished_jobs
 
 # A worker unpacks one shard at a time, at ten bytes a word.
@@ -28,18 +26,19 @@ SHARD_WORDS = 2_000_000
 class Lexicon:
     """Known words. An entry codes the language that uses a word most, and how much it dominates the others."""
 
-    terms: HashIndex
+    terms: np.ndarray
     entries: np.ndarray
 
     @classmethod
     def of(cls, entries: pa.Table) -> "Lexicon":
-        """Index a table of ``term`` and ``entry`` in memory."""
-        terms, first = np.unique(unsigned(entries["term"]), return_index=True)
-        return cls(HashIndex(terms), entries["entry"].to_numpy()[first])
+        """Sort a table of ``term`` and ``entry`` in memory, at ten bytes a word."""
+        terms = entries["term"].to_numpy()
+        order = np.argsort(terms, kind="stable")
+        return cls(terms[order], entries["entry"].to_numpy()[order])
 
     def entries_of(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's entry, or 0 if it is unknown."""
-        return self.terms.get(hashes, self.entries, 0).astype(np.uint64)
+        return _looked_up(hashes, [(self.terms, self.entries)] if len(self.terms) else [])
 
 
 @dataclass(frozen=True)
@@ -61,13 +60,18 @@ class ShardedLexicon:
 
     def entries_of(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's entry, or 0 if it is unknown. For use inside tasks."""
-        order = np.argsort(hashes.view(np.int64))
-        wanted, found = hashes.view(np.int64)[order], np.zeros(len(hashes), np.uint64)
-        for terms, entries in _mapped(self.shards):
-            inside = slice(np.searchsorted(wanted, terms[0]), np.searchsorted(wanted, terms[-1], "right"))
-            places = np.searchsorted(terms, wanted[inside])
-            found[order[inside]] = np.where(terms[places] == wanted[inside], entries[places], 0)
-        return found
+        return _looked_up(hashes, _mapped(self.shards))
+
+
+def _looked_up(hashes: np.ndarray, runs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Each word's entry in ascending runs of terms with their entries, or 0. No run is empty."""
+    order = np.argsort(hashes.view(np.int64))
+    wanted, found = hashes.view(np.int64)[order], np.zeros(len(hashes), np.uint64)
+    for terms, entries in runs:
+        inside = slice(np.searchsorted(wanted, terms[0]), np.searchsorted(wanted, terms[-1], "right"))
+        places = np.searchsorted(terms, wanted[inside])
+        found[order[inside]] = np.where(terms[places] == wanted[inside], entries[places], 0)
+    return found
 
 
 @lru_cache(maxsize=4)

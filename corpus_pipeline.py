@@ -1,7 +1,8 @@
 """From raw documents to a training mix: language ID, near-dedup, substring dedup, decontamination and mixing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``run`` writes every
-stage's result to shared storage, so a lost executor never costs more than part of one stage.
+stage's result to shared storage, so a lost executor never costs more than part of one stage. Together the stages
+run hundreds of Spark jobs in one session, so each begins by releasing the memory that earlier jobs have left behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,24 @@ from cartcast import storage
 from cartcast.llm import decontamination, language, mixing, near_duplicates, substrings
 from cartcast.llm.queries import SOURCE_WEIGHTS, load_corpus_table
 from cartcast.llm.tasks import packed, unpacked
+from cartcast.session import release_memory
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language that the corpus is labelled with holds half of the words."""
+    release_memory(spark)
     return language.keep_identified(docs, language.fit_language_model(docs), min_score=0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that five-word shingles link at a similarity of 0.8."""
+    release_memory(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. A document that loses all its words goes."""
+    release_memory(spark)
     rows = packed(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     cut = substrings.remove_repeats(rows, min_words=50)
     was_cut = F.col("n_removed") > 0
@@ -36,11 +41,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the data folder's benchmark."""
+    release_memory(spark)
     return decontamination.drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample to as many words, with the sources weighing 1, 2, 3 in turn. Returns one row per ``copy``."""
+    release_memory(spark)
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 
 
